@@ -1,0 +1,41 @@
+"""Route independent blocks of a problem by their measured size.
+
+An iterative computation on a small block is far cheaper inside a task than as a series of
+shuffles. Blocks up to a fixed size are therefore packed into batches for tasks, and larger ones
+are left to the caller's distributed method.
+"""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from courtledger.operators.keyed import having_keys, lacking_keys
+from courtledger.session import task_slots
+from courtledger.storage.scratch import pin
+
+# The largest block that a task takes on.
+BLOCK_ROWS = 2_000_000
+BATCHES_PER_BLOCK_LIMIT = 4
+
+
+class Routed(NamedTuple):
+    """Whole small blocks grouped into batches, and the rows of all other blocks, if any."""
+
+    batches: GroupedData
+    oversized: DataFrame | None
+
+
+def route_by_size(rows: DataFrame, block: str, block_rows: int = BLOCK_ROWS) -> Routed:
+    """Count the rows of every ``block`` and split them at ``block_rows``."""
+    sizes = rows.groupBy(block).count()
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    oversized = None
+    if largest and largest > block_rows:
+        large = pin(sizes.where(F.col("count") > block_rows))
+        rows, oversized = lacking_keys(rows, large, [block]), having_keys(rows, large, [block])
+    needed = (total or 0) * BATCHES_PER_BLOCK_LIMIT // max(block_rows, 1)
+    batch = F.pmod(F.xxhash64(block), max(needed, task_slots(rows.sparkSession)))
+    return Routed(rows.withColumn("_batch", batch).groupBy("_batch"), oversized)

@@ -1,0 +1,193 @@
+"""Every table that the jobs keep, under one root folder."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+from courtledger import schemas
+from courtledger.schemas import Columns, typed
+from courtledger.sources import layouts, mappings
+from courtledger.sources.csv_files import mapped_columns
+from courtledger.stats.derived import DERIVED
+from courtledger.stats.ratings import DEFENSIVE, LINE_LABELS, OFFENSIVE
+from courtledger.storage.table import Table
+
+STORED_BOX_SCORES: Columns = {
+    **schemas.BOX_SCORES,
+    "player_id": "bigint",
+    "row_id": "string",
+    **DERIVED,
+    # The report that a line was loaded from.
+    "feed": "string",
+    "file_id": "bigint",
+    # The last correction applied to it, and what that did.
+    "update_id": "bigint",
+    "issued_at": "timestamp",
+    "change_type": "string",
+}
+RATINGS: Columns = {
+    **{name: schemas.BOX_SCORES[name] for name in LINE_LABELS},
+    **typed("double", *DEFENSIVE, *OFFENSIVE),
+}
+HISTORY: Columns = {
+    "id": "bigint",
+    "version_no": "int",
+    **typed("timestamp", "valid_from", "valid_to"),
+    **schemas.LINE,
+}
+
+_SNAPSHOT_LINE: Columns = {
+    **typed("bigint", "league_id", "report_id"),
+    "fetched_at": "timestamp",
+    **typed("int", "page_no", "line_no"),
+}
+SEASON_TOTALS: Columns = {**_SNAPSHOT_LINE, **layouts.SEASON_TOTALS.columns, "player_id": "bigint"}
+PLAYOFF_TOTALS: Columns = {
+    **_SNAPSHOT_LINE,
+    **{
+        name: sql_type
+        for name, sql_type in layouts.PLAYOFF_TOTALS.columns.items()
+        if name not in layouts.UNSTORED_PLAYOFF_FIELDS
+    },
+    "player_id": "bigint",
+}
+
+REPORT_REJECTS: Columns = {
+    "feed": "string",
+    "source_id": "bigint",
+    **typed("int", "page_no", "line_no"),
+    **typed("string", "phase", "line", "reason", "file_path"),
+}
+CSV_REJECTS: Columns = {
+    "target": "string",
+    "file_id": "bigint",
+    "record_no": "int",
+    **typed("string", "record", "reason", "file_path"),
+}
+LOAD_SUMMARY: Columns = {
+    "target": "string",
+    **typed(
+        "bigint", "rows_before", "data_lines", "rejected_lines", "unmatched_rows", "rows_after"
+    ),
+}
+
+GAME_DOCUMENTS: Columns = {
+    "phase": "string",
+    "game_date": "date",
+    **typed("string", "team", "opponent"),
+    **typed("bigint", "points", "opponent_points"),
+    "players": (
+        "array<struct<id:bigint,player_name:string,minutes_played:int,points_scored:int,"
+        "total_rebounds:int,assists:int>>"
+    ),
+}
+GAME_RESULTS: Columns = {
+    "phase": "string",
+    "game_date": "date",
+    **typed("string", "team_a", "team_b"),
+    **typed("bigint", "points_a", "points_b"),
+    "winner": "string",
+    "line_count": "bigint",
+    **typed("timestamp", "paired_at", "last_loaded_at"),
+}
+PLAYER_TOTALS: Columns = {
+    "season": "int",
+    **typed("string", "phase", "player_name"),
+    **typed("bigint", "games", "minutes", "points", "rebounds", "assists"),
+    "last_game": "date",
+}
+
+HOURLY_VALIDATION: Columns = {
+    "hour_start": "timestamp",
+    "route": "string",
+    **typed("bigint", "valid_calls", "invalid_calls", "missing_key_calls"),
+}
+API_SESSIONS: Columns = {
+    "api_key": "string",
+    **typed("timestamp", "session_start", "session_end"),
+    **typed("bigint", "calls", "nightly_calls"),
+}
+CALLER_SKETCHES: Columns = {
+    "call_day": "date",
+    "log_rows": "bigint",
+    **typed("binary", "keys", "ips"),
+}
+SEEN_CALLS: Columns = {"call_id": "bigint", "called_at": "timestamp"}
+
+
+class _Declared:
+    """A warehouse attribute that opens the table of its own name."""
+
+    def __init__(self, columns: Columns, dated_by: str | None = None, **layout: object) -> None:
+        self._layout = {"columns": columns, "dated_by": dated_by, **layout}
+
+    def __set_name__(self, owner: type, name: str) -> None:
+        self._name = name
+
+    def __get__(self, warehouse: Warehouse | None, owner: type) -> Table:
+        if warehouse is None:
+            return self
+        path = f"{warehouse.root}/{self._name}"
+        return Table(warehouse.spark, path, **{"period": warehouse.period, **self._layout})
+
+
+@dataclass(frozen=True)
+class Warehouse:
+    """The tables under ``root``. Each is created by its first write.
+
+    Basketball tables are partitioned by ``period``, which is fixed for the life of a warehouse.
+    Choose ``"day"`` once a night's lines fill files of a good size: a nightly load then reads and
+    rewrites only the days it touches.
+    """
+
+    spark: SparkSession
+    root: str
+    period: str = "month"
+
+    box_scores = _Declared(STORED_BOX_SCORES, "game_date")
+    advanced_stats = _Declared(RATINGS, "game_date")
+    advanced_stats_standard = _Declared(RATINGS, "game_date")
+    unrated_dates = _Declared({"game_date": "date"})
+    season_totals = _Declared(SEASON_TOTALS)
+    playoff_totals = _Declared(PLAYOFF_TOTALS)
+    roster = _Declared({**schemas.ROSTER, "file_id": "bigint"})
+    player_profiles = _Declared({"file_id": "bigint", **mapped_columns(mappings.PROFILE)})
+
+    report_rejects = _Declared(REPORT_REJECTS)
+    csv_rejects = _Declared(CSV_REJECTS)
+    missing_players = _Declared(typed("string", "target", "player_name"))
+    load_summaries = _Declared({"finished_at": "timestamp", **LOAD_SUMMARY})
+
+    box_score_history = _Declared(HISTORY, "game_date")
+    clean_box_scores = _Declared(schemas.BOX_SCORES, "game_date")
+    failing_box_scores = _Declared({**schemas.BOX_SCORES, "rules": "array<string>"})
+    player_games = _Declared(
+        {**schemas.BOX_SCORES, "copies": "bigint", "has_conflict": "boolean"}, "game_date"
+    )
+
+    ordered_export = _Declared(
+        {"row_no": "bigint", **schemas.BOX_SCORES},
+        "game_date",
+        period="month",
+        sorted_by=("row_no",),
+    )
+    game_documents = _Declared(GAME_DOCUMENTS, "game_date", file_format="json")
+    game_results = _Declared(GAME_RESULTS, "game_date")
+    player_totals = _Declared(PLAYER_TOTALS)
+    totalled_player_games = _Declared(
+        {name: schemas.LINE[name] for name in schemas.PLAYER_GAME}, "game_date"
+    )
+    archetype_centres = _Declared(
+        {"archetype": "int", "members": "bigint", "centre": "array<double>"}
+    )
+
+    api_keys = _Declared(schemas.API_KEYS)
+    signups = _Declared(schemas.SIGNUPS, "requested_at", period="day")
+    validated_calls = _Declared(SEEN_CALLS, "called_at", period="day")
+    refused_calls = _Declared(schemas.API_CALLS, "called_at", period="day")
+    hourly_validation = _Declared(HOURLY_VALIDATION, "hour_start", period="month")
+    sessioned_calls = _Declared(SEEN_CALLS, "called_at", period="day")
+    api_sessions = _Declared(API_SESSIONS, "session_end", period="day")
+    caller_sketches = _Declared(CALLER_SKETCHES)
