@@ -16,6 +16,7 @@ from courtledger.jobs.ratings import mark_unrated
 from courtledger.operators.keyed import first_per_key, having_keys, lacking_keys, last_per_key
 from courtledger.operators.ordering import Ordering
 from courtledger.schemas import COUNTS, LINE
+from courtledger.session import in_parallel
 from courtledger.stats.derived import with_derived_stats
 from courtledger.stats.identity import row_id
 from courtledger.storage.scratch import Scratch
@@ -86,7 +87,7 @@ def _apply_newest(
             newest.join(old, "id", "left" if whole_rows else "inner")
             .where("old.update_id IS NULL OR (issued_at, update_id) > (old.issued_at, old.update_id)")
             .selectExpr(
-                *("id", "old", *ISSUE_ORDER),
+                *("id", "old", "old.feed", "old.file_id", *ISSUE_ORDER),
                 *(name if name in columns else f"old.{name}" for name in LINE),
                 f"IF({keeps_load_time}, old.loaded_at, issued_at) AS loaded_at",
                 f"CASE WHEN old IS NULL THEN 'inserted' WHEN {same} THEN 'unchanged'"
@@ -97,6 +98,8 @@ def _apply_newest(
         )
         left = changed.where("old IS NOT NULL").select("old.game_date")
         dates = changed.select("game_date").union(left)
-        mark_unrated(dates, warehouse)
+        partitions, _ = in_parallel(
+            table.spark, lambda: table.partitions_of(dates), lambda: mark_unrated(dates, warehouse)
+        )
         derived = with_derived_stats(changed).withColumn("row_id", row_id())
-        upsert(table, derived, ["id"], table.partitions_of(dates))
+        upsert(table, derived, ["id"], partitions)

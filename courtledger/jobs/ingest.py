@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from courtledger.jobs.ratings import mark_unrated
 from courtledger.operators.keyed import first_per_key
 from courtledger.schemas import PLAYER_GAME
+from courtledger.session import in_parallel
 from courtledger.sources import reports
 from courtledger.sources.reports import Feed
 from courtledger.stats.derived import with_derived_stats
 from courtledger.stats.identity import UNMATCHED, link_lines
 from courtledger.storage.scratch import Scratch
 from courtledger.storage.warehouse import Warehouse
-from courtledger.storage.writes import insert_if_absent, not_yet_stored, with_new_ids
+from courtledger.storage.writes import greatest_id, insert_if_absent, not_yet_stored, with_new_ids
 
 
 def ingest_box_scores(
@@ -27,8 +28,12 @@ def ingest_box_scores(
     """
     with Scratch(warehouse.spark) as scratch:
         lines = scratch.pin(reports.data_lines(files, feed))
-        quarantine(reports.rejected(lines, feed), warehouse)
-        return store_box_score_lines(lines, roster, warehouse, feed)
+        added, _ = in_parallel(
+            warehouse.spark,
+            lambda: store_box_score_lines(lines, roster, warehouse, feed),
+            lambda: quarantine(reports.rejected(lines, feed), warehouse),
+        )
+    return added
 
 
 def store_box_score_lines(
@@ -43,9 +48,13 @@ def store_box_score_lines(
     with Scratch(warehouse.spark) as scratch:
         first = first_per_key(reports.box_score_lines(lines), PLAYER_GAME, feed.line_order)
         new = scratch.pin(link_lines(not_yet_stored(table, first, PLAYER_GAME), roster))
-        note_missing_players(new, "player_name", "box_scores", warehouse)
-        mark_unrated(new, warehouse)
-        numbered = with_new_ids(table, new, "id", feed.line_order)
+        last_id, *_ = in_parallel(
+            warehouse.spark,
+            lambda: greatest_id(table, "id"),
+            lambda: note_missing_players(new, "player_name", warehouse.missing_players(table)),
+            lambda: mark_unrated(new, warehouse),
+        )
+        numbered = with_new_ids(new, "id", PLAYER_GAME, after=last_id)
         origin = {"loaded_at": F.col("received_at"), "feed": F.lit(feed.name)}
         return table.append(with_derived_stats(numbered).withColumns(origin))
 
@@ -55,9 +64,7 @@ def quarantine(rejects: DataFrame, warehouse: Warehouse) -> None:
     insert_if_absent(warehouse.report_rejects, rejects, ["source_id", "page_no", "line_no", "feed"])
 
 
-def note_missing_players(linked: DataFrame, name: str, target: str, warehouse: Warehouse) -> None:
-    """Keep the names that the roster lacks, so that someone can add them."""
-    missing = linked.where(F.col("player_id") == UNMATCHED).select(
-        F.lit(target).alias("target"), F.col(name).alias("player_name")
-    )
-    insert_if_absent(warehouse.missing_players, missing.distinct(), ["player_name", "target"])
+def note_missing_players(linked: DataFrame, name: str, table: Table) -> None:
+    """Keep the names that the roster lacks, each once, so that someone can add them."""
+    missing = linked.where(F.col("player_id") == UNMATCHED).select(F.col(name).alias("player_name"))
+    insert_if_absent(table, missing.distinct(), ["player_name"])

@@ -39,15 +39,17 @@ def run_nightly(
             lambda: screen(nightly_path, reports.NIGHTLY),
             lambda: screen(totals_path, reports.TOTALS),
         )
-        rejects = reports.rejected(nightly, reports.NIGHTLY)
-        quarantine(rejects.unionByName(reports.rejected(totals, reports.TOTALS)), warehouse)
-        summaries = [_load_box_scores(nightly, roster, warehouse)]
-        of_totals, of_ratings = in_parallel(
+        rejects = reports.rejected(nightly, reports.NIGHTLY).unionByName(
+            reports.rejected(totals, reports.TOTALS)
+        )
+        of_games, of_season, of_playoffs, _ = in_parallel(
             spark,
-            lambda: [_load_totals(totals, roster, warehouse, each) for each in (SEASON, PLAYOFF)],
-            lambda: _rate(warehouse),
+            lambda: [_load_box_scores(nightly, roster, warehouse), _rate(warehouse)],
+            lambda: _load_totals(totals, roster, warehouse, SEASON),
+            lambda: _load_totals(totals, roster, warehouse, PLAYOFF),
+            lambda: quarantine(rejects, warehouse),
         )
-    summary = spark.createDataFrame(pa.Table.from_pylist([*summaries, *of_totals, of_ratings]))
+    summary = spark.createDataFrame(pa.Table.from_pylist([*of_games, of_season, of_playoffs]))
     return warehouse.load_summaries.append(summary.withColumn("finished_at", F.now()))
 
 

@@ -49,8 +49,9 @@ def update_offensive_ratings(
 
 
 def mark_unrated(lines: DataFrame, warehouse: Warehouse) -> None:
-    """Queue the game dates of ``lines`` for the next :func:`refresh_ratings`."""
-    warehouse.unrated_dates.append(lines.select("game_date").dropna().distinct())
+    """Queue the game dates of ``lines`` for :func:`refresh_ratings`, once there are ratings."""
+    if any(ratings_table(warehouse, formulas).exists() for formulas in Formulas):
+        warehouse.unrated_dates.append(lines.select("game_date").dropna().distinct())
 
 
 def refresh_ratings(warehouse: Warehouse) -> None:
@@ -70,10 +71,10 @@ def refresh_ratings(warehouse: Warehouse) -> None:
 
 def _rate_dates(queue: DataFrame, box_scores: Table, ratings: Table, formulas: Formulas) -> None:
     # The calendar bounds this list. As literals the dates reach the Parquet scan.
-    days = [row[0] for row in queue.select(F.unix_date("game_date")).distinct().collect()]
+    days = dict(queue.select(F.unix_date("game_date"), ratings.partition()).distinct().collect())
     if not days:
         return
     is_queued = F.expr(f"game_date IN ({', '.join(f'date_from_unix_date({d})' for d in days)})")
-    partitions = ratings.partitions_of(queue)
+    partitions = set(days.values())
     fresh = advanced_stats(box_scores.read(partitions).where(is_queued), formulas)
     ratings.replace(ratings.read(partitions).where(~is_queued).unionByName(fresh), partitions)

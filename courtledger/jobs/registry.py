@@ -10,7 +10,7 @@ from courtledger.operators.keyed import first_per_key, lacking_keys
 from courtledger.stats.traffic import daily_sketches
 from courtledger.storage.scratch import Scratch
 from courtledger.storage.warehouse import Warehouse
-from courtledger.storage.writes import upsert, with_new_ids
+from courtledger.storage.writes import greatest_id, upsert, with_new_ids
 
 # The answers to a sign-up.
 CREATED = "created"
@@ -26,9 +26,9 @@ def new_emails(signups: DataFrame, registry: DataFrame) -> DataFrame:
 def issue_keys(signups: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Register every new address with a secret key, and return the entries as stored."""
     table = warehouse.api_keys
+    addresses = new_emails(signups, table.read())
+    entries = with_new_ids(addresses, "key_id", ["email"], after=greatest_id(table, "key_id"))
     with Scratch(warehouse.spark) as scratch:
-        addresses = scratch.pin(new_emails(signups, table.read()))
-        entries = with_new_ids(table, addresses, "key_id", ["email"])
         # Keys are drawn once, before any shuffle: a stage that ran again would draw others.
         return table.append(scratch.pin(entries.withColumn("api_key", new_key())))
 

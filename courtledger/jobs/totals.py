@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from courtledger.jobs.ingest import note_missing_players, quarantine
 from courtledger.operators.keyed import join_lookup, lacking_keys
 from courtledger.schemas import PLAYOFFS, REGULAR
+from courtledger.session import in_parallel
 from courtledger.sources import layouts, reports
 from courtledger.sources.layouts import Layout
 from courtledger.stats.identity import link_by_name, link_with_fallback
@@ -51,9 +53,11 @@ def refresh_totals(
     wanted = F.col("phase").isin([snapshot.phase for snapshot in snapshots])
     with Scratch(warehouse.spark) as scratch:
         lines = scratch.pin(reports.data_lines(files, reports.TOTALS).where(wanted))
-        quarantine(reports.rejected(lines, reports.TOTALS), warehouse)
-        for snapshot in snapshots:
-            store_total_lines(lines, roster, warehouse, snapshot)
+        in_parallel(
+            warehouse.spark,
+            lambda: quarantine(reports.rejected(lines, reports.TOTALS), warehouse),
+            *(partial(store_total_lines, lines, roster, warehouse, each) for each in snapshots),
+        )
 
 
 def store_total_lines(
@@ -76,7 +80,7 @@ def store_total_lines(
         chosen = join_lookup(usable, newer, ["report_id", "league_id"], "left_semi")
         name = snapshot.layout.name_field
         linked = scratch.pin(snapshot.link(reports.accepted(chosen, snapshot.layout), roster, name))
-        note_missing_players(linked, name, snapshot.target, warehouse)
+        note_missing_players(linked, name, warehouse.missing_players(table))
         other_leagues = lacking_keys(stored, newer, ["league_id"])
         table.replace(other_leagues.unionByName(linked.select(*table.columns)))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.operators.keyed import join_lookup
+from courtledger.operators.keyed import join_lookup, last_per_key
 from courtledger.stats.games import sums, with_short_names
 from courtledger.stats.quality import ARITHMETIC_RULES
 from courtledger.storage.scratch import pin
@@ -16,6 +16,9 @@ MOST_MINUTES = 68
 # Every player's history starts with this many minutes at the rates of all players.
 PRIOR_MINUTES = 60
 
+_LABELS = ("id", "game_date", "team", "player_name", "minutes_played")
+_SURPRISE = "IF(observed > 0, observed * ln(observed / expected), 0) - observed + expected"
+
 
 def implausible_lines(box_scores: DataFrame, threshold: float = 5.0) -> DataFrame:
     """The lines with a count at least ``threshold`` standard deviations from what was expected.
@@ -28,53 +31,40 @@ def implausible_lines(box_scores: DataFrame, threshold: float = 5.0) -> DataFram
     broken = " OR ".join(ARITHMETIC_RULES.values())
     lines = with_short_names(box_scores).where(f"player_name IS NOT NULL AND NOT ({broken})")
     careers = pin(lines.groupBy("player_name").agg(*sums(("mp", *CHECKED_STATS), "career_")))
-    usual = careers.selectExpr(
-        *(f"(zeroifnull(sum(career_{s})) + 1) / (zeroifnull(sum(career_mp)) + 1)" for s in CHECKED_STATS)
-    ).first()
-
-    # Minutes are recorded as whole numbers, so a line of none may stand for half a minute.
-    exposure = f"greatest(mp, 0.5D) / (career_mp - mp + {PRIOR_MINUTES}) AS exposure"
-    expected = (
-        join_lookup(lines, careers, ["player_name"])
-        .selectExpr("*", exposure)
-        .selectExpr(
-            "*",
-            *(
-                f"exposure * (career_{stat} - {stat} + {PRIOR_MINUTES * rate!r}D) AS expected_{stat}"
-                for stat, rate in zip(CHECKED_STATS, usual)
-            ),
+    usual_rates = careers.selectExpr(
+        *(
+            f"(zeroifnull(sum(career_{stat})) + 1) / (zeroifnull(sum(career_mp)) + 1)"
+            for stat in CHECKED_STATS
         )
-    )
-    dispersions = expected.selectExpr(
-        *(f"greatest(avg({_deviance(stat)}), 1D)" for stat in CHECKED_STATS)
     ).first()
-
-    findings = ", ".join(
-        f"struct(sqrt({_deviance(stat)} / {dispersion!r}D) AS size, '{stat}' AS stat,"
-        f" {stat} AS observed, expected_{stat} AS expected)"
-        for stat, dispersion in zip(CHECKED_STATS, dispersions)
+    elsewhere = ", ".join(
+        f"'{stat}', {stat}, career_{stat} - {stat} + {PRIOR_MINUTES * rate}D"
+        for stat, rate in zip(CHECKED_STATS, usual_rates)
     )
-    too_long = (
-        f"struct({float(threshold)}D * mp / {MOST_MINUTES} AS size, 'mp' AS stat,"
-        f" mp AS observed, {MOST_MINUTES}D AS expected)"
-    )
-    suspect = " OR ".join(
-        f"{_deviance(stat)} >= {threshold**2 * dispersion!r}D"
-        for stat, dispersion in zip(CHECKED_STATS, dispersions)
+    counts = (
+        join_lookup(lines.where(F.col("mp") <= MOST_MINUTES), careers, ["player_name"])
+        .selectExpr(
+            *_LABELS,
+            # Minutes are recorded as whole numbers, so a line of none may stand for half a minute.
+            f"greatest(mp, 0.5D) / (career_mp - mp + {PRIOR_MINUTES}) AS exposure",
+            f"stack({len(CHECKED_STATS)}, {elsewhere}) AS (stat, observed, elsewhere)",
+        )
+        .withColumn("expected", F.expr("exposure * elsewhere"))
+        .withColumn("deviance", F.expr(f"2 * greatest({_SURPRISE}, 0) / (1 + exposure)"))
     )
-    return (
-        expected.where(f"mp > {MOST_MINUTES} OR {suspect}")
-        .selectExpr("*", f"IF(mp > {MOST_MINUTES}, {too_long}, greatest({findings})) AS worst")
+    # One row per checked count.
+    dispersions = counts.groupBy("stat").agg(F.expr("greatest(avg(deviance), 1) AS dispersion"))
+    extreme = (
+        counts.where(F.col("deviance") >= threshold**2)
+        .join(F.broadcast(dispersions), "stat")
         .selectExpr(
-            *("id", "game_date", "team", "player_name", "minutes_played"),
-            *("worst.stat", "worst.observed", "worst.expected"),
-            "worst.size * signum(worst.observed - worst.expected) AS score",
+            *(*_LABELS, "stat", "observed", "expected"),
+            "signum(observed - expected) * sqrt(deviance / dispersion) AS score",
         )
+        .where(F.abs("score") >= threshold)
     )
-
-
-def _deviance(stat: str) -> str:
-    """The Poisson deviance of a count, discounted where the player's other lines are few."""
-    expected = f"expected_{stat}"
-    surprise = f"IF({stat} > 0, {stat} * ln({stat} / {expected}), 0) - {stat} + {expected}"
-    return f"(2 * greatest({surprise}, 0) / (1 + exposure))"
+    too_long = lines.where(F.col("mp") > MOST_MINUTES).selectExpr(
+        *(*_LABELS, "'mp' AS stat", "mp AS observed", f"{MOST_MINUTES}D AS expected"),
+        f"{threshold}D * mp / {MOST_MINUTES} AS score",
+    )
+    return last_per_key(extreme, ["id"], [F.abs("score"), "stat"]).unionByName(too_long)

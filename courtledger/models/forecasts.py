@@ -153,7 +153,7 @@ def suggest_positions(box_scores: DataFrame, cutoff: date) -> DataFrame:
     return players.withColumn("chances", chances).select(
         *("player_name", "games", "listed_position"),
         F.get(labels, likeliest).alias("predicted_position"),
-        F.array_max("chances").alias("confidence"),
+        F.zeroifnull(F.array_max("chances")).alias("confidence"),
     )
 
 

@@ -73,30 +73,20 @@ def nearest_neighbours(
 def _on_curves(points: DataFrame, dimensions: int, curves: int) -> DataFrame:
     """One row per point and curve, with the point's ``position`` along that curve."""
     random = np.random.default_rng(0)
-    frames = []
-    for _ in range(curves):
-        turn, _ = np.linalg.qr(random.normal(size=(dimensions, dimensions)))
-        numbers = [*turn.ravel(), *random.uniform(-1, 1, dimensions)]
-        frames.append(f"array({', '.join(f'{number:.6f}D' for number in numbers)})")
-
-    axes, bits = range(dimensions), 62 // dimensions
-    steps = []
-    for axis in axes:
-        turned = " + ".join(f"frame[{axis * dimensions + i}] * vector[{i}]" for i in axes)
-        # The logistic function spreads a bell-shaped axis about evenly over the grid.
-        share = f"1 / (1 + exp(-1.7D * ({turned} + frame[{dimensions**2 + axis}])))"
-        steps.append(f"bigint({2**bits - 1} * {share}) AS step{axis}")
-    interleaved = " | ".join(_spaced_bits(axis, dimensions, bits) for axis in axes)
-    return (
-        points.selectExpr("*", f"posexplode(array({', '.join(frames)})) AS (curve, frame)")
-        .selectExpr("*", *steps)
-        .selectExpr("pool", "name", "vector", "curve", f"{interleaved} AS position")
-    )
+    turns, _ = np.linalg.qr(random.normal(size=(curves, dimensions, dimensions)))
+    shifts = random.uniform(-1, 1, (curves, 1, dimensions))
+    bits = 62 // dimensions
 
+    @F.pandas_udf("array<bigint>")
+    def positions(vectors: pd.Series) -> pd.Series:
+        # The hyperbolic tangent spreads a bell-shaped axis about evenly over the grid.
+        shares = (1 + np.tanh(np.stack(vectors) @ turns + shifts)) / 2
+        steps = (shares * (2**bits - 1)).astype(np.int64)
+        interleaved = sum(
+            (steps[..., axis] >> bit & 1) << (bit * dimensions + axis)
+            for bit in range(bits)
+            for axis in range(dimensions)
+        )
+        return pd.Series(list(interleaved.T))
 
-def _spaced_bits(axis: int, dimensions: int, bits: int) -> str:
-    """An axis's grid step with room for the other axes between its bits."""
-    moved = (
-        f"shiftleft(step{axis} & {2**bit}, {bit * (dimensions - 1) + axis})" for bit in range(bits)
-    )
-    return f"({' | '.join(moved)})"
+    return points.select("*", F.posexplode(positions("vector")).alias("curve", "position"))

@@ -10,19 +10,21 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from courtledger.operators.keyed import join_lookup
 from courtledger.session import task_slots
 
-# The slice of a row, from 0; null for a key that is small enough to stay whole.
+# The slice of a row; null for a key that is small enough to stay whole. The upper bits number the
+# key, and the lower ones count its slices.
 SLICE = "_slice"
+_SLICE_BITS = 32
 
 SLICES_PER_TASK_SLOT = 4
 SAMPLES_PER_SLICE = 20
 # Bounds everything that is collected or broadcast here, whatever the size of the data.
-MAX_SLICES = 100_000
+MAX_SAMPLE_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -49,40 +51,43 @@ class Ordering:
                 "_place": F.struct(*self.order),
             }
         )
-        cuts, cut_count = self._cuts(placed.select("_group", "_place"))
-        if cut_count == 0:
-            return rows.withColumn(SLICE, F.lit(None).cast("int"))
-        by_group = cuts.groupBy("_group").agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
-        found = placed.join(F.broadcast(by_group), "_group", "left")
-        found = found.withColumn(SLICE, F.expr("IF(_cuts IS NULL, NULL, 0)"))
+        cuts, most_cuts = _sample_cuts(placed.select("_group", "_place"))
+        if most_cuts == 0:
+            return rows.withColumn(SLICE, F.lit(None).cast("bigint"))
+        if self.keys:
+            found = placed.join(F.broadcast(cuts), "_group", "left")
+        else:
+            only = {"_group_no": F.lit(0).cast("bigint"), "_cuts": cuts.select("_cuts").scalar()}
+            found = placed.withColumns(only)
+        found = found.withColumn("_passed", F.lit(0))
         # A binary search for the number of cuts at or before the row, one step per bit.
-        for bit in reversed(range(cut_count.bit_length())):
-            step = f"IF(get(_cuts, {SLICE} + {2**bit - 1}) <= _place, {2**bit}, 0)"
-            found = found.withColumn(SLICE, F.expr(f"{SLICE} + {step}"))
-        return found.drop("_group", "_place", "_cuts")
+        for bit in reversed(range(most_cuts.bit_length())):
+            step = f"IF(get(_cuts, _passed + {2**bit - 1}) <= _place, {2**bit}, 0)"
+            found = found.withColumn("_passed", F.expr(f"_passed + {step}"))
+        slice_no = F.shiftleft("_group_no", _SLICE_BITS) + F.col("_passed")
+        return found.select(*rows.columns, slice_no.alias(SLICE))
 
     def running_total(self, sliced: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the sum of a non-null ``value`` over the group's rows up to and including each."""
-        earlier = Window.partitionBy(F.lit(0), *self.keys).orderBy(SLICE)
+        same_key = Window.partitionBy(F.shiftright(SLICE, _SLICE_BITS)).orderBy(SLICE)
         carried = (
             sliced.where(F.col(SLICE).isNotNull())
-            .groupBy(*self.keys, SLICE)
+            .groupBy(SLICE)
             .agg(F.sum(value).alias("_own"))
-            .withColumn("_carried", F.sum("_own").over(earlier) - F.col("_own"))
-            .drop("_own")
+            .select(SLICE, (F.sum("_own").over(same_key) - F.col("_own")).alias("_carried"))
         )
         so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        within = sliced.withColumn(name, F.sum(value).over(so_far))
         return (
-            join_lookup(within, F.broadcast(carried), [*self.keys, SLICE])
-            .withColumn(name, F.col(name) + F.coalesce("_carried", F.lit(0)))
+            sliced.withColumn(name, F.sum(value).over(so_far))
+            .join(F.broadcast(carried), SLICE, "left")
+            .withColumn(name, F.col(name) + F.zeroifnull("_carried"))
             .drop("_carried")
         )
 
     def look_back(self, sliced: DataFrame, depth: int, columns: Mapping[str, Column]) -> DataFrame:
         """Add ``columns``, expressions over :attr:`window` that look at most ``depth`` rows back."""
-        if depth >= SAMPLES_PER_SLICE:
-            raise ValueError(f"A slice may hold as few as {SAMPLES_PER_SLICE - 1} rows.")
+        if depth > SAMPLES_PER_SLICE:
+            raise ValueError(f"A slice may hold as few as {SAMPLES_PER_SLICE} rows.")
         backwards = Window.partitionBy(*self.keys, SLICE).orderBy(*map(F.desc, self.order))
         lead_in = (
             sliced.where(F.col(SLICE).isNotNull())
@@ -105,19 +110,29 @@ class Ordering:
         """Slice ``rows`` and number them from 1 within each group."""
         return self.accumulate(rows, name, F.lit(1))
 
-    @staticmethod
-    def _cuts(places: DataFrame) -> tuple[DataFrame, int]:
-        """The rows at which new slices start, and how many there are."""
-        spark = places.sparkSession
-        slices = min(SLICES_PER_TASK_SLOT * task_slots(spark), MAX_SLICES // 2)
-        stride = places.count() // (slices * SAMPLES_PER_SLICE) + 1
-        rank = F.row_number().over(Window.partitionBy("_group").orderBy("_place"))
-        cuts = (
-            places.where(F.pmod(F.xxhash64("_group", "_place"), stride) == 0)
-            .withColumn("_rank", rank)
-            .where(F.col("_rank") % SAMPLES_PER_SLICE == 0)
-            .drop("_rank")
-            .limit(MAX_SLICES)
-            .toArrow()
-        )
-        return spark.createDataFrame(cuts, places.schema), cuts.num_rows
+
+def _sample_cuts(places: DataFrame) -> tuple[DataFrame, int]:
+    """Where the slices of each large group start, and the most cuts that any group has."""
+    spark = places.sparkSession
+    wanted = SAMPLES_PER_SLICE * SLICES_PER_TASK_SLOT * task_slots(spark)
+    stride = places.count() // min(wanted, MAX_SAMPLE_ROWS // 2) + 1
+    sample = (
+        places.where(F.pmod(F.xxhash64("_group", "_place"), stride) == 0)
+        .orderBy("_group", "_place")
+        .limit(MAX_SAMPLE_ROWS)
+        .toArrow()
+    )
+    # A group is cut only after it has filled a whole slice of the sample.
+    marks = sample.take(pa.array(range(0, len(sample), SAMPLES_PER_SLICE), pa.int64()))
+    groups = marks["_group"].to_pylist()
+    is_cut = [at > 0 and group == groups[at - 1] for at, group in enumerate(groups)]
+    cuts = marks.filter(pa.array(is_cut, pa.bool_()))
+
+    groups = cuts["_group"].to_pylist()
+    starts = [at for at, group in enumerate(groups) if at == 0 or group != groups[at - 1]]
+    per_group = pa.ListArray.from_arrays([*starts, len(cuts)], cuts["_place"].combine_chunks())
+    numbers = pa.array(starts, pa.int64())
+    table = pa.table(
+        {"_group": cuts["_group"].take(numbers), "_group_no": numbers, "_cuts": per_group}
+    )
+    return spark.createDataFrame(table), max(map(len, per_group), default=0)

@@ -9,7 +9,6 @@ from courtledger.jobs import corrections
 from courtledger.jobs.ratings import rebuild_ratings, refresh_ratings
 from courtledger.plans.sandbox import Sandbox
 from courtledger.schemas import BOX_SCORES, ROSTER
-from courtledger.session import in_parallel
 from courtledger.sources.dataset import load
 from courtledger.stats.identity import active_players
 from courtledger.storage.writes import load_preview
@@ -45,14 +44,14 @@ def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite the counts of stored rows from their newest corrections, inserting nothing."""
-    sandbox = Sandbox(spark, data_dir).store("box_scores")
+    sandbox = Sandbox(spark, data_dir).adopt("box_scores")
     corrections.correct_counts(sandbox.load("box_score_updates"), sandbox.warehouse)
     return _stored(sandbox, "update_id IS NOT NULL AS matched")
 
 
 def box_score_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge corrections and missing rows, the newest version winning."""
-    sandbox = Sandbox(spark, data_dir).store("box_scores")
+    sandbox = Sandbox(spark, data_dir).adopt("box_scores")
     corrections.merge_corrections(sandbox.load("box_score_updates"), sandbox.warehouse)
     return _stored(sandbox, "coalesce(change_type, 'unchanged') AS change_type")
 
@@ -92,10 +91,6 @@ def _stored(sandbox: Sandbox, outcome: str) -> DataFrame:
 
 
 def _rated_sandbox(spark: SparkSession, data_dir: str) -> Sandbox:
-    sandbox = Sandbox(spark, data_dir)
-    in_parallel(
-        spark,
-        lambda: sandbox.store("box_scores"),
-        lambda: rebuild_ratings(sandbox.load("box_scores"), sandbox.warehouse),
-    )
+    sandbox = Sandbox(spark, data_dir).adopt("box_scores")
+    rebuild_ratings(sandbox.load("box_scores"), sandbox.warehouse)
     return sandbox

@@ -145,7 +145,7 @@ def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         lambda: sandbox.deliver("nightly_reports"),
         lambda: sandbox.deliver("totals_reports"),
-        lambda: sandbox.store("box_scores"),
+        lambda: sandbox.adopt("box_scores"),
     )
     summary = run_nightly(nightly_path, totals_path, sandbox.load("roster"), sandbox.warehouse)
     return summary.drop("finished_at")
@@ -188,7 +188,7 @@ def _ingest(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     files, _ = in_parallel(
         spark,
         lambda: sandbox.text_files(f"{feed.name}_reports"),
-        lambda: sandbox.store("box_scores"),
+        lambda: sandbox.adopt("box_scores"),
     )
     return ingest_box_scores(files, sandbox.load("roster"), sandbox.warehouse, feed)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from courtledger.sources import replay
 from courtledger.sources.csv_files import read_csv_files
-from courtledger.sources.dataset import load
+from courtledger.sources.dataset import load, table_path
 from courtledger.sources.text_files import read_text_files
 from courtledger.storage.scratch import Scratch
 from courtledger.storage.warehouse import Warehouse
@@ -41,6 +41,11 @@ class Sandbox:
         getattr(self.warehouse, table).append(self.load(table))
         return self
 
+    def adopt(self, table: str) -> Sandbox:
+        """Like :meth:`store`, but only the partitions that a job changes are ever copied."""
+        getattr(self.warehouse, table).adopt(table_path(self._data_dir, table))
+        return self
+
     def deliver(self, table: str, rows: DataFrame | None = None) -> str:
         """Lay a table, or some ``rows`` of it, out as the files it came in; return their folder."""
         write = _DELIVERED_AS_TEXT.get(table, replay.deliver_rows)

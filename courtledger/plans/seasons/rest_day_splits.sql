@@ -1,8 +1,8 @@
 WITH rested AS (
     SELECT s.*, s.game_date - before.game_date - 1 AS days_off
     FROM ${game_sides} AS s
-    ASOF LEFT JOIN (SELECT DISTINCT team, game_date FROM box_scores) AS before
-        ON s.team = before.team AND s.game_date > before.game_date
+    ASOF LEFT JOIN (SELECT DISTINCT team, season, game_date FROM ${counted_lines}) AS before
+        ON s.team = before.team AND s.season = before.season AND s.game_date > before.game_date
 )
 SELECT season, (CASE WHEN days_off IS NULL THEN -1 ELSE least(days_off, 7) END)::INT AS rest_days,
     count(*) AS side_count, count(*) FILTER (margin > 0) AS wins,

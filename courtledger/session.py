@@ -18,6 +18,9 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Reports are small files, and a stream runs the same few hundred generated classes per batch.
+    "spark.sql.files.openCostInBytes": str(256 * 1024),
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

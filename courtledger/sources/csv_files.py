@@ -91,7 +91,8 @@ def csv_records(files: DataFrame, mapping: CsvMapping) -> DataFrame:
     ]
     values = [f"{_typed(target, column)} AS `{target}`" for target, column in mapping.items()]
     return (
-        records.selectExpr("*", *texts)
+        # Spark moves no filter below a generator, so each record is cut up only once.
+        records.selectExpr("*", f"inline(array(struct(size(fields) AS found, {', '.join(texts)})))")
         .selectExpr("*", *values)
         .withColumn("reason", F.expr(_reject_reason(mapping)))
         .select(*file_columns, "record_no", "record", "reason", *mapping)
@@ -123,7 +124,7 @@ def _typed(target: str, column: CsvColumn) -> str:
 def _reject_reason(mapping: CsvMapping) -> str:
     checks = [
         "WHEN file_reason IS NOT NULL THEN file_reason",
-        "WHEN size(fields) != width THEN 'field_count'",
+        "WHEN found != width THEN 'field_count'",
     ]
     for target, column in mapping.items():
         if column.required or column.strict:

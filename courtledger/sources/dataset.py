@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from courtledger.schemas import DATASET, TEXT_FILES, conform, ddl
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a dataset keeps one of its tables."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a dataset with its declared schema."""
-    return spark.read.schema(ddl(DATASET[name])).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(ddl(DATASET[name])).parquet(table_path(data_dir, name))
 
 
 def load_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -34,9 +34,10 @@ def deliver_csv_files(files: DataFrame, folder: str) -> str:
 def deliver_archive(files: DataFrame, folder: str) -> str:
     """Write saved reports to their own sub-folders of ``folder``, and return it."""
     # A recorded path must not climb out of the folder, hide the file from Spark with a leading
-    # dot or underscore, or hold a name too long for the file system.
+    # dot or underscore, hold a name too long for the file system, or pass for a compressed file.
     path = F.regexp_replace("file_path", r"[^\w ()./-]|(?<![^/])[._]", "-")
     path = F.regexp_replace(path, r"([^/]{100})(?=[^/])", "$1/-")
+    path = F.regexp_replace(path, r"(?<!\.txt|\.csv)\z", ".txt")
     parents = F.regexp_extract(F.regexp_replace(path, r"(?<![^/])/", ""), r"^.*/", 0)
     name = F.concat_ws("_", tagged_name(id=F.col("file_id")), F.substring_index(path, "/", -1))
     return _write_files(files, F.concat(parents, name), folder)
@@ -60,8 +61,10 @@ def waves(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:
 
 
 def _write_files(texts: DataFrame, relative_path: Column, folder: str) -> str:
+    target = Folder(texts.sparkSession, folder)
+    target.create()
     # Hadoop and Arrow name the S3 scheme differently.
-    location = Folder(texts.sparkSession, folder).create().replace("s3a://", "s3://", 1)
+    location = target.uri().replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = FileSystem.from_uri(location)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from courtledger.storage.folders import Folder
 
 _SCHEMA = "value string"
+_BYTES_PER_TASK = 16 * 1024**2
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
@@ -23,7 +24,9 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     parallel, each by one task.
     """
     files = spark.read.schema(_SCHEMA).text(path, wholetext=True, recursiveFileLookup=True)
-    return describe_files(files)
+    # Spark reckons four megabytes for every file, and so gives a task only 32 small reports.
+    tasks = Folder(spark, path).size() // _BYTES_PER_TASK + spark.sparkContext.defaultParallelism
+    return describe_files(files).coalesce(tasks)
 
 
 def describe_files(files: DataFrame) -> DataFrame:

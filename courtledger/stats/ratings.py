@@ -40,9 +40,12 @@ def rated_lines(box_scores: DataFrame, formulas: Formulas = Formulas.HOUSE) -> D
     Select what you need: Spark neither computes nor reads anything else.
     """
     house = Formulas(formulas) is Formulas.HOUSE
-    lines = with_side(with_short_names(box_scores, formulas), rated_sides(box_scores, formulas))
+    # Sides grow with lines, so neither is worth broadcasting. The shuffle also keeps the side's
+    # formulas and the line's in separate generated methods, each small enough for the JIT.
+    team_sides = rated_sides(box_scores, formulas).hint("merge")
     return (
-        lines.transform(_with_defence, house)
+        with_side(with_short_names(box_scores, formulas), team_sides)
+        .transform(_with_defence, house)
         .transform(_with_possessions_used, house)
         .transform(_with_points_produced)
         .transform(_with_offence)

@@ -15,10 +15,21 @@ class Folder:
         self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def create(self) -> str:
-        """Make the folder if it is absent, and return its full URI."""
+    def create(self) -> None:
+        """Make the folder if it is absent."""
         self._fs.mkdirs(self._path)
-        return self._fs.makeQualified(self._path).toUri().toString()
+
+    def address(self) -> str:
+        """The absolute path with its file system, as Spark takes it."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def uri(self) -> str:
+        """The address with special characters escaped."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted; none if it does not exist."""

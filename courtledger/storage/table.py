@@ -9,6 +9,7 @@ a time.
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 
@@ -21,12 +22,16 @@ from courtledger.storage.folders import Folder, FreshFolder
 
 PARTITION = "period"
 UNDATED = "undated"
+DATA = "data"
 PERIOD_FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
 
 
 @dataclass(frozen=True)
 class Version:
-    """The folders of each partition, and the last stream batch that they include."""
+    """The folders of each partition, and the last stream batch that they include.
+
+    The table's own folders are named relative to it, an adopted one by its full address.
+    """
 
     number: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
@@ -64,22 +69,23 @@ class Table:
         """The partitions that hold rows."""
         return set(self.version().folders)
 
+    def partition(self) -> Column:
+        """The name of the partition that a row belongs to; names sort by time."""
+        if self.dated_by is None:
+            return F.lit(UNDATED)
+        return F.coalesce(F.date_format(self._day(), PERIOD_FORMATS[self.period]), F.lit(UNDATED))
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong to. The calendar bounds their number."""
-        return {row[0] for row in rows.select(self._partition()).distinct().collect()}
+        return {row[0] for row in rows.select(self.partition()).distinct().collect()}
 
-    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
-        """The folders that hold the current rows, for readers outside this library."""
-        return [
-            f"{self.path}/{folder}"
-            for partition, folders in sorted(self.version().folders.items())
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
+    def folders(self) -> list[str]:
+        """The folders that the table has written its current rows to, for outside readers."""
+        return [f"{self.path}/{folder}" for folder in self._sources() if _is_own(folder)]
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed writes, which a retention policy may remove."""
-        data = f"{self.path}/data"
+        data = f"{self.path}/{DATA}"
         written = {
             f"{data}/{write}/{name}"
             for write in Folder(self.spark, data).names()
@@ -90,7 +96,24 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows. Later writes do not change the DataFrame returned."""
-        return self._scan(self.folders(partitions))
+        sources = self._sources(partitions)
+        rows = self._scan([f"{self.path}/{folder}" for folder in sources if _is_own(folder)])
+        for folder, held in sources.items():
+            if not _is_own(folder):
+                rows = rows.union(self._scan([folder]).where(self._is_in(held)))
+        return rows
+
+    def adopt(self, path: str) -> None:
+        """Start the table from existing files instead of a copy of them.
+
+        The files are only ever read, and columns that they lack are null. A partition moves into
+        the table's own folders when it is first replaced.
+        """
+        if self.exists():
+            raise FileExistsError(self.path)
+        source = Folder(self.spark, path).address()
+        held = self.partitions_of(self._scan([source]))
+        self._publish(Version(1, {name: [source] for name in held}))
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add all of ``rows`` or none, creating the table if need be; return them as stored."""
@@ -124,29 +147,42 @@ class Table:
         if current.folders:
             self._publish(Version(current.number + 1, {}, current.batch))
 
-    def _partition(self) -> Column:
-        if self.dated_by is None:
-            return F.lit(UNDATED)
+    def _day(self) -> Column:
         is_date = self.columns[self.dated_by] == "date"
-        day = F.col(self.dated_by) if is_date else utc_day(self.dated_by)
-        return F.coalesce(F.date_format(day, PERIOD_FORMATS[self.period]), F.lit(UNDATED))
+        return F.col(self.dated_by) if is_date else utc_day(self.dated_by)
+
+    def _is_in(self, partitions: list[str]) -> Column:
+        belongs = self.partition().isin(partitions)
+        if UNDATED in partitions:
+            return belongs
+        # A plain bound, unlike the name, lets Parquet skip the older row groups.
+        return (self._day() >= F.lit(min(partitions)).cast("date")) & belongs
+
+    def _sources(self, partitions: Collection[str] | None = None) -> dict[str, list[str]]:
+        """Each current folder, and which of ``partitions`` it is to be read for."""
+        sources = defaultdict(list)
+        for name, folders in sorted(self.version().folders.items()):
+            if partitions is None or name in partitions:
+                for folder in folders:
+                    sources[folder].append(name)
+        return sources
 
     def _stage(self, rows: DataFrame) -> dict[str, str]:
         """Write ``rows`` where no reader looks yet; return the folder of each partition."""
-        target = FreshFolder(self.spark, f"{self.path}/data")
+        target = FreshFolder(self.spark, f"{self.path}/{DATA}")
         # Rebalancing merges small partitions and splits large ones, so files come out even.
         spread_by = [PARTITION] if self.dated_by else []
         order = self.sorted_by or ([self.dated_by] if self.dated_by else [])
         (
             conform(rows, self.columns)
-            .withColumn(PARTITION, self._partition())
+            .withColumn(PARTITION, self.partition())
             .hint("rebalance", *spread_by)
             .sortWithinPartitions(PARTITION, *order)
             .write.partitionBy(PARTITION)
             .save(target.path, self.file_format, "append", ignoreNullFields=False)
         )
         staged = {
-            name.removeprefix(f"{PARTITION}="): f"data/{target.name}/{name}"
+            name.removeprefix(f"{PARTITION}="): f"{DATA}/{target.name}/{name}"
             for name in target.names()
             if name.startswith(f"{PARTITION}=")
         }
@@ -164,3 +200,7 @@ class Table:
 
     def _versions(self) -> Folder:
         return Folder(self.spark, f"{self.path}/versions")
+
+
+def _is_own(folder: str) -> bool:
+    return folder.startswith(f"{DATA}/")

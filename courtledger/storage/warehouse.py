@@ -157,7 +157,6 @@ class Warehouse:
 
     report_rejects = _Declared(REPORT_REJECTS)
     csv_rejects = _Declared(CSV_REJECTS)
-    missing_players = _Declared(typed("string", "target", "player_name"))
     load_summaries = _Declared({"finished_at": "timestamp", **LOAD_SUMMARY})
 
     box_score_history = _Declared(HISTORY, "game_date")
@@ -191,3 +190,8 @@ class Warehouse:
     sessioned_calls = _Declared(SEEN_CALLS, "called_at", period="day")
     api_sessions = _Declared(API_SESSIONS, "session_end", period="day")
     caller_sketches = _Declared(CALLER_SKETCHES)
+
+    def missing_players(self, loaded: Table) -> Table:
+        """The names that were not on the roster when they were loaded into that table."""
+        path = f"{self.root}/missing_players/{loaded.name}"
+        return Table(self.spark, path, {"player_name": "string"})

@@ -7,15 +7,16 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtledger.operators.keyed import first_per_key, having_keys, join_lookup, lacking_keys
-from courtledger.operators.ordering import Ordering
 from courtledger.schemas import conform
 from courtledger.storage.scratch import Scratch
 from courtledger.storage.table import Table
 
+_ID_LANES = 65_536
+
 
 def not_yet_stored(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``batch`` whose key the table does not hold; a null equals a null."""
@@ -68,11 +69,19 @@ def update_by_key(table: Table, changes: DataFrame, keys: Sequence[str]) -> None
         upsert(table, changed, keys, table.partitions_of(changed) if stays_put else None)
 
 
-def with_new_ids(table: Table, rows: DataFrame, id_column: str, order: Sequence[str]) -> DataFrame:
-    """Number ``rows`` in ``order``, going on from the greatest id that the table holds."""
-    last_id = table.read().agg(F.max(id_column)).first()[0] if table.partitions() else None
-    numbered = Ordering([], order).numbered(rows, id_column)
-    return numbered.withColumn(id_column, F.col(id_column) + (last_id or 0))
+def greatest_id(table: Table, id_column: str) -> int:
+    """The greatest id that the table holds, or 0."""
+    return (table.partitions() and table.read().agg(F.max(id_column)).first()[0]) or 0
+
+
+def with_new_ids(rows: DataFrame, id_column: str, keys: Sequence[str], after: int) -> DataFrame:
+    """Give rows with distinct ``keys`` distinct ids above ``after``, the same ones on every run.
+
+    Rows are hashed into lanes that are numbered side by side, each taking every n-th id.
+    """
+    lane = F.pmod(F.xxhash64(*keys), _ID_LANES)
+    place = F.row_number().over(Window.partitionBy(lane).orderBy(*keys)).cast("bigint")
+    return rows.withColumn(id_column, (place - 1) * _ID_LANES + lane + (after + 1))
 
 
 def load_preview(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
