@@ -18,6 +18,11 @@ def season(day: Column | str = "game_date") -> Column:
     return F.year(day) - (F.month(day) < FIRST_MONTH_OF_SEASON).cast("int")
 
 
+def season_start(day: Column | str = "game_date") -> Column:
+    """The first day of the season that ``day`` lies in."""
+    return F.make_date(season(day), F.lit(FIRST_MONTH_OF_SEASON), F.lit(1))
+
+
 def period_no(instant: Column | str, length: int) -> Column:
     """The number of whole periods of ``length`` microseconds from the epoch to ``instant``."""
     micros = F.unix_micros(instant)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 _SYLLABLES = range(0xAC00, 0xD7A4)
 _LEAD_BASE, _VOWEL_BASE, _TAIL_BASE = 0x1100, 0x1161, 0x11A7
 _VOWELS, _TAILS = 21, 28
-_SYLLABLE_PATTERN = r"[가-힣]"
+_SYLLABLE_PATTERN = r"[\uAC00-\uD7A3]"
 
 
 def comma_field(name: Column | str, number: int) -> Column:
@@ -23,12 +23,12 @@ def comma_field(name: Column | str, number: int) -> Column:
 
 def last_word(name: Column | str) -> Column:
     """The first word of the surname, or null: ``Van`` for ``Van Dorn, Cam``."""
-    return F.regexp_substr(comma_field(name, 1), F.lit(r"\S+"))
+    return F.nullif(F.regexp_extract(name, r"^\s*([^\s,]*)", 1), F.lit(""))
 
 
 def first_word(name: Column | str) -> Column:
     """The first word of the given names, or null: ``Blake`` for ``Reed, Blake Jr.``."""
-    return F.regexp_substr(comma_field(name, 2), F.lit(r"\S+"))
+    return F.nullif(F.regexp_extract(name, r"^[^,]*,\s*([^\s,]*)", 1), F.lit(""))
 
 
 def is_well_formed(name: Column | str) -> Column:

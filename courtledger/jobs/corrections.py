@@ -21,7 +21,7 @@ from courtledger.stats.derived import with_derived_stats
 from courtledger.stats.identity import row_id
 from courtledger.storage.scratch import Scratch
 from courtledger.storage.warehouse import Warehouse
-from courtledger.storage.writes import upsert
+from courtledger.storage.writes import partitions_holding, upsert
 
 ISSUE_ORDER = ("issued_at", "update_id")
 
@@ -80,12 +80,14 @@ def _apply_newest(
     table = warehouse.box_scores
     same = " AND ".join(f"{name} <=> old.{name}" for name in columns)
     keeps_load_time = f"old IS NOT NULL AND {same}" if whole_rows else "true"
+    is_newer = "old.update_id IS NULL OR (issued_at, update_id) > (old.issued_at, old.update_id)"
     with Scratch(warehouse.spark) as scratch:
         newest = scratch.pin(last_per_key(updates, ["id"], ISSUE_ORDER))
-        old = table.read().join(newest, "id", "left_semi").selectExpr("id", "struct(*) AS old")
+        stored = table.read(partitions_holding(table, newest, ["id"]))
+        old = stored.join(newest, "id", "left_semi").selectExpr("id", "struct(*) AS old")
         changed = scratch.pin(
             newest.join(old, "id", "left" if whole_rows else "inner")
-            .where("old.update_id IS NULL OR (issued_at, update_id) > (old.issued_at, old.update_id)")
+            .where(is_newer)
             .selectExpr(
                 *("id", "old", "old.feed", "old.file_id", *ISSUE_ORDER),
                 *(name if name in columns else f"old.{name}" for name in LINE),
@@ -94,7 +96,9 @@ def _apply_newest(
                 " ELSE 'updated' END AS change_type",
             )
             # A row that is new or renamed has no player until it is linked again.
-            .selectExpr("*", "IF(player_name <=> old.player_name, old.player_id, NULL) AS player_id")
+            .withColumn(
+                "player_id", F.expr("IF(player_name <=> old.player_name, old.player_id, NULL)")
+            )
         )
         left = changed.where("old IS NOT NULL").select("old.game_date")
         dates = changed.select("game_date").union(left)

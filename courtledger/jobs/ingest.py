@@ -14,9 +14,13 @@ from courtledger.sources.reports import Feed
 from courtledger.stats.derived import with_derived_stats
 from courtledger.stats.identity import UNMATCHED, link_lines
 from courtledger.storage.scratch import Scratch
+from courtledger.storage.table import Table
 from courtledger.storage.warehouse import Warehouse
 from courtledger.storage.writes import greatest_id, insert_if_absent, not_yet_stored, with_new_ids
 
+# Corrections may bring rows with ids of their own. Lines from reports are numbered far above them.
+LOADED_IDS_START = 2**48
+
 
 def ingest_box_scores(
     files: DataFrame, roster: DataFrame, warehouse: Warehouse, feed: Feed = reports.NIGHTLY
@@ -50,7 +54,7 @@ def store_box_score_lines(
         new = scratch.pin(link_lines(not_yet_stored(table, first, PLAYER_GAME), roster))
         last_id, *_ = in_parallel(
             warehouse.spark,
-            lambda: greatest_id(table, "id"),
+            lambda: greatest_id(table, "id", at_least=LOADED_IDS_START),
             lambda: note_missing_players(new, "player_name", warehouse.missing_players(table)),
             lambda: mark_unrated(new, warehouse),
         )

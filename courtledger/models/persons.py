@@ -1,11 +1,11 @@
 """One lasting person for every line, across spellings, duplicate roster ids and namesakes.
 
 1. Roster ids with the same name and birthdate are one person.
-2. Every spelling is traced to a name, through the roster or through its spelling group.
+2. Every spelling is traced to a name, through the roster or through a teammate's close spelling.
 3. A name is one person's, unless profiles show several people or it keeps playing for several
    teams in the same weeks.
 4. The teams of a shared name are joined into careers where a trade is plausible, and a career
-   goes to the person whose profile names one of its teams.
+   goes to the person whose profile names one of its teams, or else to the only one who was free.
 """
 
 from __future__ import annotations
@@ -13,13 +13,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.functions.names import display_name, plain_form
+from courtledger.functions.dates import season
+from courtledger.functions.names import plain_form
+from courtledger.operators.fuzzy import near_matches
 from courtledger.operators.graph import connected_components, with_component
-from courtledger.operators.keyed import join_lookup, last_per_key
+from courtledger.operators.keyed import first_per_key, join_lookup, lacking_keys, last_per_key
 from courtledger.schemas import POOLED_NAME
-from courtledger.stats.identity import link_with_fallback, spelling_groups
+from courtledger.stats.identity import link_with_fallback
 from courtledger.storage.scratch import pin
 
+# Two neighbouring letters that are swapped count as two edits.
+MAX_TYPOS = 2
+
 
 def resolve_persons(box_scores: DataFrame, roster: DataFrame, profiles: DataFrame) -> DataFrame:
     """Give every line a ``person_id`` and say on what ``evidence``.
@@ -28,19 +33,16 @@ def resolve_persons(box_scores: DataFrame, roster: DataFrame, profiles: DataFram
     roster id; someone whom no list knows gets a negative one, made from their name. Lines without
     a name and pooled bench lines belong to nobody and keep a null id.
     """
-    named = box_scores.where(F.col("player_name") != POOLED_NAME)
+    appearances = pin(
+        box_scores.where(F.col("player_name") != POOLED_NAME)
+        .groupBy("player_name", "team", F.trunc("game_date", "week").alias("week"))
+        .agg(F.count("*").alias("lines"))
+    )
     listings = pin(_listings(roster, profiles))
     people = pin(_people(listings, profiles))
-    spellings = pin(_traced_spellings(named, listings, people))
-    weeks = pin(
-        join_lookup(
-            named.select("player_name", "team", F.trunc("game_date", "week").alias("week")).distinct(),
-            spellings,
-            ["player_name"],
-        )
-        .select("name", "team", "week")
-        .distinct()
-    )
+    spellings = pin(_traced_spellings(appearances, listings, people))
+    traced = join_lookup(appearances, spellings, ["player_name"])
+    weeks = traced.select("name", "team", "week").distinct()
     names = pin(_names(weeks, people))
     shared = join_lookup(weeks.dropna(), names.where("is_shared"), ["name"], "left_semi")
     namesakes = _namesakes(shared, people, box_scores)
@@ -63,13 +65,14 @@ def resolve_persons(box_scores: DataFrame, roster: DataFrame, profiles: DataFram
 
 def _listings(roster: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every name under which an id is listed. Former players count: they have old lines."""
+    joined_name = "concat(first_name, ' ', last_name)"
     from_profiles = profiles.selectExpr(
-        "player_id AS id", "concat(first_name, ' ', last_name) AS full_name", "first_name", "last_name"
+        "player_id AS id", f"{joined_name} AS full_name", "first_name", "last_name"
     )
     return (
         roster.select(*from_profiles.columns)
         .unionByName(from_profiles)
-        .withColumn("full_name", F.expr("coalesce(full_name, concat(first_name, ' ', last_name))"))
+        .withColumn("full_name", F.expr(f"coalesce(full_name, {joined_name})"))
         .dropna(subset="full_name")
         .distinct()
         .withColumn("is_active", F.lit(True))
@@ -77,9 +80,10 @@ def _listings(roster: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def _people(listings: DataFrame, profiles: DataFrame) -> DataFrame:
-    """``(id, name, team, has_profile, person_id)`` for every listed id."""
-    facts = profiles.selectExpr("player_id AS id", "birthdate", "team_abbreviation team", "file_id")
-    newest = last_per_key(facts, ["id"], ["file_id", "birthdate", "team"])
+    """Every listed ``id`` with its ``name``, its ``person_id`` and what its profile says."""
+    facts = ["birthdate", "team", "from_year", "to_year"]
+    profiles = profiles.withColumnsRenamed({"player_id": "id", "team_abbreviation": "team"})
+    newest = last_per_key(profiles.select("id", "file_id", *facts), ["id"], ["file_id", *facts])
     # Without a birthdate, the team of the profile has to do; ids without any profile fall together.
     ids = (
         listings.groupBy("id")
@@ -89,25 +93,34 @@ def _people(listings: DataFrame, profiles: DataFrame) -> DataFrame:
     )
     persons = ids.groupBy("name", "mark").agg(F.min("id").alias("person_id"))
     return join_lookup(ids, persons, ["name", "mark"]).selectExpr(
-        "id", "name", "team", "mark IS NOT NULL AS has_profile", "person_id"
+        "id", "name", "person_id", "team", "from_year", "to_year", "mark IS NOT NULL AS has_profile"
     )
 
 
-def _traced_spellings(lines: DataFrame, listings: DataFrame, people: DataFrame) -> DataFrame:
-    """``(player_name, name, traced_by)``: a listed spelling keeps its own name, so that teammates
-    with similar names stay apart, and any other takes that of its group's commonest listed one.
+def _traced_spellings(appearances: DataFrame, listings: DataFrame, people: DataFrame) -> DataFrame:
+    """``(player_name, name, traced_by)`` for every spelling.
+
+    A listed spelling keeps its own name, so that teammates with similar names stay apart. Any
+    other follows the closest listed spelling on one of its teams, or else the commonest close one.
     """
-    linked = link_with_fallback(spelling_groups(lines), listings)
-    linked = pin(join_lookup(linked, people.selectExpr("id player_id", "name own"), ["player_id"]))
-    groups = (
-        linked.dropna(subset="own")
-        .groupBy("preferred_name")
-        .agg(F.expr("max_by(own, struct(line_count, own)) AS borrowed"))
-    )
-    unlisted = plain_form(F.coalesce(display_name("preferred_name"), "preferred_name"))
-    return join_lookup(linked, groups, ["preferred_name"]).select(
+    usage = appearances.groupBy("player_name", "team").agg(F.sum("lines").alias("lines"))
+    listed_names = people.selectExpr("id AS player_id", "name AS own")
+    usage = pin(
+        join_lookup(link_with_fallback(usage, listings), listed_names, ["player_id"]).select(
+            "player_name", "team", "lines", "own", plain_form("player_name").alias("text")
+        )
+    )
+    unlisted = usage.where("own IS NULL").select("player_name", "team", "text")
+    forms = usage.groupBy(F.col("text").alias("match"), "team").agg(
+        F.min("own").alias("borrowed"), F.sum("lines").alias("lines")
+    )
+    close = near_matches(unlisted, usage, MAX_TYPOS, within="team").join(forms, ["match", "team"])
+    preference = [F.expr(f"nvl2(borrowed, distance, {MAX_TYPOS + 1})"), -F.col("lines"), "match"]
+    best = first_per_key(unlisted.join(close, ["text", "team"]), ["player_name"], preference)
+    spellings = usage.select("player_name", "own", "text").distinct()
+    return spellings.join(best.drop("text"), "player_name", "left").select(
         "player_name",
-        F.coalesce("own", "borrowed", unlisted).alias("name"),
+        F.coalesce("own", "borrowed", "match", "text").alias("name"),
         F.when(F.isnotnull("own"), "name")
         .when(F.isnotnull("borrowed"), "spelling")
         .otherwise("unlisted")
@@ -117,7 +130,7 @@ def _traced_spellings(lines: DataFrame, listings: DataFrame, people: DataFrame)
 
 def _names(weeks: DataFrame, people: DataFrame) -> DataFrame:
     """``(name, bearer_id, is_shared)``; the bearer is the best documented person of the name."""
-    # A move adds at most one week with two teams, so a single career has no more than it has teams.
+    # A move adds at most one week with two teams, so one career has no more of them than teams.
     usage = weeks.groupBy("name").agg(
         F.expr("count(team, week) - count(DISTINCT IF(team IS NULL, NULL, week)) AS double_weeks"),
         F.count_distinct("team").alias("teams"),
@@ -147,20 +160,10 @@ def _namesakes(weeks: DataFrame, people: DataFrame, box_scores: DataFrame) -> Da
         F.min("claimed_by").alias("career_of"),
         F.expr("min_by(spell, struct(array_min(weeks), spell)) AS first_spell"),
     )
-    # An id without a profile goes to the career that nobody claims, if there is just one.
-    spare = (
-        owners.where("career_of IS NULL")
-        .groupBy("name")
-        .count()
-        .where("count = 1")
-        .join(people.where("NOT has_profile AND id = person_id"), "name")
-        .selectExpr("name", "person_id AS spare_id")
-    )
-    return join_lookup(join_lookup(careers, owners, ["name", "component"]), spare, ["name"]).select(
-        *("name", "team"),
-        F.coalesce("claimed_by", "career_of", "spare_id", _made_up_id("first_spell")).alias(
-            "namesake_id"
-        ),
+    careers = pin(join_lookup(careers, owners, ["name", "component"]))
+    owner = F.coalesce("claimed_by", "career_of", "free_id", _made_up_id("first_spell"))
+    return join_lookup(careers, _free_people(careers, people), ["component"]).select(
+        *("name", "team", owner.alias("namesake_id")),
         F.when(F.isnotnull("claimed_by"), "profile")
         .when(F.isnotnull("career_of"), "trade")
         .otherwise("dates")
@@ -168,6 +171,31 @@ def _namesakes(weeks: DataFrame, people: DataFrame, box_scores: DataFrame) -> Da
     )
 
 
+def _free_people(careers: DataFrame, people: DataFrame) -> DataFrame:
+    """``(component, free_id)`` for the unclaimed careers that only one person can have had.
+
+    That is someone of the name who is in no other career in a season that has no second unclaimed
+    one, and whose profile, if they have one, covers that season.
+    """
+    seasons = careers.withColumn("week", F.explode("weeks")).select(
+        *("name", "component", season("week").alias("season")),
+        F.coalesce("claimed_by", "career_of").alias("person_id"),
+    )
+    candidates = (
+        seasons.where("person_id IS NULL")
+        .groupBy("name", "season")
+        .agg(F.min("component").alias("component"), F.max("component").alias("another"))
+        .where("component = another")
+        .join(people, "name")
+        .where("(season BETWEEN from_year AND to_year) IS NOT FALSE")
+    )
+    return (
+        lacking_keys(candidates, seasons, ["name", "season", "person_id"])
+        .groupBy("component")
+        .agg(F.expr("IF(min(person_id) = max(person_id), min(person_id), NULL) AS free_id"))
+    )
+
+
 def _trades(spells: DataFrame, box_scores: DataFrame) -> DataFrame:
     """Pairs of spells that can be one career: their teams meet, and they barely overlap.
 

@@ -59,8 +59,8 @@ def archetypes(box_scores: DataFrame, warehouse: Warehouse, count: int = 6) -> D
             .sortWithinPartitions("player_name", "season")
             .withColumn("features", array_to_vector(F.col("vector")))
         )
-        model = KMeans(k=count, seed=0, maxIter=100, tol=5e-3, predictionCol="archetype").fit(points)
-        members = pin(model.transform(points).drop("features"))
+        k_means = KMeans(k=count, seed=0, maxIter=100, tol=5e-3, predictionCol="archetype")
+        members = pin(k_means.fit(points).transform(points).drop("features"))
     else:
         members = profiles.withColumn("archetype", F.lit(0))
 

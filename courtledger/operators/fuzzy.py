@@ -39,7 +39,8 @@ def near_matches(
     return (
         # The join keys multiply both sides in a way that Spark's size estimates leave out.
         asked.join(offered.hint("merge"), ["remainder", *scope])
-        .select(*scope, "text", "match", F.levenshtein("text", "match", max_distance).alias("distance"))
+        .select(*scope, "text", "match")
+        .withColumn("distance", F.levenshtein("text", "match", max_distance))
         .where("distance >= 0")
         .distinct()
     )

@@ -39,17 +39,18 @@ def nearest_neighbours(
     def search_cell(cell: pd.DataFrame) -> pd.DataFrame:
         cell = cell.sort_values("name")
         names, vectors = cell["name"].to_numpy(), np.stack(cell["vector"])
-        squared = sum((axis[:, None] - axis) ** 2 for axis in vectors.T)
-        np.fill_diagonal(squared, np.inf)
+        # Along a row this differs from the squared distance by a constant, so it ranks the same.
+        remoteness = np.sum(vectors**2, axis=1) - 2 * vectors @ vectors.T
+        np.fill_diagonal(remoteness, np.inf)
         found = min(count, len(cell) - 1)
         point = np.repeat(np.arange(len(cell)), found)
-        near = np.argpartition(squared, found, axis=1)[:, :found].ravel()
+        near = np.argpartition(remoteness, found, axis=1)[:, :found].ravel()
         return pd.DataFrame(
             {
                 "pool": cell["pool"].to_numpy()[point],
                 "name": names[point],
                 "neighbour": names[near],
-                "distance": np.sqrt(squared[point, near]),
+                "distance": np.sqrt(sum((axis[point] - axis[near]) ** 2 for axis in vectors.T)),
             }
         )
 

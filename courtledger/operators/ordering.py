@@ -85,7 +85,7 @@ class Ordering:
         )
 
     def look_back(self, sliced: DataFrame, depth: int, columns: Mapping[str, Column]) -> DataFrame:
-        """Add ``columns``, expressions over :attr:`window` that look at most ``depth`` rows back."""
+        """Add ``columns`` over :attr:`window`, which may look at most ``depth`` rows back."""
         if depth > SAMPLES_PER_SLICE:
             raise ValueError(f"A slice may hold as few as {SAMPLES_PER_SLICE} rows.")
         backwards = Window.partitionBy(*self.keys, SLICE).orderBy(*map(F.desc, self.order))

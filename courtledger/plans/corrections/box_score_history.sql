@@ -8,7 +8,8 @@ WITH entries AS (
 ),
 versions AS (
     FROM entries
-    QUALIFY line IS DISTINCT FROM lag(line) OVER (PARTITION BY id ORDER BY source, valid_from, update_id)
+    QUALIFY line IS DISTINCT FROM
+        lag(line) OVER (PARTITION BY id ORDER BY source, valid_from, update_id)
 )
 SELECT id, (row_number() OVER timeline)::INT AS version_no, valid_from,
     lead(valid_from) OVER timeline AS valid_to, line.*

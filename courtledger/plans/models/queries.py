@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtledger.models import anomalies, elo, forecasts, persons, strength, styles
 from courtledger.plans.sandbox import Sandbox
 from courtledger.sources import mappings
-from courtledger.sources.csv_files import accepted_records, csv_records
+from courtledger.sources.csv_files import CsvMapping, accepted_records, csv_records
 from courtledger.sources.dataset import load, load_texts
 from courtledger.storage.scratch import pin
 
@@ -70,9 +70,11 @@ def stat_line_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """One lasting person per line, joining spellings and duplicate ids and parting namesakes."""
-    imported, profiles = (
-        accepted_records(pin(csv_records(load_texts(spark, data_dir, files), mapping)))
-        for files, mapping in (("roster_files", mappings.ROSTER), ("profile_files", mappings.PROFILE))
-    )
-    roster = load(spark, data_dir, "roster").unionByName(imported.select(*mappings.ROSTER))
+
+    def records(files: str, mapping: CsvMapping) -> DataFrame:
+        return accepted_records(csv_records(load_texts(spark, data_dir, files), mapping))
+
+    imported = records("roster_files", mappings.ROSTER).select(*mappings.ROSTER)
+    roster = load(spark, data_dir, "roster").unionByName(imported)
+    profiles = pin(records("profile_files", mappings.PROFILE))
     return persons.resolve_persons(load(spark, data_dir, "box_scores"), roster, profiles)

@@ -37,7 +37,7 @@ def derived_stats_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one line per player-game; return its shot and rebound totals and how its copies agree."""
+    """Store one line per player-game; return its totals and whether its copies agree."""
     sandbox = Sandbox(spark, data_dir)
     upkeep.deduplicate(sandbox.load("box_scores"), sandbox.warehouse)
     return with_short_names(sandbox.warehouse.player_games.read()).selectExpr(

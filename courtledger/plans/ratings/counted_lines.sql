@@ -2,7 +2,8 @@
 SELECT *, fgm + tpm AS made, fga + tpa AS att
 FROM (
     SELECT *,
-        minutes_played::BIGINT AS mp, field_goals::BIGINT AS fgm, field_goal_attempts::BIGINT AS fga,
+        minutes_played::BIGINT AS mp,
+        field_goals::BIGINT AS fgm, field_goal_attempts::BIGINT AS fga,
         three_point_field_goals::BIGINT AS tpm, three_point_field_goal_attempts::BIGINT AS tpa,
         free_throws::BIGINT AS ftm, free_throw_attempts::BIGINT AS fta,
         offensive_rebounds::BIGINT AS orb, defensive_rebounds::BIGINT AS drb,

@@ -1,4 +1,4 @@
-"""Queries for team totals, possessions and ratings. All use the house formulas unless they say so."""
+"""Queries for team totals, possessions and ratings, by the house formulas unless stated."""
 
 from __future__ import annotations
 
@@ -64,7 +64,7 @@ def defensive_stops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def def_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's defensive rating: the team's, moved a fifth of the way to their own estimate."""
+    """Each player's defensive rating: the team's, moved by a fifth towards their own."""
     return _rated(spark, data_dir, "def_rating")
 
 

@@ -42,7 +42,7 @@ def report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_phase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nightly feed without banners, headers and blank lines, each line tagged with its phase."""
+    """The nightly feed's lines with their phase, without banners, headers and blank ones."""
     return _data_lines(spark, data_dir, NIGHTLY).selectExpr(*_PLACE, "phase", "line")
 
 

@@ -8,7 +8,9 @@ WITH texts AS (
 pages AS (
     SELECT * EXCLUDE (raw_text, pieces), unnest(pieces) AS page,
         generate_subscripts(pieces, 1)::INT AS page_no
-    FROM (SELECT *, string_split(replace(raw_text, e'\r\n', e'\n'), e'\n\n\n\n') AS pieces FROM texts)
+    FROM (
+        SELECT *, string_split(replace(raw_text, e'\r\n', e'\n'), e'\n\n\n\n') AS pieces FROM texts
+    )
 ),
 lines AS (
     SELECT * EXCLUDE (page, pieces), unnest(pieces) AS line,
@@ -32,8 +34,9 @@ layouts (layout, widths, name_field, first_count, decimals) AS (VALUES
 ),
 cut AS (
     SELECT *,
-        list_transform(widths, lambda width, i: nullif(trim(substr(line, starts[i], width), ' '), ''))
-            AS f
+        list_transform(widths, lambda width, i:
+            nullif(trim(substr(line, starts[i], width), ' '), '')
+        ) AS f
     FROM lines
     JOIN (
         SELECT *, list_transform(widths, lambda width, i: (list_sum(widths[:i]) - width + 1)::INT)

@@ -1,6 +1,8 @@
 WITH entries AS MATERIALIZED (
     FROM ${season_totals_scan}
-    QUALIFY row_number() OVER (PARTITION BY report_id, team, name_team ORDER BY page_no, line_no) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY report_id, team, name_team ORDER BY page_no, line_no
+    ) = 1
 ),
 pairs AS (
     SELECT league_id, report_id AS newer_id,

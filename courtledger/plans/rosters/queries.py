@@ -43,9 +43,10 @@ def relink_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the roster files, then repair and return the stored lines that resolve differently."""
     sandbox = Sandbox(spark, data_dir)
     warehouse = sandbox.warehouse
+    linked = identity.link_lines(*_lines_and_roster(spark, data_dir))
     in_parallel(
         spark,
-        lambda: warehouse.box_scores.append(identity.link_lines(*_lines_and_roster(spark, data_dir))),
+        lambda: warehouse.box_scores.append(linked),
         lambda: rosters.import_roster(sandbox.store("roster").csv_files("roster_files"), warehouse),
     )
     return rosters.relink_box_scores(warehouse.roster.read(), warehouse).selectExpr(

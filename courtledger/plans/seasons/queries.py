@@ -114,4 +114,4 @@ def stream_player_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(spark, data_dir)
     for inbox in sandbox.arrivals("box_scores", F.col("loaded_at")):
         follow_player_totals(inbox, sandbox.warehouse)
-    return sandbox.warehouse.player_totals.read()
+    return sandbox.warehouse.player_totals.read().drop("season_start")

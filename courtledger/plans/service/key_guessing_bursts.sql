@@ -1,4 +1,6 @@
-WITH calls AS (SELECT DISTINCT * FROM ${checked_calls} WHERE ip IS NOT NULL AND api_key IS NOT NULL),
+WITH calls AS (
+    SELECT DISTINCT * FROM ${checked_calls} WHERE ip IS NOT NULL AND api_key IS NOT NULL
+),
 failed AS (
     SELECT ip, called_at,
         count(DISTINCT api_key) OVER (

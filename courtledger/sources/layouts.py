@@ -1,4 +1,4 @@
-"""The three fixed-width layouts of the report feeds, and the expressions that cut and check them."""
+"""The three fixed-width layouts of the reports, and the expressions that cut and check them."""
 
 from __future__ import annotations
 
@@ -20,9 +20,10 @@ _DECIMAL = r"^(\d+\.?\d*|\.\d+)\z"
 
 @dataclass(frozen=True)
 class Field:
-    """A stretch of the column ``line``; ``start`` counts characters from 1."""
+    """A stretch of the column ``line`` or ``figures``; ``start`` counts characters from 1."""
 
     name: str
+    source: str
     start: int
     width: int
     sql_type: str
@@ -30,7 +31,8 @@ class Field:
     @property
     def text(self) -> str:
         """SQL for the field's text without the spaces around it."""
-        return f"trim(substring(line, {self.start}, {self.width}))"
+        source = "binary(figures)" if self.source == "figures" else self.source
+        return f"trim(string(substring({source}, {self.start}, {self.width})))"
 
     @property
     def value(self) -> str:
@@ -46,14 +48,19 @@ class Field:
 
 
 class Layout:
-    """Fields that follow one another without gaps; ``name_field`` holds the player's name."""
+    """Fields that follow one another without gaps; ``name_field`` holds the player's name.
+
+    Labels come first. Everything from the first whole number on is the line's *figures*.
+    """
 
     def __init__(self, name_field: str, fields: Iterable[tuple[str, int, str]]) -> None:
         self.name_field = name_field
         self.fields: dict[str, Field] = {}
-        start = 1
+        source, start = "line", 1
         for name, width, sql_type in fields:
-            self.fields[name] = Field(name, start, width, sql_type)
+            if sql_type == "int" and source == "line":
+                self._figures_start, source, start = start, "figures", 1
+            self.fields[name] = Field(name, source, start, width, sql_type)
             start += width
 
     @property
@@ -65,10 +72,13 @@ class Layout:
         """SQL for every typed field, under its name."""
         return [f"{field.value} AS `{name}`" for name, field in self.fields.items()]
 
-    def is_data_line(self) -> Column:
-        """Whether a line carries figures, unlike banners, headers and blank lines."""
-        figures = F.expr(f"substring(line, {self._of_type('int')[0].start})")
-        return ~F.col("line").contains(BANNER) & figures.rlike(r"(?<!\S)\d+(?!\S)")
+    def figures(self) -> Column:
+        """The figures of a ``line``, with one byte for each character.
+
+        Finding a character in UTF-8 means walking up to it, whereas a byte is found at once. No
+        number holds a wide character, so those can all become the same placeholder.
+        """
+        return F.regexp_replace(F.substr("line", F.lit(self._figures_start)), r"\P{ASCII}", "?")
 
     def reject_reason(self) -> Column:
         """The first thing that is wrong with a data line, or null if it can be loaded."""

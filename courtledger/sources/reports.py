@@ -68,15 +68,17 @@ def data_lines(reports: DataFrame, feed: Feed) -> DataFrame:
     """
     return (
         _lines(reports, feed)
-        .where(feed.by_phase(Layout.is_data_line))
+        .where(_is_data_line())
         .withColumn("reason", feed.by_phase(Layout.reject_reason))
+        .drop("figures")
     )
 
 
 def accepted(lines: DataFrame, layout: Layout) -> DataFrame:
     """Cut the data lines that can be loaded into the layout's typed fields."""
     place = [name for name in lines.columns if name not in ("line", "reason", "file_path")]
-    return lines.where("reason IS NULL").selectExpr(*place, *layout.values())
+    sound = lines.where("reason IS NULL").withColumn("figures", layout.figures())
+    return sound.selectExpr(*place, *layout.values())
 
 
 def rejected(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -105,11 +107,10 @@ def playoff_total_lines(lines: DataFrame) -> DataFrame:
 
 def page_index(reports: DataFrame, feed: Feed) -> DataFrame:
     """Every page that is not blank, with how many data lines it has and how many can be loaded."""
-    is_data = feed.by_phase(Layout.is_data_line)
     is_sound = feed.by_phase(Layout.reject_reason).isNull()
     return (
         _lines(reports, feed)
-        .withColumns({"feed": F.lit(feed.name), "is_sound": F.when(is_data, is_sound)})
+        .withColumns({"feed": F.lit(feed.name), "is_sound": F.when(_is_data_line(), is_sound)})
         .groupBy("feed", "file_id", "league_id", "page_no", "phase")
         .agg(
             F.count("is_sound").alias("data_lines"),
@@ -119,7 +120,14 @@ def page_index(reports: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _lines(reports: DataFrame, feed: Feed) -> DataFrame:
-    return _numbered_pieces(pages(reports, feed), F.split("page", "\n"), "line").drop("page")
+    lines = _numbered_pieces(pages(reports, feed), F.split("page", "\n"), "line").drop("page")
+    # Spark moves no filter below a generator, so the figures are taken from a line only once.
+    return lines.withColumn("figures", F.explode(F.array(feed.by_phase(Layout.figures))))
+
+
+def _is_data_line() -> Column:
+    """Whether a line has a free-standing number among its figures, and is no banner."""
+    return ~F.col("line").contains(layouts.BANNER) & F.col("figures").rlike(r"(?<!\S)\d+(?!\S)")
 
 
 def _numbered_pieces(rows: DataFrame, pieces: Column, name: str) -> DataFrame:

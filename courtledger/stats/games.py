@@ -119,8 +119,8 @@ def both_sides(played: DataFrame) -> DataFrame:
     shared = [name for name in played.columns if not name.startswith(("a_", "b_", "team_"))]
 
     def view(own: str, other: str) -> str:
-        totals = ", ".join(f"{own}_{stat} AS t_{stat}, {other}_{stat} AS o_{stat}" for stat in stats)
-        return f"struct(team_{own} AS team, team_{other} AS opponent, {totals})"
+        totals = [f"{own}_{stat} AS t_{stat}, {other}_{stat} AS o_{stat}" for stat in stats]
+        return f"struct(team_{own} AS team, team_{other} AS opponent, {', '.join(totals)})"
 
     views = f"inline(array({view('a', 'b')}, {view('b', 'a')}))"
     return played.selectExpr(*shared, views).selectExpr("*", "t_pts - o_pts AS margin")

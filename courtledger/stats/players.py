@@ -46,7 +46,11 @@ def season_to_date_totals(box_scores: DataFrame) -> DataFrame:
     return (
         _season_lines(box_scores)
         .groupBy(*day)
-        .agg(F.count("*").alias("games"), *sums(totals.values()), F.max("points_scored").alias("high"))
+        .agg(
+            F.count("*").alias("games"),
+            *sums(totals.values()),
+            F.max("points_scored").alias("high"),
+        )
         .select(
             *day,
             F.sum("games").over(so_far).alias("games"),

@@ -184,8 +184,8 @@ def _with_possessions_used(lines: DataFrame, house: bool) -> DataFrame:
     # Whole numbers throughout the second fraction, so that a zero divisor is exactly zero.
     assisted = (
         "floor_share * (1.14D * try_divide(t_ast - ast, t_made))"
-        " + try_divide(5D * t_ast * mp - double(ast) * t_mp, 5D * t_made * mp - double(made) * t_mp)"
-        " * (1 - floor_share)"
+        " + try_divide(5D * t_ast * mp - double(ast) * t_mp,"
+        " 5D * t_made * mp - double(made) * t_mp) * (1 - floor_share)"
     )
     lines = _define(
         lines, own_credit=f"1 - 0.5D * try_divide(nullif(pts - ftm, 0), 2 * att) * ({assisted})"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +13,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._jvm = spark.sparkContext._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def create(self) -> None:
@@ -35,6 +36,10 @@ class Folder:
         """The names of the folder's entries, sorted; none if it does not exist."""
         return sorted(entry.getPath().getName() for entry in self._entries())
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds an entry of that name."""
+        return self._fs.exists(self._path.suffix(f"/{name}"))
+
     def empty_files(self) -> list[str]:
         """The paths of the files without content, which Spark's readers pass over."""
         empty = (entry for entry in self._entries() if entry.getLen() == 0 and entry.isFile())
@@ -62,8 +67,8 @@ class Folder:
         if not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
 
-    def _entries(self) -> list:
-        return list(self._fs.listStatus(self._path)) if self._fs.exists(self._path) else []
+    def _entries(self) -> Sequence:
+        return self._fs.listStatus(self._path) if self._fs.exists(self._path) else []
 
 
 class FreshFolder(Folder):

@@ -9,6 +9,7 @@ a time.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
@@ -40,7 +41,10 @@ class Version:
 
 @dataclass(frozen=True)
 class Table:
-    """A typed table, partitioned by the month or day of its ``dated_by`` column if it has one."""
+    """A typed table, partitioned by the month or day of its ``dated_by`` column if it has one.
+
+    With ``sorted_by``, every file is in that order and rows stay in the task that made them.
+    """
 
     spark: SparkSession
     path: str
@@ -58,12 +62,20 @@ class Table:
     def version(self) -> Version:
         """The current version; number 0 stands for a table that was never written."""
         versions = self._versions()
-        names = [name for name in versions.names() if name.endswith(".json")]
-        return Version(**json.loads(versions.read_text(names[-1]))) if names else Version()
+
+        def is_absent(number: int) -> bool:
+            return not versions.has(_version_file(number))
+
+        # Numbers have no gaps, so a search finds the last one without listing years of versions.
+        limit = 1
+        while not is_absent(limit):
+            limit *= 2
+        last = bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_absent) - 1
+        return Version(**json.loads(versions.read_text(_version_file(last)))) if last else Version()
 
     def exists(self) -> bool:
         """Whether the table has been written, with or without rows."""
-        return self.version().number > 0
+        return self._versions().has(_version_file(1))
 
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""
@@ -170,17 +182,15 @@ class Table:
     def _stage(self, rows: DataFrame) -> dict[str, str]:
         """Write ``rows`` where no reader looks yet; return the folder of each partition."""
         target = FreshFolder(self.spark, f"{self.path}/{DATA}")
+        rows = conform(rows, self.columns).withColumn(PARTITION, self.partition())
         # Rebalancing merges small partitions and splits large ones, so files come out even.
-        spread_by = [PARTITION] if self.dated_by else []
-        order = self.sorted_by or ([self.dated_by] if self.dated_by else [])
-        (
-            conform(rows, self.columns)
-            .withColumn(PARTITION, self.partition())
-            .hint("rebalance", *spread_by)
-            .sortWithinPartitions(PARTITION, *order)
-            .write.partitionBy(PARTITION)
-            .save(target.path, self.file_format, "append", ignoreNullFields=False)
-        )
+        if self.sorted_by:
+            rows = rows.sortWithinPartitions(PARTITION, *self.sorted_by)
+        elif self.dated_by:
+            rows = rows.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, self.dated_by)
+        else:
+            rows = rows.hint("rebalance")
+        rows.write.save(target.path, self.file_format, "append", PARTITION, ignoreNullFields=False)
         staged = {
             name.removeprefix(f"{PARTITION}="): f"{DATA}/{target.name}/{name}"
             for name in target.names()
@@ -196,7 +206,7 @@ class Table:
         return self.spark.read.load(folders, self.file_format, ddl(self.columns))
 
     def _publish(self, version: Version) -> None:
-        self._versions().publish_text(f"{version.number:010d}.json", json.dumps(asdict(version)))
+        self._versions().publish_text(_version_file(version.number), json.dumps(asdict(version)))
 
     def _versions(self) -> Folder:
         return Folder(self.spark, f"{self.path}/versions")
@@ -204,3 +214,7 @@ class Table:
 
 def _is_own(folder: str) -> bool:
     return folder.startswith(f"{DATA}/")
+
+
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"

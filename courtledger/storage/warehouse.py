@@ -174,7 +174,7 @@ class Warehouse:
     )
     game_documents = _Declared(GAME_DOCUMENTS, "game_date", file_format="json")
     game_results = _Declared(GAME_RESULTS, "game_date")
-    player_totals = _Declared(PLAYER_TOTALS)
+    player_totals = _Declared({**PLAYER_TOTALS, "season_start": "date"}, "season_start")
     totalled_player_games = _Declared(
         {name: schemas.LINE[name] for name in schemas.PLAYER_GAME}, "game_date"
     )

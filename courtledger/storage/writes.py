@@ -10,7 +10,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtledger.operators.keyed import first_per_key, having_keys, join_lookup, lacking_keys
+from courtledger.operators.keyed import first_per_key, join_lookup, lacking_keys
 from courtledger.schemas import conform
 from courtledger.storage.scratch import Scratch
 from courtledger.storage.table import Table
@@ -26,6 +26,14 @@ def not_yet_stored(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataF
     return lacking_keys(batch, table.read(searched), keys)
 
 
+def partitions_holding(table: Table, batch: DataFrame, keys: Sequence[str]) -> set[str]:
+    """The partitions in which keys of ``batch`` are stored, found from keys and dates alone.
+
+    ``batch`` holds one row per key.
+    """
+    return table.partitions_of(join_lookup(table.read(), batch.select(*keys), keys, "left_semi"))
+
+
 def insert_if_absent(
     table: Table, batch: DataFrame, keys: Sequence[str], first_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -51,7 +59,7 @@ def upsert(
     if partitions is None:
         partitions = table.partitions_of(batch)
         if table.dated_by not in (None, *keys):
-            partitions |= table.partitions_of(having_keys(table.read(), batch, keys))
+            partitions |= partitions_holding(table, batch, keys)
     if partitions or not table.exists():
         kept = join_lookup(table.read(partitions), batch.select(*keys), keys, "left_anti")
         table.replace(kept.unionByName(conform(batch, table.columns)), partitions)
@@ -64,14 +72,26 @@ def update_by_key(table: Table, changes: DataFrame, keys: Sequence[str]) -> None
     """
     overwritten = [name for name in changes.columns if name not in keys]
     with Scratch(table.spark) as scratch:
-        changed = scratch.pin(join_lookup(table.read().drop(*overwritten), changes, keys, "inner"))
-        stays_put = table.dated_by not in overwritten
-        upsert(table, changed, keys, table.partitions_of(changed) if stays_put else None)
-
-
-def greatest_id(table: Table, id_column: str) -> int:
-    """The greatest id that the table holds, or 0."""
-    return (table.partitions() and table.read().agg(F.max(id_column)).first()[0]) or 0
+        changes = scratch.pin(changes)
+        partitions = partitions_holding(table, changes, keys)
+        if not partitions:
+            return
+        if table.dated_by in overwritten:
+            partitions |= table.partitions_of(changes)
+        lookup = changes.select(*keys, F.struct(*overwritten).alias("_new"))
+        values = {
+            name: F.expr(f"IF(_new IS NULL, `{name}`, _new.`{name}`)") for name in overwritten
+        }
+        updated = join_lookup(table.read(partitions), lookup, keys).withColumns(values)
+        table.replace(updated, partitions)
+
+
+def greatest_id(table: Table, id_column: str, at_least: int = 0) -> int:
+    """The greatest id that the table holds. Files with none above ``at_least`` are skipped."""
+    if not table.partitions():
+        return at_least
+    greatest = table.read().where(F.col(id_column) > at_least).agg(F.max(id_column)).first()[0]
+    return at_least if greatest is None else greatest
 
 
 def with_new_ids(rows: DataFrame, id_column: str, keys: Sequence[str], after: int) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.functions.dates import season
+from courtledger.functions.dates import season, season_start
 from courtledger.jobs.corrections import merge_corrections
 from courtledger.jobs.ratings import refresh_ratings
 from courtledger.operators.keyed import first_per_key
@@ -20,8 +20,7 @@ from courtledger.streaming.inbox import Inbox, count_once
 def follow_game_results(inbox: Inbox, warehouse: Warehouse) -> None:
     """Publish a game's score once both teams have lines, and correct it when more follow.
 
-    Spark's state store holds one small row per game. On a cluster use the RocksDB store, as
-    :func:`courtledger.session.build_session` does, so that it lies on disk.
+    Spark's state store holds one small row of sums per game.
     """
 
     def handle(changed_games: DataFrame, _batch: str) -> None:
@@ -36,20 +35,17 @@ def follow_player_totals(inbox: Inbox, warehouse: Warehouse) -> None:
     """Add arriving lines to each player's season totals; a player-game counts the first time."""
     totals = warehouse.player_totals
 
-    def merge(new_lines: DataFrame) -> tuple[DataFrame, None]:
-        added = new_lines.withColumn("season", season()).selectExpr(
-            *("season", "phase", "player_name", "1 AS games"),
-            *("minutes_played AS minutes", "points_scored AS points"),
+    def merge(new_lines: DataFrame) -> tuple[DataFrame, set[str]]:
+        player = ("season_start", "season", "phase", "player_name")
+        dated = new_lines.withColumns({"season_start": season_start(), "season": season()})
+        added = dated.selectExpr(
+            *(*player, "1 AS games", "minutes_played AS minutes", "points_scored AS points"),
             *("total_rebounds AS rebounds", "assists", "game_date AS last_game"),
         )
+        seasons = totals.partitions_of(added)
         summed = sums(("games", "minutes", "points", "rebounds", "assists"))
-        merged = (
-            totals.read()
-            .unionByName(added)
-            .groupBy("season", "phase", "player_name")
-            .agg(*summed, F.max("last_game").alias("last_game"))
-        )
-        return merged, None
+        merged = totals.read(seasons).unionByName(added).groupBy(*player)
+        return merged.agg(*summed, F.max("last_game").alias("last_game")), seasons
 
     def handle(lines: DataFrame, batch: str) -> None:
         counted = ("phase", "minutes_played", "points_scored", "total_rebounds", "assists")

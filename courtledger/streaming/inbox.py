@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from courtledger.schemas import Columns, ddl
+from courtledger.session import defaults, task_slots
 from courtledger.sources.text_files import describe_files
 from courtledger.storage.scratch import Scratch
 from courtledger.storage.table import Table
@@ -22,6 +23,7 @@ from courtledger.storage.writes import not_yet_stored
 
 # Spark would otherwise pass over a file that is a week older than the newest one.
 _ANY_AGE = "36500d"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -58,14 +60,22 @@ class Inbox:
         handled again under the same name.
         """
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
-        (
+        writer = (
             stream.writeStream.foreachBatch(lambda batch, no: handle(batch, f"{job}/{no}"))
             .outputMode(output_mode)
             .option("checkpointLocation", f"{warehouse.root}/checkpoints/{job}")
             .trigger(**trigger)
-            .start()
-            .awaitTermination()
         )
+        settings = {
+            # State that is never dropped belongs on disk and not on the heap.
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+            # Spark would otherwise start a task for each file of a batch just to look it up.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
+                task_slots(warehouse.spark)
+            ),
+        }
+        with defaults(warehouse.spark, settings):
+            writer.start().awaitTermination()
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE)
@@ -80,7 +90,7 @@ def count_once(
     seen: Table,
     keys: Sequence[str],
     summary: Table,
-    merge: Callable[[DataFrame], tuple[DataFrame, set[str] | None]],
+    merge: Callable[[DataFrame], tuple[DataFrame, set[str]]],
 ) -> None:
     """Fold the rows whose key is not in ``seen`` into ``summary``, then add their keys to ``seen``.
 

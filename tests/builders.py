@@ -159,6 +159,6 @@ def game(first_id: int = 0, **values: object) -> list[dict]:
         stats = dict(zip(_GAME_STATS, figures))
         team, opponent = ("AAA", "BBB") if player < 200 else ("BBB", "AAA")
         labels = {"team": team, "opponent": opponent, "player_name": f"Player, No{player}"}
-        rebounds = stats["orb"] + stats["drb"]
-        lines.append(line(**{"id": first_id + player, "trb": rebounds, **labels, **stats, **values}))
+        stats["trb"] = stats["orb"] + stats["drb"]
+        lines.append(line(id=first_id + player, **(labels | stats | values)))
     return lines

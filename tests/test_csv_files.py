@@ -60,7 +60,11 @@ def test_bad_records_and_files_get_a_reason(spark):
 
 
 def test_lenient_columns_turn_bad_text_into_null(spark):
-    mapping = {"born": CsvColumn("b", "date"), "weight": CsvColumn("w", "int"), "jersey": CsvColumn("j")}
+    mapping = {
+        "born": CsvColumn("b", "date"),
+        "weight": CsvColumn("w", "int"),
+        "jersey": CsvColumn("j"),
+    }
     text = "b,w,j\n2000-02-29,200,00\n2001-02-29,2000000000,0\n2000-2-1, 7,"
     assert_same_rows(
         accepted_records(csv_records(text_files(spark, text), mapping)).select(*mapping),

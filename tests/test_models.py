@@ -1,10 +1,10 @@
 """The models against brute force, or on held-out games."""
 
-import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,9 +58,11 @@ class TestStrength:
         expected = []
         for season, played in by("season", sides):
             mean = np.mean([side["t"]["pts"] for side in played])
-            weights = brute_force.ridge(
-                [({(s["team"], 0): 1, (s["opponent"], 1): 1}, s["t"]["pts"] - mean) for s in played], 1
-            )
+            cases = [
+                ({(side["team"], 0): 1, (side["opponent"], 1): 1}, side["t"]["pts"] - mean)
+                for side in played
+            ]
+            weights = brute_force.ridge(cases, 1)
             expected += [
                 (season, team, len(own), mean + weights[team, 0], mean + weights[team, 1])
                 for team, own in by("team", played)
@@ -94,12 +96,11 @@ class TestStrength:
 
     def test_four_factor_weights_are_least_squares(self, lines, sides):
         def factors(own, other):
-            t, rebounds = {k: v for k, v in own.items() if v is not None}, other["drb"]
-            t = defaultdict(lambda: np.nan, t)
-            parts = [t["fgm"] + t["tpm"] / 2, t["tov"], t["orb"], t["ftm"]]
-            wholes = [t["fga"], t["fga"] + 0.44 * t["fta"] + t["tov"], np.nan, t["fga"]]
-            wholes[2] = np.nan if rebounds is None else t["orb"] + rebounds
-            return np.array([part / whole if whole else np.nan for part, whole in zip(parts, wholes)])
+            stats = "fgm tpm fga ftm fta tov orb drb".split()
+            t, o = (pd.Series({s: sums[s] for s in stats}, dtype=float) for sums in (own, other))
+            parts = np.array([t.fgm + t.tpm / 2, t.tov, t.orb, t.ftm])
+            wholes = np.array([t.fga, t.fga + 0.44 * t.fta + t.tov, t.orb + o.drb, t.fga])
+            return parts / np.where(wholes == 0, np.nan, wholes)
 
         expected = []
         for season, played in by("season", (s for s in sides if s["team"] < s["opponent"])):
@@ -130,7 +131,8 @@ class TestElo:
 
     def test_a_large_group_is_advanced_by_joins_to_the_same_ratings(self, spark):
         played = result(0, "A", "B", 9, 1) + result(0, "A", "C", 9, 1) + result(1, "B", "A", 5, 5)
-        played += result(2, "C", "B", 2, 1) + result(0, "X", "Y", 1, 2) + result(3, "A", "X", 1, None)
+        played += result(2, "C", "B", 2, 1) + result(0, "X", "Y", 1, 2)
+        played += result(3, "A", "X", 1, None)
         in_tasks = tuples(elo.elo_history(box_scores(spark, played)))
         assert ("A", DAY, 2, 1500.0, 1520.0) in in_tasks
         assert_same_rows(elo.elo_history(box_scores(spark, played), block_rows=1), in_tasks)
@@ -158,7 +160,8 @@ class TestStyles:
             fifth |= dict(zip(peers, np.sort(distances)[:, 4]))
 
         found = sorted(tuples(styles.similar_players(lines)))
-        assert [row[:3] for row in found] == [(*k, n) for k in sorted(profiles) for n in range(1, 6)]
+        places = [(*profile, place) for profile in sorted(profiles) for place in range(1, 6)]
+        assert [row[:3] for row in found] == places
         assert found == sorted(found, key=lambda row: (*row[:2], row[4], row[3]))
         for season, name, _, other, distance in found:
             gap = profiles[season, name] - profiles[season, other]
@@ -196,8 +199,10 @@ class TestForecasts:
         mean = lines.where(F.col("game_date") < CUTOFF).agg(F.avg("points_scored")).first()[0]
         forecast = forecasts.forecast_points(lines, CUTOFF).toPandas()
         assert (forecast["predicted_points"] >= 0).all()
-        errors = [forecast["points_scored"] - guess for guess in (forecast["predicted_points"], mean)]
-        model, baseline = (np.sqrt(np.mean(error**2)) for error in errors)
+        model, baseline = (
+            np.sqrt(np.mean((forecast["points_scored"] - guess) ** 2))
+            for guess in (forecast["predicted_points"], mean)
+        )
         assert model < 0.85 * baseline
 
     def test_win_probabilities_beat_a_coin_on_held_out_games(self, spark, data_root):
@@ -277,20 +282,24 @@ def test_persons_join_spellings_and_ids_and_part_namesakes(spark):
         spark,
         {"file_id": "bigint", **mapped_columns(mappings.PROFILE)},
         [
-            {"file_id": 1, "player_id": n, "birthdate": date(1990 + n, 1, 1), "team_abbreviation": t}
+            {"player_id": n, "birthdate": date(1990 + n, 1, 1), "team_abbreviation": t}
             for n, t in ((1, "BBB"), (2, "BBB"), (3, "YYY"))
         ],
     )
-    opponents = {"AAA": "BBB", "BBB": "AAA", "XXX": "YYY", "YYY": "XXX"}
+    opponents = {"AAA": "BBB", "BBB": "AAA", "XXX": "YYY", "YYY": "XXX", "FAR": "OFF"}
     # Who it is, the spelling, the team and the weeks played.
     careers = [
         (1, "Stone, Ari", "AAA", range(0, 5)),
         (1, "Stone, Ari", "BBB", range(5, 9)),
         (1, "Stonne, Ari", "BBB", range(9, 10)),
+        (1, "Sotne, Ari", "BBB", range(10, 11)),
         (4, "Stone, Ali", "AAA", range(0, 9)),
         (2, "Marsh, Eli", "AAA", range(0, 4)),
         (2, "MARSH,Eli", "BBB", range(4, 9)),
         (3, "Marsh, Eli", "YYY", range(0, 9)),
+        (3, "Marsh, Eli", "YYY", range(-50, -45)),
+        (2, "Marsh, Eli", "FAR", range(-50, -45)),
+        ("one unlisted", "Nwman, Io", "AAA", range(9, 10)),
         ("one unlisted", "Newman, Io", "AAA", range(0, 9)),
         ("another", "Newman, Io", "XXX", range(0, 9)),
         (None, "Others, Bench", "AAA", range(0, 2)),

@@ -60,7 +60,7 @@ class TestOrdering:
     def rows(self, spark):
         """A third of the rows under one key and day, and a sixth under the null key."""
         return spark.range(9000).selectExpr(
-            "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 6 = 1 THEN NULL ELSE string(id % 500) END key",
+            "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 6 != 1 THEN string(id % 500) END AS key",
             "IF(id % 3 = 0, 7, nullif(id % 11, 0)) AS day",
             "xxhash64(id) AS id",
             "id % 7 - 3 AS value",
@@ -105,7 +105,8 @@ class TestComponents:
         edges = [(f"chain{n}", f"chain{n + 1}") for n in range(150)]
         edges += [("hub", f"spoke{n}") for n in range(200)] * 2 + [("loop", "loop")]
         edges += [(str(chance.randrange(300)), str(chance.randrange(300))) for _ in range(150)]
-        found = connected_components(frame(spark, typed("string", "a", "b"), edges), remainder_edges)
+        graph = frame(spark, typed("string", "a", "b"), edges)
+        found = connected_components(graph, remainder_edges)
         assert brute_force.grouped(tuples(found)) == brute_force.components(edges)
 
     def test_no_edges(self, spark):
@@ -140,7 +141,7 @@ class TestNearMatches:
 
 
 class TestRidge:
-    COLUMNS = {**typed("int", "block", "case_id"), "term": "string", **typed("double", "x", "target")}
+    COLUMNS = typed("int", "block", "case_id") | {"term": "string"} | typed("double", "x", "target")
 
     @pytest.mark.parametrize("block_rows", [10_000, 60], ids=["in tasks", "large block by joins"])
     def test_weights_equal_the_exact_minimum(self, spark, block_rows):

@@ -106,6 +106,7 @@ def test_the_first_fault_of_a_line_is_its_reason(spark):
 
 def test_an_unreadable_percentage_is_null_and_rejects_nothing(spark):
     texts = {".520": 0.52, "1.": 1.0, "": None, ".": None, "1e1": None, "-.5": None, "NaN": None}
+    texts["½𝔸"] = None
     report = page(*(season_line("Stone, Ari", fg_pct=text) for text in texts))
     lines = reports.season_total_lines(reports.data_lines(text_files(spark, report), TOTALS))
     assert tuples(lines.orderBy("line_no").select("fg_pct")) == list(zip(texts.values()))
@@ -135,7 +136,8 @@ class TestFiles:
         paths = ["a/b c/x.csv", "a/b c/x.csv", "../../up.txt", "/_hidden//.x", "k=v/[a]:*.gz", ""]
         paths += ["n" * 300, "id=99_at=1.txt"]
         rows = [(no, path, f"text {no}") for no, path in enumerate(paths)]
-        folder = replay.deliver_archive(frame(spark, schemas.ARCHIVE_REPORTS, rows), f"{tmp_path}/a")
+        recorded = frame(spark, schemas.ARCHIVE_REPORTS, rows)
+        folder = replay.deliver_archive(recorded, f"{tmp_path}/archive")
         files = read_text_files(spark, folder).select("file_id", "raw_text")
         assert_same_rows(files, [(no, text) for no, _, text in rows])
 

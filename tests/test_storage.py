@@ -4,6 +4,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from courtledger.storage import writes
@@ -77,6 +78,11 @@ class TestTable:
         with pytest.raises(ValueError, match="2024-02"):
             table.replace(rows(ROWS[1]), ["2024-01"])
 
+    def test_the_latest_of_any_number_of_versions_is_read(self, empty, rows):
+        for number in range(1, 10):
+            empty.replace(rows(), batch=f"job/{number}")
+            assert (empty.version().number, empty.version().batch) == (number, f"job/{number}")
+
     def test_partitions_by_day(self, empty, rows):
         daily = replace(empty, period="day")
         daily.append(rows(*ROWS))
@@ -154,6 +160,20 @@ class TestDatabase:
             database.insert_if_absent("notes", rows((1, None, "changed"), *odd), "id")
             assert_same_rows(database.read("notes", "id"), [*ROWS, *odd])
 
+    def test_a_load_that_fails_halfway_sends_only_the_rest_again(self, spark, rows):
+        insert = Database._insert_absent
+
+        def fail_once(database, name, batch, key):
+            if database.read(name, key).isEmpty():
+                insert(database, name, batch.where("id = 1"), key)
+                raise PySparkException("a task was lost")
+            insert(database, name, batch, key)
+
+        with embedded_database(spark) as database:
+            with mock.patch.object(Database, "_insert_absent", fail_once):
+                database.insert_if_absent("notes", rows(*ROWS), "id")
+            assert_same_rows(database.read("notes", "id"), ROWS)
+
     def test_the_database_itself_enforces_the_key(self, spark, rows):
         with embedded_database(spark) as database:
             database.insert_if_absent("notes", rows(*ROWS), "id")
