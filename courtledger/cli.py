@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +20,7 @@ from courtledger.sources.csv_files import read_csv_files
 from courtledger.sources.reports import ARCHIVE
 from courtledger.sources.text_files import read_text_files
 from courtledger.stats.games import Formulas
+from courtledger.storage.database import Database
 from courtledger.storage.warehouse import Warehouse
 from courtledger.storage.writes import row_counts
 from courtledger.streaming import box_scores, reports, service
@@ -112,6 +115,14 @@ def _export(warehouse: Warehouse, _options: argparse.Namespace) -> None:
     publish.publish_game_documents(warehouse.box_scores.read(), warehouse)
 
 
+def _publish(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Insert the box scores that a JDBC database lacks, and show control totals of its table."""
+    properties = json.loads(Path(options.properties).read_text()) if options.properties else {}
+    database = Database(warehouse.spark, options.url, properties)
+    publish.publish_to_database(warehouse.box_scores.read(), database, options.table)
+    return publish.control_totals(database.read(options.table, "id"))
+
+
 def _register(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Issue keys for Parquet files of sign-ups. The keys go to --output, never to the screen."""
     signups = warehouse.spark.read.schema(ddl(SIGNUPS)).parquet(options.path)
@@ -138,7 +149,9 @@ def _parser() -> argparse.ArgumentParser:
         added = command(name, run.__doc__)
         added.set_defaults(job=run)
         added.add_argument("--warehouse", required=True, help="the root folder of the tables")
-        added.add_argument("--period", choices=("month", "day"), default="month")
+        added.add_argument(
+            "--period", choices=("month", "day"), default="month", help="how it is partitioned"
+        )
         for path in paths:
             added.add_argument(path)
         return added
@@ -163,6 +176,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     job("audit", _audit)
     job("export", _export)
+    to_database = job("publish", _publish, "url")
+    to_database.add_argument("--table", default="box_scores")
+    to_database.add_argument("--properties", help="a JSON file with the user, password and so on")
     job("register", _register, "path")
     follow = job("follow", _follow, "path")
     follow.add_argument("--stream", choices=STREAMS, required=True)

@@ -89,7 +89,7 @@ def _apply_newest(
             newest.join(old, "id", "left" if whole_rows else "inner")
             .where(is_newer)
             .selectExpr(
-                *("id", "old", "old.feed", "old.file_id", *ISSUE_ORDER),
+                "id", "old", "old.feed", "old.file_id", *ISSUE_ORDER,
                 *(name if name in columns else f"old.{name}" for name in LINE),
                 f"IF({keeps_load_time}, old.loaded_at, issued_at) AS loaded_at",
                 f"CASE WHEN old IS NULL THEN 'inserted' WHEN {same} THEN 'unchanged'"

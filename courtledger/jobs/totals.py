@@ -95,9 +95,9 @@ def current_totals(warehouse: Warehouse) -> DataFrame:
         snapshot.table(warehouse)
         .read()
         .selectExpr(
-            *("league_id", f"'{snapshot.phase}' AS phase", "report_id", "page_no", "line_no"),
-            *("team", f"{name} AS player_name", "player_id"),
-            *(f"{games} AS games", f"{minutes} AS minutes", f"{points} AS points"),
+            "league_id", f"'{snapshot.phase}' AS phase", "report_id", "page_no", "line_no",
+            "team", f"{name} AS player_name", "player_id",
+            f"{games} AS games", f"{minutes} AS minutes", f"{points} AS points",
         )
         for snapshot, (name, games, minutes, points) in figures.items()
     )

@@ -58,13 +58,13 @@ def implausible_lines(box_scores: DataFrame, threshold: float = 5.0) -> DataFram
         counts.where(F.col("deviance") >= threshold**2)
         .join(F.broadcast(dispersions), "stat")
         .selectExpr(
-            *(*_LABELS, "stat", "observed", "expected"),
+            *_LABELS, "stat", "observed", "expected",
             "signum(observed - expected) * sqrt(deviance / dispersion) AS score",
         )
         .where(F.abs("score") >= threshold)
     )
     too_long = lines.where(F.col("mp") > MOST_MINUTES).selectExpr(
-        *(*_LABELS, "'mp' AS stat", "mp AS observed", f"{MOST_MINUTES}D AS expected"),
+        *_LABELS, "'mp' AS stat", "mp AS observed", f"{MOST_MINUTES}D AS expected",
         f"{threshold}D * mp / {MOST_MINUTES} AS score",
     )
     return last_per_key(extreme, ["id"], [F.abs("score"), "stat"]).unionByName(too_long)

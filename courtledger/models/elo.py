@@ -49,7 +49,7 @@ def elo_history(box_scores: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFram
 
     results = pin(
         games(with_short_names(box_scores)).selectExpr(
-            *("team_a AS a", "team_b AS b", "unix_date(game_date) AS day"),
+            "team_a AS a", "team_b AS b", "unix_date(game_date) AS day",
             "(1 + signum(a_pts - b_pts)) / 2 AS score",
         )
     )

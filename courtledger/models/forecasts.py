@@ -44,7 +44,7 @@ def forecast_points(box_scores: DataFrame, cutoff: date) -> DataFrame:
         daily.groupBy("player_name", "game_date")
         .agg(*sums(("weight", "excess")))
         .select(
-            *("player_name", "game_date"),
+            "player_name", "game_date",
             _shrunk_mean("excess", _earlier("player_name"), 2).alias("career"),
             _shrunk_mean("excess", _earlier("player_name", dates=8), 1).alias("lately"),
         )
@@ -60,7 +60,7 @@ def forecast_points(box_scores: DataFrame, cutoff: date) -> DataFrame:
     return join_lookup(
         lines.where(~is_past), history.where(~is_past), ["player_name", "team", "game_date"]
     ).select(
-        *("id", "player_name", "game_date", "points_scored"),
+        "id", "player_name", "game_date", "points_scored",
         F.greatest(excess + mean, F.lit(0.0)).alias("predicted_points"),
     )
 
@@ -151,7 +151,7 @@ def suggest_positions(box_scores: DataFrame, cutoff: date) -> DataFrame:
         chances = F.lit([1.0] * len(positions)).cast("array<double>")
     likeliest = F.array_position("chances", F.array_max("chances")).cast("int") - 1
     return players.withColumn("chances", chances).select(
-        *("player_name", "games", "listed_position"),
+        "player_name", "games", "listed_position",
         F.get(labels, likeliest).alias("predicted_position"),
         F.zeroifnull(F.array_max("chances")).alias("confidence"),
     )

@@ -57,7 +57,7 @@ def resolve_persons(box_scores: DataFrame, roster: DataFrame, profiles: DataFram
         .otherwise(F.col("traced_by"))
     )
     return lines.select(
-        *("id", "player_name", "team"),
+        "id", "player_name", "team",
         F.coalesce("namesake_id", "bearer_id").alias("person_id"),
         evidence.alias("evidence"),
     )
@@ -163,7 +163,7 @@ def _namesakes(weeks: DataFrame, people: DataFrame, box_scores: DataFrame) -> Da
     careers = pin(join_lookup(careers, owners, ["name", "component"]))
     owner = F.coalesce("claimed_by", "career_of", "free_id", _made_up_id("first_spell"))
     return join_lookup(careers, _free_people(careers, people), ["component"]).select(
-        *("name", "team", owner.alias("namesake_id")),
+        "name", "team", owner.alias("namesake_id"),
         F.when(F.isnotnull("claimed_by"), "profile")
         .when(F.isnotnull("career_of"), "trade")
         .otherwise("dates")
@@ -178,7 +178,7 @@ def _free_people(careers: DataFrame, people: DataFrame) -> DataFrame:
     one, and whose profile, if they have one, covers that season.
     """
     seasons = careers.withColumn("week", F.explode("weeks")).select(
-        *("name", "component", season("week").alias("season")),
+        "name", "component", season("week").alias("season"),
         F.coalesce("claimed_by", "career_of").alias("person_id"),
     )
     candidates = (

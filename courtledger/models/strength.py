@@ -54,7 +54,7 @@ def schedule_adjusted_ratings(box_scores: DataFrame, block_rows: int = BLOCK_ROW
         .agg(F.count("*").alias("games"))
         .join(fitted, ["team", "component"])
         .selectExpr(
-            *("season", "team", "games"),
+            "season", "team", "games",
             "mean_points + attack AS adjusted_points_for",
             "mean_points + defence AS adjusted_points_against",
         )

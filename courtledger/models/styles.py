@@ -69,6 +69,8 @@ def archetypes(box_scores: DataFrame, warehouse: Warehouse, count: int = 6) -> D
         members.groupBy("archetype").agg(F.count("*").alias("members"), centre)
     )
     squares = " + ".join(f"pow(vector[{axis}] - centre[{axis}], 2)" for axis in _AXES)
-    return members.join(warehouse.archetype_centres.read(), "archetype").selectExpr(
+    # One row per cluster.
+    centres = F.broadcast(warehouse.archetype_centres.read())
+    return members.join(centres, "archetype").selectExpr(
         "season", "player_name", "minutes", "archetype", f"sqrt({squares}) AS distance"
     )

@@ -80,8 +80,8 @@ def stream_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
         follow_corrections(inbox, sandbox.warehouse)
     ratings = sandbox.warehouse.advanced_stats.read().select("id", "def_rating", "off_rating")
     lines = sandbox.warehouse.box_scores.read().select(
-        *("id", "update_id", "phase", "game_date", "team", "opponent", "player_name"),
-        *("minutes_played", "points_scored"),
+        "id", "update_id", "phase", "game_date", "team", "opponent", "player_name",
+        "minutes_played", "points_scored",
     )
     return lines.join(ratings, "id", "left")
 

@@ -41,8 +41,8 @@ def player_game_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(spark, data_dir)
     upkeep.deduplicate(sandbox.load("box_scores"), sandbox.warehouse)
     return with_short_names(sandbox.warehouse.player_games.read()).selectExpr(
-        *("id", "phase", "game_date", "team", "opponent", "player_name"),
-        *("made AS player_fg", "att AS player_fga", "reb AS player_trb", "copies", "has_conflict"),
+        "id", "phase", "game_date", "team", "opponent", "player_name",
+        "made AS player_fg", "att AS player_fga", "reb AS player_trb", "copies", "has_conflict",
     )
 
 

@@ -24,8 +24,8 @@ from courtledger.streaming.reports import follow_totals, ingest_new_reports
 
 _INGESTED = (
     *LINE,
-    *("player_id", "row_id", "field_goal_percentage", "three_point_percentage"),
-    *("free_throw_percentage", "assist_to_turnover", "dbl_trpl_double"),
+    "player_id", "row_id", "field_goal_percentage", "three_point_percentage",
+    "free_throw_percentage", "assist_to_turnover", "dbl_trpl_double",
 )
 _PLACE = ("file_id AS report_id", "page_no", "line_no")
 
@@ -161,8 +161,8 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         sandbox.warehouse.box_scores.read()
         .join(ratings, "id", "left")
         .selectExpr(
-            *("phase", "game_date", "team", "opponent", "player_name", "file_id AS report_id"),
-            *("player_id", "minutes_played", "points_scored", *DEFENSIVE, *OFFENSIVE),
+            "phase", "game_date", "team", "opponent", "player_name", "file_id AS report_id",
+            "player_id", "minutes_played", "points_scored", *DEFENSIVE, *OFFENSIVE,
         )
     )
 

@@ -78,7 +78,7 @@ def csv_records(files: DataFrame, mapping: CsvMapping) -> DataFrame:
         )
         .selectExpr(
             *file_columns,
-            *("places", "width", "file_reason"),
+            "places", "width", "file_reason",
             "posexplode(IF(file_reason IS NULL, records, array(get(records, 0))))"
             " AS (record_no, record)",
         )

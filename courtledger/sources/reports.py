@@ -86,7 +86,7 @@ def rejected(lines: DataFrame, feed: Feed) -> DataFrame:
     return lines.where("reason IS NOT NULL").select(
         F.lit(feed.name).alias("feed"),
         F.col("file_id").alias("source_id"),
-        *("page_no", "line_no", "phase", "line", "reason", "file_path"),
+        "page_no", "line_no", "phase", "line", "reason", "file_path",
     )
 
 

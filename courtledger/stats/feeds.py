@@ -36,7 +36,7 @@ def revisions(nightly_reports: DataFrame) -> DataFrame:
         .selectExpr(
             *PLAYER_GAME,
             f"inline(array({compared}))",
-            *("old.file_id AS old_report_id", "new.file_id AS new_report_id", "deliveries"),
+            "old.file_id AS old_report_id", "new.file_id AS new_report_id", "deliveries",
         )
         .where("old_value != new_value")
     )
@@ -59,7 +59,7 @@ def totals_changes(totals_reports: DataFrame) -> DataFrame:
         history.look_back(history.sliced(pin(entries.select(*report).distinct())), 1, before)
         .dropna(subset="previous_report_id")
         .selectExpr(
-            *("file_id AS report_id", "previous_report_id"),
+            "file_id AS report_id", "previous_report_id",
             "stack(2, file_id, 1, previous_report_id, -1) AS (file_id, sign)",
         )
     )
@@ -86,7 +86,7 @@ def reconcile_totals(totals_reports: DataFrame, box_scores: DataFrame) -> DataFr
     feed = pin(
         _season_totals(totals_reports).select(
             F.col("file_id").alias("report_id"),
-            *("page_no", "line_no", "team"),
+            "page_no", "line_no", "team",
             F.substring_index("name_team", ",", 2).alias("player_name"),
             F.col("games_played").alias("feed_games"),
             F.col("tot_pts").alias("feed_points"),

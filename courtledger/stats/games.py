@@ -140,7 +140,7 @@ def player_shares(box_scores: DataFrame) -> DataFrame:
     return with_side(lines, totals, "left").selectExpr(
         "id",
         "coalesce(is_paired, false) AS is_paired",
-        *("t_mp", "t_pts", "t_trb", "o_pts", "o_trb"),
+        "t_mp", "t_pts", "t_trb", "o_pts", "o_trb",
         "try_divide(mp, t_mp / 5) AS floor_share",
         "try_divide(pts, t_pts) AS points_share",
         "try_divide(trb, t_trb + o_trb) AS rebound_share",
@@ -161,5 +161,5 @@ def game_results(box_scores: DataFrame) -> DataFrame:
         "a_pts AS points_a",
         "b_pts AS points_b",
         "CASE WHEN a_pts > b_pts THEN team_a WHEN a_pts < b_pts THEN team_b END AS winner",
-        *("line_count", "paired_at", "last_loaded_at"),
+        "line_count", "paired_at", "last_loaded_at",
     )

@@ -69,12 +69,12 @@ def link_with_fallback(rows: DataFrame, roster: DataFrame, name: str = "player_n
     )
 
 
-def row_id(player_id: str = "player_id") -> Column:
+def row_id() -> Column:
     """The game date as ``yyyyMMdd`` followed by the player's id.
 
     All unmatched players of a date share one, so it is a label and not a key.
     """
-    return F.concat(F.date_format("game_date", "yyyyMMdd"), F.col(player_id).cast("string"))
+    return F.expr("concat(replace(string(game_date), '-', ''), string(player_id))")
 
 
 def link_lines(lines: DataFrame, roster: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def unmatched_names(box_scores: DataFrame, roster: DataFrame) -> DataFrame:
             "player_name",
             "CASE WHEN last_word IS NULL OR first_word IS NULL THEN 'bad_name'"
             " WHEN active IS NULL THEN 'absent' ELSE 'inactive' END AS reason",
-            *("line_count", "team_count", "first_game", "last_game"),
+            "line_count", "team_count", "first_game", "last_game",
         )
     )
 

@@ -98,7 +98,7 @@ def rating_quantiles(box_scores: DataFrame, rank_error: float = 0.001) -> DataFr
         .unpivot(["season", "phase"], metrics, "metric", "summary")
         .where("summary.value_count > 0")
         .selectExpr(
-            *("season", "phase", "metric", "summary.value_count"),
+            "season", "phase", "metric", "summary.value_count",
             *(f"summary.at[{index}] AS {name}" for index, name in enumerate(quantiles)),
         )
     )

@@ -62,8 +62,8 @@ def incomplete_games(box_scores: DataFrame) -> DataFrame:
     """The sides whose ratings cannot be trusted, with a flag for each cause."""
     all_sides = pin(sides(with_short_names(box_scores), ["mp"]))
     mirrors = all_sides.where("team != opponent").selectExpr(
-        *("phase", "game_date", "opponent AS team", "team AS opponent"),
-        *("t_mp AS mirror_mp", "true AS mirrored"),
+        "phase", "game_date", "opponent AS team", "team AS opponent",
+        "t_mp AS mirror_mp", "true AS mirrored",
     )
     team_day = ["team", "game_date", "phase"]
     busy = all_sides.groupBy(*team_day).agg(F.count("*").alias("opponents")).where("opponents > 1")

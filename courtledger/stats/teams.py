@@ -57,7 +57,7 @@ def season_efficiency(box_scores: DataFrame) -> DataFrame:
         )
         .selectExpr(
             *_TEAM_SEASON,
-            *("games", "possessions"),
+            "games", "possessions",
             "possessions / games AS pace",
             "try_divide(100 * t_pts, possessions) AS off_efficiency",
             "try_divide(100 * o_pts, possessions) AS def_efficiency",

@@ -24,7 +24,8 @@ from courtledger.storage.folders import Folder, FreshFolder
 PARTITION = "period"
 UNDATED = "undated"
 DATA = "data"
-PERIOD_FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
+# A partition is named after the start of an ISO date.
+_NAME_LENGTHS = {"month": len("yyyy-mm"), "day": len("yyyy-mm-dd")}
 
 
 @dataclass(frozen=True)
@@ -37,6 +38,11 @@ class Version:
     number: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     batch: str | None = None
+    period: str | None = None
+
+    def followed_by(self, folders: dict[str, list[str]], batch: str | None = None) -> Version:
+        """The next version."""
+        return Version(self.number + 1, folders, batch or self.batch, self.period)
 
 
 @dataclass(frozen=True)
@@ -71,7 +77,12 @@ class Table:
         while not is_absent(limit):
             limit *= 2
         last = bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_absent) - 1
-        return Version(**json.loads(versions.read_text(_version_file(last)))) if last else Version()
+        if last == 0:
+            return Version(period=self.period)
+        current = Version(**json.loads(versions.read_text(_version_file(last))))
+        if current.period != self.period:
+            raise ValueError(f"{self.path} is kept by {current.period}, not by {self.period}.")
+        return current
 
     def exists(self) -> bool:
         """Whether the table has been written, with or without rows."""
@@ -85,7 +96,8 @@ class Table:
         """The name of the partition that a row belongs to; names sort by time."""
         if self.dated_by is None:
             return F.lit(UNDATED)
-        return F.coalesce(F.date_format(self._day(), PERIOD_FORMATS[self.period]), F.lit(UNDATED))
+        name = F.substring(self._day().cast("string"), 1, _NAME_LENGTHS[self.period])
+        return F.when(F.year(self._day()).between(1, 9999), name).otherwise(UNDATED)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong to. The calendar bounds their number."""
@@ -96,7 +108,7 @@ class Table:
         return [f"{self.path}/{folder}" for folder in self._sources() if _is_own(folder)]
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or failed writes, which a retention policy may remove."""
+        """Folders of replaced or failed writes, safe to remove while no job is running."""
         data = f"{self.path}/{DATA}"
         written = {
             f"{data}/{write}/{name}"
@@ -121,11 +133,12 @@ class Table:
         The files are only ever read, and columns that they lack are null. A partition moves into
         the table's own folders when it is first replaced.
         """
-        if self.exists():
-            raise FileExistsError(self.path)
+        current = self.version()
+        if current.folders:
+            raise FileExistsError(f"{self.path} already holds rows.")
         source = Folder(self.spark, path).address()
         held = self.partitions_of(self._scan([source]))
-        self._publish(Version(1, {name: [source] for name in held}))
+        self._publish(current.followed_by({name: [source] for name in held}))
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add all of ``rows`` or none, creating the table if need be; return them as stored."""
@@ -133,7 +146,7 @@ class Table:
         staged = self._stage(rows)
         if staged or current.number == 0:
             grown = {name: [*current.folders.get(name, []), new] for name, new in staged.items()}
-            self._publish(Version(current.number + 1, current.folders | grown, current.batch))
+            self._publish(current.followed_by(current.folders | grown))
         return self._scan([f"{self.path}/{folder}" for folder in staged.values()])
 
     def replace(
@@ -151,13 +164,13 @@ class Table:
             raise ValueError(f"Rows belong to partitions not being replaced: {sorted(strays)}")
         folders = {name: kept for name, kept in current.folders.items() if name not in replaced}
         folders |= {name: [new] for name, new in staged.items()}
-        self._publish(Version(current.number + 1, folders, batch or current.batch))
+        self._publish(current.followed_by(folders, batch))
 
     def clear(self) -> None:
         """Leave the table without rows."""
         current = self.version()
         if current.folders:
-            self._publish(Version(current.number + 1, {}, current.batch))
+            self._publish(current.followed_by({}))
 
     def _day(self) -> Column:
         is_date = self.columns[self.dated_by] == "date"

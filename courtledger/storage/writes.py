@@ -16,6 +16,8 @@ from courtledger.storage.scratch import Scratch
 from courtledger.storage.table import Table
 
 _ID_LANES = 65_536
+# Numbering cannot go on from an id at the very top of the range, and will never reach it.
+_ID_CEILING = 2**63 - 2**56
 
 
 def not_yet_stored(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -90,7 +92,8 @@ def greatest_id(table: Table, id_column: str, at_least: int = 0) -> int:
     """The greatest id that the table holds. Files with none above ``at_least`` are skipped."""
     if not table.partitions():
         return at_least
-    greatest = table.read().where(F.col(id_column) > at_least).agg(F.max(id_column)).first()[0]
+    usable = table.read().where(F.col(id_column).between(at_least, _ID_CEILING))
+    greatest = usable.agg(F.max(id_column)).first()[0]
     return at_least if greatest is None else greatest
 
 

@@ -39,8 +39,8 @@ def follow_player_totals(inbox: Inbox, warehouse: Warehouse) -> None:
         player = ("season_start", "season", "phase", "player_name")
         dated = new_lines.withColumns({"season_start": season_start(), "season": season()})
         added = dated.selectExpr(
-            *(*player, "1 AS games", "minutes_played AS minutes", "points_scored AS points"),
-            *("total_rebounds AS rebounds", "assists", "game_date AS last_game"),
+            *player, "1 AS games", "minutes_played AS minutes", "points_scored AS points",
+            "total_rebounds AS rebounds", "assists", "game_date AS last_game",
         )
         seasons = totals.partitions_of(added)
         summed = sums(("games", "minutes", "points", "rebounds", "assists"))

@@ -28,9 +28,9 @@ from tests.builders import (
 
 TEAMS = ["AAA", "BBB", "CCCC", "aaa", "ÉEE", "Z1"]
 NAMES = [
-    *(POOLED_NAME, "Stone, Ari", "STONE,Ari", "Stone, Ari, Aaa.", "Stonne, Ari", "Sonne, Ari"),
-    *("Reed, Blake Jr.", "Van Dorn, Cam", "KOVAC, Dario", "Kovač, Dário", "Marsh, Eli"),
-    *("Amrsh, Eli", "Cole, Finn", "Moss, Gale Lee", "Moss,  Gale", "Newman, Io", "Stone", ", Ari"),
+    POOLED_NAME, "Stone, Ari", "STONE,Ari", "Stone, Ari, Aaa.", "Stonne, Ari", "Sonne, Ari",
+    "Reed, Blake Jr.", "Van Dorn, Cam", "KOVAC, Dario", "Kovač, Dário", "Marsh, Eli",
+    "Amrsh, Eli", "Cole, Finn", "Moss, Gale Lee", "Moss,  Gale", "Newman, Io", "Stone", ", Ari",
 ]
 DATES = [
     first + timedelta(days)

@@ -18,7 +18,7 @@ UNSTATED = [name for name in QUERIES if name not in STATED]
 @pytest.fixture(scope="module")
 def datasets(data_root, tmp_path_factory):
     return {
-        "sample": str(data_root / "sf0.001"),
+        "sample": str(data_root / "sf0.01"),
         "odd": write_odd_dataset(tmp_path_factory.mktemp("odd")),
         "empty": write_dataset(tmp_path_factory.mktemp("empty")),
     }

@@ -70,9 +70,9 @@ def test_only_an_exact_key_is_valid(spark, keys):
 
 def test_a_burst_includes_both_ends_of_its_ten_minutes(spark, keys):
     attempts = [
-        *((at(0), "a", "inside"), (at(3), "a", "inside"), (at(13), "b", "inside")),
-        *((at(3), "a", "outside"), (at(13, microseconds=1), "b", "outside")),
-        *((at(4), "madeUpKeyOne", "inside"), (at(4), None, "inside")),
+        (at(0), "a", "inside"), (at(3), "a", "inside"), (at(13), "b", "inside"),
+        (at(3), "a", "outside"), (at(13, microseconds=1), "b", "outside"),
+        (at(4), "madeUpKeyOne", "inside"), (at(4), None, "inside"),
     ]
     calls = frame(spark, schemas.API_CALLS, [(no, *call, None) for no, call in enumerate(attempts)])
     assert tuples(traffic.guessing_bursts(calls, keys, min_keys=2)) == [("inside", at(13), 2, 3, 1)]

@@ -88,6 +88,12 @@ class TestTable:
         daily.append(rows(*ROWS))
         assert daily.partitions() == {"2024-01-31", "2024-02-01", "undated"}
         assert len(daily.read(["2024-02-01"]).inputFiles()) == 1
+        with pytest.raises(ValueError, match="kept by day"):
+            empty.append(rows(*ROWS))
+
+    def test_dates_beyond_the_calendar_are_kept_as_undated(self, spark, empty):
+        empty.append(spark.sql("SELECT explode(array(DATE '+20240-01-01', DATE '-0005')) AS day"))
+        assert empty.read(["undated"]).count() == 2
 
     def test_replaced_folders_are_listed_but_never_removed(self, empty, rows):
         empty.append(rows(*ROWS))
@@ -96,7 +102,7 @@ class TestTable:
         assert empty.unused_folders() == sorted(old)
         assert all(Path(folder).is_dir() for folder in old)
 
-    def test_only_a_new_table_can_adopt_files(self, table, tmp_path):
+    def test_a_table_with_rows_cannot_adopt_files(self, table, tmp_path):
         with pytest.raises(FileExistsError):
             table.adopt(str(tmp_path))
 
@@ -126,6 +132,10 @@ class TestKeyedWrites:
         writes.update_by_key(table, rows((1, None, None), (9, None, "new")).drop("day"), ["id"])
         assert_same_rows(table.read(), [(1, JANUARY, None), *ROWS[1:]])
 
+    def test_numbering_passes_over_an_id_at_the_top_of_the_range(self, table, rows):
+        table.append(rows((2**63 - 1, None, None)))
+        assert (writes.greatest_id(table, "id"), writes.greatest_id(table, "id", 50)) == (3, 50)
+
     def test_new_ids_are_distinct_and_ignore_partitioning(self, spark):
         rows = spark.range(200_000).toDF("key")
         first, second = (
