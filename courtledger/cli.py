@@ -90,7 +90,7 @@ def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 
 def _correct(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Merge Parquet files of corrections, and rate the dates that they touch."""
+    """Merge Parquet files of corrections, and rate the games that they touch."""
     updates = warehouse.spark.read.schema(ddl(BOX_SCORE_UPDATES)).parquet(options.path)
     corrections.merge_corrections(updates, warehouse)
     ratings.refresh_ratings(warehouse)

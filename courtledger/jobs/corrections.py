@@ -1,7 +1,7 @@
 """Apply typed corrections to the stored box scores.
 
 A stored row remembers the last correction applied to it, so an older or repeated one changes
-nothing, in whatever order batches come. Every job here queues the dates it touches for
+nothing, in whatever order batches come. Every job here queues the games it touches for
 :func:`courtledger.jobs.ratings.refresh_ratings`.
 """
 
@@ -100,10 +100,11 @@ def _apply_newest(
                 "player_id", F.expr("IF(player_name <=> old.player_name, old.player_id, NULL)")
             )
         )
-        left = changed.where("old IS NOT NULL").select("old.game_date")
-        dates = changed.select("game_date").union(left)
+        left = changed.where("old IS NOT NULL").select("old.team", "old.game_date")
         partitions, _ = in_parallel(
-            table.spark, lambda: table.partitions_of(dates), lambda: mark_unrated(dates, warehouse)
+            table.spark,
+            lambda: table.partitions_of(left),
+            lambda: mark_unrated(left.union(changed.select("team", "game_date")), warehouse),
         )
         derived = with_derived_stats(changed).withColumn("row_id", row_id())
         upsert(table, derived, ["id"], partitions)

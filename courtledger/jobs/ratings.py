@@ -1,6 +1,6 @@
 """Write the ratings table and keep it in step with the box scores.
 
-A job that is about to change box scores first queues their dates with :func:`mark_unrated`, and
+A job that is about to change box scores first queues their games with :func:`mark_unrated`, and
 :func:`refresh_ratings` empties the queue only after it has rated them. A stop at any point in
 between is therefore made good by the next refresh.
 """
@@ -10,11 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtledger.operators.keyed import having_keys, join_lookup
 from courtledger.stats.games import Formulas
 from courtledger.stats.ratings import DEFENSIVE, LINE_LABELS, OFFENSIVE, advanced_stats
+from courtledger.storage.scratch import Scratch
 from courtledger.storage.table import Table
 from courtledger.storage.warehouse import Warehouse
-from courtledger.storage.writes import insert_if_absent, update_by_key
+from courtledger.storage.writes import insert_if_absent, partitions_holding, update_by_key
+
+_TEAM_DAY = ["team", "game_date"]
 
 
 def ratings_table(warehouse: Warehouse, formulas: Formulas = Formulas.HOUSE) -> Table:
@@ -49,32 +53,51 @@ def update_offensive_ratings(
 
 
 def mark_unrated(lines: DataFrame, warehouse: Warehouse) -> None:
-    """Queue the game dates of ``lines`` for :func:`refresh_ratings`, once there are ratings."""
+    """Queue the teams and dates of ``lines`` for the next refresh, once there are ratings."""
     if any(ratings_table(warehouse, formulas).exists() for formulas in Formulas):
-        warehouse.unrated_dates.append(lines.select("game_date").dropna().distinct())
+        warehouse.unrated_games.append(lines.select(_TEAM_DAY).dropna().distinct())
 
 
 def refresh_ratings(warehouse: Warehouse) -> None:
-    """Rate the queued dates again from the stored box scores; no rating depends on another date.
+    """Rate the queued games again from the stored box scores.
 
     Without a house ratings table, all history is rated. A standard one is refreshed if it exists.
     """
-    queue = warehouse.unrated_dates.read()
-    for formulas in Formulas:
-        table = ratings_table(warehouse, formulas)
-        if table.exists():
-            _rate_dates(queue, warehouse.box_scores, table, formulas)
-        elif formulas is Formulas.HOUSE:
-            rebuild_ratings(warehouse.box_scores.read(), warehouse)
-    warehouse.unrated_dates.clear()
-
-
-def _rate_dates(queue: DataFrame, box_scores: Table, ratings: Table, formulas: Formulas) -> None:
-    # The calendar bounds this list. As literals the dates reach the Parquet scan.
-    days = dict(queue.select(F.unix_date("game_date"), ratings.partition()).distinct().collect())
-    if not days:
+    queue = warehouse.unrated_games
+    modes = [formulas for formulas in Formulas if ratings_table(warehouse, formulas).exists()]
+    if Formulas.HOUSE not in modes:
+        rebuild_ratings(warehouse.box_scores.read(), warehouse)
+    if not queue.partitions():
         return
-    is_queued = F.expr(f"game_date IN ({', '.join(f'date_from_unix_date({d})' for d in days)})")
-    partitions = set(days.values())
-    fresh = advanced_stats(box_scores.read(partitions).where(is_queued), formulas)
-    ratings.replace(ratings.read(partitions).where(~is_queued).unionByName(fresh), partitions)
+    changed = queue.read()
+    stored = warehouse.box_scores.read(warehouse.box_scores.partitions_of(changed))
+    with Scratch(warehouse.spark) as scratch:
+        reach = scratch.pin(_reach(changed, stored))
+        stale = reach.where("is_stale").select(_TEAM_DAY)
+        lines = join_lookup(stored, reach, _TEAM_DAY, "left_semi")
+        for formulas in modes:
+            table = ratings_table(warehouse, formulas)
+            fresh = join_lookup(advanced_stats(lines, formulas), stale, _TEAM_DAY, "left_semi")
+            partitions = partitions_holding(table, stale, _TEAM_DAY)
+            kept = join_lookup(table.read(partitions), stale, _TEAM_DAY, "left_anti")
+            table.replace(kept.unionByName(fresh), partitions)
+    queue.clear()
+
+
+def _reach(changed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The teams and dates whose lines a refresh needs, and whether their own ratings are stale.
+
+    A change makes stale the team itself and every team that names it as opponent that day. Rating
+    those takes the lines of their other opponents too.
+    """
+    meetings = stored.select("team", "opponent", "game_date").dropna().distinct()
+    as_opponent = changed.withColumnRenamed("team", "opponent")
+    facing = having_keys(meetings, as_opponent, ["opponent", "game_date"])
+    stale = changed.unionByName(facing.select(_TEAM_DAY))
+    needed = having_keys(meetings, stale, _TEAM_DAY).selectExpr("opponent AS team", "game_date")
+    return (
+        stale.withColumn("is_stale", F.lit(True))
+        .unionByName(needed.withColumn("is_stale", F.lit(False)))
+        .groupBy(_TEAM_DAY)
+        .agg(F.max("is_stale").alias("is_stale"))
+    )

@@ -66,7 +66,7 @@ def box_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ratings_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the corrections into rated box scores, and rate again only the dates they touch."""
+    """Merge the corrections into rated box scores, and rate again only the games they touch."""
     sandbox = _rated_sandbox(spark, data_dir)
     corrections.merge_corrections(sandbox.load("box_score_updates"), sandbox.warehouse)
     refresh_ratings(sandbox.warehouse)

@@ -2,7 +2,7 @@
 
 A file says what it is through tags in its name, such as ``id=12_league=7_at=1705291200000000.txt``:
 its own number, its league and the time of the download in microseconds since the epoch. A file
-without a tag gets a number from its path, league 0 and its modification time.
+without tags is of league 0 and its modification time, and gets a number from that and its path.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ _BYTES_PER_TASK = 16 * 1024**2
 
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every UTF-8 file under ``path``, at any depth and whatever its extension.
+    """Every UTF-8 file under ``path``, which may be a glob, whatever its depth and extension.
 
     Returns ``(file_id, league_id, received_at, file_path, raw_text)``. Files are read in
     parallel, each by one task.
@@ -56,7 +56,7 @@ def _described(files: DataFrame, path: str, modified_at: Column) -> DataFrame:
         return F.regexp_extract(file_name, rf"(?:^|_){name}=(-?\d+)", 1).try_cast("bigint")
 
     return files.select(
-        F.coalesce(tag("id"), F.xxhash64(path)).alias("file_id"),
+        F.coalesce(tag("id"), F.xxhash64(path, modified_at)).alias("file_id"),
         F.coalesce(tag("league"), F.lit(0)).alias("league_id"),
         F.coalesce(F.timestamp_micros(tag("at")), modified_at).alias("received_at"),
         F.col(path).alias("file_path"),

@@ -29,8 +29,9 @@ class Folder:
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
     def size(self) -> int:
-        """The bytes of all files in and below the folder."""
-        return self._fs.getContentSummary(self._path).getLength()
+        """The bytes of all files in and below the folder, or the folders that a glob matches."""
+        matches = self._fs.globStatus(self._path)
+        return sum(self._fs.getContentSummary(match.getPath()).getLength() for match in matches)
 
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted; none if it does not exist."""

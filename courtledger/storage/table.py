@@ -142,29 +142,24 @@ class Table:
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add all of ``rows`` or none, creating the table if need be; return them as stored."""
-        current = self.version()
-        staged = self._stage(rows)
-        if staged or current.number == 0:
-            grown = {name: [*current.folders.get(name, []), new] for name, new in staged.items()}
-            self._publish(current.followed_by(current.folders | grown))
-        return self._scan([f"{self.path}/{folder}" for folder in staged.values()])
+        return self.replace(rows, partitions=())
 
     def replace(
         self, rows: DataFrame, partitions: Collection[str] | None = None, batch: str | None = None
-    ) -> None:
-        """Make ``rows`` the content of some partitions, or of the whole table.
+    ) -> DataFrame:
+        """In one step, drop some partitions, or all, and add ``rows``; return them as stored.
 
         ``rows`` may be computed from the table itself. A stream passes its ``batch`` so that it
         can tell after a restart whether this write took effect.
         """
         current = self.version()
         staged = self._stage(rows)
-        replaced = {*current.folders, *staged} if partitions is None else set(partitions)
-        if strays := staged.keys() - replaced:
-            raise ValueError(f"Rows belong to partitions not being replaced: {sorted(strays)}")
-        folders = {name: kept for name, kept in current.folders.items() if name not in replaced}
-        folders |= {name: [new] for name, new in staged.items()}
-        self._publish(current.followed_by(folders, batch))
+        dropped = current.folders if partitions is None else partitions
+        folders = {name: kept for name, kept in current.folders.items() if name not in dropped}
+        folders |= {name: [*folders.get(name, []), new] for name, new in staged.items()}
+        if folders != current.folders or batch or current.number == 0:
+            self._publish(current.followed_by(folders, batch))
+        return self._scan([f"{self.path}/{folder}" for folder in staged.values()])
 
     def clear(self) -> None:
         """Leave the table without rows."""

@@ -149,7 +149,7 @@ class Warehouse:
     box_scores = _Declared(STORED_BOX_SCORES, "game_date")
     advanced_stats = _Declared(RATINGS, "game_date")
     advanced_stats_standard = _Declared(RATINGS, "game_date")
-    unrated_dates = _Declared({"game_date": "date"})
+    unrated_games = _Declared({"team": "string", "game_date": "date"})
     season_totals = _Declared(SEASON_TOTALS)
     playoff_totals = _Declared(PLAYOFF_TOTALS)
     roster = _Declared({**schemas.ROSTER, "file_id": "bigint"})

@@ -1,4 +1,4 @@
-"""Keyed writes. Each can be repeated safely and rewrites only the partitions it touches.
+"""Keyed writes. Each can be repeated safely and rewrites only the partitions of changed rows.
 
 The batch is read more than once, so pin it first if it is costly to compute.
 """
@@ -24,8 +24,7 @@ def not_yet_stored(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataF
     """The rows of ``batch`` whose key the table does not hold; a null equals a null."""
     if not table.partitions():
         return batch
-    searched = table.partitions_of(batch) if table.dated_by in keys else None
-    return lacking_keys(batch, table.read(searched), keys)
+    return lacking_keys(batch, _where_keys_may_be(table, batch, keys), keys)
 
 
 def partitions_holding(table: Table, batch: DataFrame, keys: Sequence[str]) -> set[str]:
@@ -33,7 +32,10 @@ def partitions_holding(table: Table, batch: DataFrame, keys: Sequence[str]) -> s
 
     ``batch`` holds one row per key.
     """
-    return table.partitions_of(join_lookup(table.read(), batch.select(*keys), keys, "left_semi"))
+    if not table.partitions():
+        return set()
+    stored = _where_keys_may_be(table, batch, keys)
+    return table.partitions_of(join_lookup(stored, batch.select(*keys), keys, "left_semi"))
 
 
 def insert_if_absent(
@@ -56,15 +58,12 @@ def upsert(
 ) -> None:
     """Replace or add whole rows, one per key. A row whose date changes moves partition.
 
-    A caller that knows the partitions which the rows leave and enter saves a search for them.
+    A caller that knows the ``partitions`` that hold the old rows saves the search for them.
     """
     if partitions is None:
-        partitions = table.partitions_of(batch)
-        if table.dated_by not in (None, *keys):
-            partitions |= partitions_holding(table, batch, keys)
-    if partitions or not table.exists():
-        kept = join_lookup(table.read(partitions), batch.select(*keys), keys, "left_anti")
-        table.replace(kept.unionByName(conform(batch, table.columns)), partitions)
+        partitions = partitions_holding(table, batch, keys)
+    kept = join_lookup(table.read(partitions), batch.select(*keys), keys, "left_anti")
+    table.replace(kept.unionByName(conform(batch, table.columns)), partitions)
 
 
 def update_by_key(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
@@ -76,10 +75,6 @@ def update_by_key(table: Table, changes: DataFrame, keys: Sequence[str]) -> None
     with Scratch(table.spark) as scratch:
         changes = scratch.pin(changes)
         partitions = partitions_holding(table, changes, keys)
-        if not partitions:
-            return
-        if table.dated_by in overwritten:
-            partitions |= table.partitions_of(changes)
         lookup = changes.select(*keys, F.struct(*overwritten).alias("_new"))
         values = {
             name: F.expr(f"IF(_new IS NULL, `{name}`, _new.`{name}`)") for name in overwritten
@@ -118,3 +113,8 @@ def row_counts(**tables: DataFrame) -> DataFrame:
     counts = [rows.select(F.count("*")).scalar().alias(name) for name, rows in tables.items()]
     spark = next(iter(tables.values())).sparkSession
     return spark.range(1, numPartitions=1).select(*counts)
+
+
+def _where_keys_may_be(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows to search: if the date is part of the key, just the batch's partitions."""
+    return table.read(table.partitions_of(batch) if table.dated_by in keys else None)

@@ -57,7 +57,7 @@ def follow_player_totals(inbox: Inbox, warehouse: Warehouse) -> None:
 
 
 def follow_corrections(inbox: Inbox, warehouse: Warehouse) -> None:
-    """Merge arriving corrections, and rate again the dates that a row leaves or joins."""
+    """Merge arriving corrections, and rate again the games that a row leaves or joins."""
 
     def handle(updates: DataFrame, _batch: str) -> None:
         merge_corrections(updates, warehouse)

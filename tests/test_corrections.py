@@ -1,6 +1,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from courtledger import schemas
 from courtledger.jobs import corrections
@@ -57,7 +58,7 @@ def test_ratios_and_links_follow_a_correction(spark, warehouse):
     )
 
 
-def test_a_refresh_after_a_stop_rates_the_dates_left_and_joined_and_no_other(spark, warehouse):
+def test_a_refresh_after_a_stop_rates_the_games_left_and_joined(spark, warehouse):
     lines = [*game(), *game(1000, game_date=MAY)[:6], *game(2000, game_date=JUNE)]
     for formulas in Formulas:
         rebuild_ratings(box_scores(spark, lines), warehouse, formulas)
@@ -77,4 +78,27 @@ def test_a_refresh_after_a_stop_rates_the_dates_left_and_joined_and_no_other(spa
         assert_same_rows(ratings_table(warehouse, formulas).read(), expected)
     assert warehouse.advanced_stats.partitions() == {"2023-05", "2023-06"}
     assert warehouse.advanced_stats.version().folders["2023-06"] == june
-    assert warehouse.unrated_dates.read().isEmpty()
+    assert warehouse.unrated_games.read().isEmpty()
+
+
+def test_a_refresh_leaves_other_games_of_the_date_alone(spark, warehouse):
+    # BBB names the corrected team AAA, and also CCC, whose own game is against DDD.
+    pairs = ["AB", "BA", "BC", "CD", "DC"]
+    lines = box_scores(
+        spark,
+        [
+            row | {"team": 3 * team, "opponent": 3 * opponent}
+            for no, (team, opponent) in enumerate(pairs)
+            for row in game(1000 * no)[:5]
+        ],
+    )
+    warehouse.box_scores.append(lines)
+    warehouse.advanced_stats.append(advanced_stats(lines).withColumn("stops", F.lit(-1)))
+
+    corrections.merge_corrections(updates(spark, (1, 1, game()[0] | {"turnovers": 9})), warehouse)
+    refresh_ratings(warehouse)
+
+    expected = advanced_stats(warehouse.box_scores.read()).withColumn(
+        "stops", F.expr("IF(team IN ('AAA', 'BBB'), stops, -1)")
+    )
+    assert_same_rows(warehouse.advanced_stats.read(), expected)

@@ -146,3 +146,10 @@ class TestFiles:
             (tmp_path / name).write_text(LINE)
         files = read_text_files(spark, str(tmp_path)).where("received_at IS NOT NULL")
         assert files.where("league_id = 0").select("file_id").distinct().count() == 2
+
+    def test_a_glob_picks_folders(self, spark, tmp_path):
+        for no, folder in enumerate(("league_1", "league_2", "other")):
+            (tmp_path / folder).mkdir()
+            (tmp_path / folder / f"id={no}.txt").write_text(LINE)
+        files = read_text_files(spark, f"{tmp_path}/league_*")
+        assert_same_rows(files.select("file_id"), [(0,), (1,)])

@@ -74,9 +74,9 @@ class TestTable:
         assert_same_rows(table.read(), ROWS[1:])
         assert_same_rows(table.read(["2024-01", "2024-02"]), [ROWS[1]])
 
-    def test_rows_outside_the_replaced_partitions_are_refused(self, table, rows):
-        with pytest.raises(ValueError, match="2024-02"):
-            table.replace(rows(ROWS[1]), ["2024-01"])
+    def test_rows_of_other_partitions_are_added_to_them(self, table, rows):
+        table.replace(rows(ROWS[1]), ["2024-01"])
+        assert_same_rows(table.read(), [ROWS[1], *ROWS[1:]])
 
     def test_the_latest_of_any_number_of_versions_is_read(self, empty, rows):
         for number in range(1, 10):
@@ -122,11 +122,12 @@ class TestKeyedWrites:
         assert writes.insert_if_absent(table, rows((3, None, "again")), ["id", "day"]).isEmpty()
 
     def test_upsert_moves_rows_and_rewrites_only_their_partitions(self, table, rows):
-        untouched = table.version().folders["undated"]
+        before = table.version().folders
         batch = [(1, FEBRUARY, "moved"), (4, FEBRUARY, "new")]
         writes.upsert(table, rows(*batch), ["id"])
         assert_same_rows(table.read(), [*ROWS[1:], *batch])
-        assert table.version().folders["undated"] == untouched
+        after = table.version().folders
+        assert (after["undated"], after["2024-02"][:1]) == (before["undated"], before["2024-02"])
 
     def test_update_by_key_writes_nulls_and_inserts_nothing(self, table, rows):
         writes.update_by_key(table, rows((1, None, None), (9, None, "new")).drop("day"), ["id"])
