@@ -65,7 +65,8 @@ class Ordering:
             step = f"IF(get(_cuts, _passed + {2**bit - 1}) <= _place, {2**bit}, 0)"
             found = found.withColumn("_passed", F.expr(f"_passed + {step}"))
         slice_no = F.shiftleft("_group_no", _SLICE_BITS) + F.col("_passed")
-        return found.select(*rows.columns, slice_no.alias(SLICE))
+        # A filter pushed through the search would double at each step; a generator stops it.
+        return found.select(*rows.columns, F.explode(F.array(slice_no)).alias(SLICE))
 
     def running_total(self, sliced: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the sum of a non-null ``value`` over the group's rows up to and including each."""

@@ -88,6 +88,12 @@ class TestOrdering:
         assert {key for key, number, _ in sizes if number is not None} == {"hot", None}
         assert max(size for *_, size in sizes) < 9000 / 10
 
+    def test_a_clusters_worth_of_slices_keeps_the_plan_small(self, spark, monkeypatch):
+        monkeypatch.setattr("courtledger.operators.ordering.task_slots", lambda _: 20_000)
+        numbered = Ordering([], ["id"]).numbered(spark.range(200_000), "no")
+        assert len(plans.plan(numbered)) < 50_000
+        assert numbered.where("no = id + 1").count() == 200_000
+
     @pytest.mark.parametrize("size", [0, 1, 20, 21, 45])
     def test_numbering_small_inputs(self, spark, size):
         numbered = Ordering([], ["id"]).numbered(spark.range(size), "no")
