@@ -53,24 +53,23 @@ def display_name(name: Column | str) -> Column:
     return F.when(is_well_formed(name), reordered)
 
 
-def fold(text: Column | str) -> Column:
-    """Text for comparing without regard to case and accents.
+def fold(column: str) -> Column:
+    """A column's text for comparing without regard to case and accents.
 
     It is canonically decomposed, stripped of combining marks and lower-cased. Spark has no
     normalisation function, so the decomposition is a character map built from Python's Unicode
     tables. It runs in the JVM, and ASCII text skips it.
     """
-    bare = F.regexp_replace(F.translate(text, *_base_letters()), r"\p{M}+", "")
-    return (
-        F.when(F.octet_length(text) == F.length(text), F.lower(text))
-        .when(F.regexp_like(text, F.lit(_SYLLABLE_PATTERN)), F.lower(_spell_out_hangul(bare)))
-        .otherwise(F.lower(bare))
-    )
+    text = f"`{column}`"
+    composed, bases = _base_letters()
+    decomposed = f"translate({_spell_out_hangul(text)}, '{composed}', '{bases}')"
+    bare = rf"regexp_replace({decomposed}, r'\p{{M}}+', '')"
+    return F.expr(f"lower(IF(octet_length({text}) = length({text}), {text}, {bare}))")
 
 
-def plain_form(name: Column | str) -> Column:
-    """A name folded and without its spaces."""
-    return F.replace(fold(name), F.lit(" "), F.lit(""))
+def plain_form(column: str) -> Column:
+    """A column's text folded and without its spaces."""
+    return F.replace(fold(column), F.lit(" "), F.lit(""))
 
 
 @cache
@@ -87,18 +86,14 @@ def _base_letters() -> tuple[str, str]:
     return "".join(composed), "".join(bases)
 
 
-def _spell_out_hangul(text: Column) -> Column:
-    def character(code: Column) -> Column:
-        return F.decode(F.unhex(F.hex(code)), "UTF-16BE")
+def _spell_out_hangul(text: str) -> str:
+    def character(code: str) -> str:
+        return f"decode(unhex(hex({code})), 'UTF-16BE')"
 
-    def letters(syllable: Column) -> Column:
-        code = F.ascii(syllable)
-        index = code - _SYLLABLES.start
-        lead = character(F.floor(index / (_VOWELS * _TAILS)) + _LEAD_BASE)
-        vowel = character(F.floor(index / _TAILS) % _VOWELS + _VOWEL_BASE)
-        tail = F.when(index % _TAILS > 0, character(index % _TAILS + _TAIL_BASE))
-        is_syllable = code.between(_SYLLABLES[0], _SYLLABLES[-1])
-        return F.when(is_syllable, F.concat_ws("", lead, vowel, tail)).otherwise(syllable)
-
-    characters = F.regexp_extract_all(text, F.lit("(?s)."), 0)
-    return F.array_join(F.transform(characters, letters), "")
+    index = f"(ascii(c) - {_SYLLABLES.start})"
+    lead = character(f"{_LEAD_BASE} + {index} DIV {_VOWELS * _TAILS}")
+    vowel = character(f"{_VOWEL_BASE} + {index} DIV {_TAILS} % {_VOWELS}")
+    tail = f"IF({index} % {_TAILS} > 0, {character(f'{_TAIL_BASE} + {index} % {_TAILS}')}, '')"
+    letters = f"IF(c RLIKE r'{_SYLLABLE_PATTERN}', concat({lead}, {vowel}, {tail}), c)"
+    spelled = f"array_join(transform(regexp_extract_all({text}, '(?s).', 0), c -> {letters}), '')"
+    return f"IF({text} RLIKE r'{_SYLLABLE_PATTERN}', {spelled}, {text})"

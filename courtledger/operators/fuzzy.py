@@ -14,6 +14,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtledger.functions.evaluation import computed_once
 from courtledger.session import task_slots
 
 SEGMENTS = 8
@@ -40,9 +41,9 @@ def near_matches(
         # The join keys multiply both sides in a way that Spark's size estimates leave out.
         asked.join(offered.hint("merge"), ["remainder", *scope])
         .select(*scope, "text", "match")
-        .withColumn("distance", F.levenshtein("text", "match", max_distance))
-        .where("distance >= 0")
         .distinct()
+        .withColumn("distance", computed_once(F.levenshtein("text", "match", max_distance)))
+        .where("distance >= 0")
     )
 
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from courtledger.functions.evaluation import computed_once
 from courtledger.session import task_slots
 
 # The slice of a row; null for a key that is small enough to stay whole. The upper bits number the
@@ -65,8 +66,8 @@ class Ordering:
             step = f"IF(get(_cuts, _passed + {2**bit - 1}) <= _place, {2**bit}, 0)"
             found = found.withColumn("_passed", F.expr(f"_passed + {step}"))
         slice_no = F.shiftleft("_group_no", _SLICE_BITS) + F.col("_passed")
-        # A filter pushed through the search would double at each step; a generator stops it.
-        return found.select(*rows.columns, F.explode(F.array(slice_no)).alias(SLICE))
+        # A filter pushed through the search would double in size at each step.
+        return found.select(*rows.columns, computed_once(slice_no).alias(SLICE))
 
     def running_total(self, sliced: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the sum of a non-null ``value`` over the group's rows up to and including each."""

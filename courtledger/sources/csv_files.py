@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtledger.functions.evaluation import computed_once
 from courtledger.schemas import Columns
 from courtledger.sources.text_files import read_empty_files, read_text_files
 
@@ -64,38 +65,19 @@ def csv_records(files: DataFrame, mapping: CsvMapping) -> DataFrame:
     gives a single row, numbered 0, that holds its header.
     """
     file_columns = [name for name in files.columns if name != "raw_text"]
-    text = F.regexp_replace("raw_text", "\\A\ufeff", "")
-    places = [F.array_position("header", column.header).cast("int") for column in mapping.values()]
-    records = (
-        files.select(*file_columns, F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
-        .selectExpr("*", f"transform({_fields('get(records, 0)')}, f -> {_unquoted('f')}) header")
-        .withColumns({"places": F.array(*places), "width": F.size("header")})
-        .withColumn(
-            "file_reason",
-            F.when(F.size("records") == 0, "empty_file").when(
-                F.array_contains("places", 0), "missing_column"
-            ),
-        )
-        .selectExpr(
-            *file_columns,
-            "places", "width", "file_reason",
-            "posexplode(IF(file_reason IS NULL, records, array(get(records, 0))))"
-            " AS (record_no, record)",
-        )
-        .where("record_no > 0 OR file_reason IS NOT NULL")
-        .selectExpr("*", f"{_fields('record')} AS fields")
-    )
     texts = [
-        f"nullif({_unquoted(f'get(fields, places[{index}] - 1)')}, '') AS `_text_{target}`"
+        f"nullif({_unquoted(f'get(fields, places[{index}] - 1)')}, '') AS `{target}`"
         for index, target in enumerate(mapping)
     ]
+    cells = F.expr(f"struct(size(fields) AS _count, {', '.join(texts)})")
     values = [f"{_typed(target, column)} AS `{target}`" for target, column in mapping.items()]
     return (
-        # Spark moves no filter below a generator, so each record is cut up only once.
-        records.selectExpr("*", f"inline(array(struct(size(fields) AS found, {', '.join(texts)})))")
-        .selectExpr("*", *values)
-        .withColumn("reason", F.expr(_reject_reason(mapping)))
-        .select(*file_columns, "record_no", "record", "reason", *mapping)
+        _raw_records(files, mapping)
+        .selectExpr("*", f"{_fields('record')} AS fields")
+        .withColumn("_cells", computed_once(cells))
+        .selectExpr(
+            *file_columns, "record_no", "record", f"{_reject_reason(mapping)} AS reason", *values
+        )
     )
 
 
@@ -104,6 +86,25 @@ def accepted_records(records: DataFrame) -> DataFrame:
     return records.where("reason IS NULL").drop("record", "reason", "file_path")
 
 
+def _raw_records(files: DataFrame, mapping: CsvMapping) -> DataFrame:
+    """Each record's text, with its header's ``width`` and the ``places`` of the mapped columns."""
+    text = F.regexp_replace("raw_text", "\\A\ufeff", "")
+    header = f"transform({_fields('get(records, 0)')}, name -> {_unquoted('name')})"
+    places = [F.array_position("header", column.header).cast("int") for column in mapping.values()]
+    file_reason = F.when(F.size("records") == 0, "empty_file").when(
+        F.array_contains("places", 0), "missing_column"
+    )
+    shown = F.expr("IF(file_reason IS NULL, records, array(get(records, 0)))")
+    return (
+        files.withColumn("records", F.regexp_extract_all(text, F.lit(_RECORD), 0))
+        .withColumn("header", F.expr(header))
+        .withColumns({"places": F.array(*places), "width": F.size("header")})
+        .withColumn("file_reason", file_reason)
+        .select("*", F.posexplode(shown).alias("record_no", "record"))
+        .where("record_no > 0 OR file_reason IS NOT NULL")
+    )
+
+
 def _fields(record: str) -> str:
     return f"regexp_extract_all(concat({record}, ','), r'{_FIELD_AND_COMMA}', 1)"
 
@@ -114,7 +115,7 @@ def _unquoted(field: str) -> str:
 
 
 def _typed(target: str, column: CsvColumn) -> str:
-    text = f"`_text_{target}`"
+    text = f"_cells.`{target}`"
     if column.sql_type == "string":
         return text
     value = f"try_cast({text} AS {column.sql_type})"
@@ -124,10 +125,11 @@ def _typed(target: str, column: CsvColumn) -> str:
 def _reject_reason(mapping: CsvMapping) -> str:
     checks = [
         "WHEN file_reason IS NOT NULL THEN file_reason",
-        "WHEN found != width THEN 'field_count'",
+        "WHEN _cells._count != width THEN 'field_count'",
     ]
     for target, column in mapping.items():
         if column.required or column.strict:
-            was_given = "true" if column.required else f"`_text_{target}` IS NOT NULL"
-            checks.append(f"WHEN `{target}` IS NULL AND {was_given} THEN 'bad_{target}'")
+            was_given = "true" if column.required else f"_cells.`{target}` IS NOT NULL"
+            is_bad = f"{was_given} AND {_typed(target, column)} IS NULL"
+            checks.append(f"WHEN {is_bad} THEN 'bad_{target}'")
     return f"CASE {' '.join(checks)} END"

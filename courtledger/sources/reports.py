@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtledger.functions.evaluation import computed_once
 from courtledger.schemas import PLAYOFFS, REGULAR
 from courtledger.sources import layouts
 from courtledger.sources.layouts import Layout
@@ -121,8 +122,7 @@ def page_index(reports: DataFrame, feed: Feed) -> DataFrame:
 
 def _lines(reports: DataFrame, feed: Feed) -> DataFrame:
     lines = _numbered_pieces(pages(reports, feed), F.split("page", "\n"), "line").drop("page")
-    # Spark moves no filter below a generator, so the figures are taken from a line only once.
-    return lines.withColumn("figures", F.explode(F.array(feed.by_phase(Layout.figures))))
+    return lines.withColumn("figures", computed_once(feed.by_phase(Layout.figures)))
 
 
 def _is_data_line() -> Column:

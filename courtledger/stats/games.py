@@ -54,7 +54,7 @@ def sums(stats: Iterable[str], prefix: str = "") -> list[Column]:
 def sides(lines: DataFrame, stats: Sequence[str], *also: Column) -> DataFrame:
     """One row per side, with ``line_count``, the ``t_`` sums and any aggregates in ``also``."""
     return (
-        lines.dropna(subset=SIDE)
+        lines.where(_has(*SIDE))
         .groupBy(*SIDE)
         .agg(F.count("*").alias("line_count"), *sums(stats, "t_"), *also)
     )
@@ -63,7 +63,7 @@ def sides(lines: DataFrame, stats: Sequence[str], *also: Column) -> DataFrame:
 def opponent_totals(lines: DataFrame, stats: Sequence[str]) -> DataFrame:
     """The ``o_`` sums of each team and date, whomever its lines name, keyed as ``opponent``."""
     return (
-        lines.dropna(subset=("phase", "game_date", "team"))
+        lines.where(_has("phase", "game_date", "team"))
         .groupBy("phase", "game_date", F.col("team").alias("opponent"))
         .agg(*sums(stats, "o_"))
     )
@@ -100,7 +100,7 @@ def games(lines: DataFrame, stats: Sequence[str] = (), *also: Column) -> DataFra
         for stat in dict.fromkeys(("pts", *stats))
     ]
     return (
-        lines.where("phase IS NOT NULL AND game_date IS NOT NULL AND team != opponent")
+        lines.where(f"{_has(*SIDE)} AND team != opponent")
         .selectExpr(
             "*",
             "least(team, opponent) AS team_a",
@@ -163,3 +163,8 @@ def game_results(box_scores: DataFrame) -> DataFrame:
         "CASE WHEN a_pts > b_pts THEN team_a WHEN a_pts < b_pts THEN team_b END AS winner",
         "line_count", "paired_at", "last_loaded_at",
     )
+
+
+def _has(*columns: str) -> str:
+    """A filter on null keys that, unlike ``dropna``, reaches the Parquet scan."""
+    return " AND ".join(f"{column} IS NOT NULL" for column in columns)

@@ -49,7 +49,8 @@ def test_fold_agrees_with_the_unicode_tables(spark):
     ]
     texts = [" ".join(characters[start : start + 40]) for start in range(0, len(characters), 40)]
     texts += ["KOVAČ", "Kovac\u030c", "Søren Straße", "김 Érik\n", ""]
-    assert apply(spark, "string", [*texts, None], names.fold) == [*map(folded, texts), None]
+    actual = apply(spark, "string", [*texts, None], lambda _: names.fold("value"))
+    assert actual == [*map(folded, texts), None]
 
 
 @pytest.mark.parametrize(
