@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtledger.jobs import corrections, publish, ratings, registry, rosters, upkeep
 from courtledger.jobs.ingest import ingest_box_scores
 from courtledger.jobs.nightly import run_nightly
+from courtledger.operators.counts import row_counts
 from courtledger.plans import catalog
 from courtledger.schemas import BOX_SCORE_UPDATES, SIGNUPS, ddl
 from courtledger.session import build_session
@@ -21,10 +22,9 @@ from courtledger.sources.reports import ARCHIVE
 from courtledger.sources.text_files import read_text_files
 from courtledger.stats.games import Formulas
 from courtledger.storage.database import Database
-from courtledger.storage.warehouse import Warehouse
-from courtledger.storage.writes import row_counts
 from courtledger.streaming import box_scores, reports, service
 from courtledger.streaming.inbox import Inbox
+from courtledger.warehouse import Warehouse
 
 STREAMS: dict[str, Callable[[Inbox, Warehouse], None]] = {
     "nightly-reports": lambda inbox, to: reports.ingest_new_reports(inbox, to.roster.read(), to),
@@ -119,8 +119,8 @@ def _publish(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Insert the box scores that a JDBC database lacks, and show control totals of its table."""
     properties = json.loads(Path(options.properties).read_text()) if options.properties else {}
     database = Database(warehouse.spark, options.url, properties)
-    publish.publish_to_database(warehouse.box_scores.read(), database, options.table)
-    return publish.control_totals(database.read(options.table, "id"))
+    held = publish.publish_to_database(warehouse.box_scores.read(), database, options.table)
+    return publish.control_totals(held)
 
 
 def _register(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:

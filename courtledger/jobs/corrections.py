@@ -20,8 +20,8 @@ from courtledger.session import in_parallel
 from courtledger.stats.derived import with_derived_stats
 from courtledger.stats.identity import row_id
 from courtledger.storage.scratch import Scratch
-from courtledger.storage.warehouse import Warehouse
 from courtledger.storage.writes import partitions_holding, upsert
+from courtledger.warehouse import Warehouse
 
 ISSUE_ORDER = ("issued_at", "update_id")
 

@@ -15,8 +15,8 @@ from courtledger.stats.derived import with_derived_stats
 from courtledger.stats.identity import UNMATCHED, link_lines
 from courtledger.storage.scratch import Scratch
 from courtledger.storage.table import Table
-from courtledger.storage.warehouse import Warehouse
 from courtledger.storage.writes import greatest_id, insert_if_absent, not_yet_stored, with_new_ids
+from courtledger.warehouse import Warehouse
 
 # Corrections may bring rows with ids of their own. Lines from reports are numbered far above them.
 LOADED_IDS_START = 2**48

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from courtledger.jobs.ingest import quarantine, store_box_score_lines
 from courtledger.jobs.ratings import refresh_ratings
 from courtledger.jobs.totals import PLAYOFF, SEASON, Snapshot, store_total_lines
+from courtledger.operators.counts import row_counts
 from courtledger.operators.keyed import lacking_keys
 from courtledger.session import in_parallel
 from courtledger.sources import reports
 from courtledger.sources.text_files import read_text_files
 from courtledger.stats.identity import UNMATCHED
 from courtledger.storage.scratch import Scratch
-from courtledger.storage.warehouse import LOAD_SUMMARY, Warehouse
-from courtledger.storage.writes import row_counts
+from courtledger.warehouse import LOAD_SUMMARY, Warehouse
 
 Summary = dict[str, object]
 
@@ -42,14 +42,15 @@ def run_nightly(
         rejects = reports.rejected(nightly, reports.NIGHTLY).unionByName(
             reports.rejected(totals, reports.TOTALS)
         )
-        of_games, of_season, of_playoffs, _ = in_parallel(
+        (of_lines, of_ratings), of_season, of_playoffs, _ = in_parallel(
             spark,
             lambda: [_load_box_scores(nightly, roster, warehouse), _rate(warehouse)],
             lambda: _load_totals(totals, roster, warehouse, SEASON),
             lambda: _load_totals(totals, roster, warehouse, PLAYOFF),
             lambda: quarantine(rejects, warehouse),
         )
-    summary = spark.createDataFrame(pa.Table.from_pylist([*of_games, of_season, of_playoffs]))
+    rows = pa.Table.from_pylist([of_lines, of_season, of_playoffs, of_ratings])
+    summary = spark.createDataFrame(rows)
     return warehouse.load_summaries.append(summary.withColumn("finished_at", F.now()))
 
 

@@ -15,8 +15,8 @@ from courtledger.stats.games import Formulas
 from courtledger.stats.ratings import DEFENSIVE, LINE_LABELS, OFFENSIVE, advanced_stats
 from courtledger.storage.scratch import Scratch
 from courtledger.storage.table import Table
-from courtledger.storage.warehouse import Warehouse
 from courtledger.storage.writes import insert_if_absent, partitions_holding, update_by_key
+from courtledger.warehouse import Warehouse
 
 _TEAM_DAY = ["team", "game_date"]
 

@@ -9,8 +9,8 @@ from courtledger.functions.keys import new_key
 from courtledger.operators.keyed import first_per_key, lacking_keys
 from courtledger.stats.traffic import daily_sketches
 from courtledger.storage.scratch import Scratch
-from courtledger.storage.warehouse import Warehouse
 from courtledger.storage.writes import greatest_id, upsert, with_new_ids
+from courtledger.warehouse import Warehouse
 
 # The answers to a sign-up.
 CREATED = "created"

@@ -18,7 +18,7 @@ from courtledger.sources.layouts import Layout
 from courtledger.stats.identity import link_by_name, link_with_fallback
 from courtledger.storage.scratch import Scratch
 from courtledger.storage.table import Table
-from courtledger.storage.warehouse import Warehouse
+from courtledger.warehouse import Warehouse
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from courtledger.stats.derived import with_derived_stats
 from courtledger.stats.quality import distinct_player_games, failing_lines
-from courtledger.storage.warehouse import Warehouse
+from courtledger.warehouse import Warehouse
 
 
 def backfill_derived_stats(box_scores: DataFrame, warehouse: Warehouse) -> None:

@@ -11,7 +11,7 @@ from courtledger.functions.dates import season
 from courtledger.operators.neighbours import nearest_neighbours
 from courtledger.stats.games import with_short_names
 from courtledger.storage.scratch import pin
-from courtledger.storage.warehouse import Warehouse
+from courtledger.warehouse import Warehouse
 
 STYLE_STATS = ("pts", "tpa", "trb", "ast", "stl", "blk")
 MIN_MINUTES = 200
@@ -31,10 +31,12 @@ def style_profiles(box_scores: DataFrame) -> DataFrame:
         )
         .where(F.col("minutes") >= MIN_MINUTES)
     )
-    spreads = rates.select(*(F.array(F.avg(s), F.stddev_pop(s)) for s in STYLE_STATS)).first()
+    spreads = rates.selectExpr(
+        *(f"struct(avg({s}), stddev_pop({s}), min({s}) < max({s}))" for s in STYLE_STATS)
+    ).first()
     scores = [
-        (F.col(stat) - mean) / deviation if deviation else F.lit(0.0)
-        for stat, (mean, deviation) in zip(STYLE_STATS, spreads)
+        (F.col(stat) - mean) / deviation if varies else F.lit(0.0)
+        for stat, (mean, deviation, varies) in zip(STYLE_STATS, spreads)
     ]
     return rates.select("season", "player_name", "minutes", F.array(*scores).alias("vector"))
 

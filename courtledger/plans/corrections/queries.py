@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from courtledger.jobs import corrections
 from courtledger.jobs.ratings import rebuild_ratings, refresh_ratings
+from courtledger.operators.counts import load_preview
 from courtledger.plans.sandbox import Sandbox
 from courtledger.schemas import BOX_SCORES, ROSTER
 from courtledger.sources.dataset import load
 from courtledger.stats.identity import active_players
-from courtledger.storage.writes import load_preview
 from courtledger.streaming.box_scores import follow_corrections
 
 

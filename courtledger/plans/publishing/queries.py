@@ -41,5 +41,5 @@ def database_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     box_scores = load(spark, data_dir, "box_scores")
     with embedded_database(spark) as database:
         publish.publish_to_database(box_scores, database)
-        publish.publish_to_database(box_scores, database)
-        return pin(publish.control_totals(database.read("box_scores", "id")))
+        held = publish.publish_to_database(box_scores, database)
+        return pin(publish.control_totals(held))

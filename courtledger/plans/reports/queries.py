@@ -19,8 +19,8 @@ from courtledger.sources.layouts import Layout
 from courtledger.sources.reports import ARCHIVE, NIGHTLY, TOTALS, Feed
 from courtledger.stats import feeds
 from courtledger.stats.ratings import DEFENSIVE, OFFENSIVE
-from courtledger.storage.warehouse import Warehouse
 from courtledger.streaming.reports import follow_totals, ingest_new_reports
+from courtledger.warehouse import Warehouse
 
 _INGESTED = (
     *LINE,

@@ -11,8 +11,8 @@ from courtledger.sources.csv_files import read_csv_files
 from courtledger.sources.dataset import load, table_path
 from courtledger.sources.text_files import read_text_files
 from courtledger.storage.scratch import Scratch
-from courtledger.storage.warehouse import Warehouse
 from courtledger.streaming.inbox import Inbox
+from courtledger.warehouse import Warehouse
 
 _DELIVERED_AS_TEXT = {
     "nightly_reports": replay.deliver_reports,

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -55,9 +56,7 @@ def waves(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:
     shares = [part / count for part in range(1, count)]
     cuts = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01)
     borders = [float("-inf"), *cuts, float("inf")]
-    return [
-        rows.where((position > low) & (position <= high)) for low, high in zip(borders, borders[1:])
-    ]
+    return [rows.where((position > low) & (position <= high)) for low, high in pairwise(borders)]
 
 
 def _write_files(texts: DataFrame, relative_path: Column, folder: str) -> str:

@@ -80,7 +80,7 @@ def season_ratings(box_scores: DataFrame) -> DataFrame:
     )
 
 
-def rating_quantiles(box_scores: DataFrame, rank_error: float = 0.001) -> DataFrame:
+def rating_quantiles(box_scores: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """Cut-offs for poor, typical and outstanding game ratings, from mergeable sketches."""
     metrics = ["game_score", "usage_rate", "off_rating", "def_rating"]
     quantiles = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}

@@ -102,19 +102,6 @@ def with_new_ids(rows: DataFrame, id_column: str, keys: Sequence[str], after: in
     return rows.withColumn(id_column, (place - 1) * _ID_LANES + lane + (after + 1))
 
 
-def load_preview(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row with the size of a table, that of a batch, and how many keys the batch would add."""
-    new_keys = lacking_keys(batch.select(*keys).distinct(), stored, keys)
-    return row_counts(stored_rows=stored, batch_rows=batch, new_keys=new_keys)
-
-
-def row_counts(**tables: DataFrame) -> DataFrame:
-    """One row with the row count of each DataFrame, all taken in one query."""
-    counts = [rows.select(F.count("*")).scalar().alias(name) for name, rows in tables.items()]
-    spark = next(iter(tables.values())).sparkSession
-    return spark.range(1, numPartitions=1).select(*counts)
-
-
 def _where_keys_may_be(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The stored rows to search: if the date is part of the key, just the batch's partitions."""
     return table.read(table.partitions_of(batch) if table.dated_by in keys else None)

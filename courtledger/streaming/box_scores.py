@@ -12,9 +12,9 @@ from courtledger.operators.keyed import first_per_key
 from courtledger.schemas import BOX_SCORE_UPDATES, BOX_SCORES, PLAYER_GAME
 from courtledger.stats.games import GAME, game_results, sums
 from courtledger.storage.scratch import Scratch
-from courtledger.storage.warehouse import Warehouse
 from courtledger.storage.writes import upsert
 from courtledger.streaming.inbox import Inbox, count_once
+from courtledger.warehouse import Warehouse
 
 
 def follow_game_results(inbox: Inbox, warehouse: Warehouse) -> None:

@@ -18,8 +18,8 @@ from courtledger.session import defaults, task_slots
 from courtledger.sources.text_files import describe_files
 from courtledger.storage.scratch import Scratch
 from courtledger.storage.table import Table
-from courtledger.storage.warehouse import Warehouse
 from courtledger.storage.writes import not_yet_stored
+from courtledger.warehouse import Warehouse
 
 # Spark would otherwise pass over a file that is a week older than the newest one.
 _ANY_AGE = "36500d"

@@ -9,9 +9,9 @@ from courtledger.jobs.registry import issue_keys
 from courtledger.schemas import API_CALLS, SIGNUPS
 from courtledger.stats import traffic
 from courtledger.stats.games import sums
-from courtledger.storage.warehouse import Warehouse
 from courtledger.storage.writes import insert_if_absent
 from courtledger.streaming.inbox import Inbox, count_once
+from courtledger.warehouse import Warehouse
 
 # Copies agree in their time as well, which confines the search for them to one day.
 _CALL = ("call_id", "called_at")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from courtledger.session import build_session
-from courtledger.storage.warehouse import Warehouse
+from courtledger.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")

@@ -165,17 +165,24 @@ class TestScratch:
 
 class TestDatabase:
     def test_a_second_load_adds_only_what_is_absent(self, spark, rows):
-        odd = [(2**62, None, None), (-(2**62), JANUARY, "Kovač 𝔸 ")]
+        odd = [(2**63 - 1, None, None), (-(2**63), JANUARY, "Kovač 𝔸 ")]
         with embedded_database(spark) as database:
             database.insert_if_absent("notes", rows(*ROWS), "id")
             database.insert_if_absent("notes", rows((1, None, "changed"), *odd), "id")
-            assert_same_rows(database.read("notes", "id"), [*ROWS, *odd])
+            assert_same_rows(database.read("notes", "id", like=rows(*odd)), [*ROWS, *odd])
+
+    def test_keys_with_a_wide_gap_are_read_evenly(self, spark):
+        keys = spark.range(800).selectExpr("IF(id = 0, 1L << 60, id) AS id")
+        with embedded_database(spark) as database:
+            database.insert_if_absent("app.gaps", keys, "id")
+            tasks = database.read("app.gaps", "id", like=keys).groupBy(F.spark_partition_id())
+            assert tasks.count().agg(F.sum("count"), F.max("count") < 150).first() == (800, True)
 
     def test_a_load_that_fails_halfway_sends_only_the_rest_again(self, spark, rows):
         insert = Database._insert_absent
 
         def fail_once(database, name, batch, key):
-            if database.read(name, key).isEmpty():
+            if database.read(name, key, like=batch).isEmpty():
                 insert(database, name, batch.where("id = 1"), key)
                 raise PySparkException("a task was lost")
             insert(database, name, batch, key)
@@ -183,7 +190,7 @@ class TestDatabase:
         with embedded_database(spark) as database:
             with mock.patch.object(Database, "_insert_absent", fail_once):
                 database.insert_if_absent("notes", rows(*ROWS), "id")
-            assert_same_rows(database.read("notes", "id"), ROWS)
+            assert_same_rows(database.read("notes", "id", like=rows()), ROWS)
 
     def test_the_database_itself_enforces_the_key(self, spark, rows):
         with embedded_database(spark) as database:
