@@ -32,34 +32,35 @@ def resolve_persons(box_scores: DataFrame, roster: DataFrame, profiles: DataFram
     ``roster`` may hold several rows per id, inactive ones too. A person's id is their lowest
     roster id; someone whom no list knows gets a negative one, made from their name. Lines without
     a name and pooled bench lines belong to nobody and keep a null id.
+
+    The evidence is ``name``, ``spelling`` or ``unlisted`` for a name of one person; ``profile``,
+    ``trade`` or ``dates`` for a namesake, or ``ambiguous`` if the line gives too little to tell;
+    and ``unnamed`` or ``pooled`` for a line of nobody.
     """
+    # All decisions are taken per spelling and team. The calendar bounds the weeks of one.
     appearances = pin(
         box_scores.where(F.col("player_name") != POOLED_NAME)
-        .groupBy("player_name", "team", F.trunc("game_date", "week").alias("week"))
-        .agg(F.count("*").alias("lines"))
+        .groupBy("player_name", "team")
+        .agg(F.count("*").alias("lines"), F.expr("collect_set(trunc(game_date, 'week')) AS weeks"))
     )
     listings = pin(_listings(roster, profiles))
     people = pin(_people(listings, profiles))
-    spellings = pin(_traced_spellings(appearances, listings, people))
-    traced = join_lookup(appearances, spellings, ["player_name"])
-    weeks = traced.select("name", "team", "week").distinct()
+    spellings = _traced_spellings(appearances, listings, people)
+    traced = pin(join_lookup(appearances, spellings, ["player_name"]))
+    weeks = traced.selectExpr("name", "team", "explode_outer(weeks) AS week").distinct()
     names = pin(_names(weeks, people))
     shared = join_lookup(weeks.dropna(), names.where("is_shared"), ["name"], "left_semi")
     namesakes = _namesakes(shared, people, box_scores)
 
-    lines = join_lookup(box_scores.select("id", "player_name", "team"), spellings, ["player_name"])
-    lines = join_lookup(join_lookup(lines, names, ["name"]), namesakes, ["name", "team"])
-    evidence = (
-        F.when(F.isnull("player_name"), "unnamed")
-        .when(F.col("player_name") == POOLED_NAME, "pooled")
-        .when(F.isnotnull("namesake_id"), F.col("told_apart_by"))
-        .when(F.col("is_shared"), "ambiguous")
-        .otherwise(F.col("traced_by"))
+    decided = join_lookup(join_lookup(traced, names, ["name"]), namesakes, ["name", "team"])
+    decided = decided.selectExpr(
+        "player_name", "team",
+        "coalesce(namesake_id, bearer_id) AS person_id",
+        "coalesce(told_apart_by, IF(is_shared, 'ambiguous', traced_by)) AS evidence",
     )
-    return lines.select(
-        "id", "player_name", "team",
-        F.coalesce("namesake_id", "bearer_id").alias("person_id"),
-        evidence.alias("evidence"),
+    return join_lookup(box_scores, decided, ["player_name", "team"]).selectExpr(
+        "id", "player_name", "team", "person_id",
+        "coalesce(evidence, IF(player_name IS NULL, 'unnamed', 'pooled')) AS evidence",
     )
 
 
@@ -103,10 +104,9 @@ def _traced_spellings(appearances: DataFrame, listings: DataFrame, people: DataF
     A listed spelling keeps its own name, so that teammates with similar names stay apart. Any
     other follows the closest listed spelling on one of its teams, or else the commonest close one.
     """
-    usage = appearances.groupBy("player_name", "team").agg(F.sum("lines").alias("lines"))
     listed_names = people.selectExpr("id AS player_id", "name AS own")
     usage = pin(
-        join_lookup(link_with_fallback(usage, listings), listed_names, ["player_id"]).select(
+        join_lookup(link_with_fallback(appearances, listings), listed_names, ["player_id"]).select(
             "player_name", "team", "lines", "own", plain_form("player_name").alias("text")
         )
     )

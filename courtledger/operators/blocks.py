@@ -16,8 +16,8 @@ from courtledger.operators.keyed import having_keys, lacking_keys
 from courtledger.session import task_slots
 from courtledger.storage.scratch import pin
 
-# The largest block that a task takes on.
-BLOCK_ROWS = 2_000_000
+# The largest block that a task takes on: about 100 MB in a Python worker.
+BLOCK_ROWS = 500_000
 BATCHES_PER_BLOCK_LIMIT = 4
 
 

@@ -18,7 +18,6 @@ from courtledger.storage.scratch import LoopState, Scratch, pin
 MAX_STEPS = 10_000
 
 _TERM = ["term", "block"]
-_CASE = ["case_id", "block"]
 
 
 def fit_ridge(
@@ -27,15 +26,16 @@ def fit_ridge(
     """Minimise the squared errors of all cases plus ``penalty`` times the squared weights.
 
     ``entries`` has one row ``(block, case_id, term, x, target)`` for each term of each case, with
-    the case's target repeated. Every block is a problem of its own. Returns ``(block, term,
-    weight)``, each weight within ``tolerance`` of the exact minimum: the solver stops when the
-    residual of the normal equations is below ``penalty * tolerance``, which guarantees it.
+    the case's target repeated. Every block is a problem of its own, and no two share a case id.
+    Returns ``(block, term, weight)``, each weight within ``tolerance`` of the exact minimum: the
+    solver stops when the residual of the normal equations is below ``penalty * tolerance``, which
+    guarantees it.
     """
     limit = (penalty * tolerance) ** 2
 
     def solve_batch(batch: pd.DataFrame) -> pd.DataFrame:
         term = batch.groupby(_TERM, sort=False).ngroup().to_numpy()
-        case = batch.groupby(_CASE, sort=False).ngroup().to_numpy()
+        case = batch.groupby("case_id", sort=False).ngroup().to_numpy()
         x = batch["x"].to_numpy()
         scale = np.bincount(term, x * x) + penalty
         residual = np.bincount(term, x * batch["target"].to_numpy())
@@ -61,18 +61,26 @@ def fit_ridge(
     if oversized is None:
         return weights
     with Scratch(entries.sparkSession) as scratch:
-        return weights.unionByName(_solve_by_joins(scratch.pin(oversized), penalty, limit))
+        terms = scratch.pin(_starting_terms(oversized, penalty))
+        # Every step reads the matrix twice, so it is stored as bare numbers, each case together.
+        matrix = join_lookup(oversized, terms, _TERM).select("case_id", "term_no", "x")
+        matrix = scratch.pin(matrix.hint("rebalance", "case_id").sortWithinPartitions("case_id"))
+        solved = _solve_by_joins(terms, matrix, penalty, limit)
+    return weights.unionByName(solved.select("block", "term", "weight"))
 
 
-def _solve_by_joins(entries: DataFrame, penalty: float, limit: float) -> DataFrame:
-    """The same steps with every vector spread over the cluster; only five sums leave it."""
-    start = entries.groupBy(*_TERM).agg(
-        F.lit(0.0).alias("weight"),
-        (F.expr("sum(x * x)") + penalty).alias("scale"),
-        F.expr("sum(x * target)").alias("residual"),
+def _starting_terms(entries: DataFrame, penalty: float) -> DataFrame:
+    return (
+        entries.groupBy(*_TERM)
+        .agg((F.expr("sum(x * x)") + penalty).alias("scale"), F.expr("sum(x * target) AS residual"))
+        .selectExpr("*", "0D AS weight", "residual / scale AS direction")
+        .withColumn("term_no", F.monotonically_increasing_id())
     )
-    start = start.withColumn("direction", F.expr("residual / scale"))
-    state = LoopState(_with_response(start, entries, penalty))
+
+
+def _solve_by_joins(terms: DataFrame, matrix: DataFrame, penalty: float, limit: float) -> DataFrame:
+    """The same steps with every vector spread over the cluster; only five sums leave it."""
+    state = LoopState(_with_response(terms, matrix, penalty))
     for _ in range(MAX_STEPS):
         error, progress, curvature, overlap, spread = state.rows.selectExpr(
             "sum(residual * residual)",
@@ -82,7 +90,7 @@ def _solve_by_joins(entries: DataFrame, penalty: float, limit: float) -> DataFra
             "sum(response * response / scale)",
         ).first()
         if error <= limit:
-            return state.rows.select("block", "term", "weight")
+            return state.rows
         stride = progress / curvature
         inertia = (progress - 2 * stride * overlap + stride**2 * spread) / progress
         residual = F.col("residual") - stride * F.col("response")
@@ -93,22 +101,22 @@ def _solve_by_joins(entries: DataFrame, penalty: float, limit: float) -> DataFra
                 "direction": residual / F.col("scale") + inertia * F.col("direction"),
             }
         )
-        state.advance(_with_response(moved.drop("response"), entries, penalty))
+        state.advance(_with_response(moved.drop("response"), matrix, penalty))
     raise ArithmeticError("The ridge fit did not converge.")
 
 
-def _with_response(terms: DataFrame, entries: DataFrame, penalty: float) -> DataFrame:
+def _with_response(terms: DataFrame, matrix: DataFrame, penalty: float) -> DataFrame:
     """Multiply the search direction by the matrix of the normal equations."""
     fitted = (
-        join_lookup(entries, terms.select(*_TERM, "direction"), _TERM)
-        .groupBy(*_CASE)
+        matrix.join(terms.select("term_no", "direction"), "term_no", "left")
+        .groupBy("case_id")
         .agg(F.expr("sum(x * direction) AS fitted"))
     )
     pulled = (
-        join_lookup(entries, fitted, _CASE)
-        .groupBy(*_TERM)
+        join_lookup(matrix, fitted, ["case_id"])
+        .groupBy("term_no")
         .agg(F.expr("sum(x * fitted) AS response"))
     )
-    return terms.join(pulled, _TERM).withColumn(
+    return pulled.join(terms, "term_no").withColumn(
         "response", F.col("response") + penalty * F.col("direction")
     )

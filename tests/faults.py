@@ -1,4 +1,4 @@
-"""Stop a job at a chosen write, as a crash would."""
+"""Faults to put jobs through: a crash at a chosen write, and the loss of an executor."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from unittest import mock
 
 import pytest
+from pyspark.sql import SparkSession
 
 from courtledger.storage.table import Table
 
@@ -24,3 +25,10 @@ def stopped_before_writing(table: Table) -> Iterator[None]:
     with mock.patch.object(Table, "_publish", publish_or_stop):
         with pytest.raises(Exception, match="stopped on purpose"):
             yield
+
+
+def lose_executor(spark: SparkSession) -> None:
+    """Make Spark forget all shuffle output and cached data, so that it must compute them again."""
+    environment = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    spark.catalog.clearCache()

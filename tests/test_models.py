@@ -16,15 +16,18 @@ from courtledger.sources.csv_files import mapped_columns
 from courtledger.sources.dataset import load
 from courtledger.stats.players import rating_quantiles
 from tests import brute_force
-from tests.builders import DAY, box_scores, frame, game, line
+from tests.builders import DAY, box_scores, frame, game, line, write_dataset
 from tests.compare import assert_same_rows, run_sql, run_statement, tuples
+from tests.league import league_lines
 
 CUTOFF = date(2023, 8, 1)
 
 
-@pytest.fixture(scope="module")
-def sample(data_root):
-    return str(data_root / "sf0.01")
+@pytest.fixture(scope="module", params=["built", "sf0.01"])
+def sample(request, data_root, tmp_path_factory):
+    if request.param == "built":
+        return write_dataset(tmp_path_factory.mktemp("league"), box_scores=league_lines())
+    return str(data_root / request.param)
 
 
 @pytest.fixture(scope="module")
@@ -205,9 +208,8 @@ class TestForecasts:
         )
         assert model < 0.85 * baseline
 
-    def test_win_probabilities_beat_a_coin_on_held_out_games(self, spark, data_root):
-        larger = load(spark, str(data_root / "sf0.1"), "box_scores")
-        chances = forecasts.win_probabilities(larger, CUTOFF)
+    def test_win_probabilities_beat_a_coin_on_held_out_games(self, lines):
+        chances = forecasts.win_probabilities(lines, CUTOFF)
         assert chances.where("(a_probability > 0 AND a_probability < 1) IS NOT TRUE").isEmpty()
         assert chances.selectExpr("avg(pow(a_probability - int(a_won), 2))").first()[0] < 0.24
 
@@ -272,7 +274,11 @@ def test_planted_scorer_errors_are_flagged_and_little_else(spark, lines):
     assert stats[-1] in ("pts", "fga")
     assert (stats[-2], stats[-3]) == ("blk", "mp")
     assert -4 not in stats, "a line that does not add up is the audit's business"
-    assert len(stats) < lines.count() / 1000
+
+    without_playing = lines.where("minutes_played = 0 AND field_goal_attempts >= 10")
+    assert {no for (no,) in tuples(without_playing.select("id"))} <= stats.keys()
+    false_alarms = flagged.where("id >= 0 AND NOT (minutes_played = 0 AND observed > 5)")
+    assert false_alarms.count() < lines.count() / 1000
 
 
 def test_persons_join_spellings_and_ids_and_part_namesakes(spark):

@@ -20,6 +20,7 @@ from courtledger.schemas import typed
 from tests import brute_force, plans
 from tests.builders import frame
 from tests.compare import assert_same_rows, tuples
+from tests.faults import lose_executor
 
 
 class TestKeyed:
@@ -74,6 +75,12 @@ class TestOrdering:
             rows.withColumn("total", F.sum("value").over(whole)),
         )
 
+    def test_numbers_stay_the_same_when_an_executor_is_lost(self, spark, rows):
+        numbered = Ordering([], ["day", "id"]).numbered(rows, "no")
+        before = numbered.collect()
+        lose_executor(spark)
+        assert_same_rows(numbered.collect(), before)
+
     def test_looking_back_crosses_slices(self, rows):
         ordering = Ordering(["key"], ["day", "id"])
         whole = Window.partitionBy("key").orderBy("day", "id")
@@ -159,7 +166,7 @@ class TestRidge:
                 for n in range(size)
             ]
             entries += [
-                (block, n, term, x, target)
+                (block, 100 * block + n, term, x, target)
                 for n, (features, target) in enumerate(cases)
                 for term, x in features.items()
             ]

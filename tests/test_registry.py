@@ -10,7 +10,7 @@ from courtledger.plans.service import queries
 from courtledger.stats import traffic
 from tests.builders import at, frame
 from tests.compare import assert_same_rows, run_sql, tuples
-from tests.faults import stopped_before_writing
+from tests.faults import lose_executor, stopped_before_writing
 
 ENTRIES = [(1, "ana@example.test", "madeUpKeyOne"), (2, None, "madeUpKeyTwo")]
 
@@ -62,6 +62,13 @@ def test_a_restart_or_rerun_issues_no_second_key(signups, warehouse):
     assert_same_rows(warehouse.api_keys.read(), stored)
 
 
+def test_answers_keep_their_keys_when_an_executor_is_lost(spark, signups, warehouse):
+    answers = registry.register_emails(signups, warehouse)
+    before = answers.collect()
+    lose_executor(spark)
+    assert_same_rows(answers.collect(), before)
+
+
 def test_only_an_exact_key_is_valid(spark, keys):
     sent = {"madeUpKeyOne": True, "madeUpKeyTwo": True, "madeupkeyone": False, None: False}
     calls = frame(spark, {"api_key": "string"}, zip(sent))
