@@ -17,6 +17,7 @@ from courtledger.schemas import DATASET
 def run_sql(data_dir: Path | str, sql: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a dataset."""
     with duckdb.connect() as connection:
+        connection.execute("SET TimeZone = 'UTC'")
         for table in DATASET:
             path = Path(data_dir) / f"{table}.parquet"
             if path.exists():
@@ -41,6 +42,8 @@ def tuples(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Both results hold the same rows equally often, in any order."""
+    if _are_identical_tables(actual, expected):
+        return
     actual, expected = (sorted(tuples(side), key=_sort_key) for side in (actual, expected))
     for got, wanted in zip(actual, expected):
         same = len(got) == len(wanted) and all(_close(a, b, tolerance) for a, b in zip(got, wanted))
@@ -48,6 +51,16 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def _are_identical_tables(actual: object, expected: object) -> bool:
+    """A shortcut for large results that agree to the last bit."""
+    if not (isinstance(actual, pa.Table) and isinstance(expected, pa.Table)):
+        return False
+    if (actual.schema.names, actual.schema.types) != (expected.schema.names, expected.schema.types):
+        return False
+    order = [(f.name, "ascending") for f in actual.schema if not pa.types.is_nested(f.type)]
+    return actual.sort_by(order).columns == expected.sort_by(order).columns
+
+
 def _close(a: object, b: object, tolerance: float) -> bool:
     if isinstance(a, float) and isinstance(b, (int, float)):
         return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance)
