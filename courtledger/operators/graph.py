@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import itertools
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.operators.keyed import join_lookup
 from courtledger.storage.scratch import Scratch
 
-# Once contraction has left no more edges than this, one task finishes them off.
-REMAINDER_EDGES = 100_000
+# A first pass moves the lowest draw to the centre of a star, so a second one with the same draws
+# swallows the star whole. Fresh draws would only halve it.
+PASSES_PER_DRAW = 2
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected ``edges (a, b)`` with a member of their component.
 
     Returns ``(node, component)`` for every node that has an edge. In each pass every node joins
@@ -25,15 +25,12 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
     scratch = Scratch(edges.sparkSession)
     edges = scratch.pin(_distinct_edges(edges))
     merges = []
-    for seed in itertools.count():
-        leaders = scratch.pin(_leaders(edges, seed))
+    for number in itertools.count():
+        leaders = scratch.pin(_leaders(edges, seed=number // PASSES_PER_DRAW))
         merges.append(leaders)
         edges = scratch.pin(_contract(edges, leaders))
-        remaining = edges.count()
-        if remaining <= remainder_edges:
+        if edges.isEmpty():
             break
-    if remaining:
-        merges.append(_merge_remainder(edges))
 
     labels = merges.pop()
     for leaders in reversed(merges):
@@ -68,24 +65,3 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
         edges = join_lookup(edges, leaders.withColumnRenamed("node", end), [end])
         edges = edges.drop(end).withColumnRenamed("leader", end)
     return _distinct_edges(edges.where("a != b"))
-
-
-def _merge_remainder(edges: DataFrame) -> DataFrame:
-    def union_find(remainder: pa.Table) -> pa.Table:
-        parent: dict = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for a, b in zip(remainder["a"].to_pylist(), remainder["b"].to_pylist()):
-            low, high = sorted((root(a), root(b)))
-            parent[high] = low
-        kind = remainder["a"].type
-        nodes = list(parent)
-        return pa.table({"node": pa.array(nodes, kind), "leader": pa.array(map(root, nodes), kind)})
-
-    sql_type = edges.schema["a"].dataType.simpleString()
-    return edges.groupBy().applyInArrow(union_find, f"node {sql_type}, leader {sql_type}")

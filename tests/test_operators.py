@@ -112,14 +112,13 @@ class TestOrdering:
 
 
 class TestComponents:
-    @pytest.mark.parametrize("remainder_edges", [0, 40, 10_000])
-    def test_chains_hubs_and_loops(self, spark, remainder_edges):
+    def test_chains_hubs_and_loops(self, spark):
         chance = random.Random(1)
         edges = [(f"chain{n}", f"chain{n + 1}") for n in range(150)]
         edges += [("hub", f"spoke{n}") for n in range(200)] * 2 + [("loop", "loop")]
         edges += [(str(chance.randrange(300)), str(chance.randrange(300))) for _ in range(150)]
         graph = frame(spark, typed("string", "a", "b"), edges)
-        found = connected_components(graph, remainder_edges)
+        found = connected_components(graph)
         assert brute_force.grouped(tuples(found)) == brute_force.components(edges)
 
     def test_no_edges(self, spark):
