@@ -6,10 +6,42 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.llm import bpe, decontamination, quality
+from courtledger.llm.embedding_dedup import embedding_groups
+from courtledger.llm.identifiers import IDENTIFIERS
+from courtledger.llm.jaccard_join import jaccard_groups
+from courtledger.llm.line_dedup import remove_common_blocks
+from courtledger.llm.sanitisation import sanitise
+from courtledger.llm.sharding import assign_shards
+from courtledger.llm.substring_dedup import remove_repeats
 from courtledger.llm.tables import load
+from courtledger.llm.url_filter import ALLOW, BLOCK, judge_urls
 from courtledger.storage.scratch import pin
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+# Verdict, host and path of each URL rule.
+URL_RULES = [
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+]
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.9 or more, and the group that they put it in."""
+    grouped = embedding_groups(load(spark, data_dir, "embeddings"), min_cosine=0.9)
+    return grouped.select("vec_id", "n_links", "component_id", "kept", "audited_recall")
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the blocks of lines that it has in common with an earlier one."""
+    return remove_common_blocks(load(spark, data_dir, "documents")).select(
+        "doc_id",
+        "text",
+        F.col("n_lines").cast("bigint"),
+        _count("removed_lines").alias("n_removed_lines"),
+    )
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +82,56 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether :data:`URL_RULES` allow or block each page. A page that no rule fits is allowed."""
+    rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
+    judged = judge_urls(load(spark, data_dir, "pages"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur more than once."""
+    size = F.zeroifnull(F.octet_length("text")).cast("bigint")
+    return remove_repeats(load(spark, data_dir, "documents"), min_bytes=400).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept")).alias("n_removed"),
+        _count("removed_spans").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def minimax_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 16 shards of nearly equal bytes, with equal texts together."""
+    return assign_shards(load(spark, data_dir, "documents"), shards=16).selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group, where 85% of the four-word shingles in common make a link."""
+    grouped = jaccard_groups(load(spark, data_dir, "documents"), shingle_words=4, min_percent=85)
+    return grouped.select("doc_id", "n_shingles", "component_id")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The identifiers in every document, and the spans of those and of the terms that reveal them."""
+    kinds = [detector.kind for detector in IDENTIFIERS]
+
+    def spans_of(*wanted: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*wanted))
+
+    def spelled(spans: Column) -> Column:
+        return F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
+
+    return sanitise(load(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(_count(spans_of(kind)).alias(f"n_{kind}") for kind in kinds),
+        _list_digest(spelled(spans_of(*kinds))).alias("base_sha256"),
+        F.array_join(spelled(F.col("spans")), ",").alias("spans"),
+    )
+
+
 def _count(values: Column | str) -> Column:
     return F.size(values).cast("bigint")
 

@@ -60,14 +60,15 @@ class Texts:
         buffers = [None, pa.py_buffer(self.offsets.astype(np.int32)), pa.py_buffer(self.data)]
         return pa.Array.from_buffers(pa.binary(), len(self.offsets) - 1, buffers)
 
-    def excerpts(self, starts: np.ndarray, ends: np.ndarray) -> Texts:
-        """The byte ranges as texts of their own."""
-        return Texts(self.data[ranges(starts, ends - starts)], offsets_of(ends - starts))
+    def excerpts(self, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+        """The bytes of each range."""
+        data = self.data.tobytes()
+        return (data[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
 
     def without(self, starts: np.ndarray, ends: np.ndarray) -> Texts:
         """The texts less the byte ranges, which are sorted, disjoint and each inside one text."""
-        kept = np.ones(len(self.data), bool)
-        kept[ranges(starts, ends - starts)] = False
+        stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(self.data))
+        kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
         removed_before = offsets_of(ends - starts)[np.searchsorted(starts, self.offsets)]
         return Texts(self.data[kept], self.offsets - removed_before)
 

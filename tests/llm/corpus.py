@@ -54,3 +54,16 @@ def sample_rows(data_dir: Path, name: str) -> list[dict]:
     """A table of a sample dataset, in the order of its first column."""
     whole = pq.read_table(data_dir / f"{name}.parquet")
     return whole.sort_by(whole.column_names[0]).to_pylist()
+
+
+def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> list[int]:
+    """For each node, in order, the smallest one that links lead to."""
+    label = {node: node for node in nodes}
+    links, changed = list(links), True
+    while changed:
+        changed = False
+        for a, b in links:
+            if label[a] != label[b]:
+                label[a] = label[b] = min(label[a], label[b])
+                changed = True
+    return list(label.values())
