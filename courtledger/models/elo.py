@@ -1,99 +1,82 @@
-"""Elo ratings. Every date builds on the one before, but teams that never meet are independent.
+"""Elo ratings without a step per date and without gathering the teams that meet.
 
-Groups of linked teams up to a fixed number of games are therefore replayed inside tasks, many
-groups at once. A larger group is advanced date by date with joins.
+Each team replays its own games against the ratings that its opponents had in the previous pass,
+and hands its new ratings to them. The only fixed point of that is the true history. A game passes
+on at most 3% of an opponent's error, so the number of passes follows the games per team, about
+twenty for two hundred, and not the number of teams or dates.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.operators.blocks import BLOCK_ROWS, route_by_size
-from courtledger.operators.graph import connected_components, with_component
-from courtledger.operators.keyed import join_lookup
-from courtledger.stats.games import games, with_short_names
-from courtledger.storage.scratch import LoopState, Scratch, pin
+from courtledger.session import task_slots
+from courtledger.stats.games import both_sides, games, with_short_names
+from courtledger.storage.scratch import LoopState
 
 START = 1500.0
 # The most that a game can move a rating, and the lead at which the odds are ten to one.
 STEP = 20
 SPREAD = 400
+# The ratings have settled when none moves by more than this.
+TOLERANCE = 1e-7
+SIDES_PER_TASK = 1_000_000
 
-_HISTORY = "team string, day int, games bigint, rating_before double, rating_after double"
+_SIDES = (
+    "team string, opponent string, day int, score double, rating double, "
+    "opponent_rating double, opponent_after double, moved double"
+)
 
 
-def elo_history(box_scores: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def elo_history(box_scores: DataFrame) -> DataFrame:
     """Each team's rating before and after every date on which it has a game.
 
     All games of a date use the ratings from before that date.
     """
-
-    def replay(batch: pd.DataFrame) -> pd.DataFrame:
-        codes, teams = pd.factorize(pd.concat([batch["a"], batch["b"]]))
-        pairs, score = codes.reshape(2, -1), batch["score"].to_numpy()
-        rating, history = np.full(len(teams), START), []
-        for day, rows in sorted(batch.groupby("day").indices.items()):
-            a, b = pairs[:, rows]
-            gain = STEP * (score[rows] - 1 / (1 + 10 ** ((rating[b] - rating[a]) / SPREAD)))
-            playing, seat = np.unique(np.concatenate([a, b]), return_inverse=True)
-            before = rating[playing]
-            rating[playing] += np.bincount(seat, np.concatenate([gain, -gain]))
-            history.append(
-                (playing, np.full(len(playing), day), np.bincount(seat), before, rating[playing])
-            )
-        playing, *figures = map(np.concatenate, zip(*history))
-        return pd.DataFrame(dict(enumerate([teams[playing], *figures])))
-
-    results = pin(
-        games(with_short_names(box_scores)).selectExpr(
-            "team_a AS a", "team_b AS b", "unix_date(game_date) AS day",
-            "(1 + signum(a_pts - b_pts)) / 2 AS score",
+    sides = LoopState(
+        both_sides(games(with_short_names(box_scores))).selectExpr(
+            "team", "opponent", "unix_date(game_date) AS day", "(1 + signum(margin)) / 2 AS score",
+            f"{START}D AS rating", f"{START}D AS opponent_rating",
         )
     )
-    grouped = pin(with_component(results, "a", connected_components(results)))
-    batches, oversized = route_by_size(grouped, "component", block_rows)
-    history = batches.applyInPandas(replay, _HISTORY)
-    if oversized is not None:
-        history = history.unionByName(_replay_by_joins(oversized))
-    return history.selectExpr(
-        "team", "date_from_unix_date(day) AS game_date", "games", "rating_before", "rating_after"
+    tasks = sides.rows.count() // SIDES_PER_TASK + task_slots(box_scores.sparkSession)
+    while True:
+        dealt = sides.rows.withColumn("task", F.pmod(F.xxhash64("team"), tasks))
+        sides.advance(dealt.groupBy("task").applyInArrow(_replay, _SIDES))
+        if sides.rows.where(F.col("moved") > TOLERANCE).isEmpty():
+            break
+    team_day = F.expr("opponent AS team"), F.expr("date_from_unix_date(day) AS game_date")
+    return sides.rows.groupBy(*team_day).agg(
+        F.count("*").alias("games"),
+        F.max("opponent_rating").alias("rating_before"),
+        F.max("opponent_after").alias("rating_after"),
     )
 
 
-def _replay_by_joins(results: DataFrame) -> DataFrame:
-    """One step per date, which the calendar bounds; each reads only that date's games."""
-    spark = results.sparkSession
-    scratch = Scratch(spark)
-    schedule, history = scratch.path("schedule"), scratch.path("history")
-    results = results.select("a", "b", "score", "day")
-    results.hint("rebalance", "day").write.partitionBy("day").parquet(schedule)
-    results = spark.read.schema(results.schema).parquet(schedule)
-
-    teams = results.selectExpr("explode(array(a, b)) AS team").distinct()
-    ratings = LoopState(teams.withColumn("rating", F.lit(START)))
-    for day in sorted(row["day"] for row in results.select("day").distinct().collect()):
-        today = results.where(F.col("day") == day)
-        for end in "ab":
-            today = join_lookup(today, ratings.rows.toDF(end, f"{end}_rating"), [end])
-        expected = f"1 / (1 + pow(10, (b_rating - a_rating) / {SPREAD}))"
-        moved = (
-            today.selectExpr("*", f"{STEP} * (score - {expected}) AS gain")
-            .selectExpr("stack(2, a, a_rating, gain, b, b_rating, -gain) AS (team, rating, gain)")
-            .groupBy("team")
-            .agg(
-                F.count("*").alias("games"),
-                F.max("rating").alias("rating_before"),
-                (F.max("rating") + F.sum("gain")).alias("rating_after"),
-            )
-        )
-        moved.write.parquet(f"{history}/day={day}")
-        moved = spark.read.schema(moved.schema).parquet(f"{history}/day={day}")
-        ratings.advance(
-            ratings.rows.join(moved, "team", "left").selectExpr(
-                "team", "coalesce(rating_after, rating) AS rating"
-            )
-        )
-    return spark.read.schema(_HISTORY).parquet(history)
+def _replay(sides: pa.Table) -> pa.Table:
+    """Replay some teams side by side, and return their games as their opponents see them."""
+    sides = sides.sort_by("day")
+    teams = sides["team"].combine_chunks().dictionary_encode().indices.to_numpy()
+    days, scores, faced = (sides[name].to_numpy() for name in ("day", "score", "opponent_rating"))
+    ratings = np.full(teams.max() + 1, START)
+    before, after = np.empty((2, len(sides)))
+    for today in np.split(np.arange(len(sides)), np.flatnonzero(np.diff(days)) + 1):
+        before[today] = ratings[teams[today]]
+        expected = 1 / (1 + 10 ** ((faced[today] - before[today]) / SPREAD))
+        np.add.at(ratings, teams[today], STEP * (scores[today] - expected))
+        after[today] = ratings[teams[today]]
+    return pa.table(
+        {
+            "team": sides["opponent"],
+            "opponent": sides["team"],
+            "day": days,
+            "score": 1 - scores,
+            "rating": faced,
+            "opponent_rating": before,
+            "opponent_after": after,
+            "moved": np.abs(before - sides["rating"].to_numpy()),
+        }
+    )

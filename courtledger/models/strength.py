@@ -10,49 +10,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions.dates import season
-from courtledger.operators.blocks import BLOCK_ROWS
-from courtledger.operators.graph import with_component
 from courtledger.operators.keyed import join_lookup
 from courtledger.operators.ridge import fit_ridge
 from courtledger.stats.games import both_sides, games, with_short_names, with_side
-from courtledger.stats.teams import season_components, team_in_season
 from courtledger.storage.scratch import pin
 
 TEAM_PENALTY = 1.0
 PLAYER_PENALTY = 10.0
 
 
-def schedule_adjusted_ratings(box_scores: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def schedule_adjusted_ratings(box_scores: DataFrame) -> DataFrame:
     """Each team's points scored and allowed in a season, corrected for whom it played.
 
     A side's points are modelled as the season's mean plus the team's attack plus the opponent's
-    defence. Groups of teams that never meet are fitted apart.
+    defence.
     """
     played = _numbered_games(games(with_short_names(box_scores)))
     means = played.groupBy("season").agg(F.expr("avg(a_pts + b_pts) / 2 AS mean_points"))
-    placed = with_component(
-        played.withColumn("node", team_in_season("team_a")), "node", season_components(played)
-    )
-    sides = pin(join_lookup(both_sides(placed), means, ["season"]))
+    sides = pin(join_lookup(both_sides(played), means, ["season"]))
     entries = sides.selectExpr(
-        "component AS block",
+        "season AS block",
         "2 * game_no + int(team < opponent) AS case_id",
         "explode(array(concat('+', team), concat('-', opponent))) AS term",
         "1 AS x",
         "t_pts - mean_points AS target",
     )
     fitted = (
-        fit_ridge(entries, TEAM_PENALTY, 1e-5, block_rows)
-        .groupBy(F.expr("substring(term, 2) AS team"), F.col("block").alias("component"))
+        fit_ridge(entries, TEAM_PENALTY, 1e-5)
+        .groupBy(F.expr("substring(term, 2) AS team"), F.col("block").alias("season"))
         .agg(
             F.expr("max(weight) FILTER (WHERE term LIKE '+%') AS attack"),
             F.expr("max(weight) FILTER (WHERE term LIKE '-%') AS defence"),
         )
     )
     return (
-        sides.groupBy("team", "component", "season", "mean_points")
+        sides.groupBy("team", "season", "mean_points")
         .agg(F.count("*").alias("games"))
-        .join(fitted, ["team", "component"])
+        .join(fitted, ["team", "season"])
         .selectExpr(
             "season", "team", "games",
             "mean_points + attack AS adjusted_points_for",
@@ -61,7 +55,7 @@ def schedule_adjusted_ratings(box_scores: DataFrame, block_rows: int = BLOCK_ROW
     )
 
 
-def player_impact(box_scores: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def player_impact(box_scores: DataFrame) -> DataFrame:
     """Each player's effect on the final margin per season, given teammates and opponents.
 
     This is regularised adjusted plus-minus, with shares of the minutes in place of line-ups.
@@ -81,7 +75,7 @@ def player_impact(box_scores: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFr
     return (
         entries.groupBy("term", "block")
         .agg(F.sum("lines").alias("line_count"))
-        .join(fit_ridge(entries, PLAYER_PENALTY, 0.005, block_rows), ["term", "block"])
+        .join(fit_ridge(entries, PLAYER_PENALTY, 0.005), ["term", "block"])
         .selectExpr("block AS season", "term AS player_name", "line_count", "weight AS impact")
     )
 

@@ -6,23 +6,18 @@ equations are solved by conjugate gradients with a diagonal preconditioner.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.operators.blocks import BLOCK_ROWS, route_by_size
 from courtledger.operators.keyed import join_lookup
-from courtledger.storage.scratch import LoopState, Scratch, pin
+from courtledger.storage.scratch import LoopState, Scratch
 
 MAX_STEPS = 10_000
 
 _TERM = ["term", "block"]
 
 
-def fit_ridge(
-    entries: DataFrame, penalty: float, tolerance: float, block_rows: int = BLOCK_ROWS
-) -> DataFrame:
+def fit_ridge(entries: DataFrame, penalty: float, tolerance: float) -> DataFrame:
     """Minimise the squared errors of all cases plus ``penalty`` times the squared weights.
 
     ``entries`` has one row ``(block, case_id, term, x, target)`` for each term of each case, with
@@ -31,42 +26,16 @@ def fit_ridge(
     solver stops when the residual of the normal equations is below ``penalty * tolerance``, which
     guarantees it.
     """
-    limit = (penalty * tolerance) ** 2
-
-    def solve_batch(batch: pd.DataFrame) -> pd.DataFrame:
-        term = batch.groupby(_TERM, sort=False).ngroup().to_numpy()
-        case = batch.groupby("case_id", sort=False).ngroup().to_numpy()
-        x = batch["x"].to_numpy()
-        scale = np.bincount(term, x * x) + penalty
-        residual = np.bincount(term, x * batch["target"].to_numpy())
-        weight, direction = np.zeros_like(scale), residual / scale
-        for _ in range(MAX_STEPS):
-            if np.sum(residual**2) <= limit:
-                return batch[["block", "term"]].drop_duplicates().assign(weight=weight)
-            fitted = np.bincount(case, x * direction[term])
-            response = np.bincount(term, x * fitted[case]) + penalty * direction
-            progress = np.sum(residual**2 / scale)
-            stride = progress / np.sum(direction * response)
-            weight, residual = weight + stride * direction, residual - stride * response
-            direction = residual / scale + np.sum(residual**2 / scale) / progress * direction
-        raise ArithmeticError("The ridge fit did not converge.")
-
-    entries = pin(
-        entries.selectExpr("block", "case_id", "term", "double(x) x", "double(target) target")
-    )
-    batches, oversized = route_by_size(entries, "block", block_rows)
-    weights = batches.applyInPandas(
-        solve_batch, entries.selectExpr("block", "term", "x AS weight").schema
-    )
-    if oversized is None:
-        return weights
     with Scratch(entries.sparkSession) as scratch:
-        terms = scratch.pin(_starting_terms(oversized, penalty))
+        entries = scratch.pin(
+            entries.selectExpr("block", "case_id", "term", "double(x) x", "double(target) target")
+        )
+        terms = scratch.pin(_starting_terms(entries, penalty))
         # Every step reads the matrix twice, so it is stored as bare numbers, each case together.
-        matrix = join_lookup(oversized, terms, _TERM).select("case_id", "term_no", "x")
+        matrix = join_lookup(entries, terms, _TERM).select("case_id", "term_no", "x")
         matrix = scratch.pin(matrix.hint("rebalance", "case_id").sortWithinPartitions("case_id"))
-        solved = _solve_by_joins(terms, matrix, penalty, limit)
-    return weights.unionByName(solved.select("block", "term", "weight"))
+        solved = _solve(terms, matrix, penalty, limit=(penalty * tolerance) ** 2)
+    return solved.select("block", "term", "weight")
 
 
 def _starting_terms(entries: DataFrame, penalty: float) -> DataFrame:
@@ -78,8 +47,8 @@ def _starting_terms(entries: DataFrame, penalty: float) -> DataFrame:
     )
 
 
-def _solve_by_joins(terms: DataFrame, matrix: DataFrame, penalty: float, limit: float) -> DataFrame:
-    """The same steps with every vector spread over the cluster; only five sums leave it."""
+def _solve(terms: DataFrame, matrix: DataFrame, penalty: float, limit: float) -> DataFrame:
+    """Conjugate gradients with every vector spread over the cluster; only five sums leave it."""
     state = LoopState(_with_response(terms, matrix, penalty))
     for _ in range(MAX_STEPS):
         error, progress, curvature, overlap, spread = state.rows.selectExpr(
@@ -89,7 +58,7 @@ def _solve_by_joins(terms: DataFrame, matrix: DataFrame, penalty: float, limit:
             "sum(residual * response / scale)",
             "sum(response * response / scale)",
         ).first()
-        if error <= limit:
+        if (error or 0) <= limit:
             return state.rows
         stride = progress / curvature
         inertia = (progress - 2 * stride * overlap + stride**2 * spread) / progress

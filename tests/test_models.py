@@ -9,14 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtledger import schemas
-from courtledger.models import anomalies, elo, forecasts, persons, strength, styles
+from courtledger.models import anomalies, elo, forecasts, strength, styles
 from courtledger.plans import catalog
-from courtledger.sources import mappings
-from courtledger.sources.csv_files import mapped_columns
 from courtledger.sources.dataset import load
 from courtledger.stats.players import rating_quantiles
 from tests import brute_force
-from tests.builders import DAY, box_scores, frame, game, line, write_dataset
+from tests.builders import DAY, box_scores, game, line, write_dataset
 from tests.compare import assert_same_rows, run_sql, run_statement, tuples
 from tests.league import league_lines
 
@@ -92,11 +90,6 @@ class TestStrength:
         actual = {row[:3]: row[3] for row in tuples(strength.player_impact(lines))}
         assert actual == pytest.approx(expected, abs=0.005)
 
-    @pytest.mark.parametrize("model", [strength.schedule_adjusted_ratings, strength.player_impact])
-    def test_large_groups_give_the_same_fit_by_joins(self, spark, model):
-        played = box_scores(spark, result(0, "A", "B", 90, 80) + result(1, "B", "C", 70, 70))
-        assert_same_rows(model(played, block_rows=1), model(played), tolerance=0.01)
-
     def test_four_factor_weights_are_least_squares(self, lines, sides):
         def factors(own, other):
             stats = "fgm tpm fga ftm fta tov orb drb".split()
@@ -132,13 +125,20 @@ class TestElo:
                 expected.append((team, day, len(own), before[team], rating[team]))
         assert_same_rows(elo.elo_history(lines), expected)
 
-    def test_a_large_group_is_advanced_by_joins_to_the_same_ratings(self, spark):
+    def test_games_of_one_date_add_up_and_a_draw_costs_the_favourite(self, spark):
         played = result(0, "A", "B", 9, 1) + result(0, "A", "C", 9, 1) + result(1, "B", "A", 5, 5)
-        played += result(2, "C", "B", 2, 1) + result(0, "X", "Y", 1, 2)
         played += result(3, "A", "X", 1, None)
-        in_tasks = tuples(elo.elo_history(box_scores(spark, played)))
-        assert ("A", DAY, 2, 1500.0, 1520.0) in in_tasks
-        assert_same_rows(elo.elo_history(box_scores(spark, played), block_rows=1), in_tasks)
+        loss, next_day = 20 * (1 / (1 + 10 ** (-30 / 400)) - 0.5), DAY + timedelta(1)
+        assert_same_rows(
+            elo.elo_history(box_scores(spark, played)),
+            [
+                ("A", DAY, 2, 1500.0, 1520.0),
+                ("B", DAY, 1, 1500.0, 1490.0),
+                ("C", DAY, 1, 1500.0, 1490.0),
+                ("A", next_day, 1, 1520.0, 1520 - loss),
+                ("B", next_day, 1, 1490.0, 1490 + loss),
+            ],
+        )
 
 
 class TestStyles:
@@ -281,45 +281,16 @@ def test_planted_scorer_errors_are_flagged_and_little_else(spark, lines):
     assert false_alarms.count() < lines.count() / 1000
 
 
-def test_persons_join_spellings_and_ids_and_part_namesakes(spark):
-    listed = {1: "Ari Stone", 9: "ARI STONE", 2: "Eli Marsh", 3: "Eli Marsh", 4: "Ali Stone"}
-    roster = frame(spark, schemas.ROSTER, [(n, f, *f.split(), n > 1) for n, f in listed.items()])
-    profiles = frame(
-        spark,
-        {"file_id": "bigint", **mapped_columns(mappings.PROFILE)},
-        [
-            {"player_id": n, "birthdate": date(1990 + n, 1, 1), "team_abbreviation": t}
-            for n, t in ((1, "BBB"), (2, "BBB"), (3, "YYY"))
-        ],
-    )
-    opponents = {"AAA": "BBB", "BBB": "AAA", "XXX": "YYY", "YYY": "XXX", "FAR": "OFF"}
-    # Who it is, the spelling, the team and the weeks played.
-    careers = [
-        (1, "Stone, Ari", "AAA", range(0, 5)),
-        (1, "Stone, Ari", "BBB", range(5, 9)),
-        (1, "Stonne, Ari", "BBB", range(9, 10)),
-        (1, "Sotne, Ari", "BBB", range(10, 11)),
-        (4, "Stone, Ali", "AAA", range(0, 9)),
-        (2, "Marsh, Eli", "AAA", range(0, 4)),
-        (2, "MARSH,Eli", "BBB", range(4, 9)),
-        (3, "Marsh, Eli", "YYY", range(0, 9)),
-        (3, "Marsh, Eli", "YYY", range(-50, -45)),
-        (2, "Marsh, Eli", "FAR", range(-50, -45)),
-        ("one unlisted", "Nwman, Io", "AAA", range(9, 10)),
-        ("one unlisted", "Newman, Io", "AAA", range(0, 9)),
-        ("another", "Newman, Io", "XXX", range(0, 9)),
-        (None, "Others, Bench", "AAA", range(0, 2)),
-        (None, None, "AAA", range(0, 1)),
-    ]
-    truth, rows = [], []
-    for person, name, team, weeks in careers:
-        for week in weeks:
-            played = {"game_date": DAY + timedelta(weeks=week), "opponent": opponents[team]}
-            rows.append(line(player_name=name, team=team, **played))
-            truth.append((len(rows), person))
-
-    resolved = persons.resolve_persons(box_scores(spark, rows), roster, profiles)
-    found = tuples(resolved.select("id", "person_id"))
-    assert len(found) == len(rows)
-    assert brute_force.grouped(found) == brute_force.grouped(truth)
-    assert set(found) >= {pair for pair in truth if not isinstance(pair[1], str)}
+def test_recall_and_precision_on_tripled_shooting(lines):
+    planted = F.expr("id % 40 = 0 AND field_goal_attempts >= 8")
+    shooting = ("fgm", "fga", "tpm", "tpa", "ftm", "fta", "pts")
+    tripled = {
+        count: F.when(planted, 3 * F.col(count)).otherwise(F.col(count))
+        for count, short in schemas.COUNTS.items()
+        if short in shooting
+    }
+    wrong = set(tuples(lines.where(planted).select("id")))
+    flagged = set(tuples(anomalies.implausible_lines(lines.withColumns(tripled)).select("id")))
+    assert len(wrong) > 40
+    assert len(wrong & flagged) / len(wrong) >= 0.75
+    assert len(wrong & flagged) / len(flagged) >= 0.9

@@ -10,7 +10,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from courtledger.operators import keyed
-from courtledger.operators.blocks import route_by_size
 from courtledger.operators.fuzzy import near_matches
 from courtledger.operators.graph import connected_components
 from courtledger.operators.neighbours import nearest_neighbours
@@ -155,8 +154,7 @@ class TestNearMatches:
 class TestRidge:
     COLUMNS = typed("int", "block", "case_id") | {"term": "string"} | typed("double", "x", "target")
 
-    @pytest.mark.parametrize("block_rows", [10_000, 60], ids=["in tasks", "large block by joins"])
-    def test_weights_equal_the_exact_minimum(self, spark, block_rows):
+    def test_weights_equal_the_exact_minimum(self, spark):
         chance = random.Random(2)
         entries, expected = [], []
         for block, size in enumerate([40, 10, 1]):
@@ -170,16 +168,9 @@ class TestRidge:
                 for term, x in features.items()
             ]
             expected += [(block, *weight) for weight in brute_force.ridge(cases, 2.0).items()]
-        weights = fit_ridge(frame(spark, self.COLUMNS, entries), 2.0, 1e-6, block_rows)
+        weights = fit_ridge(frame(spark, self.COLUMNS, entries), 2.0, 1e-6)
         assert_same_rows(weights, expected, tolerance=1e-6)
 
-    def test_only_blocks_over_the_limit_are_oversized(self, spark):
-        rows = spark.range(100).selectExpr("IF(id < 60, -1, id) AS block")
-        assert route_by_size(rows, "block", 60).oversized is None
-        batches, oversized = route_by_size(rows, "block", 59)
-        assert tuples(oversized) == [(-1,)] * 60
-        assert sum(size for _, size in tuples(batches.count())) == 40
-
 
 class TestNeighbours:
     COLUMNS = {"pool": "int", "name": "string", "vector": "array<double>"}
