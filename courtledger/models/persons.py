@@ -1,11 +1,14 @@
 """One lasting person for every line, across spellings, duplicate roster ids and namesakes.
 
 1. Roster ids with the same name and birthdate are one person.
-2. Every spelling is traced to a name, through the roster or through a teammate's close spelling.
+2. Every spelling is traced to a name, through the roster or through a close spelling on its team
+   that does not keep playing in the same games.
 3. A name is one person's, unless profiles show several people or it keeps playing for several
    teams in the same weeks.
-4. The teams of a shared name are joined into careers where a trade is plausible, and a career
-   goes to the person whose profile names one of its teams, or else to the only one who was free.
+4. Each season of a shared name with a team is claimed by the profile that has that team and those
+   years. The seasons of one claimant, or of none, form a spell.
+5. Spells are joined into careers where a trade is plausible, and a career goes to the person who
+   claims one of its spells, or else to the only one who was free.
 """
 
 from __future__ import annotations
@@ -24,43 +27,54 @@ from courtledger.storage.scratch import pin
 
 # Two neighbouring letters that are swapped count as two edits.
 MAX_TYPOS = 2
+# One game may be stored twice under two spellings. Names that share more games are two players.
+MAX_SHARED_GAMES = 1
+# A profile may be this many half seasons out of date and still claim a season.
+MAX_YEARS_GAP = 2
+
+_TEAM_SEASON = ["name", "team", "season"]
 
 
 def resolve_persons(box_scores: DataFrame, roster: DataFrame, profiles: DataFrame) -> DataFrame:
     """Give every line a ``person_id`` and say on what ``evidence``.
 
     ``roster`` may hold several rows per id, inactive ones too. A person's id is their lowest
-    roster id; someone whom no list knows gets a negative one, made from their name. Lines without
-    a name and pooled bench lines belong to nobody and keep a null id.
+    roster id; someone whom no list knows gets a negative one, made from their name. So do a team's
+    pooled bench lines, all together, and each line without a name.
 
     The evidence is ``name``, ``spelling`` or ``unlisted`` for a name of one person; ``profile``,
     ``trade`` or ``dates`` for a namesake, or ``ambiguous`` if the line gives too little to tell;
-    and ``unnamed`` or ``pooled`` for a line of nobody.
+    and ``unnamed`` or ``pooled`` for a line that names nobody.
     """
-    # All decisions are taken per spelling and team. The calendar bounds the weeks of one.
+    # All decisions are taken per spelling, team and season. The calendar bounds the days of one.
+    lines = box_scores.withColumn("season", season())
     appearances = pin(
-        box_scores.where(F.col("player_name") != POOLED_NAME)
-        .groupBy("player_name", "team")
-        .agg(F.count("*").alias("lines"), F.expr("collect_set(trunc(game_date, 'week')) AS weeks"))
+        lines.where(F.col("player_name") != POOLED_NAME)
+        .groupBy("player_name", "team", "season")
+        .agg(F.count("*").alias("lines"), F.collect_set("game_date").alias("days"))
     )
     listings = pin(_listings(roster, profiles))
     people = pin(_people(listings, profiles))
     spellings = _traced_spellings(appearances, listings, people)
     traced = pin(join_lookup(appearances, spellings, ["player_name"]))
-    weeks = traced.selectExpr("name", "team", "explode_outer(weeks) AS week").distinct()
+    week = "explode_outer(array_distinct(transform(days, day -> trunc(day, 'week')))) AS week"
+    weeks = traced.selectExpr(*_TEAM_SEASON, week).distinct()
     names = pin(_names(weeks, people))
     shared = join_lookup(weeks.dropna(), names.where("is_shared"), ["name"], "left_semi")
     namesakes = _namesakes(shared, people, box_scores)
 
-    decided = join_lookup(join_lookup(traced, names, ["name"]), namesakes, ["name", "team"])
+    decided = join_lookup(join_lookup(traced, names, ["name"]), namesakes, _TEAM_SEASON)
     decided = decided.selectExpr(
-        "player_name", "team",
+        "player_name", "team", "season",
         "coalesce(namesake_id, bearer_id) AS person_id",
         "coalesce(told_apart_by, IF(is_shared, 'ambiguous', traced_by)) AS evidence",
     )
-    return join_lookup(box_scores, decided, ["player_name", "team"]).selectExpr(
-        "id", "player_name", "team", "person_id",
-        "coalesce(evidence, IF(player_name IS NULL, 'unnamed', 'pooled')) AS evidence",
+    unnamed = F.isnull("player_name")
+    stand_in = F.when(unnamed, _made_up_id("id")).otherwise(_made_up_id("player_name", "team"))
+    return join_lookup(lines, decided, ["player_name", "team", "season"]).select(
+        "id", "player_name", "team",
+        F.coalesce("person_id", stand_in).alias("person_id"),
+        F.coalesce("evidence", F.when(unnamed, "unnamed").otherwise("pooled")).alias("evidence"),
     )
 
 
@@ -102,19 +116,28 @@ def _traced_spellings(appearances: DataFrame, listings: DataFrame, people: DataF
     """``(player_name, name, traced_by)`` for every spelling.
 
     A listed spelling keeps its own name, so that teammates with similar names stay apart. Any
-    other follows the closest listed spelling on one of its teams, or else the commonest close one.
+    other follows the closest listed spelling on one of its teams, or else the commonest close one,
+    unless the two have lines in the same games.
     """
     listed_names = people.selectExpr("id AS player_id", "name AS own")
     usage = pin(
         join_lookup(link_with_fallback(appearances, listings), listed_names, ["player_id"]).select(
-            "player_name", "team", "lines", "own", plain_form("player_name").alias("text")
+            "player_name", "team", "lines", "days", "own", plain_form("player_name").alias("text")
         )
     )
-    unlisted = usage.where("own IS NULL").select("player_name", "team", "text")
-    forms = usage.groupBy(F.col("text").alias("match"), "team").agg(
-        F.min("own").alias("borrowed"), F.sum("lines").alias("lines")
+    unlisted = usage.where("own IS NULL").select("player_name", "team", "text").distinct()
+    forms = usage.groupBy("text", "team").agg(
+        F.min("own").alias("borrowed"),
+        F.sum("lines").alias("lines"),
+        F.array_distinct(F.flatten(F.collect_set("days"))).alias("days"),
+    )
+    close = (
+        near_matches(unlisted, usage, MAX_TYPOS, within="team")
+        .join(forms.selectExpr("text", "team", "days AS own_days"), ["text", "team"])
+        .join(forms.withColumnRenamed("text", "match"), ["match", "team"])
+        .where(f"text = match OR size(array_intersect(own_days, days)) <= {MAX_SHARED_GAMES}")
+        .drop("own_days", "days")
     )
-    close = near_matches(unlisted, usage, MAX_TYPOS, within="team").join(forms, ["match", "team"])
     preference = [F.expr(f"nvl2(borrowed, distance, {MAX_TYPOS + 1})"), -F.col("lines"), "match"]
     best = first_per_key(unlisted.join(close, ["text", "team"]), ["player_name"], preference)
     spellings = usage.select("player_name", "own", "text").distinct()
@@ -147,13 +170,13 @@ def _names(weeks: DataFrame, people: DataFrame) -> DataFrame:
 
 
 def _namesakes(weeks: DataFrame, people: DataFrame, box_scores: DataFrame) -> DataFrame:
-    """``(name, team, namesake_id, told_apart_by)`` for the teams of shared names."""
-    claims = people.dropna(subset="team").groupBy("name", "team")
+    """``(name, team, season, namesake_id, told_apart_by)`` for the shared names."""
+    seasons = weeks.groupBy(*_TEAM_SEASON).agg(F.collect_set("week").alias("weeks"))
     spells = pin(
-        weeks.groupBy("name", "team")
-        .agg(F.collect_set("week").alias("weeks"))
-        .join(claims.agg(F.min("person_id").alias("claimed_by")), ["name", "team"], "left")
-        .withColumn("spell", F.to_json(F.struct("name", "team")))
+        join_lookup(seasons, _claims(seasons, people), _TEAM_SEASON)
+        .groupBy("name", "team", "claimed_by")
+        .agg(F.expr("flatten(collect_list(weeks)) AS weeks"), F.expr("collect_list(season) seasons"))
+        .withColumn("spell", F.to_json(F.struct("name", "team", "claimed_by")))
     )
     careers = with_component(spells, "spell", connected_components(_trades(spells, box_scores)))
     owners = careers.groupBy("name", "component").agg(
@@ -163,7 +186,7 @@ def _namesakes(weeks: DataFrame, people: DataFrame, box_scores: DataFrame) -> Da
     careers = pin(join_lookup(careers, owners, ["name", "component"]))
     owner = F.coalesce("claimed_by", "career_of", "free_id", _made_up_id("first_spell"))
     return join_lookup(careers, _free_people(careers, people), ["component"]).select(
-        "name", "team", owner.alias("namesake_id"),
+        "name", "team", F.explode("seasons").alias("season"), owner.alias("namesake_id"),
         F.when(F.isnotnull("claimed_by"), "profile")
         .when(F.isnotnull("career_of"), "trade")
         .otherwise("dates")
@@ -171,14 +194,27 @@ def _namesakes(weeks: DataFrame, people: DataFrame, box_scores: DataFrame) -> Da
     )
 
 
+def _claims(seasons: DataFrame, people: DataFrame) -> DataFrame:
+    """Who a team's season is ``claimed_by``: the one of its name and team with the nearest years."""
+    # A profile may count a season under the year in which it starts or the one in which it ends.
+    gaps = (f"greatest(from_year - season - {shift}, season - to_year, 0)" for shift in (0, 1))
+    return (
+        seasons.join(people, ["name", "team"])
+        .withColumn("gap", F.expr(" + ".join(gaps)))
+        .where(F.col("gap") <= MAX_YEARS_GAP)
+        .groupBy(*_TEAM_SEASON)
+        .agg(F.expr("min_by(person_id, struct(gap, person_id)) AS claimed_by"))
+    )
+
+
 def _free_people(careers: DataFrame, people: DataFrame) -> DataFrame:
     """``(component, free_id)`` for the unclaimed careers that only one person can have had.
 
     That is someone of the name who is in no other career in a season that has no second unclaimed
     one, and whose profile, if they have one, covers that season.
     """
-    seasons = careers.withColumn("week", F.explode("weeks")).select(
-        "name", "component", season("week").alias("season"),
+    seasons = careers.select(
+        "name", "component", F.explode("seasons").alias("season"),
         F.coalesce("claimed_by", "career_of").alias("person_id"),
     )
     candidates = (
@@ -201,11 +237,10 @@ def _trades(spells: DataFrame, box_scores: DataFrame) -> DataFrame:
 
     Candidates come from each team's opponents, not from all other spells of the name.
     """
-    meetings = box_scores.where("team < opponent").select("team", "opponent").distinct()
     here = spells.selectExpr("name", "team", "struct(spell, weeks, claimed_by) AS here")
     there = spells.selectExpr("name", "team AS opponent", "struct(spell, weeks, claimed_by) there")
     return (
-        here.join(meetings, "team")
+        here.join(_meetings(box_scores), "team")
         .join(there, ["name", "opponent"])
         .where("size(array_intersect(here.weeks, there.weeks)) <= 1")
         .where("coalesce(here.claimed_by = there.claimed_by, true)")
@@ -213,6 +248,21 @@ def _trades(spells: DataFrame, box_scores: DataFrame) -> DataFrame:
     )
 
 
-def _made_up_id(text: str) -> Column:
+def _meetings(box_scores: DataFrame) -> DataFrame:
+    """Every two teams that meet, with the one that has fewer opponents as ``team``.
+
+    A team that meets very many others is thus never joined to all of them.
+    """
+    pairs = box_scores.where("team < opponent").select("team", "opponent").distinct()
+    rivals = pairs.selectExpr("explode(array(team, opponent)) AS team").groupBy("team").count()
+    for end in ("team", "opponent"):
+        pairs = join_lookup(pairs, rivals.toDF(end, f"{end}_rivals"), [end])
+    return pairs.selectExpr(
+        "IF(team_rivals <= opponent_rivals, team, opponent) AS team",
+        "IF(team_rivals <= opponent_rivals, opponent, team) AS opponent",
+    )
+
+
+def _made_up_id(*columns: str) -> Column:
     """A repeatable id below those of the roster and the -1 of an unmatched name."""
-    return -2 - F.shiftrightunsigned(F.xxhash64(text), 2)
+    return -2 - F.shiftrightunsigned(F.xxhash64(*columns), 2)
