@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from courtledger.functions.evaluation import computed_once
 from courtledger.schemas import Columns
-from courtledger.sources.text_files import read_empty_files, read_text_files
+from courtledger.sources.text_files import read_text_files
 
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n)|")++'
 _FIELD_AND_COMMA = r'((?:"[^"]*+"|[^",]++|")*+),'
@@ -55,7 +55,7 @@ def mapped_columns(mapping: CsvMapping) -> Columns:
 
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """The files under ``path``, empty ones included so that they can be reported."""
-    return read_text_files(spark, path).unionByName(read_empty_files(spark, path))
+    return read_text_files(spark, path, with_empty=True)
 
 
 def csv_records(files: DataFrame, mapping: CsvMapping) -> DataFrame:

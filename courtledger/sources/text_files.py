@@ -11,22 +11,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtledger.storage.folders import Folder
-
 _SCHEMA = "value string"
 _BYTES_PER_TASK = 16 * 1024**2
 
 
-def read_text_files(spark: SparkSession, path: str) -> DataFrame:
+def read_text_files(spark: SparkSession, path: str, with_empty: bool = False) -> DataFrame:
     """Every UTF-8 file under ``path``, which may be a glob, whatever its depth and extension.
 
-    Returns ``(file_id, league_id, received_at, file_path, raw_text)``. Files are read in
-    parallel, each by one task.
+    Returns ``(file_id, league_id, received_at, file_path, raw_text)``. The tree is listed once, by
+    Spark, and files are read in parallel, each by one task. Files of zero bytes are left out
+    unless ``with_empty`` is set.
     """
-    files = spark.read.schema(_SCHEMA).text(path, wholetext=True, recursiveFileLookup=True)
+    scan = spark.read.schema(_SCHEMA).text(path, wholetext=True, recursiveFileLookup=True)
+    size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
     # Spark reckons four megabytes for every file, and so gives a task only 32 small reports.
-    tasks = Folder(spark, path).size() // _BYTES_PER_TASK + spark.sparkContext.defaultParallelism
-    return describe_files(files).coalesce(tasks)
+    tasks = size // _BYTES_PER_TASK + spark.sparkContext.defaultParallelism
+    files = describe_files(scan).coalesce(tasks)
+    return files.unionByName(_empty_files(scan)) if with_empty else files
 
 
 def describe_files(files: DataFrame) -> DataFrame:
@@ -34,22 +35,23 @@ def describe_files(files: DataFrame) -> DataFrame:
     return _described(files, "_metadata.file_path", F.col("_metadata.file_modification_time"))
 
 
-def read_empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that :func:`read_text_files` leaves out: the folder's files of zero bytes."""
-    paths = [
-        path
-        for path in Folder(spark, folder).empty_files()
-        if not path.rpartition("/")[2].startswith(("_", "."))
-    ]
-    files = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
-    return _described(files.withColumn("value", F.lit("")), "path", F.lit(None))
-
-
 def tagged_name(**tags: Column) -> Column:
     """The start of a file name that carries ``tags``."""
     return F.concat_ws("_", *(F.concat(F.lit(f"{tag}="), value) for tag, value in tags.items()))
 
 
+def _empty_files(scan: DataFrame) -> DataFrame:
+    """The files that a scan lists but gives no row for."""
+    spark = scan.sparkSession
+    # The paths cross from the JVM as one string, instead of by one call for each.
+    strings = getattr(spark.sparkContext._jvm, "org.apache.hadoop.util.StringUtils")
+    paths = strings.join("\n", scan._jdf.inputFiles())
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(paths.splitlines(), pa.string())}))
+    listed = listed.selectExpr("replace(uri, ':///', ':/') AS path", "'' AS value")
+    unread = listed.join(scan.selectExpr("_metadata.file_path AS path"), "path", "left_anti")
+    return _described(unread, "path", F.lit(None))
+
+
 def _described(files: DataFrame, path: str, modified_at: Column) -> DataFrame:
     def tag(name: str) -> Column:
         file_name = F.substring_index(path, "/", -1)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -28,24 +27,15 @@ class Folder:
         """The address with special characters escaped."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
-    def size(self) -> int:
-        """The bytes of all files in and below the folder, or the folders that a glob matches."""
-        matches = self._fs.globStatus(self._path)
-        return sum(self._fs.getContentSummary(match.getPath()).getLength() for match in matches)
-
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted; none if it does not exist."""
-        return sorted(entry.getPath().getName() for entry in self._entries())
+        entries = self._fs.listStatus(self._path) if self._fs.exists(self._path) else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def has(self, name: str) -> bool:
         """Whether the folder holds an entry of that name."""
         return self._fs.exists(self._path.suffix(f"/{name}"))
 
-    def empty_files(self) -> list[str]:
-        """The paths of the files without content, which Spark's readers pass over."""
-        empty = (entry for entry in self._entries() if entry.getLen() == 0 and entry.isFile())
-        return sorted(entry.getPath().toUri().toString() for entry in empty)
-
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._path.suffix(f"/{name}"))
@@ -68,9 +58,6 @@ class Folder:
         if not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
 
-    def _entries(self) -> Sequence:
-        return self._fs.listStatus(self._path) if self._fs.exists(self._path) else []
-
 
 class FreshFolder(Folder):
     """A folder that this process makes under a random name: the only kind it ever removes."""

@@ -7,6 +7,7 @@ from datetime import date
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from courtledger.jobs.rosters import import_roster
 from courtledger.sources import mappings
 from courtledger.sources.csv_files import CsvColumn, accepted_records, csv_records, read_csv_files
 from tests.builders import text_files
@@ -85,3 +86,12 @@ def test_a_file_of_no_bytes_is_reported(spark, tmp_path):
     (tmp_path / "_SUCCESS").touch()
     records = csv_records(read_csv_files(spark, str(tmp_path)), mappings.ROSTER)
     assert tuples(records.select("file_id", "reason")) == [(4, "empty_file")]
+
+
+def test_an_empty_file_is_quarantined_at_any_depth(spark, warehouse, tmp_path):
+    nested = tmp_path / "rosters" / "late 50%" / "Kovač"
+    nested.mkdir(parents=True)
+    (nested / "id=4.csv").touch()
+    (nested / "id=5.csv").write_text(f"{HEADER}\n1,Ari Stone,Ari,Stone,1")
+    assert import_roster(read_csv_files(spark, str(tmp_path / "rosters")), warehouse).count() == 1
+    assert tuples(warehouse.csv_rejects.read().select("file_id", "reason")) == [(4, "empty_file")]
