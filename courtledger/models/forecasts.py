@@ -22,6 +22,8 @@ from courtledger.stats.ratings import game_score
 from courtledger.storage.scratch import pin
 
 POSITION_STATS = "fgm fga tpm tpa ftm fta orb drb ast pf stl tov blk".split()
+# The position is free text, so only the commonest spellings become classes.
+MAX_POSITIONS = 32
 
 
 def forecast_points(box_scores: DataFrame, cutoff: date) -> DataFrame:
@@ -136,10 +138,11 @@ def suggest_positions(box_scores: DataFrame, cutoff: date) -> DataFrame:
     )
 
     training = totals.where("past AND player_position IS NOT NULL")
-    positions = sorted(row[0] for row in training.select("player_position").distinct().collect())
+    commonest = training.groupBy("player_position").count().orderBy(F.desc("count"), "player_position")
+    positions = sorted(row["player_position"] for row in commonest.take(MAX_POSITIONS))
     labels = F.lit(positions).cast("array<string>")
     if len(positions) > 1:
-        examples = training.select(
+        examples = training.where(F.col("player_position").isin(positions)).select(
             features,
             (F.array_position(labels, F.col("player_position")) - 1).alias("label"),
             F.log1p("games").alias("weight"),
