@@ -27,13 +27,13 @@ from courtledger.streaming.inbox import Inbox
 from courtledger.warehouse import Warehouse
 
 STREAMS: dict[str, Callable[[Inbox, Warehouse], None]] = {
-    "nightly-reports": lambda inbox, to: reports.ingest_new_reports(inbox, to.roster.read(), to),
-    "totals-reports": lambda inbox, to: reports.follow_totals(inbox, to.roster.read(), to),
+    "nightly-reports": reports.ingest_new_reports,
+    "totals-reports": reports.follow_totals,
     "corrections": box_scores.follow_corrections,
     "game-results": box_scores.follow_game_results,
     "player-totals": box_scores.follow_player_totals,
     "signups": service.follow_signups,
-    "key-validation": lambda inbox, to: service.validate_calls(inbox, to.api_keys.read(), to),
+    "key-validation": service.validate_calls,
     "sessions": service.follow_sessions,
 }
 
@@ -49,7 +49,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if options.command == "query":
         result = catalog.queries()[options.name](spark, options.dataset)
     else:
-        result = options.job(Warehouse(spark, options.warehouse, options.period), options)
+        warehouse = Warehouse(spark, options.warehouse, options.period, options.buckets)
+        result = options.job(warehouse, options)
     if result is not None and options.output:
         result.write.parquet(options.output)
     elif result is not None:
@@ -152,6 +153,9 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument(
             "--period", choices=("month", "day"), default="month", help="how it is partitioned"
         )
+        added.add_argument(
+            "--buckets", type=int, default=Warehouse.buckets, help="the partitions of its totals"
+        )
         for path in paths:
             added.add_argument(path)
         return added

@@ -1,8 +1,8 @@
 """Apply typed corrections to the stored box scores.
 
 A stored row remembers the last correction applied to it, so an older or repeated one changes
-nothing, in whatever order batches come. Every job here queues the games it touches for
-:func:`courtledger.jobs.ratings.refresh_ratings`.
+nothing, in whatever order batches come. A line is written with its player and its ratios, and its
+game is queued for :func:`courtledger.jobs.ratings.refresh_ratings`.
 """
 
 from __future__ import annotations
@@ -12,13 +12,14 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtledger.jobs.ingest import note_missing_players
 from courtledger.jobs.ratings import mark_unrated
 from courtledger.operators.keyed import first_per_key, having_keys, lacking_keys, last_per_key
 from courtledger.operators.ordering import Ordering
 from courtledger.schemas import COUNTS, LINE
 from courtledger.session import in_parallel
 from courtledger.stats.derived import with_derived_stats
-from courtledger.stats.identity import row_id
+from courtledger.stats.identity import link_by_name, link_lines, row_id
 from courtledger.storage.scratch import Scratch
 from courtledger.storage.writes import partitions_holding, upsert
 from courtledger.warehouse import Warehouse
@@ -32,8 +33,12 @@ def insert_missing_rows(updates: DataFrame, warehouse: Warehouse) -> None:
     with Scratch(warehouse.spark) as scratch:
         first = scratch.pin(first_per_key(updates, ["id"], ISSUE_ORDER))
         known = table.read().join(first, "id", "left_semi")
-        new = scratch.pin(first.join(known, "id", "left_anti"))
-        mark_unrated(new, warehouse)
+        new = scratch.pin(link_lines(first.join(known, "id", "left_anti"), warehouse.roster.read()))
+        in_parallel(
+            table.spark,
+            lambda: mark_unrated(new, warehouse),
+            lambda: note_missing_players(new, "player_name", warehouse.missing_players(table)),
+        )
         stamped = new.selectExpr("*", "issued_at AS loaded_at", "'inserted' AS change_type")
         table.append(with_derived_stats(stamped))
 
@@ -78,33 +83,41 @@ def _apply_newest(
 ) -> None:
     """Write the ``columns`` of each id's newest update, and derive again what follows from them."""
     table = warehouse.box_scores
-    same = " AND ".join(f"{name} <=> old.{name}" for name in columns)
-    keeps_load_time = f"old IS NOT NULL AND {same}" if whole_rows else "true"
-    is_newer = "old.update_id IS NULL OR (issued_at, update_id) > (old.issued_at, old.update_id)"
     with Scratch(warehouse.spark) as scratch:
         newest = scratch.pin(last_per_key(updates, ["id"], ISSUE_ORDER))
         stored = table.read(partitions_holding(table, newest, ["id"]))
         old = stored.join(newest, "id", "left_semi").selectExpr("id", "struct(*) AS old")
-        changed = scratch.pin(
-            newest.join(old, "id", "left" if whole_rows else "inner")
-            .where(is_newer)
-            .selectExpr(
-                "id", "old", "old.feed", "old.file_id", *ISSUE_ORDER,
-                *(name if name in columns else f"old.{name}" for name in LINE),
-                f"IF({keeps_load_time}, old.loaded_at, issued_at) AS loaded_at",
-                f"CASE WHEN old IS NULL THEN 'inserted' WHEN {same} THEN 'unchanged'"
-                " ELSE 'updated' END AS change_type",
-            )
-            # A row that is new or renamed has no player until it is linked again.
-            .withColumn(
-                "player_id", F.expr("IF(player_name <=> old.player_name, old.player_id, NULL)")
-            )
-        )
+        paired = newest.join(old, "id", "left" if whole_rows else "inner")
+        # A line keeps its player unless it is new or renamed, or has none.
+        player = "nvl(IF(player_name <=> old.player_name, old.player_id, NULL), player_id)"
+        changed = link_by_name(_changes(paired, columns, whole_rows), warehouse.roster.read())
+        changed = scratch.pin(changed.withColumn("player_id", F.expr(player)))
         left = changed.where("old IS NOT NULL").select("old.team", "old.game_date")
-        partitions, _ = in_parallel(
+        partitions, *_ = in_parallel(
             table.spark,
             lambda: table.partitions_of(left),
             lambda: mark_unrated(left.union(changed.select("team", "game_date")), warehouse),
+            lambda: note_missing_players(changed, "player_name", warehouse.missing_players(table)),
         )
         derived = with_derived_stats(changed).withColumn("row_id", row_id())
         upsert(table, derived, ["id"], partitions)
+
+
+def _changes(paired: DataFrame, columns: Collection[str], whole_rows: bool) -> DataFrame:
+    """The lines to write, from updates with the stored row, if any, beside them as ``old``.
+
+    An update that was applied to the counts alone can still be applied as a whole.
+    """
+    same = " AND ".join(f"{name} <=> old.{name}" for name in columns)
+    again = "update_id <=> old.update_id"
+    unchanged = f"old IS NOT NULL AND {same} AND NOT ({again} AND old.change_type != 'unchanged')"
+    loaded_at = f"IF({unchanged}, old.loaded_at, issued_at)" if whole_rows else "old.loaded_at"
+    is_newer = "old.update_id IS NULL OR (issued_at, update_id) > (old.issued_at, old.update_id)"
+    is_unfinished = f"{again} AND NOT ({same} AND {loaded_at} <=> old.loaded_at)"
+    return paired.where(f"{is_newer} OR {is_unfinished}").selectExpr(
+        "id", "old", "old.feed", "old.file_id", *ISSUE_ORDER,
+        *(name if name in columns else f"old.{name}" for name in LINE),
+        f"{loaded_at} AS loaded_at",
+        f"CASE WHEN old IS NULL THEN 'inserted' WHEN {unchanged} THEN 'unchanged'"
+        " ELSE 'updated' END AS change_type",
+    )

@@ -71,4 +71,4 @@ def quarantine(rejects: DataFrame, warehouse: Warehouse) -> None:
 def note_missing_players(linked: DataFrame, name: str, table: Table) -> None:
     """Keep the names that the roster lacks, each once, so that someone can add them."""
     missing = linked.where(F.col("player_id") == UNMATCHED).select(F.col(name).alias("player_name"))
-    insert_if_absent(table, missing.distinct(), ["player_name"])
+    insert_if_absent(table, missing.dropna().distinct(), ["player_name"])

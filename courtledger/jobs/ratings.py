@@ -15,7 +15,12 @@ from courtledger.stats.games import Formulas
 from courtledger.stats.ratings import DEFENSIVE, LINE_LABELS, OFFENSIVE, advanced_stats
 from courtledger.storage.scratch import Scratch
 from courtledger.storage.table import Table
-from courtledger.storage.writes import insert_if_absent, partitions_holding, update_by_key
+from courtledger.storage.writes import (
+    insert_if_absent,
+    partitions_holding,
+    replace_keys,
+    update_by_key,
+)
 from courtledger.warehouse import Warehouse
 
 _TEAM_DAY = ["team", "game_date"]
@@ -78,9 +83,7 @@ def refresh_ratings(warehouse: Warehouse) -> None:
         for formulas in modes:
             table = ratings_table(warehouse, formulas)
             fresh = join_lookup(advanced_stats(lines, formulas), stale, _TEAM_DAY, "left_semi")
-            partitions = partitions_holding(table, stale, _TEAM_DAY)
-            kept = join_lookup(table.read(partitions), stale, _TEAM_DAY, "left_anti")
-            table.replace(kept.unionByName(fresh), partitions)
+            replace_keys(table, stale, fresh, partitions_holding(table, stale, _TEAM_DAY))
     queue.clear()
 
 

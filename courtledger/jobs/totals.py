@@ -63,11 +63,14 @@ def refresh_totals(
 def store_total_lines(
     lines: DataFrame, roster: DataFrame, warehouse: Warehouse, snapshot: Snapshot
 ) -> None:
-    """Swap in the leagues for which the data lines hold a newer report; only those are parsed."""
+    """Swap in the leagues for which the data lines hold a newer report.
+
+    Only those reports are parsed, and only the buckets of those leagues are rewritten.
+    """
     table = snapshot.table(warehouse)
-    stored = table.read()
     usable = lines.where(F.col("reason").isNull() & (F.col("phase") == snapshot.phase))
     usable = usable.withColumnsRenamed({"file_id": "report_id", "received_at": "fetched_at"})
+    stored = table.read(table.partitions_of(usable) if table.exists() else ())
     with Scratch(warehouse.spark) as scratch:
         newer = scratch.pin(
             _newest_report(usable, "offered")
@@ -75,14 +78,15 @@ def store_total_lines(
             .where("held IS NULL OR offered > held")
             .select("league_id", "offered.report_id")
         )
-        if table.exists() and newer.isEmpty():
+        buckets = table.partitions_of(newer)
+        if table.exists() and not buckets:
             return
         chosen = join_lookup(usable, newer, ["report_id", "league_id"], "left_semi")
         name = snapshot.layout.name_field
         linked = scratch.pin(snapshot.link(reports.accepted(chosen, snapshot.layout), roster, name))
         note_missing_players(linked, name, warehouse.missing_players(table))
-        other_leagues = lacking_keys(stored, newer, ["league_id"])
-        table.replace(other_leagues.unionByName(linked.select(*table.columns)))
+        other_leagues = lacking_keys(table.read(buckets), newer, ["league_id"])
+        table.replace(other_leagues.unionByName(linked.select(*table.columns)), buckets)
 
 
 def current_totals(warehouse: Warehouse) -> DataFrame:

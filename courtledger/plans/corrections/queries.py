@@ -67,7 +67,7 @@ def box_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ratings_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the corrections into rated box scores, and rate again only the games they touch."""
-    sandbox = _rated_sandbox(spark, data_dir)
+    sandbox = _rated(Sandbox(spark, data_dir).adopt("box_scores"))
     corrections.merge_corrections(sandbox.load("box_score_updates"), sandbox.warehouse)
     refresh_ratings(sandbox.warehouse)
     return sandbox.warehouse.advanced_stats.read()
@@ -75,7 +75,7 @@ def ratings_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the corrections, out of time order; return the final lines with their ratings."""
-    sandbox = _rated_sandbox(spark, data_dir)
+    sandbox = _rated(Sandbox(spark, data_dir, period="day").store("box_scores"))
     for inbox in sandbox.arrivals("box_score_updates", F.col("update_id")):
         follow_corrections(inbox, sandbox.warehouse)
     ratings = sandbox.warehouse.advanced_stats.read().select("id", "def_rating", "off_rating")
@@ -90,7 +90,6 @@ def _stored(sandbox: Sandbox, outcome: str) -> DataFrame:
     return sandbox.warehouse.box_scores.read().selectExpr(*BOX_SCORES, outcome)
 
 
-def _rated_sandbox(spark: SparkSession, data_dir: str) -> Sandbox:
-    sandbox = Sandbox(spark, data_dir).adopt("box_scores")
+def _rated(sandbox: Sandbox) -> Sandbox:
     rebuild_ratings(sandbox.load("box_scores"), sandbox.warehouse)
     return sandbox

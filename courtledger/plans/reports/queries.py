@@ -153,9 +153,9 @@ def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the nightly files into empty tables; return the stored lines with their ratings."""
-    sandbox = Sandbox(spark, data_dir)
+    sandbox = Sandbox(spark, data_dir).adopt("roster")
     for inbox in sandbox.arrivals("nightly_reports", F.col("fetched_at")):
-        ingest_new_reports(inbox, sandbox.load("roster"), sandbox.warehouse)
+        ingest_new_reports(inbox, sandbox.warehouse)
     ratings = sandbox.warehouse.advanced_stats.read().select("id", *DEFENSIVE, *OFFENSIVE)
     return (
         sandbox.warehouse.box_scores.read()
@@ -169,9 +169,9 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the cumulative files, out of time order; return the totals that end up stored."""
-    sandbox = Sandbox(spark, data_dir)
+    sandbox = Sandbox(spark, data_dir).adopt("roster")
     for inbox in sandbox.arrivals("totals_reports", F.col("report_id")):
-        follow_totals(inbox, sandbox.load("roster"), sandbox.warehouse)
+        follow_totals(inbox, sandbox.warehouse)
     return totals.current_totals(sandbox.warehouse)
 
 

@@ -24,19 +24,21 @@ def roster_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the roster files to the stored roster; return the table afterwards."""
     sandbox = Sandbox(spark, data_dir).store("roster")
     rosters.import_roster(sandbox.csv_files("roster_files"), sandbox.warehouse)
-    return sandbox.warehouse.roster.read()
+    return sandbox.warehouse.roster.read().select(*mappings.ROSTER, "file_id")
 
 
 def player_profile_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the wide profile files into a typed table, and return it."""
     sandbox = Sandbox(spark, data_dir)
-    return rosters.import_profiles(sandbox.csv_files("profile_files"), sandbox.warehouse)
+    profiles = rosters.import_profiles(sandbox.csv_files("profile_files"), sandbox.warehouse)
+    return profiles.select("file_id", *mappings.PROFILE)
 
 
 def roster_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the stored roster and the roster files into one row per player."""
     sandbox = Sandbox(spark, data_dir).store("roster")
-    return rosters.merge_roster(sandbox.csv_files("roster_files"), sandbox.warehouse)
+    merged = rosters.merge_roster(sandbox.csv_files("roster_files"), sandbox.warehouse)
+    return merged.select(*mappings.ROSTER, "file_id", "change_type")
 
 
 def relink_players(spark: SparkSession, data_dir: str) -> DataFrame:

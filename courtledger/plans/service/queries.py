@@ -70,9 +70,9 @@ def stream_signups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_key_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the call log; return the hourly counts of accepted and refused traffic."""
-    sandbox = Sandbox(spark, data_dir)
+    sandbox = Sandbox(spark, data_dir).adopt("api_keys")
     for inbox in sandbox.arrivals("api_calls", F.col("call_id")):
-        service.validate_calls(inbox, sandbox.load("api_keys"), sandbox.warehouse)
+        service.validate_calls(inbox, sandbox.warehouse)
     return sandbox.warehouse.hourly_validation.read()
 
 

@@ -26,6 +26,7 @@ UNDATED = "undated"
 DATA = "data"
 # A partition is named after the start of an ISO date.
 _NAME_LENGTHS = {"month": len("yyyy-mm"), "day": len("yyyy-mm-dd")}
+_CALENDAR = ("0001-01-01", "9999-12-31")
 
 
 @dataclass(frozen=True)
@@ -39,16 +40,18 @@ class Version:
     folders: dict[str, list[str]] = field(default_factory=dict)
     batch: str | None = None
     period: str | None = None
+    buckets: int = 1
 
     def followed_by(self, folders: dict[str, list[str]], batch: str | None = None) -> Version:
         """The next version."""
-        return Version(self.number + 1, folders, batch or self.batch, self.period)
+        return Version(self.number + 1, folders, batch or self.batch, self.period, self.buckets)
 
 
 @dataclass(frozen=True)
 class Table:
     """A typed table, partitioned by the month or day of its ``dated_by`` column if it has one.
 
+    With ``bucketed_by``, each of those is cut into ``buckets`` partitions by a hash of that column.
     With ``sorted_by``, every file is in that order and rows stay in the task that made them.
     """
 
@@ -59,6 +62,8 @@ class Table:
     period: str = "month"
     sorted_by: tuple[str, ...] = ()
     file_format: str = "parquet"
+    bucketed_by: str | None = None
+    buckets: int = 1
 
     @property
     def name(self) -> str:
@@ -77,11 +82,11 @@ class Table:
         while not is_absent(limit):
             limit *= 2
         last = bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_absent) - 1
-        if last == 0:
-            return Version(period=self.period)
-        current = Version(**json.loads(versions.read_text(_version_file(last))))
+        current = self._read_version(last)
         if current.period != self.period:
             raise ValueError(f"{self.path} is kept by {current.period}, not by {self.period}.")
+        if current.buckets != self.buckets:
+            raise ValueError(f"{self.path} has {current.buckets} buckets, not {self.buckets}.")
         return current
 
     def exists(self) -> bool:
@@ -94,13 +99,13 @@ class Table:
 
     def partition(self) -> Column:
         """The name of the partition that a row belongs to; names sort by time."""
-        if self.dated_by is None:
-            return F.lit(UNDATED)
-        name = F.substring(self._day().cast("string"), 1, _NAME_LENGTHS[self.period])
-        return F.when(F.year(self._day()).between(1, 9999), name).otherwise(UNDATED)
+        if self.buckets == 1:
+            return self._period_name()
+        bucket = F.pmod(F.xxhash64(self.bucketed_by), self.buckets)
+        return F.concat_ws("_", self._period_name(), bucket)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that ``rows`` belong to. The calendar bounds their number."""
+        """The partitions that ``rows`` belong to. The calendar and the buckets bound them."""
         return {row[0] for row in rows.select(self.partition()).distinct().collect()}
 
     def folders(self) -> list[str]:
@@ -145,15 +150,20 @@ class Table:
         return self.replace(rows, partitions=())
 
     def replace(
-        self, rows: DataFrame, partitions: Collection[str] | None = None, batch: str | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        batch: str | None = None,
+        carried: DataFrame | None = None,
     ) -> DataFrame:
-        """In one step, drop some partitions, or all, and add ``rows``; return them as stored.
+        """In one step, drop some partitions, or all, and add ``rows``; return what was written.
 
-        ``rows`` may be computed from the table itself. A stream passes its ``batch`` so that it
-        can tell after a restart whether this write took effect.
+        ``rows`` may be computed from the table itself. Rows that are ``carried`` over from its own
+        files are added too, without a shuffle. A stream passes its ``batch`` so that it can tell
+        after a restart whether this write took effect.
         """
         current = self.version()
-        staged = self._stage(rows)
+        staged = self._stage(rows, carried)
         dropped = current.folders if partitions is None else partitions
         folders = {name: kept for name, kept in current.folders.items() if name not in dropped}
         folders |= {name: [*folders.get(name, []), new] for name, new in staged.items()}
@@ -167,16 +177,41 @@ class Table:
         if current.folders:
             self._publish(current.followed_by({}))
 
+    def undo(self) -> None:
+        """Put the version before the current one back in force."""
+        current = self.version()
+        earlier = self._read_version(current.number - 1)
+        self._publish(Version(**asdict(earlier) | {"number": current.number + 1}))
+
+    def _read_version(self, number: int) -> Version:
+        if number == 0:
+            return Version(period=self.period, buckets=self.buckets)
+        return Version(**json.loads(self._versions().read_text(_version_file(number))))
+
     def _day(self) -> Column:
         is_date = self.columns[self.dated_by] == "date"
         return F.col(self.dated_by) if is_date else utc_day(self.dated_by)
 
+    def _is_undated(self) -> Column:
+        return self._day().isNull() | ~self._day().between(*map(_date, _CALENDAR))
+
+    def _period_name(self) -> Column:
+        if self.dated_by is None:
+            return F.lit(UNDATED)
+        name = F.substring(self._day().cast("string"), 1, _NAME_LENGTHS[self.period])
+        return F.when(self._is_undated(), UNDATED).otherwise(name)
+
     def _is_in(self, partitions: list[str]) -> Column:
         belongs = self.partition().isin(partitions)
-        if UNDATED in partitions:
+        if self.dated_by is None:
             return belongs
-        # A plain bound, unlike the name, lets Parquet skip the older row groups.
-        return (self._day() >= F.lit(min(partitions)).cast("date")) & belongs
+        # Plain bounds, unlike the name, let Parquet skip the row groups of other dates.
+        periods = {name.partition("_")[0] for name in partitions}
+        possible = self._is_undated() if UNDATED in periods else F.lit(False)
+        if dated := sorted(periods - {UNDATED}):
+            last = _date(dated[-1]) if self.period == "day" else F.last_day(_date(dated[-1]))
+            possible |= self._day().between(_date(dated[0]), last)
+        return possible & belongs
 
     def _sources(self, partitions: Collection[str] | None = None) -> dict[str, list[str]]:
         """Each current folder, and which of ``partitions`` it is to be read for."""
@@ -187,17 +222,18 @@ class Table:
                     sources[folder].append(name)
         return sources
 
-    def _stage(self, rows: DataFrame) -> dict[str, str]:
-        """Write ``rows`` where no reader looks yet; return the folder of each partition."""
+    def _stage(self, rows: DataFrame, carried: DataFrame | None) -> dict[str, str]:
+        """Write the rows where no reader looks yet; return the folder of each partition."""
         target = FreshFolder(self.spark, f"{self.path}/{DATA}")
-        rows = conform(rows, self.columns).withColumn(PARTITION, self.partition())
+        rows = self._placed(rows)
         # Rebalancing merges small partitions and splits large ones, so files come out even.
-        if self.sorted_by:
-            rows = rows.sortWithinPartitions(PARTITION, *self.sorted_by)
-        elif self.dated_by:
-            rows = rows.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, self.dated_by)
-        else:
-            rows = rows.hint("rebalance")
+        if not self.sorted_by:
+            is_partitioned = self.dated_by or self.bucketed_by
+            rows = rows.hint("rebalance", PARTITION) if is_partitioned else rows.hint("rebalance")
+        if carried is not None:
+            rows = rows.union(self._placed(carried))
+        if order := self.sorted_by or [name for name in (self.bucketed_by, self.dated_by) if name]:
+            rows = rows.sortWithinPartitions(PARTITION, *order)
         rows.write.save(target.path, self.file_format, "append", PARTITION, ignoreNullFields=False)
         staged = {
             name.removeprefix(f"{PARTITION}="): f"{DATA}/{target.name}/{name}"
@@ -208,6 +244,9 @@ class Table:
             target.remove()
         return staged
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return conform(rows, self.columns).withColumn(PARTITION, self.partition())
+
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return conform(self.spark.range(1).drop("id").limit(0), self.columns)
@@ -220,6 +259,10 @@ class Table:
         return Folder(self.spark, f"{self.path}/versions")
 
 
+def _date(text: str) -> Column:
+    return F.lit(text).cast("date")
+
+
 def _is_own(folder: str) -> bool:
     return folder.startswith(f"{DATA}/")
 

@@ -15,6 +15,9 @@ from courtledger.schemas import conform
 from courtledger.storage.scratch import Scratch
 from courtledger.storage.table import Table
 
+# The most keys that are broadcast to find the rows that they replace: some tens of megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
+
 _ID_LANES = 65_536
 # Numbering cannot go on from an id at the very top of the range, and will never reach it.
 _ID_CEILING = 2**63 - 2**56
@@ -62,8 +65,23 @@ def upsert(
     """
     if partitions is None:
         partitions = partitions_holding(table, batch, keys)
-    kept = join_lookup(table.read(partitions), batch.select(*keys), keys, "left_anti")
-    table.replace(kept.unionByName(conform(batch, table.columns)), partitions)
+    replace_keys(table, batch.select(*keys), batch, partitions)
+
+
+def replace_keys(
+    table: Table, outdated: DataFrame, rows: DataFrame, partitions: Collection[str]
+) -> None:
+    """Remove from ``partitions`` the rows with one of the distinct keys ``outdated``; add ``rows``.
+
+    If the keys are few enough to broadcast, the other rows go from file to file without a shuffle.
+    """
+    stored, keys = table.read(partitions), outdated.columns
+    if outdated.count() <= MAX_BROADCAST_KEYS:
+        kept = join_lookup(stored, F.broadcast(outdated), keys, "left_anti")
+        table.replace(rows, partitions, carried=kept)
+    else:
+        kept = join_lookup(stored, outdated, keys, "left_anti")
+        table.replace(kept.union(conform(rows, table.columns)), partitions)
 
 
 def update_by_key(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
@@ -103,5 +121,13 @@ def with_new_ids(rows: DataFrame, id_column: str, keys: Sequence[str], after: in
 
 
 def _where_keys_may_be(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows to search: if the date is part of the key, just the batch's partitions."""
-    return table.read(table.partitions_of(batch) if table.dated_by in keys else None)
+    """The stored rows to search: the batch's partitions, or else the range of its ids.
+
+    Ids grow with time, so their range lets Parquet skip most files on their statistics.
+    """
+    if table.dated_by in keys:
+        return table.read(table.partitions_of(batch))
+    if table.columns[keys[0]] != "bigint":
+        return table.read()
+    key = F.col(keys[0])
+    return table.read().where(key.between(*batch.agg(F.min(key), F.max(key)).first()) | key.isNull())

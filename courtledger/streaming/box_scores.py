@@ -23,7 +23,7 @@ def follow_game_results(inbox: Inbox, warehouse: Warehouse) -> None:
     Spark's state store holds one small row of sums per game.
     """
 
-    def handle(changed_games: DataFrame, _batch: str) -> None:
+    def handle(changed_games: DataFrame) -> None:
         with Scratch(warehouse.spark) as scratch:
             upsert(warehouse.game_results, scratch.pin(changed_games), GAME)
 
@@ -32,7 +32,10 @@ def follow_game_results(inbox: Inbox, warehouse: Warehouse) -> None:
 
 
 def follow_player_totals(inbox: Inbox, warehouse: Warehouse) -> None:
-    """Add arriving lines to each player's season totals; a player-game counts the first time."""
+    """Add arriving lines to each player's season totals; a player-game counts the first time.
+
+    A batch reads and rewrites only the buckets of its own players and seasons.
+    """
     totals = warehouse.player_totals
 
     def merge(new_lines: DataFrame) -> tuple[DataFrame, set[str]]:
@@ -42,24 +45,27 @@ def follow_player_totals(inbox: Inbox, warehouse: Warehouse) -> None:
             *player, "1 AS games", "minutes_played AS minutes", "points_scored AS points",
             "total_rebounds AS rebounds", "assists", "game_date AS last_game",
         )
-        seasons = totals.partitions_of(added)
+        buckets = totals.partitions_of(added)
         summed = sums(("games", "minutes", "points", "rebounds", "assists"))
-        merged = totals.read(seasons).unionByName(added).groupBy(*player)
-        return merged.agg(*summed, F.max("last_game").alias("last_game")), seasons
+        merged = totals.read(buckets).unionByName(added).groupBy(*player)
+        return merged.agg(*summed, F.max("last_game").alias("last_game")), buckets
 
-    def handle(lines: DataFrame, batch: str) -> None:
+    def handle(lines: DataFrame) -> None:
         counted = ("phase", "minutes_played", "points_scored", "total_rebounds", "assists")
         keyed = lines.select(*PLAYER_GAME, *counted, "loaded_at", "id").dropna(subset=PLAYER_GAME)
         first = first_per_key(keyed, PLAYER_GAME, ["loaded_at", "id"])
-        count_once(first, batch, warehouse.totalled_player_games, PLAYER_GAME, totals, merge)
+        count_once(first, warehouse.totalled_player_games, PLAYER_GAME, totals, merge)
 
     inbox.drain(inbox.rows(warehouse.spark, BOX_SCORES), "player_totals", warehouse, handle)
 
 
 def follow_corrections(inbox: Inbox, warehouse: Warehouse) -> None:
-    """Merge arriving corrections, and rate again the games that a row leaves or joins."""
+    """Merge arriving corrections, and rate again the games that a row leaves or joins.
+
+    A batch rewrites the partitions that it touches, so keep the warehouse by day.
+    """
 
-    def handle(updates: DataFrame, _batch: str) -> None:
+    def handle(updates: DataFrame) -> None:
         merge_corrections(updates, warehouse)
         refresh_ratings(warehouse)
 

@@ -7,6 +7,7 @@ reads only the partitions that it touches.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -51,17 +52,17 @@ class Inbox:
         stream: DataFrame,
         job: str,
         warehouse: Warehouse,
-        handle: Callable[[DataFrame, str], None],
+        handle: Callable[[DataFrame], None],
         output_mode: str = "append",
     ) -> None:
-        """Pass each batch of ``stream`` and its name to ``handle``.
+        """Pass each batch of ``stream`` to ``handle``.
 
         The job's progress is kept in the warehouse. After a stop, the batch that was under way is
-        handled again under the same name.
+        handled again, and if the progress is lost, every file is. ``handle`` must allow for both.
         """
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
         writer = (
-            stream.writeStream.foreachBatch(lambda batch, no: handle(batch, f"{job}/{no}"))
+            stream.writeStream.foreachBatch(lambda batch, _number: handle(batch))
             .outputMode(output_mode)
             .option("checkpointLocation", f"{warehouse.root}/checkpoints/{job}")
             .trigger(**trigger)
@@ -86,20 +87,21 @@ class Inbox:
 
 def count_once(
     rows: DataFrame,
-    batch: str,
     seen: Table,
     keys: Sequence[str],
     summary: Table,
     merge: Callable[[DataFrame], tuple[DataFrame, set[str]]],
 ) -> None:
-    """Fold the rows whose key is not in ``seen`` into ``summary``, then add their keys to ``seen``.
+    """Add the keys that ``seen`` lacks to it, and fold their rows into ``summary``.
 
     ``merge`` takes the new rows and returns the new content of the summary's partitions that they
-    affect, and those partitions. The summary records the batch in the same step, so a batch that
-    stopped between the two writes is not added twice.
+    affect, and those partitions. Both writes carry one mark. Keys whose mark never reached the
+    summary were not counted and are forgotten again, so nothing depends on the stream's progress.
     """
+    if seen.version().batch not in (None, summary.version().batch):
+        seen.undo()
+    batch = uuid.uuid4().hex
     with Scratch(summary.spark) as scratch:
         new = scratch.pin(not_yet_stored(seen, rows, keys))
-        if summary.version().batch != batch:
-            summary.replace(*merge(new), batch=batch)
-        seen.append(new)
+        seen.replace(new, partitions=(), batch=batch)
+        summary.replace(*merge(new), batch=batch)

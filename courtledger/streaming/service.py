@@ -21,15 +21,18 @@ _SIGNUP = ("signup_id", "requested_at")
 def follow_signups(inbox: Inbox, warehouse: Warehouse) -> None:
     """Record each sign-up once, and issue one key to every address that has none."""
 
-    def handle(signups: DataFrame, _batch: str) -> None:
+    def handle(signups: DataFrame) -> None:
         insert_if_absent(warehouse.signups, signups.distinct(), _SIGNUP)
         issue_keys(signups, warehouse)
 
     inbox.drain(inbox.rows(warehouse.spark, SIGNUPS), "signups", warehouse, handle)
 
 
-def validate_calls(inbox: Inbox, registry: DataFrame, warehouse: Warehouse) -> None:
-    """Keep hourly counts of accepted and refused calls, and every refused call itself."""
+def validate_calls(inbox: Inbox, warehouse: Warehouse) -> None:
+    """Keep hourly counts of accepted and refused calls, and every refused call itself.
+
+    Each batch is checked against the registry as it is stored at that moment.
+    """
     hourly = warehouse.hourly_validation
 
     def merge(new_calls: DataFrame) -> tuple[DataFrame, set[str]]:
@@ -40,9 +43,9 @@ def validate_calls(inbox: Inbox, registry: DataFrame, warehouse: Warehouse) -> N
         merged = hourly.read(partitions).unionByName(added).groupBy("hour_start", "route")
         return merged.agg(*counts), partitions
 
-    def handle(calls: DataFrame, batch: str) -> None:
-        checked = traffic.with_validity(traffic.distinct_calls(calls), registry)
-        count_once(checked, batch, warehouse.validated_calls, _CALL, hourly, merge)
+    def handle(calls: DataFrame) -> None:
+        checked = traffic.with_validity(traffic.distinct_calls(calls), warehouse.api_keys.read())
+        count_once(checked, warehouse.validated_calls, _CALL, hourly, merge)
 
     inbox.drain(inbox.rows(warehouse.spark, API_CALLS), "key_validation", warehouse, handle)
 
@@ -63,8 +66,8 @@ def follow_sessions(inbox: Inbox, warehouse: Warehouse) -> None:
         pieces = sessions.read(days).unionByName(traffic.session_pieces(new_calls))
         return traffic.merge_sessions(pieces), days
 
-    def handle(calls: DataFrame, batch: str) -> None:
+    def handle(calls: DataFrame) -> None:
         keyed = traffic.distinct_calls(calls.dropna(subset="api_key"))
-        count_once(keyed, batch, warehouse.sessioned_calls, _CALL, sessions, merge)
+        count_once(keyed, warehouse.sessioned_calls, _CALL, sessions, merge)
 
     inbox.drain(inbox.rows(warehouse.spark, API_CALLS), "api_sessions", warehouse, handle)

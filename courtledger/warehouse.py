@@ -54,6 +54,9 @@ PLAYOFF_TOTALS: Columns = {
     "player_id": "bigint",
 }
 
+# Where a CSV record came from. Records are newer in the order of these columns.
+ARRIVAL: Columns = {"received_at": "timestamp", "file_id": "bigint", "record_no": "int"}
+
 REPORT_REJECTS: Columns = {
     "feed": "string",
     "source_id": "bigint",
@@ -130,30 +133,33 @@ class _Declared:
         if warehouse is None:
             return self
         path = f"{warehouse.root}/{self._name}"
-        return Table(warehouse.spark, path, **{"period": warehouse.period, **self._layout})
+        buckets = warehouse.buckets if "bucketed_by" in self._layout else 1
+        layout = {"period": warehouse.period, "buckets": buckets, **self._layout}
+        return Table(warehouse.spark, path, **layout)
 
 
 @dataclass(frozen=True)
 class Warehouse:
     """The tables under ``root``. Each is created by its first write.
 
-    Basketball tables are partitioned by ``period``, which is fixed for the life of a warehouse.
-    Choose ``"day"`` once a night's lines fill files of a good size: a nightly load then reads and
-    rewrites only the days it touches.
+    Tables of games are partitioned by ``period``, and those of totals into ``buckets`` by league
+    or player. Both are fixed for the life of a warehouse. A batch rewrites only the partitions it
+    touches, so choose ``"day"``, and as many buckets as still fill files of a good size.
     """
 
     spark: SparkSession
     root: str
     period: str = "month"
+    buckets: int = 16
 
     box_scores = _Declared(STORED_BOX_SCORES, "game_date")
     advanced_stats = _Declared(RATINGS, "game_date")
     advanced_stats_standard = _Declared(RATINGS, "game_date")
     unrated_games = _Declared({"team": "string", "game_date": "date"})
-    season_totals = _Declared(SEASON_TOTALS)
-    playoff_totals = _Declared(PLAYOFF_TOTALS)
-    roster = _Declared({**schemas.ROSTER, "file_id": "bigint"})
-    player_profiles = _Declared({"file_id": "bigint", **mapped_columns(mappings.PROFILE)})
+    season_totals = _Declared(SEASON_TOTALS, bucketed_by="league_id")
+    playoff_totals = _Declared(PLAYOFF_TOTALS, bucketed_by="league_id")
+    roster = _Declared({**schemas.ROSTER, **ARRIVAL})
+    player_profiles = _Declared({**mapped_columns(mappings.PROFILE), **ARRIVAL})
 
     report_rejects = _Declared(REPORT_REJECTS)
     csv_rejects = _Declared(CSV_REJECTS)
@@ -174,7 +180,9 @@ class Warehouse:
     )
     game_documents = _Declared(GAME_DOCUMENTS, "game_date", file_format="json")
     game_results = _Declared(GAME_RESULTS, "game_date")
-    player_totals = _Declared({**PLAYER_TOTALS, "season_start": "date"}, "season_start")
+    player_totals = _Declared(
+        {**PLAYER_TOTALS, "season_start": "date"}, "season_start", bucketed_by="player_name"
+    )
     totalled_player_games = _Declared(
         {name: schemas.LINE[name] for name in schemas.PLAYER_GAME}, "game_date"
     )

@@ -48,14 +48,38 @@ def test_each_kind_of_write_and_its_replay(spark, warehouse, job, expected):
     assert table.version() == version
 
 
+@pytest.mark.parametrize("step", [1, -1], ids=["counts first", "whole rows first"])
+def test_a_correction_of_the_counts_does_not_block_the_whole_row(spark, warehouse, step):
+    table = warehouse.box_scores
+    table.append(box_scores(spark, [line()] * 3))
+    batch = updates(
+        spark, (1, 5, line(id=1, team="ZZZ", pts=9)), (2, 5, line(id=2, pts=8)), (3, 5, line(id=3))
+    )
+    for job in [corrections.correct_counts, corrections.merge_corrections][::step]:
+        job(batch, warehouse)
+    assert_same_rows(
+        table.read().select("team", "points_scored", "loaded_at", "change_type"),
+        [("ZZZ", 9, at(5), "updated"), ("AAA", 8, at(5), "updated"), ("AAA", 0, at(), "unchanged")],
+    )
+
+
 def test_ratios_and_links_follow_a_correction(spark, warehouse):
+    warehouse.roster.append(roster(spark))
     warehouse.box_scores.append(link_lines(box_scores(spark, [line(), line()]), roster(spark)))
     moved, renamed = line(id=1, game_date=MAY, fgm=1, fga=2), line(id=2, player_name="Moss, Gale")
-    corrections.merge_corrections(updates(spark, (1, 1, moved), (2, 1, renamed)), warehouse)
+    merged = updates(spark, (1, 1, moved), (2, 1, renamed), (3, 1, line(id=3, player_name="New, Io")))
+    corrections.merge_corrections(merged, warehouse)
+    corrections.insert_missing_rows(updates(spark, (4, 1, line(id=4))), warehouse)
     assert_same_rows(
         warehouse.box_scores.read().select("id", "player_id", "row_id", "field_goal_percentage"),
-        [(1, 101, "20230501101", 0.5), (2, None, None, None)],
+        [
+            (1, 101, "20230501101", 0.5),
+            (2, 107, "20230415107", None),
+            (3, -1, "20230415-1", None),
+            (4, 101, "20230415101", None),
+        ],
     )
+    assert_same_rows(warehouse.missing_players(warehouse.box_scores).read(), [("New, Io",)])
 
 
 def test_a_refresh_after_a_stop_rates_the_games_left_and_joined(spark, warehouse):

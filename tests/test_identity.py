@@ -1,7 +1,7 @@
 from courtledger import schemas
 from courtledger.jobs import rosters
 from courtledger.stats import identity
-from tests.builders import box_scores, frame, line, roster, text_files
+from tests.builders import at, box_scores, frame, line, roster, text_files
 from tests.compare import assert_same_rows, tuples
 from tests.faults import stopped_before_writing
 
@@ -73,7 +73,8 @@ class TestRosterJobs:
         assert warehouse.roster.read().isEmpty()
 
         rosters.import_roster(files, warehouse)
-        assert tuples(warehouse.roster.read()) == [(1, "A B", "A", "B", True, 1)] * 2
+        stored = [(1, "A B", "A", "B", True, at(1), 1, record_no) for record_no in (1, 3)]
+        assert_same_rows(warehouse.roster.read(), stored)
         assert_same_rows(
             warehouse.csv_rejects.read().select("target", "file_id", "record_no", "reason"),
             [("roster", 1, 2, "bad_id"), ("roster", 2, 0, "missing_column")],
@@ -84,12 +85,18 @@ class TestRosterJobs:
         files = text_files(spark, f"{HEADER}\n101,Old,,,1\n1,New,,,1", f"{HEADER}\n101,,,,")
         rosters.merge_roster(files, warehouse)
         merged = tuples(warehouse.roster.read())
-        assert (101, None, None, None, None, 2) in merged
+        assert (101, None, None, None, None, at(2), 2, 1) in merged
         assert len({row[0] for row in merged}) == len(merged) == 10
 
         rosters.merge_roster(files, warehouse)
         assert_same_rows(warehouse.roster.read(), merged)
 
+    def test_an_older_file_that_is_merged_again_reverts_no_player(self, spark, warehouse):
+        files = text_files(spark, f"{HEADER}\n1,Old Name,,,1", f"{HEADER}\n1,New Name,,,0")
+        rosters.merge_roster(files, warehouse)
+        rosters.merge_roster(files.where("file_id = 1"), warehouse)
+        assert tuples(warehouse.roster.read()[["full_name", "is_active"]]) == [("New Name", False)]
+
     def test_relinking_changes_only_what_resolves_differently(self, spark, warehouse):
         lines = lines_of(spark, "Stone, Ari", "Cole, Finn", "Nobody, Known")
         warehouse.box_scores.append(identity.link_lines(lines, roster(spark)))

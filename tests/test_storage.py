@@ -91,6 +91,13 @@ class TestTable:
         with pytest.raises(ValueError, match="kept by day"):
             empty.append(rows(*ROWS))
 
+    def test_buckets_divide_each_period_and_cannot_change(self, empty, rows):
+        bucketed = replace(empty, bucketed_by="id", buckets=3)
+        bucketed.append(rows(*((number, JANUARY, None) for number in range(30))))
+        assert bucketed.partitions() == {"2024-01_0", "2024-01_1", "2024-01_2"}
+        with pytest.raises(ValueError, match="3 buckets"):
+            replace(bucketed, buckets=4).read()
+
     def test_dates_beyond_the_calendar_are_kept_as_undated(self, spark, empty):
         empty.append(spark.sql("SELECT explode(array(DATE '+20240-01-01', DATE '-0005')) AS day"))
         assert empty.read(["undated"]).count() == 2
@@ -121,10 +128,12 @@ class TestKeyedWrites:
     def test_a_null_in_a_key_equals_a_null(self, table, rows):
         assert writes.insert_if_absent(table, rows((3, None, "again")), ["id", "day"]).isEmpty()
 
-    def test_upsert_moves_rows_and_rewrites_only_their_partitions(self, table, rows):
+    @pytest.mark.parametrize("most_keys", [2, 1], ids=["broadcast", "shuffled"])
+    def test_upsert_moves_rows_and_rewrites_only_their_partitions(self, table, rows, most_keys):
         before = table.version().folders
         batch = [(1, FEBRUARY, "moved"), (4, FEBRUARY, "new")]
-        writes.upsert(table, rows(*batch), ["id"])
+        with mock.patch.object(writes, "MAX_BROADCAST_KEYS", most_keys):
+            writes.upsert(table, rows(*batch), ["id"])
         assert_same_rows(table.read(), [*ROWS[1:], *batch])
         after = table.version().folders
         assert (after["undated"], after["2024-02"][:1]) == (before["undated"], before["2024-02"])
