@@ -10,26 +10,32 @@ from courtledger.stats.games import sums, with_short_names
 from courtledger.stats.quality import ARITHMETIC_RULES
 from courtledger.storage.scratch import pin
 
-CHECKED_STATS = "pts fga tpa fta orb drb ast stl blk tov".split()
+# Shots are all attempts, from the field and from the line.
+CHECKED_STATS = "pts shots fga tpa fta orb drb ast stl blk tov".split()
 # A game of 48 minutes with four overtimes.
 MOST_MINUTES = 68
 # Every player's history starts with this many minutes at the rates of all players.
 PRIOR_MINUTES = 60
 
+_CHI_SQUARED_80TH_PERCENTILE = 1.642
 _LABELS = ("id", "game_date", "team", "player_name", "minutes_played")
 _SURPRISE = "IF(observed > 0, observed * ln(observed / expected), 0) - observed + expected"
 
 
-def implausible_lines(box_scores: DataFrame, threshold: float = 5.0) -> DataFrame:
+def implausible_lines(box_scores: DataFrame, threshold: float = 4.0) -> DataFrame:
     """The lines with a count at least ``threshold`` standard deviations from what was expected.
 
     A count is expected at the player's per-minute rate in all their other lines. Its ``score`` is
     the signed root of the Poisson deviance, scaled for how much that count varies in the whole
     table and for how little is known of the player. A line is reported once, with its most
     extreme ``stat``; impossible minutes are reported as ``mp`` whatever the counts are.
+
+    The default finds four in five tripled lines of eight or more shots, and flags fewer than one
+    sound line in a thousand. A tripled line of two shots is plausible, and is not found.
     """
     broken = " OR ".join(ARITHMETIC_RULES.values())
     lines = with_short_names(box_scores).where(f"player_name IS NOT NULL AND NOT ({broken})")
+    lines = lines.withColumn("shots", F.expr("fga + fta"))
     careers = pin(lines.groupBy("player_name").agg(*sums(("mp", *CHECKED_STATS), "career_")))
     usual_rates = careers.selectExpr(
         *(
@@ -52,8 +58,9 @@ def implausible_lines(box_scores: DataFrame, threshold: float = 5.0) -> DataFram
         .withColumn("expected", F.expr("exposure * elsewhere"))
         .withColumn("deviance", F.expr(f"2 * greatest({_SURPRISE}, 0) / (1 + exposure)"))
     )
-    # One row per checked count.
-    dispersions = counts.groupBy("stat").agg(F.expr("greatest(avg(deviance), 1) AS dispersion"))
+    # One row per checked count. Unlike a mean, a percentile is not inflated by the errors sought.
+    spread = F.percentile_approx("deviance", 0.8) / _CHI_SQUARED_80TH_PERCENTILE
+    dispersions = counts.groupBy("stat").agg(F.greatest(spread, F.lit(1)).alias("dispersion"))
     extreme = (
         counts.where(F.col("deviance") >= threshold**2)
         .join(F.broadcast(dispersions), "stat")

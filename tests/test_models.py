@@ -19,6 +19,7 @@ from tests.compare import assert_same_rows, run_sql, run_statement, tuples
 from tests.league import league_lines
 
 CUTOFF = date(2023, 8, 1)
+NOT_THE_SAMPLES_OWN_ERROR = "NOT (minutes_played = 0 AND observed > 5)"
 
 
 @pytest.fixture(scope="module", params=["built", "sf0.01"])
@@ -277,7 +278,7 @@ def test_planted_scorer_errors_are_flagged_and_little_else(spark, lines):
 
     without_playing = lines.where("minutes_played = 0 AND field_goal_attempts >= 10")
     assert {no for (no,) in tuples(without_playing.select("id"))} <= stats.keys()
-    false_alarms = flagged.where("id >= 0 AND NOT (minutes_played = 0 AND observed > 5)")
+    false_alarms = flagged.where("id >= 0").where(NOT_THE_SAMPLES_OWN_ERROR)
     assert false_alarms.count() < lines.count() / 1000
 
 
@@ -290,7 +291,9 @@ def test_recall_and_precision_on_tripled_shooting(lines):
         if short in shooting
     }
     wrong = set(tuples(lines.where(planted).select("id")))
-    flagged = set(tuples(anomalies.implausible_lines(lines.withColumns(tripled)).select("id")))
+    flagged = anomalies.implausible_lines(lines.withColumns(tripled))
+    found = wrong & set(tuples(flagged.select("id")))
+    false_alarms = set(tuples(flagged.where(NOT_THE_SAMPLES_OWN_ERROR).select("id"))) - wrong
     assert len(wrong) > 40
-    assert len(wrong & flagged) / len(wrong) >= 0.75
-    assert len(wrong & flagged) / len(flagged) >= 0.9
+    assert len(found) / len(wrong) >= 0.8
+    assert len(found) / len(found | false_alarms) >= 0.9
