@@ -11,8 +11,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from courtledger.jobs import corrections, publish, ratings, registry, rosters, upkeep
+from courtledger.jobs.directory import publish_directory
 from courtledger.jobs.ingest import ingest_box_scores
 from courtledger.jobs.nightly import run_nightly
+from courtledger.jobs.rebuild import rebuild_history
 from courtledger.operators.counts import row_counts
 from courtledger.plans import catalog
 from courtledger.schemas import BOX_SCORE_UPDATES, SIGNUPS, ddl
@@ -97,6 +99,13 @@ def _correct(warehouse: Warehouse, options: argparse.Namespace) -> None:
     ratings.refresh_ratings(warehouse)
 
 
+def _rebuild(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Rebuild one rated history from the stored lines, the nightly feed and the archive."""
+    files = (read_text_files(warehouse.spark, path) for path in (options.nightly, options.archive))
+    rebuild_history(*files, warehouse)
+    return warehouse.rebuilt_box_scores.read().groupBy("source", "is_sound").count()
+
+
 def _rate(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Rebuild a ratings table from all stored box scores."""
     rated = ratings.rebuild_ratings(warehouse.box_scores.read(), warehouse, options.formulas)
@@ -116,6 +125,11 @@ def _export(warehouse: Warehouse, _options: argparse.Namespace) -> None:
     publish.publish_game_documents(warehouse.box_scores.read(), warehouse)
 
 
+def _directory(warehouse: Warehouse, _options: argparse.Namespace) -> None:
+    """Write one JSON document per player of the merged roster."""
+    publish_directory(warehouse)
+
+
 def _publish(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """Insert the box scores that a JDBC database lacks, and show control totals of its table."""
     properties = json.loads(Path(options.properties).read_text()) if options.properties else {}
@@ -133,8 +147,21 @@ def _register(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 def _follow(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Work off the files that have newly arrived in a folder."""
-    inbox = Inbox(options.path, options.files_per_batch, options.poll_every)
-    STREAMS[options.stream](inbox, warehouse)
+    STREAMS[options.stream](_inbox(options), warehouse)
+
+
+def _follow_with_rosters(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Load arriving nightly reports together with arriving roster files."""
+    reports.follow_reports_and_rosters(_inbox(options), Inbox(options.rosters), warehouse)
+
+
+def _answer_calls(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Answer arriving calls while newly issued keys arrive."""
+    service.answer_calls(_inbox(options), Inbox(options.issued_keys), warehouse)
+
+
+def _inbox(options: argparse.Namespace) -> Inbox:
+    return Inbox(options.path, options.files_per_batch, options.poll_every)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -160,6 +187,12 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(path)
         return added
 
+    def stream(name: str, run: Callable, *other_paths: str) -> argparse.ArgumentParser:
+        added = job(name, run, "path", *other_paths)
+        added.add_argument("--files-per-batch", type=int)
+        added.add_argument("--poll-every", help='keep running, and look again after, say, "1 hour"')
+        return added
+
     commands.add_parser("list", help="Name and describe the ready-made queries.")
     query = command("query", "Run a ready-made query on a dataset folder.")
     query.add_argument("name", choices=catalog.queries(), metavar="name")
@@ -175,17 +208,18 @@ def _parser() -> argparse.ArgumentParser:
     job("nightly", _nightly, "nightly", "totals")
     job("backfill", _backfill, "path")
     job("correct", _correct, "path")
+    job("rebuild", _rebuild, "nightly", "archive")
     job("rate", _rate).add_argument(
         "--formulas", choices=[mode.value for mode in Formulas], default=Formulas.HOUSE.value
     )
     job("audit", _audit)
     job("export", _export)
+    job("directory", _directory)
     to_database = job("publish", _publish, "url")
     to_database.add_argument("--table", default="box_scores")
     to_database.add_argument("--properties", help="a JSON file with the user, password and so on")
     job("register", _register, "path")
-    follow = job("follow", _follow, "path")
-    follow.add_argument("--stream", choices=STREAMS, required=True)
-    follow.add_argument("--files-per-batch", type=int)
-    follow.add_argument("--poll-every", help='keep running, and look again after, say, "1 minute"')
+    stream("follow", _follow).add_argument("--stream", choices=STREAMS, required=True)
+    stream("follow-with-rosters", _follow_with_rosters, "rosters")
+    stream("answer-calls", _answer_calls, "issued_keys")
     return parser

@@ -115,7 +115,7 @@ def _changes(paired: DataFrame, columns: Collection[str], whole_rows: bool) -> D
     is_newer = "old.update_id IS NULL OR (issued_at, update_id) > (old.issued_at, old.update_id)"
     is_unfinished = f"{again} AND NOT ({same} AND {loaded_at} <=> old.loaded_at)"
     return paired.where(f"{is_newer} OR {is_unfinished}").selectExpr(
-        "id", "old", "old.feed", "old.file_id", *ISSUE_ORDER,
+        "id", "old", "old.feed", "old.file_id", "old.loaded_player_id", *ISSUE_ORDER,
         *(name if name in columns else f"old.{name}" for name in LINE),
         f"{loaded_at} AS loaded_at",
         f"CASE WHEN old IS NULL THEN 'inserted' WHEN {unchanged} THEN 'unchanged'"

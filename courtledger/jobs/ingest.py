@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +23,15 @@ from courtledger.warehouse import Warehouse
 # Corrections may bring rows with ids of their own. Lines from reports are numbered far above them.
 LOADED_IDS_START = 2**48
 
+Linker = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def ingest_box_scores(
-    files: DataFrame, roster: DataFrame, warehouse: Warehouse, feed: Feed = reports.NIGHTLY
+    files: DataFrame,
+    roster: DataFrame,
+    warehouse: Warehouse,
+    feed: Feed = reports.NIGHTLY,
+    link: Linker = link_lines,
 ) -> DataFrame:
     """Store every player-game of ``files`` that is not stored yet, and return those rows.
 
@@ -34,14 +42,14 @@ def ingest_box_scores(
         lines = scratch.pin(reports.data_lines(files, feed))
         added, _ = in_parallel(
             warehouse.spark,
-            lambda: store_box_score_lines(lines, roster, warehouse, feed),
+            lambda: store_box_score_lines(lines, roster, warehouse, feed, link),
             lambda: quarantine(reports.rejected(lines, feed), warehouse),
         )
     return added
 
 
 def store_box_score_lines(
-    lines: DataFrame, roster: DataFrame, warehouse: Warehouse, feed: Feed
+    lines: DataFrame, roster: DataFrame, warehouse: Warehouse, feed: Feed, link: Linker = link_lines
 ) -> DataFrame:
     """Append the new player-games among a feed's data lines, and return them.
 
@@ -51,7 +59,7 @@ def store_box_score_lines(
     table = warehouse.box_scores
     with Scratch(warehouse.spark) as scratch:
         first = first_per_key(reports.box_score_lines(lines), PLAYER_GAME, feed.line_order)
-        new = scratch.pin(link_lines(not_yet_stored(table, first, PLAYER_GAME), roster))
+        new = scratch.pin(link(not_yet_stored(table, first, PLAYER_GAME), roster))
         last_id, *_ = in_parallel(
             warehouse.spark,
             lambda: greatest_id(table, "id", at_least=LOADED_IDS_START),

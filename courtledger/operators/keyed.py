@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -34,6 +34,29 @@ def lacking_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return join_lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
+def with_lowest_as_of(
+    rows: DataFrame, entries: DataFrame, keys: Sequence[str], value: str, moment: str
+) -> DataFrame:
+    """Add the lowest ``value`` among the ``entries`` of a row's keys in force at its ``moment``.
+
+    An entry is in force from its ``since`` on, or always if that is null. A key's entries are
+    first reduced to those that lowered its value, so the join multiplies no row.
+    """
+    earlier = Window.partitionBy(*keys).orderBy("since").rowsBetween(Window.unboundedPreceding, -1)
+    steps = (
+        entries.dropna(subset=list(keys))
+        .groupBy(*keys, "since")
+        .agg(F.min(value).alias("lowest"))
+        .withColumn("lowest_before", F.min("lowest").over(earlier))
+        .where("lowest_before IS NULL OR lowest < lowest_before")
+        .groupBy(*keys)
+        .agg(F.collect_list(F.struct("since", "lowest")).alias("_steps"))
+    )
+    in_force = f"filter(_steps, step -> step.since IS NULL OR step.since <= `{moment}`).lowest"
+    found = join_lookup(rows, steps, keys)
+    return found.withColumn(value, F.array_min(F.expr(in_force))).drop("_steps")
+
+
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], *also: Column
 ) -> DataFrame:

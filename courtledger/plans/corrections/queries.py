@@ -11,9 +11,12 @@ from courtledger.operators.counts import load_preview
 from courtledger.plans.sandbox import Sandbox
 from courtledger.schemas import BOX_SCORES, ROSTER
 from courtledger.sources.dataset import load
-from courtledger.stats.identity import active_players
+from courtledger.stats.derived import with_derived_stats
+from courtledger.stats.identity import active_players, link_lines
 from courtledger.streaming.box_scores import follow_corrections
 
+_CHANGE_TYPE = "coalesce(change_type, 'unchanged') AS change_type"
+
 
 def table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the typed box-score table by appending to it, and scan it."""
@@ -53,7 +56,21 @@ def box_score_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge corrections and missing rows, the newest version winning."""
     sandbox = Sandbox(spark, data_dir).adopt("box_scores")
     corrections.merge_corrections(sandbox.load("box_score_updates"), sandbox.warehouse)
-    return _stored(sandbox, "coalesce(change_type, 'unchanged') AS change_type")
+    return _stored(sandbox, _CHANGE_TYPE)
+
+
+def linked_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge corrections into linked box scores; every line keeps a player id and its ratios."""
+    sandbox = Sandbox(spark, data_dir).adopt("roster")
+    table = sandbox.warehouse.box_scores
+    linked = link_lines(sandbox.load("box_scores"), sandbox.load("roster"))
+    earlier = table.append(with_derived_stats(linked)).selectExpr("id", "player_id AS old_player_id")
+    corrections.merge_corrections(sandbox.load("box_score_updates"), sandbox.warehouse)
+    return table.read().join(earlier, "id", "left").selectExpr(
+        "id", "game_date", "team", "player_name", _CHANGE_TYPE,
+        "old_player_id", "player_id", "row_id", "field_goal_percentage", "three_point_percentage",
+        "free_throw_percentage", "assist_to_turnover", "dbl_trpl_double",
+    )
 
 
 def box_score_history(spark: SparkSession, data_dir: str) -> DataFrame:

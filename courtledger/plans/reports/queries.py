@@ -8,18 +8,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.jobs import totals
+from courtledger.jobs.corrections import merge_corrections
 from courtledger.jobs.ingest import ingest_box_scores
 from courtledger.jobs.nightly import run_nightly
+from courtledger.jobs.rebuild import rebuild_history
 from courtledger.plans.sandbox import Sandbox
 from courtledger.schemas import LINE
 from courtledger.session import in_parallel
 from courtledger.sources import layouts, reports
 from courtledger.sources.dataset import load, load_texts
 from courtledger.sources.layouts import Layout
+from courtledger.sources.replay import wave_filters
 from courtledger.sources.reports import ARCHIVE, NIGHTLY, TOTALS, Feed
 from courtledger.stats import feeds
 from courtledger.stats.ratings import DEFENSIVE, OFFENSIVE
-from courtledger.streaming.reports import follow_totals, ingest_new_reports
+from courtledger.streaming.inbox import Inbox
+from courtledger.streaming.reports import (
+    follow_reports_and_rosters,
+    follow_totals,
+    ingest_new_reports,
+)
 from courtledger.warehouse import Warehouse
 
 _INGESTED = (
@@ -151,6 +159,25 @@ def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.drop("finished_at")
 
 
+def history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One linked and rated history from the corrected table, the nightly feed and the archive."""
+    sandbox = Sandbox(spark, data_dir).adopt("roster").adopt("box_scores")
+    warehouse = sandbox.warehouse
+    nightly, archive, _ = in_parallel(
+        spark,
+        lambda: sandbox.text_files("nightly_reports"),
+        lambda: sandbox.text_files("archive_reports"),
+        lambda: merge_corrections(sandbox.load("box_score_updates"), warehouse),
+    )
+    rebuild_history(nightly, archive, warehouse)
+    ratings = warehouse.rebuilt_ratings.read().select("id", "def_rating", "off_rating")
+    return warehouse.rebuilt_box_scores.read().join(ratings, "id", "left").select(
+        "phase", "game_date", "team", "opponent", "player_name", "source", "source_id", "is_sound",
+        "candidate_count", "player_id", "minutes_played", "points_scored",
+        "def_rating", "off_rating",
+    )
+
+
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the nightly files into empty tables; return the stored lines with their ratings."""
     sandbox = Sandbox(spark, data_dir).adopt("roster")
@@ -167,6 +194,22 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_live_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream nightly and roster files on one clock; return each line's player then and now."""
+    sandbox = Sandbox(spark, data_dir).adopt("roster")
+    nightly, rosters = sandbox.load("nightly_reports"), sandbox.load("roster_files")
+    for in_wave in wave_filters(nightly, F.col("fetched_at"), 2):
+        follow_reports_and_rosters(
+            Inbox(sandbox.deliver("nightly_reports", nightly.where(in_wave(F.col("fetched_at"))))),
+            Inbox(sandbox.deliver("roster_files", rosters.where(in_wave(F.col("received_at"))))),
+            sandbox.warehouse,
+        )
+    return sandbox.warehouse.box_scores.read().selectExpr(
+        "game_date", "team", "player_name", "file_id AS report_id",
+        "loaded_player_id", "player_id", "row_id",
+    )
+
+
 def stream_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the cumulative files, out of time order; return the totals that end up stored."""
     sandbox = Sandbox(spark, data_dir).adopt("roster")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courtledger.functions import names
 from courtledger.jobs import rosters
+from courtledger.jobs.directory import publish_directory
 from courtledger.plans.sandbox import Sandbox
 from courtledger.session import in_parallel
 from courtledger.sources import mappings
@@ -41,6 +42,21 @@ def roster_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.select(*mappings.ROSTER, "file_id", "change_type")
 
 
+def player_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One published document per player, with their newest profile and their career by season."""
+    sandbox = Sandbox(spark, data_dir).adopt("roster")
+    roster_files, profile_files, _ = in_parallel(
+        spark,
+        lambda: sandbox.csv_files("roster_files"),
+        lambda: sandbox.csv_files("profile_files"),
+        lambda: sandbox.adopt("box_scores"),
+    )
+    rosters.merge_roster(roster_files, sandbox.warehouse)
+    rosters.import_profiles(profile_files, sandbox.warehouse)
+    publish_directory(sandbox.warehouse)
+    return sandbox.warehouse.player_directory.read()
+
+
 def relink_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the roster files, then repair and return the stored lines that resolve differently."""
     sandbox = Sandbox(spark, data_dir)

@@ -61,5 +61,6 @@ class Sandbox:
 
     def arrivals(self, table: str, position: Column, waves: int = 2) -> Iterator[Inbox]:
         """Deliver a table in waves ordered by ``position``, yielding its inbox after each."""
-        for wave in replay.waves(self.load(table), position, waves):
-            yield Inbox(self.deliver(table, wave))
+        rows = self.load(table)
+        for in_wave in replay.wave_filters(rows, position, waves):
+            yield Inbox(self.deliver(table, rows.where(in_wave(position))))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from courtledger.plans.sandbox import Sandbox
 from courtledger.sources.dataset import load
 from courtledger.stats import careers, players, teams
+from courtledger.stats.win_shares import season_win_shares
 from courtledger.streaming.box_scores import follow_game_results, follow_player_totals
 
 
@@ -31,6 +32,11 @@ def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.rating_quantiles(load(spark, data_dir, "box_scores"))
 
 
+def win_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wins that each player's offence and defence contributed in a season."""
+    return season_win_shares(load(spark, data_dir, "box_scores"))
+
+
 def season_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best per-game averages of each season and phase in the five main categories."""
     return players.season_leaders(load(spark, data_dir, "box_scores"))

@@ -65,7 +65,7 @@ def stream_signups(spark: SparkSession, data_dir: str) -> DataFrame:
         service.follow_signups(inbox, warehouse)
     issued = lacking_keys(warehouse.api_keys.read(), sandbox.load("api_keys"), ["key_id"])
     requests = registry.requests_per_address(warehouse.signups.read())
-    return requests.join(issued.drop("key_id"), "email")
+    return requests.join(issued.select("email", "api_key"), "email")
 
 
 def stream_key_validation(spark: SparkSession, data_dir: str) -> DataFrame:

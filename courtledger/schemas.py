@@ -95,6 +95,7 @@ TEXT_FILES: Columns = {
     **typed("string", "file_path", "raw_text"),
 }
 API_KEYS: Columns = {"key_id": "bigint", **typed("string", "email", "api_key")}
+ISSUED_KEYS: Columns = {**API_KEYS, "issued_at": "timestamp"}
 SIGNUPS: Columns = {"signup_id": "bigint", "requested_at": "timestamp", "email": "string"}
 API_CALLS: Columns = {
     "call_id": "bigint",

@@ -6,7 +6,7 @@ Nothing is added or changed: every text is written byte for byte, by the executo
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import pyarrow as pa
@@ -50,13 +50,18 @@ def deliver_rows(rows: DataFrame, folder: str) -> str:
     return folder
 
 
-def waves(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:
-    """Cut ``rows`` into ``count`` parts of similar size that follow one another in ``position``."""
-    position = position.cast("double")
+def wave_filters(rows: DataFrame, position: Column, count: int) -> list[Callable[[Column], Column]]:
+    """Tests for ``count`` consecutive ranges of ``position`` that hold similar shares of ``rows``.
+
+    They take the position as their argument, so that other tables can be cut on the same clock.
+    """
+
+    def between(low: float, high: float) -> Callable[[Column], Column]:
+        return lambda place: (place.cast("double") > low) & (place.cast("double") <= high)
+
     shares = [part / count for part in range(1, count)]
-    cuts = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01)
-    borders = [float("-inf"), *cuts, float("inf")]
-    return [rows.where((position > low) & (position <= high)) for low, high in pairwise(borders)]
+    cuts = rows.select(position.cast("double").alias("place")).approxQuantile("place", shares, 0.01)
+    return [between(*ends) for ends in pairwise([float("-inf"), *cuts, float("inf")])]
 
 
 def _write_files(texts: DataFrame, relative_path: Column, folder: str) -> str:

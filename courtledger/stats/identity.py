@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from courtledger.functions import names
 from courtledger.operators.fuzzy import near_matches
 from courtledger.operators.graph import connected_components, with_component
-from courtledger.operators.keyed import first_per_key, join_lookup
+from courtledger.operators.keyed import first_per_key, join_lookup, with_lowest_as_of
 from courtledger.storage.scratch import pin
 
 UNMATCHED = -1
@@ -82,6 +82,18 @@ def link_lines(lines: DataFrame, roster: DataFrame) -> DataFrame:
     return link_by_name(lines, roster).withColumn("row_id", row_id())
 
 
+def link_lines_then_and_now(lines: DataFrame, roster: DataFrame) -> DataFrame:
+    """:func:`link_lines`, and a ``loaded_player_id`` from the roster rows received by then.
+
+    Both have a ``received_at``. A roster row without one has always been there.
+    """
+    entries = _roster_keys(active_players(roster)).selectExpr(
+        *_NAME_KEYS, "id AS loaded_player_id", "received_at AS since"
+    )
+    then = with_lowest_as_of(_line_keys(lines), entries, _NAME_KEYS, "loaded_player_id", "received_at")
+    return link_lines(then.fillna(UNMATCHED, "loaded_player_id"), roster)
+
+
 def name_lookup(box_scores: DataFrame, roster: DataFrame) -> DataFrame:
     """Every distinct name of the box scores, linked with the fallback."""
     return link_with_fallback(box_scores.select("player_name").dropna().distinct(), roster)

@@ -19,11 +19,11 @@ ARITHMETIC_RULES = {
     "rebound_sum": "trb != orb + drb",
     "point_sum": "pts != 2 * fgm + tpm + ftm",
 }
-LINE_RULES = {
+SINGLE_LINE_RULES = {
     "missing_key": "game_date IS NULL OR team IS NULL OR opponent IS NULL OR player_name IS NULL",
     **ARITHMETIC_RULES,
-    "repeat": "id > first_id",
 }
+LINE_RULES = {**SINGLE_LINE_RULES, "repeat": "id > first_id"}
 
 
 def failed_checks(conditions: dict[str, str]) -> Column:

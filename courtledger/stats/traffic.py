@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from courtledger.functions.dates import MINUTE, period_no, utc_day, utc_hour
 from courtledger.functions.keys import is_well_formed_key
-from courtledger.operators.keyed import first_per_key, join_lookup
+from courtledger.operators.keyed import first_per_key, join_lookup, with_lowest_as_of
 from courtledger.operators.ordering import Ordering
 from courtledger.schemas import API_CALLS
 from courtledger.stats.quality import failed_checks
@@ -36,6 +36,13 @@ def with_validity(calls: DataFrame, registry: DataFrame) -> DataFrame:
     return join_lookup(calls, known, ["api_key"]).fillna(False, "is_valid")
 
 
+def with_answer(calls: DataFrame, registry: DataFrame) -> DataFrame:
+    """Add ``is_valid`` and the lowest ``key_id`` under which a call's key was issued by its time."""
+    entries = registry.withColumnRenamed("issued_at", "since")
+    answered = with_lowest_as_of(calls, entries, ["api_key"], "key_id", "called_at")
+    return answered.withColumn("is_valid", F.isnotnull("key_id"))
+
+
 def hourly_validation(validated_calls: DataFrame) -> DataFrame:
     """Accepted, refused and keyless calls per UTC hour and route."""
     return validated_calls.groupBy(utc_hour("called_at").alias("hour_start"), "route").agg(

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.jobs.registry import issue_keys
-from courtledger.schemas import API_CALLS, SIGNUPS
+from courtledger.schemas import API_CALLS, ISSUED_KEYS, SIGNUPS
 from courtledger.stats import traffic
 from courtledger.stats.games import sums
-from courtledger.storage.writes import insert_if_absent
+from courtledger.storage.writes import insert_if_absent, not_yet_stored
 from courtledger.streaming.inbox import Inbox, count_once
 from courtledger.warehouse import Warehouse
 
@@ -28,6 +28,25 @@ def follow_signups(inbox: Inbox, warehouse: Warehouse) -> None:
     inbox.drain(inbox.rows(warehouse.spark, SIGNUPS), "signups", warehouse, handle)
 
 
+def answer_calls(calls: Inbox, issued_keys: Inbox, warehouse: Warehouse) -> None:
+    """Register arriving keys, and answer each call by the keys issued up to its own time.
+
+    A batch's keys are stored before its calls are answered, and a stored answer never changes.
+    """
+
+    def handle(events: DataFrame) -> None:
+        keys = events.where("key_id IS NOT NULL").select(*ISSUED_KEYS)
+        insert_if_absent(warehouse.api_keys, keys, ["key_id"], first_by=["issued_at"])
+        made = traffic.distinct_calls(events.where("call_id IS NOT NULL"))
+        new = not_yet_stored(warehouse.call_answers, made, _CALL)
+        warehouse.call_answers.append(traffic.with_answer(new, warehouse.api_keys.read()))
+
+    events = calls.rows(warehouse.spark, API_CALLS).unionByName(
+        issued_keys.rows(warehouse.spark, ISSUED_KEYS), allowMissingColumns=True
+    )
+    calls.drain(events, "call_answers", warehouse, handle)
+
+
 def validate_calls(inbox: Inbox, warehouse: Warehouse) -> None:
     """Keep hourly counts of accepted and refused calls, and every refused call itself.
 

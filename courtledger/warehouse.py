@@ -19,9 +19,10 @@ STORED_BOX_SCORES: Columns = {
     "player_id": "bigint",
     "row_id": "string",
     **DERIVED,
-    # The report that a line was loaded from.
+    # The report that a line was loaded from, and its player on the roster of that moment.
     "feed": "string",
     "file_id": "bigint",
+    "loaded_player_id": "bigint",
     # The last correction applied to it, and what that did.
     "update_id": "bigint",
     "issued_at": "timestamp",
@@ -37,6 +38,19 @@ HISTORY: Columns = {
     **typed("timestamp", "valid_from", "valid_to"),
     **schemas.LINE,
 }
+LINE_SOURCE: Columns = {
+    "source": "string",
+    "source_id": "bigint",
+    **typed("int", "page_no", "line_no"),
+}
+REBUILT_BOX_SCORES: Columns = {
+    "id": "bigint",
+    **schemas.LINE,
+    **LINE_SOURCE,
+    "is_sound": "boolean",
+    **typed("bigint", "candidate_count", "player_id"),
+    "row_id": "string",
+}
 
 _SNAPSHOT_LINE: Columns = {
     **typed("bigint", "league_id", "report_id"),
@@ -86,6 +100,19 @@ GAME_DOCUMENTS: Columns = {
         "total_rebounds:int,assists:int>>"
     ),
 }
+PLAYER_DIRECTORY: Columns = {
+    "player_id": "bigint",
+    "full_name": "string",
+    "is_active": "boolean",
+    "birthdate": "date",
+    **typed("string", "country", "player_position", "jersey"),
+    "last_game": "date",
+    "last_team": "string",
+    "career": (
+        "array<struct<season:int,phase:string,team:string,games:bigint,minutes:bigint,"
+        "points:bigint>>"
+    ),
+}
 GAME_RESULTS: Columns = {
     "phase": "string",
     "game_date": "date",
@@ -118,6 +145,7 @@ CALLER_SKETCHES: Columns = {
     **typed("binary", "keys", "ips"),
 }
 SEEN_CALLS: Columns = {"call_id": "bigint", "called_at": "timestamp"}
+CALL_ANSWERS: Columns = {**SEEN_CALLS, "route": "string", "key_id": "bigint", "is_valid": "boolean"}
 
 
 class _Declared:
@@ -166,6 +194,9 @@ class Warehouse:
     load_summaries = _Declared({"finished_at": "timestamp", **LOAD_SUMMARY})
 
     box_score_history = _Declared(HISTORY, "game_date")
+    rebuilt_box_scores = _Declared(REBUILT_BOX_SCORES, "game_date")
+    rebuilt_ratings = _Declared(RATINGS, "game_date")
+    left_out_lines = _Declared({**LINE_SOURCE, "reason": "string", **schemas.LINE})
     clean_box_scores = _Declared(schemas.BOX_SCORES, "game_date")
     failing_box_scores = _Declared({**schemas.BOX_SCORES, "rules": "array<string>"})
     player_games = _Declared(
@@ -179,6 +210,7 @@ class Warehouse:
         sorted_by=("row_no",),
     )
     game_documents = _Declared(GAME_DOCUMENTS, "game_date", file_format="json")
+    player_directory = _Declared(PLAYER_DIRECTORY, file_format="json")
     game_results = _Declared(GAME_RESULTS, "game_date")
     player_totals = _Declared(
         {**PLAYER_TOTALS, "season_start": "date"}, "season_start", bucketed_by="player_name"
@@ -190,7 +222,8 @@ class Warehouse:
         {"archetype": "int", "members": "bigint", "centre": "array<double>"}
     )
 
-    api_keys = _Declared(schemas.API_KEYS)
+    api_keys = _Declared(schemas.ISSUED_KEYS)
+    call_answers = _Declared(CALL_ANSWERS, "called_at", period="day")
     signups = _Declared(schemas.SIGNUPS, "requested_at", period="day")
     validated_calls = _Declared(SEEN_CALLS, "called_at", period="day")
     refused_calls = _Declared(schemas.API_CALLS, "called_at", period="day")

@@ -47,7 +47,7 @@ def test_the_first_signup_of_a_new_address_gets_the_stored_key(signups, keys, wa
     issued = [(email, key) for _, _, email, key in answers if key is not None]
     assert all(re.fullmatch("[A-Za-z0-9]{30,40}", key) for _, key in issued)
     stored = warehouse.api_keys.read()
-    assert_same_rows(stored.drop("key_id"), issued + [entry[1:] for entry in ENTRIES])
+    assert_same_rows(stored[["email", "api_key"]], issued + [entry[1:] for entry in ENTRIES])
     assert stored.select("key_id").distinct().count() == 5
 
 
