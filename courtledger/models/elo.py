@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.session import task_slots
+from courtledger.session import ship_library, task_slots
 from courtledger.stats.games import both_sides, games, with_short_names
 from courtledger.storage.scratch import LoopState
 
@@ -36,6 +36,7 @@ def elo_history(box_scores: DataFrame) -> DataFrame:
 
     All games of a date use the ratings from before that date.
     """
+    ship_library(box_scores.sparkSession)
     sides = LoopState(
         both_sides(games(with_short_names(box_scores))).selectExpr(
             "team", "opponent", "unix_date(game_date) AS day", "(1 + signum(margin)) / 2 AS score",
