@@ -123,8 +123,8 @@ def _search_shard(texts: pa.Array, known: pa.ListArray, windows: _Windows) -> pa
     known, known_offsets = arrays.unnest(known)
     base = doc_starts[arrays.owners_of(known_offsets)]
     firsts, ends = arrays.merge_intervals(
-        np.concatenate([places, base + known.field("first_word").to_numpy()]),
-        np.concatenate([places + windows.lengths[found], base + known.field("end_word").to_numpy()]),
+        np.append(places, base + known.field("first_word").to_numpy()),
+        np.append(places + windows.lengths[found], base + known.field("end_word").to_numpy()),
     )
     docs = np.searchsorted(doc_starts, firsts, side="right") - 1
     spans = arrays.struct_of(

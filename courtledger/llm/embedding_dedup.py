@@ -48,9 +48,8 @@ def embedding_groups(
     members = rows.select(key.alias("key"), F.col(id_col).alias("id"), vector.alias("vector"))
     members = members.where("key IS NOT NULL")
     with workspace(rows.sparkSession) as scratch:
-        distinct = scratch.pin(
-            members.groupBy("key", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-        )
+        equal = members.groupBy("key", "vector")
+        distinct = scratch.pin(equal.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
         graphs = scratch.pin(_index(_dealt(distinct, shard_values), min_cosine))
         found = scratch.pin(_search(graphs, min_cosine, audit))
         recall = found.agg(F.min("recall")).first()[0]
@@ -128,8 +127,8 @@ def _search(graphs: DataFrame, min_cosine: float, audit: Audit) -> DataFrame:
             }
         )
 
-    kinds = dict(graphs.dtypes)
-    schema = f"key {kinds['key']}, id {kinds['id']}, root {kinds['id']}, links bigint, recall double"
+    key_type, id_type = (kind for _, kind in graphs.select("key", "id").dtypes)
+    schema = f"key {key_type}, id {id_type}, root {id_type}, links bigint, recall double"
     return (
         graphs.withColumn("other", F.expr("explode(sequence(0, shards - 1))"))
         .withColumns({"low": F.least("shard", "other"), "high": F.greatest("shard", "other")})

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from courtledger.operators.graph import connected_components
 from courtledger.operators.keyed import join_lookup
-from courtledger.session import defaults
-from courtledger.storage.scratch import Scratch, pin
+from courtledger.session import defaults, ship_library
+from courtledger.storage.scratch import LoopState, Scratch
 
 Outputs = Callable[[Column], Mapping[str, Column]]
 
@@ -22,6 +22,7 @@ _DROP_SPENT_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Scratch]:
     """Room in the shared folder for an operator's intermediate tables, freed when it is done."""
+    ship_library(spark)
     with defaults(spark, _DROP_SPENT_SHUFFLES), Scratch(spark) as scratch:
         yield scratch
 
@@ -45,11 +46,13 @@ def with_outputs(rows: DataFrame, found: Column, outputs: Outputs) -> DataFrame:
 def join_outputs(rows: DataFrame, key: Column, found: DataFrame, outputs: Outputs) -> DataFrame:
     """Look each row up in ``found``, which has one row per ``key``, and add derived columns.
 
-    ``outputs`` gets the matching row as a struct, or null where there is none.
+    ``outputs`` gets the matching row as a struct, or null where there is none. If ``found`` is an
+    aggregate by ``key`` and none of the outputs is used, Spark leaves the join out.
     """
     name = _unused_name(rows)
-    joined = rows.join(found.select(F.struct("*").alias(name)), key == F.col(name)["key"], "left")
-    return joined.withColumns(dict(outputs(F.col(name)))).drop(name)
+    lookup = found.select(F.col("key").alias(f"{name}key"), F.struct("*").alias(name))
+    joined = rows.join(lookup, key == F.col(f"{name}key"), "left")
+    return joined.withColumns(dict(outputs(F.col(name)))).drop(*lookup.columns)
 
 
 def fold_blocks(
@@ -65,9 +68,13 @@ def fold_blocks(
     so a step may broadcast its block however large ``side`` is.
     """
     blocks = (side.agg(F.sum(weight)).first()[0] or 0) // limit + 1
-    for number in range(blocks):
-        block = side.where(F.pmod(F.xxhash64(*side.columns), blocks) == number)
-        rows = step(pin(rows) if number else rows, block)
+    block_of = F.pmod(F.xxhash64(*side.columns), blocks)
+    rows = step(rows, side.where(block_of == 0))
+    if blocks > 1:
+        so_far = LoopState(rows)
+        for number in range(1, blocks):
+            so_far.advance(step(so_far.rows, side.where(block_of == number)))
+        rows = so_far.rows
     return rows
 
 
@@ -89,7 +96,8 @@ def with_group(rows: DataFrame, id_col: str, components: DataFrame) -> DataFrame
 
 
 def _unused_name(rows: DataFrame) -> str:
-    name, taken = "found", {column.lower() for column in rows.columns}
-    while name in taken:
+    """A name that no column of ``rows`` starts with."""
+    name = "found"
+    while any(column.lower().startswith(name) for column in rows.columns):
         name += "_"
     return name

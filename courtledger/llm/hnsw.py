@@ -37,7 +37,7 @@ class SmallWorld:
 
     @classmethod
     def build(cls, vectors: np.ndarray, follow_from: float) -> SmallWorld:
-        """Index at least one vector. Those within the cosine ``follow_from`` of a node follow it."""
+        """Index one vector or more. Those within a cosine ``follow_from`` of a node follow it."""
         sizes = [len(vectors)]
         while sizes[-1] > LINKS:
             sizes.append(sizes[-1] // LINKS)
@@ -58,7 +58,8 @@ class SmallWorld:
         queries = queries.astype(np.float32)
         nodes = np.flatnonzero(self.hubs == np.arange(len(self.hubs)))
         if beam >= len(nodes):
-            return _unpack(np.sort(self._entries(queries, np.tile(nodes, (len(queries), 1)))))
+            cosines = queries @ self.vectors[nodes].T
+            return nodes[np.argsort(-cosines)], -np.sort(-cosines)
         seeds = np.zeros((len(queries), 1), np.int32)
         for links in reversed(self.layers[1:]):
             seeds, _ = self._explore(queries, seeds, links, 1)
@@ -80,7 +81,8 @@ class SmallWorld:
             best[nearest] |= 1
             if (done := current & 1 == 1).any():
                 finished[rows[done]] = best[done, :beam]
-                rows, best, queries, current = (part[~done] for part in (rows, best, queries, current))
+                rows, queries = rows[~done], queries[~done]
+                best, current = best[~done], current[~done]
             near = links[current.astype(np.int32) >> 1]
             fresh = np.where(seen[rows[:, None], near], NO_NODE, near)
             seen[rows[:, None], near] = True
@@ -106,7 +108,8 @@ class SmallWorld:
         among = queries @ queries.T
         close = np.tril(among >= follow_from, -1)
         for row in np.flatnonzero(close.any(axis=1) & (self.hubs[batch] == batch)):
-            self.hubs[batch[row]] = batch[close[row] & (self.hubs[batch] == batch)].min(initial=batch[row])
+            close_nodes = batch[close[row] & (self.hubs[batch] == batch)]
+            self.hubs[batch[row]] = close_nodes.min(initial=batch[row])
 
         np.fill_diagonal(among, -np.inf)
         for links, candidates in found:
@@ -145,7 +148,8 @@ class SmallWorld:
         shadowed = candidates == NO_NODE
         for at in range(candidates.shape[1]):
             shadowed[:, at + 1 :] |= shadows[:, at, at + 1 :] & ~shadowed[:, at, None]
-        return np.take_along_axis(candidates, np.argsort(shadowed, kind="stable")[:, :count], axis=1)
+        preferred = np.argsort(shadowed, kind="stable")[:, :count]
+        return np.take_along_axis(candidates, preferred, axis=1)
 
 
 def _unpack(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

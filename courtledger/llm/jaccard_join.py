@@ -83,14 +83,15 @@ def jaccard_groups(
         shared = docs.sparkSession.sparkContext.broadcast(ShingleOrders.of(texts, shingle_words))
         with Scratch(docs.sparkSession) as briefly:
             sketches = briefly.pin(_sketches(texts, shared, threshold))
-            sizes = pin(sketches.select("key", "size").distinct())
+            sizes = pin(sketches.select("key", "size")).dropDuplicates(["key"])
             sets = sketches.where("size > 0 AND id IS NOT NULL")
             firsts = briefly.pin(sets.groupBy("digest").agg(F.min("id").alias("first")))
             ranked = join_lookup(sets, firsts, ["digest"])
             copies = scratch.pin(ranked.where("id != first").selectExpr("id AS a", "first AS b"))
             holders = _holders(ranked.where("id = first"), threshold, briefly)
             holders = scratch.pin(_with_leader(holders, threshold))
-        profiles = scratch.pin(_profiles(having_keys(texts, holders, ["id"]), shared, threshold, orders))
+        suspects = having_keys(texts, holders, ["id"])
+        profiles = scratch.pin(_profiles(suspects, shared, threshold, orders))
 
         links = _verified(_pairs_with_leaders(holders, threshold), profiles, threshold)
         so_far = connected_components(links.union(copies))
@@ -201,7 +202,8 @@ def _profiles(texts: DataFrame, shared: Broadcast, threshold: _Threshold, orders
     def profile(chunk: pa.Array) -> pa.StructArray:
         sets = shared.value.token_sets(chunk)
         return struct_of(
-            tokens=pa.array(sets, _TOKENS), prefixes=pa.array(map(prefixes, sets), pa.list_(_TOKENS))
+            tokens=pa.array(sets, _TOKENS),
+            prefixes=pa.array(map(prefixes, sets), pa.list_(_TOKENS)),
         )
 
     found = chunked_udf(profile, "struct<tokens: array<bigint>, prefixes: array<array<bigint>>>")
@@ -213,7 +215,7 @@ def _verified(pairs: DataFrame, profiles: DataFrame, threshold: _Threshold) -> D
     pairs = pairs.distinct()
     for end in "ab":
         pairs = join_lookup(pairs, profiles.toDF(end, f"of_{end}"), [end], "inner")
-    meet = F.expr("forall(zip_with(of_a.prefixes, of_b.prefixes, (x, y) -> arrays_overlap(x, y)), x -> x)")
+    meetings = F.zip_with("of_a.prefixes", "of_b.prefixes", F.arrays_overlap)
     one, other = F.col("of_a.tokens"), F.col("of_b.tokens")
-    sizes = (F.size(tokens).cast("bigint") for tokens in (F.array_intersect(one, other), one, other))
-    return pairs.where(F.when(meet, threshold.reached(*sizes))).select("a", "b")
+    sizes = (F.size(part).cast("bigint") for part in (F.array_intersect(one, other), one, other))
+    return pairs.where(F.when(F.array_min(meetings), threshold.reached(*sizes))).select("a", "b")

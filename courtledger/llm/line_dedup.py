@@ -36,7 +36,11 @@ class BlockRule:
 
 
 def remove_common_blocks(
-    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", rule: BlockRule = BlockRule()
+    docs: DataFrame,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    rule: BlockRule = BlockRule(),
 ) -> DataFrame:
     """Rewrite the text, and add ``n_lines`` and ``removed_lines``, both of the original from 0.
 
@@ -91,11 +95,12 @@ def _partners(originals: DataFrame, rule: BlockRule) -> DataFrame:
         "key", "rank", "posexplode(arrays_zip(hashes, lengths)) AS (place, line)"
     ).selectExpr("key", "rank", "place", "line.hashes AS hash", "line.lengths AS chars")
     # A stretch is a run of lines that were all seen before. No common block is longer than its own.
+    in_order = Window.partitionBy("key").orderBy("place")
     stretch = Window.partitionBy("key", "stretch")
     seen_before = (
         join_lookup(lines, shared, ["hash"], "inner")
         .where("holder < rank")
-        .withColumn("stretch", F.expr("place - row_number() OVER (PARTITION BY key ORDER BY place)"))
+        .withColumn("stretch", F.col("place") - F.row_number().over(in_order))
         .withColumns(
             {
                 "stretch_chars": F.sum("chars").over(stretch),

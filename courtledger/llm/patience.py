@@ -38,8 +38,8 @@ def align(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[Match]:
         if not (left and right):
             continue
         in_old, in_new = _unique_places(old, left), _unique_places(new, right)
-        chain = _longest_chain([(at, in_new[item]) for item, at in in_old.items() if item in in_new])
-        if chain:
+        in_both = [(at, in_new[item]) for item, at in in_old.items() if item in in_new]
+        if chain := _longest_chain(in_both):
             matches += chain
             posts = [(left.start - 1, right.start - 1), *chain, (left.stop, right.stop)]
             gaps += [(range(a + 1, c), range(b + 1, d)) for (a, b), (c, d) in pairwise(posts)]

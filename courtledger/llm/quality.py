@@ -102,7 +102,8 @@ def _measure(texts: pa.Array) -> pa.ListArray:
 
 def _byte_statistics(texts: Texts) -> dict[str, np.ndarray]:
     sizes = np.diff(texts.offsets)
-    counts = [np.bincount(text, minlength=256) for text in np.split(texts.data, texts.offsets[1:-1])]
+    each = np.split(texts.data, texts.offsets[1:-1])
+    counts = [np.bincount(text, minlength=256) for text in each]
     shares = np.array(counts) / np.maximum(sizes, 1)[:, None]
     return {
         **{name: shares[:, list(members)].sum(axis=1) for name, members in _BYTE_CLASSES.items()},

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,7 +106,8 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def minimax_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 16 shards of nearly equal bytes, with equal texts together."""
     return assign_shards(load(spark, data_dir, "documents"), shards=16).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id", "size", "text_crc32", "'bytes' AS law",
+        "shard", "slot", "int(NULL) AS grown_shard",
     )
 
 
@@ -115,7 +118,7 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The identifiers in every document, and the spans of those and of the terms that reveal them."""
+    """The spans of every document's identifiers, and of the terms that reveal them."""
     kinds = [detector.kind for detector in IDENTIFIERS]
 
     def spans_of(*wanted: str) -> Column:
@@ -132,6 +135,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def statement(name: str) -> str:
+    """The DuckDB statement that gives the same result as the query of that name."""
+    return (resources.files(__package__) / f"{name}.sql").read_text(encoding="utf-8")
+
+
 def _count(values: Column | str) -> Column:
     return F.size(values).cast("bigint")
 

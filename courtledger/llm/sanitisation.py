@@ -120,9 +120,10 @@ def _revealing_terms(
 ) -> DataFrame:
     """``(term, kind)`` for each word that must be generalised or removed."""
     entities = mentions.groupBy("entity").agg(F.count_distinct("row_no").alias("with_entity"))
+    recurring = entities.where(F.col("with_entity") >= min_support)
     words_and_stems = F.explode(F.array_union("context", F.transform("context", _stem)))
     pairs = scratch.pin(
-        join_lookup(mentions, entities.where(F.col("with_entity") >= min_support), ["entity"], "inner")
+        join_lookup(mentions, recurring, ["entity"], "inner")
         .select("entity", "with_entity", "row_no", words_and_stems.alias("term"))
         .groupBy("entity", "with_entity", "term")
         .agg(F.count_distinct("row_no").alias("with_both"))
@@ -173,8 +174,9 @@ def _occurrences(texts: DataFrame, terms: DataFrame) -> DataFrame:
             words = Words(batch["text"], AT_PUNCTUATION)
             found = np.flatnonzero(sieve.value.admits(fingerprints(words.vocabulary))[words.codes])
             spelled = words.vocabulary.take(words.codes[found]).cast(pa.string())
-            columns = [batch["key"].take(words.owners[found]), spelled, *words.character_spans(found)]
-            yield pa.record_batch(columns, ["key", "term", "start", "end"])
+            keys = batch["key"].take(words.owners[found])
+            starts, ends = words.character_spans(found)
+            yield pa.record_batch([keys, spelled, starts, ends], ["key", "term", "start", "end"])
 
     schema = f"key {dict(texts.dtypes)['key']}, term string, start bigint, end bigint"
     suspects = map_chunks(texts, locate, schema)

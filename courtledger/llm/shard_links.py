@@ -14,6 +14,8 @@ FIRST_BEAM = 16
 # Covers the rounding of the graph's single precision. Links are decided in double precision.
 _ANGLE_MARGIN = 0.005
 
+PairBlocks = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Audit:
@@ -37,7 +39,7 @@ class Shard:
         radius = np.zeros(len(vectors))
         to_hub = np.vecdot(vectors, vectors[graph.hubs])
         np.maximum.at(radius, graph.hubs, np.arccos(np.clip(to_hub, -1, 1)))
-        # By the triangle inequality, a query at a lower cosine to a node links with none of its cell.
+        # By the triangle inequality, a query at a lower cosine to a node misses its whole cell.
         self._in_reach = np.cos(np.minimum(np.arccos(min_cosine) + radius + _ANGLE_MARGIN, np.pi))
 
     def cell(self, node: int) -> np.ndarray:
@@ -59,8 +61,8 @@ class Shard:
         truths = [self._cells_by_brute_force(sample) for sample in samples]
         beam = FIRST_BEAM
         while True:
-            found = (set(map(tuple, self.cells_near(sample, beam).tolist())) for sample in samples)
-            recall = min(1 - len(true - hits) / max(len(true), 1) for true, hits in zip(truths, found))
+            found = (self.cells_near(sample, beam) for sample in samples)
+            recall = min(map(_recall, found, truths))
             if recall >= audit.min_recall or beam >= len(self.vectors):
                 return beam, recall
             beam += beam // 2
@@ -79,7 +81,7 @@ class Shard:
         return found
 
 
-def link_shards(shards: list[Shard], audit: Audit) -> tuple[Iterator[tuple[np.ndarray, ...]], float]:
+def link_shards(shards: list[Shard], audit: Audit) -> tuple[PairBlocks, float]:
     """The links inside one shard or between two, in blocks, and the lowest audited recall.
 
     Every vector searches the other shard's graph. Two cells that either side brings together are
@@ -101,7 +103,11 @@ def link_shards(shards: list[Shard], audit: Audit) -> tuple[Iterator[tuple[np.nd
     return _verify(one, other, np.unique(cell_pairs, axis=0)), min(recalls)
 
 
-def _verify(one: Shard, other: Shard, cell_pairs: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+def _recall(found: np.ndarray, true: set[tuple[int, int]]) -> float:
+    return 1 - len(true - set(map(tuple, found.tolist()))) / max(len(true), 1)
+
+
+def _verify(one: Shard, other: Shard, cell_pairs: np.ndarray) -> PairBlocks:
     for node, other_node in cell_pairs.tolist():
         left, right = one.cell(node), other.cell(other_node)
         for rows, columns in _close_pairs(one.vectors[left], other.vectors[right], one.min_cosine):
@@ -112,7 +118,7 @@ def _verify(one: Shard, other: Shard, cell_pairs: np.ndarray) -> Iterator[tuple[
                 yield left[rows[once]], right[columns[once]]
 
 
-def _close_pairs(left: np.ndarray, right: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, ...]]:
+def _close_pairs(left: np.ndarray, right: np.ndarray, least: float) -> PairBlocks:
     """The rows and columns whose cosine is at least ``least``, a million comparisons at a time."""
     step = max((1 << 20) // len(right), 1)
     for start in range(0, len(left), step):

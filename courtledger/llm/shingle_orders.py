@@ -25,7 +25,7 @@ _HASH_BITS, _MAX_GRADE = 59, 15
 
 @dataclass(frozen=True)
 class ShingleOrders:
-    """Orders of the shingles of ``width`` words: by grade, and within it by a hash for each order."""
+    """Orders of the shingles of ``width`` words: by grade, then by each order's own hash."""
 
     width: int
     grades: np.ndarray

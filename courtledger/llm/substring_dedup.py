@@ -49,7 +49,7 @@ def remove_repeats(
     min_bytes: int = 400,
     shard_passages: int = 1024,
 ) -> DataFrame:
-    """Add ``removed_spans``, maximal ``(start, end)`` ranges of UTF-8 bytes, and the ``kept`` bytes.
+    """Add ``removed_spans``, maximal ``(start, end)`` ranges of UTF-8 bytes, and those ``kept``.
 
     A byte is removed if it lies in a string of ``min_bytes`` that also starts anywhere else, in
     the same document or another. All occurrences go, overlapping ones too. A cut may divide a
@@ -61,7 +61,7 @@ def remove_repeats(
     key, content = row_key(id_col, text_col), F.coalesce(text_col, F.lit("")).cast("binary")
     plan = _Plan(min_bytes, 3 * min_bytes // 4, shard_passages)
     with workspace(docs.sparkSession) as scratch:
-        found = _repeated_ranges(docs.select(key.alias("key"), content.alias("text")), plan, scratch)
+        found = _repeated_ranges(docs.select(key, content).toDF("key", "text"), plan, scratch)
         gathered = found.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
         spans = pin(gathered.select("key", chunked_udf(_merged, _SPANS)("ranges").alias("spans")))
 
@@ -77,11 +77,11 @@ def remove_repeats(
 
 
 def _repeated_ranges(texts: DataFrame, plan: _Plan, scratch: Scratch) -> DataFrame:
-    """Ranges ``(key, start, end)`` that cover just the repeated windows of ``texts (key, text)``."""
+    """``(key, start, end)`` that cover just the repeated windows of ``texts (key, text)``."""
     with Scratch(texts.sparkSession) as briefly:
         passages = briefly.pin(_passages(texts, plan))
-        recurring = passages.groupBy("anchor").agg(F.expr("sum(IF(periodic, 2, 1)) AS uses"))
-        suspects = scratch.pin(join_lookup(passages, recurring.where("uses > 1"), ["anchor"], "semi"))
+        uses = passages.groupBy("anchor").agg(F.expr("sum(IF(periodic, 2, 1)) AS uses"))
+        suspects = scratch.pin(join_lookup(passages, uses.where("uses > 1"), ["anchor"], "semi"))
     distinct = scratch.pin(
         suspects.groupBy("anchor", "digest")
         .agg(F.count("*").alias("copies"), F.min(F.struct("key", "start", "end")).alias("example"))
@@ -100,7 +100,8 @@ def _repeated_ranges(texts: DataFrame, plan: _Plan, scratch: Scratch) -> DataFra
     matches = matches.union(_long_matches(loaded.where(~crowded), plan))
     if not loaded.where(crowded).isEmpty():
         pieces = loaded.where(crowded).selectExpr("digest AS key", "text")
-        matches = matches.union(_repeated_ranges(pieces, replace(plan, slack=plan.slack // 6), scratch))
+        finer = replace(plan, slack=plan.slack // 6)
+        matches = matches.union(_repeated_ranges(pieces, finer, scratch))
     by_passage = matches.groupBy("digest").agg(F.expr("collect_set(struct(low, high)) AS ranges"))
     return (
         join_lookup(suspects, scratch.pin(by_passage), ["digest"], "inner")
@@ -175,7 +176,7 @@ def _long_matches(passages: DataFrame, plan: _Plan) -> DataFrame:
 
 
 def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[tuple]]:
-    """Gather rows that are sorted by anchor into shards of whole anchors and about ``size`` rows."""
+    """Gather rows, sorted by anchor, into shards of whole anchors and about ``size`` rows."""
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     shard: list[tuple] = []
     for _, group in groupby(rows, key=itemgetter(0)):
@@ -195,7 +196,9 @@ def _merged(range_lists: pa.ListArray) -> pa.ListArray:
     return arrays.lists_of(arrays.struct_of(start=starts, end=ends), owners, len(range_lists))
 
 
-def _merge_within(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+def _merge_within(
+    owners: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Merge the intervals of each owner; the result is sorted by owner and start."""
     starts, ends = arrays.merge_intervals(owners << 32 | starts, owners << 32 | ends)
     return starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.llm.arrays import mix, offsets_of, owners_of, ranges, run_heads, unnest
+from courtledger.session import ship_library
 
 CHUNK_BYTES = 1 << 21
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -67,7 +68,8 @@ class Texts:
 
     def without(self, starts: np.ndarray, ends: np.ndarray) -> Texts:
         """The texts less the byte ranges, which are sorted, disjoint and each inside one text."""
-        stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(self.data))
+        edges = np.column_stack([starts, ends]).ravel()
+        stretches = np.diff(edges, prepend=0, append=len(self.data))
         kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
         removed_before = offsets_of(ends - starts)[np.searchsorted(starts, self.offsets)]
         return Texts(self.data[kept], self.offsets - removed_before)
@@ -151,7 +153,7 @@ def chunked_udf(
 
     It is declared non-deterministic only so that the optimiser never evaluates it twice.
     """
-    _bound_arrow_batches(SparkSession.active())
+    _prepare_workers(SparkSession.active())
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = chunks(columns[0], limit)
@@ -167,7 +169,7 @@ def map_chunks(
     limit: int = CHUNK_BYTES,
 ) -> DataFrame:
     """``mapInArrow`` over batches whose column ``text`` has about ``limit`` bytes."""
-    _bound_arrow_batches(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return function(batch[part] for batch in batches for part in chunks(batch["text"], limit))
@@ -185,7 +187,8 @@ def without_spans(text: Column, spans: Column) -> Column:
     return chunked_udf(cut, "binary")(text, spans)
 
 
-def _bound_arrow_batches(spark: SparkSession) -> None:
-    """Spark's default batch suits short rows. With documents, it is most of a worker's memory."""
+def _prepare_workers(spark: SparkSession) -> None:
+    ship_library(spark)
+    # Spark's default batch suits short rows. With documents, it is most of a worker's memory.
     if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
         spark.conf.set(_ARROW_BATCH_BYTES, 2 * CHUNK_BYTES)

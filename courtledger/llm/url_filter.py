@@ -75,7 +75,7 @@ def _sound_rules(rules: DataFrame) -> DataFrame:
 
 
 def _keys_like(rules: DataFrame) -> Column:
-    """A page's keys: one for each verdict, number of host labels and path length that a rule has."""
+    """A page's keys: one per verdict, number of host labels and path length that a rule has."""
     shape = F.struct(
         "verdict", F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("length")
     )

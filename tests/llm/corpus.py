@@ -18,7 +18,8 @@ CLASHING = ("found", "FOUND_", "key", "id", "digest", "count", "start", "end", "
 def prose(seed: object, words: int) -> str:
     """Random words that share no phrase with those of another seed."""
     draw = random.Random(str(seed))
-    return " ".join("".join(draw.choices("aeioubdklmnrsté", k=draw.randint(3, 8))) for _ in range(words))
+    spelled = (draw.choices("aeioubdklmnrsté", k=draw.randint(3, 8)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def table(spark: SparkSession, rows: Iterable[tuple], id_col: str = "doc_id") -> DataFrame:

@@ -65,7 +65,8 @@ def test_the_index_locates_every_occurrence(symbols, phrase):
     symbols = [1, 2, 3, 4, *symbols]
     padded = np.array([[PADDING] * (4 - len(phrase)) + phrase])
     _, places = FMIndex(np.array(symbols, np.uint8)).occurrences(padded)
-    assert sorted(places) == [at for at in range(len(symbols)) if symbols[at:][: len(phrase)] == phrase]
+    expected = [at for at in range(len(symbols)) if symbols[at : at + len(phrase)] == phrase]
+    assert sorted(places) == expected
 
 
 def test_the_query_matches_a_scan(spark, sample):
@@ -81,7 +82,8 @@ def test_the_query_matches_a_scan(spark, sample):
 
 def test_shard_and_block_sizes_change_nothing(spark):
     draw = random.Random(1)
-    babble = [" ".join(draw.choices(["a", "B", "é,", "d"], k=draw.randint(0, 60))) for _ in range(72)]
+    words = ["a", "B", "é,", "d"]
+    babble = [" ".join(draw.choices(words, k=draw.randint(0, 60))) for _ in range(72)]
     texts, items = babble[:60], [text[:16] for text in babble[60:]] + ["d d"]
     found = find_contamination(
         numbered(spark, texts),
@@ -104,7 +106,8 @@ def test_contaminated_documents_go_and_smaller_hits_are_cut_out(spark):
     at_the_limit, just_below = f"{item} {prose(1, 247)}", f"né {item} {prose(2, 247)}"
     docs = numbered(spark, [at_the_limit, just_below, "clean", None])
     kept = decontaminate(find_contamination(docs, numbered(spark, [item], "item_id")))
-    assert [row["text"] for row in records(kept, "doc_id")] == [f"né  {prose(2, 247)}", "clean", None]
+    texts = [row["text"] for row in records(kept, "doc_id")]
+    assert texts == [f"né  {prose(2, 247)}", "clean", None]
 
 
 def test_odd_rows(spark):

@@ -21,6 +21,10 @@ def table(spark, rows):
     return spark.createDataFrame(pa.table({"vec_id": ids, "embedding": vectors}))
 
 
+def links_and_components(rows):
+    return [(row["n_links"], row["component_id"]) for row in rows]
+
+
 def test_the_graph_finds_nearest_neighbours_among_clusters():
     draw = np.random.default_rng(0)
     centres = draw.standard_normal((40, 24))
@@ -44,14 +48,15 @@ def test_the_beam_is_widened_until_the_audit_passes():
 def test_links_and_components_against_brute_force(spark):
     draw = np.random.default_rng(1)
     originals = draw.standard_normal((3000, 48))
-    near_threshold = originals[draw.integers(0, 600, 1200)] + 0.45 * draw.standard_normal((1200, 48))
+    near_threshold = originals[draw.integers(0, 600, 1200)]
+    near_threshold += 0.45 * draw.standard_normal((1200, 48))
     crowd = originals[-1] + 0.3 * draw.standard_normal((1000, 48))
     vectors = draw.permutation(np.vstack([originals, near_threshold, crowd, crowd[[0] * 800]]))
     linked = unit(vectors) @ unit(vectors).T >= 0.9
     np.fill_diagonal(linked, False)
 
     rows = records(embedding_groups(table(spark, enumerate(vectors))), "vec_id")
-    n_links, components = (np.array([row[name] for row in rows]) for name in ("n_links", "component_id"))
+    n_links, components = np.array(links_and_components(rows)).T
     true_links, sparse = linked.sum(axis=1), linked.sum(axis=1) < 20
     assert (n_links <= true_links).all() and n_links.sum() % 2 == 0
     assert n_links.sum() > 0.99 * true_links.sum()
@@ -88,7 +93,7 @@ def test_odd_rows_and_the_threshold(spark):
     ]
     given = corpus.with_clashes(table(spark, [row for row, _ in vectors]), "n_links", "kept")
     rows = records(embedding_groups(given), "vec_id")
-    assert [(row["n_links"], row["component_id"]) for row in rows] == [found for _, found in vectors]
+    assert links_and_components(rows) == [found for _, found in vectors]
     assert corpus.clashes_survive(rows)
 
 

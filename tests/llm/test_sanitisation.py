@@ -45,6 +45,10 @@ def plain_spans(text):
     return sorted(found, key=lambda span: span[1])
 
 
+def spans_of(row):
+    return [tuple(span.values()) for span in row["spans"]]
+
+
 def revealing_words(texts):
     """The default thresholds, applied to counts taken one document at a time."""
     with_term, with_entity, with_both = Counter(), Counter(), Counter()
@@ -71,7 +75,7 @@ def revealing_words(texts):
 @given(st.lists(st.sampled_from([*"a_@.-+ (é", "1", "25", "256", "4111", "1111", "b.c", "1.2"])))
 def test_detectors_equal_their_plain_definitions(pieces):
     text = "".join(pieces)
-    found = [(detector.kind, *hit.span()) for detector in IDENTIFIERS for hit in detector.find(text)]
+    found = [(each.kind, *hit.span()) for each in IDENTIFIERS for hit in each.find(text)]
     assert sorted(found, key=lambda span: span[1]) == plain_spans(text)
 
 
@@ -91,25 +95,29 @@ def test_the_query_matches_plain_counting(spark, sample, tmp_path):
     for row, text in zip(rows, texts, strict=True):
         base = [":".join(map(str, span)) for span in plain_spans(text)]
         assert row["base_sha256"] == hashlib.sha256(",".join(base).encode()).hexdigest()
-        assert all(row[f"n_{k}"] == sum(span.startswith(k) for span in base) for k in PLAIN_DEFINITIONS)
+        for kind in PLAIN_DEFINITIONS:
+            assert row[f"n_{kind}"] == sum(span.startswith(kind) for span in base)
         spans = row["spans"].split(",") if row["spans"] else []
         assert [span for span in spans if span in base] == base
         hidden = [m.span() for m in WORD.finditer(text) if m[0].encode().lower() in revealing]
-        assert [tuple(map(int, span.split(":")[1:])) for span in spans if span not in base] == hidden
+        added = [span.split(":") for span in spans if span not in base]
+        assert [(int(start), int(end)) for _, start, end in added] == hidden
 
 
 def test_revealing_terms_are_generalised_or_removed_wherever_they_stand(spark):
-    letters = [f"{prose(n, 9)} ask Zyxwa Marlowe at zm@example.org {prose(-n - 1, 9)}" for n in range(30)]
+    signature = "ask Zyxwa Marlowe at zm@example.org"
+    letters = [f"{prose(n, 9)} {signature} {prose(-n - 1, 9)}" for n in range(30)]
     others = [f"ask at the market {prose(n + 100, 9)}" for n in range(170)]
     rows = records(sanitise(numbered(spark, ["né ZYXWA, Marlowe", *letters, *others])), "doc_id")
     assert rows[0]["sanitised"] == "né [REMOVED], Mar*"
-    assert [tuple(span.values()) for span in rows[0]["spans"]] == [("removed", 3, 8), ("generalised", 10, 17)]
+    assert spans_of(rows[0]) == [("removed", 3, 8), ("generalised", 10, 17)]
     assert all(" ask [REMOVED] Mar* at [EMAIL] " in row["sanitised"] for row in rows[1:31])
     assert [row["sanitised"] for row in rows[31:]] == others
 
 
 def test_listed_phrases_are_protected_and_rare_company_is_no_evidence(spark):
-    texts = ["Grey Fever needs qilozan"] * 3 + ["grey fever in Uxby"] * 2 + ["needs rest in bed"] * 40
+    texts = ["Grey Fever needs qilozan"] * 3 + ["grey fever in Uxby"] * 2
+    texts += ["needs rest in bed"] * 40
     found = sanitise(numbered(spark, texts), detectors=[phrase_detector("illness", ["grey fever"])])
     expected = {"[ILLNESS] needs [REMOVED]", "[ILLNESS] in Uxby", "needs rest in bed"}
     assert {row["sanitised"] for row in records(found)} == expected
@@ -118,12 +126,12 @@ def test_listed_phrases_are_protected_and_rare_company_is_no_evidence(spark):
 def test_odd_rows(spark):
     long_text = "é " * 1_000_000 + "4111 1111 1111 1111"
     overlapping = "😀 1.2.3.4@a.b +1 (555) 555-0100"
-    docs = [(1, None), (2, ""), (3, overlapping), (3, overlapping), (4, long_text), (None, "9.9.9.9")]
+    docs = [(1, None), (2, ""), *[(3, overlapping)] * 2, (4, long_text), (None, "9.9.9.9")]
     given_docs = corpus.with_clashes(corpus.table(spark, docs), "spans", "sanitised")
     rows = records(sanitise(given_docs), "doc_id")
     tied = [("email", 2, 13), ("ip", 2, 9), ("phone", 14, 31)]
     expected = [[], [], tied, tied, [("card", 2_000_000, 2_000_019)], [("ip", 0, 7)]]
-    assert [[tuple(span.values()) for span in row["spans"]] for row in rows] == expected
+    assert list(map(spans_of, rows)) == expected
     assert [row["sanitised"] for row in rows[:3]] == [None, "", "😀 [EMAIL] [PHONE]"]
     assert corpus.clashes_survive(rows)
 

@@ -19,7 +19,7 @@ def least_capacity(sizes, shards):
     ends = np.array([0, *accumulate(sizes)])
     best = ends
     for _ in range(shards - 1):
-        best = np.array([np.maximum(best, end - ends)[: at + 1].min() for at, end in enumerate(ends)])
+        best = [np.maximum(best, end - ends)[: at + 1].min() for at, end in enumerate(ends)]
     return best[-1]
 
 
@@ -52,7 +52,8 @@ def test_the_query_is_optimal_and_even(spark, sample):
 @pytest.mark.parametrize("shards, copies", [(1, 0), (7, 0), (6, 150)])
 def test_reading_few_groups_at_a_time_finds_the_optimum(spark, shards, copies):
     draw = random.Random(shards)
-    texts = [f"{n}" + "é" * int(draw.paretovariate(1.5) * 9) for n in range(300)] + ["c" * 60] * copies
+    texts = [f"{n}" + "é" * int(draw.paretovariate(1.5) * 9) for n in range(300)]
+    texts += ["c" * 60] * copies
     draw.shuffle(texts)
     rows = records(assign_shards(numbered(spark, texts), shards, probe_bytes=300), "doc_id")
     assert_optimal(rows, texts, shards)

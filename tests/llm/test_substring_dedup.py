@@ -58,10 +58,8 @@ def assert_equal_windows_meet(texts, width, slack):
 @given(TEXTS)
 def test_matching_statistics_are_the_longest_matches_elsewhere(texts):
     suffixes = [text[at:] for text in texts for at in range(len(text))]
-    expected = [
-        max(n for n in range(len(own) + 1) if not n or sum(s.startswith(own[:n]) for s in suffixes) > 1)
-        for own in suffixes
-    ]
+    starts = Counter(own[: n + 1] for own in suffixes for n in range(len(own)))
+    expected = [sum(starts[own[: n + 1]] > 1 for n in range(len(own))) for own in suffixes]
     assert RunLengthIndex(Texts.of(pa.array(texts))).matching_statistics().tolist() == expected
 
 
@@ -77,7 +75,8 @@ def test_equal_windows_get_equal_anchors(texts, slack):
 
 
 def test_anchors_carry_on_through_a_long_text():
-    assert_equal_windows_meet(["".join(random.Random(0).choices("ab", k=60_000)) + "abc" * 20_000], 12, 9)
+    noise = "".join(random.Random(0).choices("ab", k=60_000))
+    assert_equal_windows_meet([noise + "abc" * 20_000], 12, 9)
 
 
 def test_the_query_matches_counting_every_window(spark, sample):
@@ -85,7 +84,8 @@ def test_the_query_matches_counting_every_window(spark, sample):
     rows = records(queries.substring_dedup(spark, str(sample)), "doc_id")
     for row, text, (spans, kept) in zip(rows, texts, count_every_window(texts, 400), strict=True):
         size = len(text.encode())
-        assert (row["n_bytes"], row["n_removed"], row["n_spans"]) == (size, size - len(kept), len(spans))
+        assert (row["n_bytes"], row["n_removed"]) == (size, size - len(kept))
+        assert row["n_spans"] == len(spans)
         assert row["kept_sha256"] == hashlib.sha256(kept).hexdigest()
 
 
@@ -104,7 +104,8 @@ def test_odd_rows(spark):
     shared = prose(1, 100).replace("é", "e")
     long_text = f"{prose(2, 150_000)}<{shared[:400]}>"
     docs = [(1, None), (2, ""), (3, prose(3, 90)), (3, prose(3, 90)), (4, shared[:400])]
-    docs += [(5, shared[:399]), (6, "a" * 400), (7, "b" * 401), (8, long_text), (None, "xy" * 50_000)]
+    docs += [(5, shared[:399]), (6, "a" * 400), (7, "b" * 401)]
+    docs += [(8, long_text), (None, "xy" * 50_000)]
     given_docs = corpus.with_clashes(corpus.table(spark, docs), "kept", "removed_spans")
     rows = records(remove_repeats(given_docs), "doc_id")
     assert outcome(rows) == list(count_every_window([text for _, text in docs], 400))

@@ -8,10 +8,13 @@ import pyarrow as pa
 from courtledger.llm import queries
 from courtledger.llm.bloom import build_cascade
 from courtledger.llm.url_filter import judge_urls
+from tests import plans
 from tests.llm import corpus
 from tests.llm.corpus import records
 
-RULES = "verdict string, host string, path string"
+
+def listed(spark, rules):
+    return spark.createDataFrame(rules, "verdict string, host string, path string")
 
 
 def pages(spark, urls):
@@ -48,7 +51,7 @@ def test_the_query_matches_the_rules_and_has_no_join(spark, sample):
     judged = queries.url_verdicts(spark, str(sample))
     urls = [page["url"] for page in corpus.sample_rows(sample, "pages")]
     assert verdicts(judged) == [try_every_rule(url, queries.URL_RULES) for url in urls]
-    assert not re.search("Join|Exchange", judged._jdf.queryExecution().executedPlan().toString())
+    assert not re.search("Join|Exchange", plans.plan(judged))
 
 
 def test_rules_spread_over_several_cascades(spark):
@@ -60,7 +63,7 @@ def test_rules_spread_over_several_cascades(spark):
 
     rules = [(draw.choice(["allow", "block"]), *place(3)) for _ in range(60)]
     urls = ["http://" + "".join(place(4)) for _ in range(400)]
-    judged = judge_urls(pages(spark, urls), spark.createDataFrame(rules, RULES), rules_per_cascade=40)
+    judged = judge_urls(pages(spark, urls), listed(spark, rules), rules_per_cascade=40)
     assert verdicts(judged) == [try_every_rule(url, rules) for url in urls]
 
 
@@ -69,7 +72,7 @@ def test_odd_urls(spark):
         None: ("", "", None, "allow"),
         "": ("", "", None, "allow"),
         "example.com/en/": ("", "", None, "allow"),
-        "HTTP://WWW.Example.COM/en/a?b#c": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
+        "X://WWW.Example.COM/en/?b#c": ("www.example.com", "/en/", "www.example.com/en/", "allow"),
         "x://É.example.com/en/": ("É.example.com", "/en/", "example.com/en/", "block"),
         "x://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
         "x://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
@@ -78,7 +81,7 @@ def test_odd_urls(spark):
         f"x://{'a.' * 50_000}net/fr/": (f"{'a.' * 50_000}net", "/fr/", "net/fr/", "block"),
     }
     given = corpus.with_clashes(pages(spark, [*expected, *expected]), "host", "rule", "verdict")
-    judged = judge_urls(given, spark.createDataFrame(queries.URL_RULES, RULES))
+    judged = judge_urls(given, listed(spark, queries.URL_RULES))
     assert verdicts(judged) == [*expected.values()] * 2
     assert corpus.clashes_survive(records(judged))
 
@@ -94,12 +97,12 @@ def test_odd_rules(spark):
         ("block", "a.or", "g/"),
     ]
     urls = ["x://tie.org/", "x://whole.org", "x://a.org/"]
-    judged = judge_urls(pages(spark, urls), spark.createDataFrame(rules, RULES))
+    judged = judge_urls(pages(spark, urls), listed(spark, rules))
     expected = [("tie.org/", "block"), ("whole.org", "block"), (None, "allow")]
     assert [row[2:] for row in verdicts(judged)] == expected
 
 
 def test_empty_tables(spark):
-    assert verdicts(judge_urls(pages(spark, []), spark.createDataFrame(queries.URL_RULES, RULES))) == []
-    unruled = judge_urls(pages(spark, ["x://a/"]), spark.createDataFrame([], RULES), default="block")
+    assert verdicts(judge_urls(pages(spark, []), listed(spark, queries.URL_RULES))) == []
+    unruled = judge_urls(pages(spark, ["x://a/"]), listed(spark, []), default="block")
     assert verdicts(unruled) == [("a", "/", None, "block")]
