@@ -17,7 +17,7 @@ _FIGURES = ("games", "minutes", "points")
 
 
 def publish_directory(warehouse: Warehouse) -> None:
-    """Replace the directory from the stored profiles, box scores and roster, which must be merged."""
+    """Replace the directory from the stored profiles, box scores and merged roster."""
     roster = warehouse.roster.read()
     profiles = last_per_key(warehouse.player_profiles.read(), ["player_id"], list(ARRIVAL))
     warehouse.player_directory.replace(

@@ -35,7 +35,9 @@ def rebuild_history(nightly: DataFrame, archive: DataFrame, warehouse: Warehouse
     are tried in the order of :data:`SOURCES`, and each in the order of its deliveries. Candidates
     without a date, team or name are set aside.
     """
-    stored = warehouse.box_scores.read().selectExpr(f"'{STORED}' AS source", "id AS source_id", *LINE)
+    stored = warehouse.box_scores.read().selectExpr(
+        f"'{STORED}' AS source", "id AS source_id", *LINE
+    )
     lacks = F.coalesce(*(F.when(F.isnull(name), f"missing_{name}") for name in PLAYER_GAME))
     with Scratch(warehouse.spark) as scratch:
         reported = [

@@ -138,8 +138,9 @@ def suggest_positions(box_scores: DataFrame, cutoff: date) -> DataFrame:
     )
 
     training = totals.where("past AND player_position IS NOT NULL")
-    commonest = training.groupBy("player_position").count().orderBy(F.desc("count"), "player_position")
-    positions = sorted(row["player_position"] for row in commonest.take(MAX_POSITIONS))
+    usage = training.groupBy("player_position").count()
+    commonest = usage.orderBy(F.desc("count"), "player_position").take(MAX_POSITIONS)
+    positions = sorted(row["player_position"] for row in commonest)
     labels = F.lit(positions).cast("array<string>")
     if len(positions) > 1:
         examples = training.where(F.col("player_position").isin(positions)).select(

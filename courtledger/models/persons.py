@@ -175,7 +175,10 @@ def _namesakes(weeks: DataFrame, people: DataFrame, box_scores: DataFrame) -> Da
     spells = pin(
         join_lookup(seasons, _claims(seasons, people), _TEAM_SEASON)
         .groupBy("name", "team", "claimed_by")
-        .agg(F.expr("flatten(collect_list(weeks)) AS weeks"), F.expr("collect_list(season) seasons"))
+        .agg(
+            F.flatten(F.collect_list("weeks")).alias("weeks"),
+            F.collect_list("season").alias("seasons"),
+        )
         .withColumn("spell", F.to_json(F.struct("name", "team", "claimed_by")))
     )
     careers = with_component(spells, "spell", connected_components(_trades(spells, box_scores)))
@@ -195,7 +198,7 @@ def _namesakes(weeks: DataFrame, people: DataFrame, box_scores: DataFrame) -> Da
 
 
 def _claims(seasons: DataFrame, people: DataFrame) -> DataFrame:
-    """Who a team's season is ``claimed_by``: the one of its name and team with the nearest years."""
+    """Who a team's season is ``claimed_by``: the one of that name and team nearest in years."""
     # A profile may count a season under the year in which it starts or the one in which it ends.
     gaps = (f"greatest(from_year - season - {shift}, season - to_year, 0)" for shift in (0, 1))
     return (

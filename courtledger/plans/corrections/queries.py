@@ -64,7 +64,8 @@ def linked_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(spark, data_dir).adopt("roster")
     table = sandbox.warehouse.box_scores
     linked = link_lines(sandbox.load("box_scores"), sandbox.load("roster"))
-    earlier = table.append(with_derived_stats(linked)).selectExpr("id", "player_id AS old_player_id")
+    table.append(with_derived_stats(linked))
+    earlier = table.read().selectExpr("id", "player_id AS old_player_id")
     corrections.merge_corrections(sandbox.load("box_score_updates"), sandbox.warehouse)
     return table.read().join(earlier, "id", "left").selectExpr(
         "id", "game_date", "team", "player_name", _CHANGE_TYPE,

@@ -10,7 +10,8 @@ WITH candidates AS MATERIALIZED (
     WHERE game_date IS NOT NULL AND team IS NOT NULL AND player_name IS NOT NULL
 ),
 unsound AS (
-    WITH box_scores AS (FROM candidates) SELECT id FROM ${box_score_audit} WHERE rule_name <> 'repeat'
+    WITH box_scores AS (FROM candidates)
+    SELECT id FROM ${box_score_audit} WHERE rule_name <> 'repeat'
 ),
 chosen AS MATERIALIZED (
     SELECT *, count(*) OVER (PARTITION BY game_date, team, player_name) AS candidate_count

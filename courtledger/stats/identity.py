@@ -90,7 +90,9 @@ def link_lines_then_and_now(lines: DataFrame, roster: DataFrame) -> DataFrame:
     entries = _roster_keys(active_players(roster)).selectExpr(
         *_NAME_KEYS, "id AS loaded_player_id", "received_at AS since"
     )
-    then = with_lowest_as_of(_line_keys(lines), entries, _NAME_KEYS, "loaded_player_id", "received_at")
+    then = with_lowest_as_of(
+        _line_keys(lines), entries, _NAME_KEYS, "loaded_player_id", "received_at"
+    )
     return link_lines(then.fillna(UNMATCHED, "loaded_player_id"), roster)
 
 

@@ -37,7 +37,7 @@ def with_validity(calls: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def with_answer(calls: DataFrame, registry: DataFrame) -> DataFrame:
-    """Add ``is_valid`` and the lowest ``key_id`` under which a call's key was issued by its time."""
+    """Add ``is_valid`` and the lowest ``key_id`` that held a call's key at its time."""
     entries = registry.withColumnRenamed("issued_at", "since")
     answered = with_lowest_as_of(calls, entries, ["api_key"], "key_id", "called_at")
     return answered.withColumn("is_valid", F.isnotnull("key_id"))

@@ -28,7 +28,7 @@ def season_win_shares(box_scores: DataFrame) -> DataFrame:
         .groupBy(season().alias("season"), "phase")
         .agg(F.expr("sum(t_pts) / sum(def_poss) AS usual"))
     )
-    lines = rated_lines(box_scores, Formulas.STANDARD).withColumn("season", season())
+    lines = rated_lines(box_scores, Formulas.STANDARD).where("player_name IS NOT NULL")
     per_win = MARGIN_PER_WIN * F.col("usual")
     added = F.col("points_produced") - MARGINAL_OFFENCE * F.col("usual") * F.col("total_poss")
     saved = MARGINAL_DEFENCE * F.col("usual") - F.col("def_rating") / 100
@@ -39,7 +39,8 @@ def season_win_shares(box_scores: DataFrame) -> DataFrame:
     # As a filter on the lines, this would be pushed down with a copy of every rating formula.
     counted = "FILTER (WHERE offence IS NOT NULL AND defence IS NOT NULL)"
     return (
-        join_lookup(lines.where("player_name IS NOT NULL AND def_poss > 0"), usual, ["season", "phase"])
+        join_lookup(lines.withColumn("season", season()), usual, ["season", "phase"])
+        .where("def_poss > 0")
         .withColumns(shares)
         .groupBy("season", "phase", "team", "player_name")
         .agg(

@@ -130,4 +130,5 @@ def _where_keys_may_be(table: Table, batch: DataFrame, keys: Sequence[str]) -> D
     if table.columns[keys[0]] != "bigint":
         return table.read()
     key = F.col(keys[0])
-    return table.read().where(key.between(*batch.agg(F.min(key), F.max(key)).first()) | key.isNull())
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    return table.read().where(key.between(lowest, highest) | key.isNull())

@@ -67,7 +67,8 @@ def test_ratios_and_links_follow_a_correction(spark, warehouse):
     warehouse.roster.append(roster(spark))
     warehouse.box_scores.append(link_lines(box_scores(spark, [line(), line()]), roster(spark)))
     moved, renamed = line(id=1, game_date=MAY, fgm=1, fga=2), line(id=2, player_name="Moss, Gale")
-    merged = updates(spark, (1, 1, moved), (2, 1, renamed), (3, 1, line(id=3, player_name="New, Io")))
+    unlisted = line(id=3, player_name="New, Io")
+    merged = updates(spark, (1, 1, moved), (2, 1, renamed), (3, 1, unlisted))
     corrections.merge_corrections(merged, warehouse)
     corrections.insert_missing_rows(updates(spark, (4, 1, line(id=4))), warehouse)
     assert_same_rows(

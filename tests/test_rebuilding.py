@@ -12,7 +12,7 @@ from tests.faults import stopped_before_writing
 def test_a_rebuild_takes_the_first_sound_candidate_or_else_the_first(spark, warehouse):
     # One point without a made shot does not add up.
     stored = [line(), line(player_name="Moss, Gale", pts=1), line(player_name="Bad, Al", pts=1)]
-    nightly = [line(mp=1), line(player_name="Moss, Gale", pts=1), line(player_name="Bad, Al", pts=1)]
+    nightly = [line(mp=1), *stored[1:]]
     archived = [line(player_name="Moss, Gale"), line(team=None), line(player_name="No comma")]
     warehouse.roster.append(roster(spark))
     warehouse.box_scores.append(box_scores(spark, [*stored, line(game_date=None)]))
@@ -58,5 +58,8 @@ def test_the_directory_joins_spellings_and_keeps_former_and_idle_players(spark,
 
     former, idle = sorted(warehouse.player_directory.read().collect())
     assert former[:-1] == (106, "Finn Cole", False, None, None, None, "00", DAY, "AAA")
-    assert former.career == [(2021, "regular", "ZZZ", 1, 0, None), (2022, "regular", "AAA", 2, 0, 5)]
+    assert former.career == [
+        (2021, "regular", "ZZZ", 1, 0, None),
+        (2022, "regular", "AAA", 2, 0, 5),
+    ]
     assert (idle.last_game, idle.career) == (None, [])

@@ -21,7 +21,8 @@ def query(spark, tmp_path):
 
     def query(name, lines=(), **tables):
         numbered = [{"id": no, **row} for no, row in enumerate(lines, 1)]
-        return catalog.queries()[name](spark, write_dataset(tmp_path, box_scores=numbered, **tables))
+        dataset = write_dataset(tmp_path, box_scores=numbered, **tables)
+        return catalog.queries()[name](spark, dataset)
 
     return query
 
@@ -38,14 +39,16 @@ def result(when, a, b, a_points, b_points):
 
 
 def test_order_by_game(query):
-    places = [(day(1), "A"), (day(0), "b"), (None, "Z"), (day(0), "B"), (day(0), None), (day(0), "B")]
+    places = [(day(1), "A"), (day(0), "b"), (None, "Z")]
+    places += [(day(0), "B"), (day(0), None), (day(0), "B")]
     ordered = query("order_by_game", [line(game_date=when, team=team) for when, team in places])
     assert [row["id"] for row in ordered.collect()] == [3, 5, 4, 6, 2, 1]
 
 
 def test_rolling_form(query):
-    played = [(0, 10, 1, 2), (0, None, 0, 0), (1, 20, 1, 2), (2, 30, 0, 4), (29, 0, 2, 2), (30, 2, 1, 2)]
-    lines = [line(game_date=day(d), pts=pts, fgm=fgm, fga=fga, mp=10) for d, pts, fgm, fga in played]
+    played = [(0, 10, 1, 2), (0, None, 0, 0), (1, 20, 1, 2)]
+    played += [(2, 30, 0, 4), (29, 0, 2, 2), (30, 2, 1, 2)]
+    lines = [line(game_date=day(d), pts=p, fgm=m, fga=a, mp=10) for d, p, m, a in played]
     lines += [line(player_name="Idle, Io", pts=None, mp=None), line(game_date=None)]
     assert_same_rows(
         query("rolling_form", lines).drop("player_name", "game_date"),
@@ -64,8 +67,9 @@ def test_rolling_form(query):
 def test_double_double_streaks(query):
     counts = [(10, 10, 0), (10, 10, 10), (10, 9, None), (10, None, 10), (11, 10, 0)]
     lines = [line(game_date=day(n), pts=a, trb=b, ast=c) for n, (a, b, c) in enumerate(counts)]
+    lines += [line(player_name="Idle, Io"), line(player_name=None)]
     assert_same_rows(
-        query("double_double_streaks", [*lines, line(player_name="Idle, Io"), line(player_name=None)]),
+        query("double_double_streaks", lines),
         [(ARI, 5, 4, 1, 2, day(0), day(1)), ("Idle, Io", 1, 0, 0, 0, None, None)],
     )
 
@@ -103,7 +107,9 @@ def test_team_standings(query):
 def test_head_to_head(query):
     lines = result(day(0), "a", "B", 9, 9) + result(day(400), "B", "a", 8, 7)
     lines += result(day(401), "B", "a", 50, None)
-    assert_same_rows(query("head_to_head", lines), [("B", "a", 2, 1, 0, 17, 16, day(400), "Of, a", 9)])
+    assert_same_rows(
+        query("head_to_head", lines), [("B", "a", 2, 1, 0, 17, 16, day(400), "Of, a", 9)]
+    )
 
 
 def test_rest_day_splits(query):
@@ -163,15 +169,22 @@ def test_totals_changes(query):
 
 
 def test_totals_reconciliation(query):
-    dated = [(LAST_OF_SEASON, 50), (FIRST_OF_SEASON, 7), (date(2024, 1, 9), None), (at().date(), 50)]
+    dated = [(LAST_OF_SEASON, 50), (FIRST_OF_SEASON, 7)]
+    dated += [(date(2024, 1, 9), None), (at().date(), 50)]
     claims = [("AAA", 2, 7), ("AAA", 2, 8), ("AAA", 1, 7), (None, 1, 0)]
-    text = page(*(season_line(f"{ARI}, Club", team=t, games_played=g, tot_pts=p) for t, g, p in claims))
+    name = f"{ARI}, Club"
+    text = page(*(season_line(name, team=t, games_played=g, tot_pts=p) for t, g, p in claims))
     lines = [line(game_date=when, pts=pts) for when, pts in dated]
     lines.append(line(game_date=FIRST_OF_SEASON, team=None))
     found = query("totals_reconciliation", lines, totals_reports=[(1, 1, at(), text)])
     assert_same_rows(
         found.select("line_no", "stored_games", "stored_points", "status"),
-        [(4, 2, 7, "ok"), (5, 2, 7, "points_differ"), (6, 2, 7, "games_extra"), (7, 0, 0, "games_missing")],
+        [
+            (4, 2, 7, "ok"),
+            (5, 2, 7, "points_differ"),
+            (6, 2, 7, "games_extra"),
+            (7, 0, 0, "games_missing"),
+        ],
     )
 
 
@@ -187,12 +200,17 @@ def test_report_revisions(query):
 
 
 def test_box_score_history(query):
-    issued = [(1, -5, 1, 1), (3, 2, 1, 2), (2, 2, 1, None), (2, 2, 1, None), (4, 3, 1, 2), (5, 1, 7, 0)]
+    issued = [(1, -5, 1, 1), (3, 2, 1, 2), *[(2, 2, 1, None)] * 2, (4, 3, 1, 2), (5, 1, 7, 0)]
     updates = [line(update_id=no, issued_at=at(m), id=row, pts=pts) for no, m, row, pts in issued]
     found = query("box_score_history", [line(pts=1)], box_score_updates=updates)
     assert_same_rows(
         found.select("id", "version_no", "valid_from", "valid_to", "points_scored"),
-        [(1, 1, at(), at(2), 1), (1, 2, at(2), at(2), None), (1, 3, at(2), None, 2), (7, 1, at(1), None, 0)],
+        [
+            (1, 1, at(), at(2), 1),
+            (1, 2, at(2), at(2), None),
+            (1, 3, at(2), None, 2),
+            (7, 1, at(1), None, 0),
+        ],
     )
 
 
@@ -245,7 +263,8 @@ def test_load_lateness(query):
     start = datetime(DAY.year, DAY.month, DAY.day, tzinfo=UTC)
     delays = [timedelta(seconds=-1), *[timedelta(2, -1)] * 97, timedelta(2), timedelta(30)]
     lines = [line(loaded_at=start + delay) for delay in delays]
-    assert tuples(query("load_lateness", [*lines, line(game_date=None)])) == [(DAY, 100, 2, 2, 30, 4)]
+    found = query("load_lateness", [*lines, line(game_date=None)])
+    assert tuples(found) == [(DAY, 100, 2, 2, 30, 4)]
 
 
 def test_incomplete_games(query):
