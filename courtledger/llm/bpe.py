@@ -21,7 +21,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from courtledger.llm.arrays import offsets_of, unnest
+from courtledger.llm.arrays import struct_of, unnest
+from courtledger.llm.frames import with_outputs
 from courtledger.llm.texts import Texts, chunked_udf
 
 # The pieces that byte-level vocabularies are trained on. No token reaches across two of them.
@@ -29,15 +30,24 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Entries in each of a worker's two memo tables, about 100 MB in all.
 MEMO_ENTRIES = 1 << 18
 _NONE = -1
+_split = regex.compile(SPLIT_PATTERN).findall
+
+# What one byte tells for certain about its character.
+_LETTER, _NO_LETTER, _NO_WHITE_SPACE = 1, 2, 4
+_WHITE_SPACE_STARTS = b" \t\n\v\f\r\xc2\xe1\xe2\xe3"
+_BYTE_KINDS = bytes(
+    (_LETTER if bytes([byte]).isalpha() else _NO_LETTER * (byte < 128))
+    | _NO_WHITE_SPACE * (byte not in _WHITE_SPACE_STARTS)
+    for byte in range(256)
+)
 
 
 class Vocabulary:
     """Ranked tokens, each with the merge that makes it. Bytes are held as Latin-1 characters."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
-        self._pattern = regex.compile(pattern)
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         self._tokens = [""] * (max(ranks.values()) + 1)
         for token, rank in self._ranks.items():
@@ -60,15 +70,13 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in entries})
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text."""
-        split, encode_piece = self._pattern.findall, self._memoised_piece
-        packed = [
-            b"".join(map(encode_piece, split(text.decode(errors="replace"), concurrent=False)))
-            for text in texts.cast(pa.binary()).fill_null(b"").to_pylist()
-        ]
-        offsets = offsets_of(np.fromiter(map(len, packed), int)) // 4
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+        """The token ids of each text. A word that the texts repeat is encoded once."""
+        words, offsets = _cut_into_words(Texts.of(texts))
+        words = words.to_arrow().dictionary_encode()
+        packed = map(self._memoised_word, words.dictionary.to_numpy(zero_copy_only=False))
+        ids = Texts.of(pa.array(packed, pa.binary()).take(words.indices))
+        offsets = (ids.offsets[offsets] // 4).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, ids.data.view(np.int32))
 
     def decode(self, id_lists: pa.ListArray) -> pa.BinaryArray:
         """The bytes that each list of ids stands for."""
@@ -91,22 +99,30 @@ class Vocabulary:
         return automaton
 
     @cached_property
-    def _memoised_piece(self) -> Callable[[str], bytes]:
-        return lru_cache(MEMO_ENTRIES)(self._encode_piece)
+    def _memoised_word(self) -> Callable[[bytes], bytes]:
+        return lru_cache(MEMO_ENTRIES)(self._encode_word)
 
     @cached_property
     def _memoised_compatible(self) -> Callable[[int, int], bool]:
         return lru_cache(MEMO_ENTRIES)(self._compatible)
 
-    def _encode_piece(self, piece: str) -> bytes:
-        """The ids of one piece as packed 32-bit integers."""
-        letters = piece.encode().decode("latin-1")
+    def _encode_word(self, word: bytes) -> bytes:
+        """The ids of a word's pieces as packed 32-bit integers."""
+        if word.removeprefix(b" ").isalpha():
+            return self._encode_piece(word.decode("latin-1"))
+        pieces = _split(word.decode(errors="replace"), concurrent=False)
+        if len(pieces) == 1:
+            return self._encode_piece(pieces[0].encode().decode("latin-1"))
+        return b"".join(map(self._memoised_word, map(str.encode, pieces)))
+
+    def _encode_piece(self, letters: str) -> bytes:
         size = len(letters)
         longest = [_NONE] * (size + 1)
         for last, (token, reach) in self._automaton.iter(letters):
             longest[last - reach] = token
 
-        tokens, next_shorter, compatible = self._tokens, self._next_shorter, self._memoised_compatible
+        tokens, next_shorter = self._tokens, self._next_shorter
+        compatible = self._memoised_compatible
         dead_end = bytearray(size + 1)
         chosen: list[int] = []
         at, token = 0, longest[0]
@@ -155,11 +171,27 @@ class Vocabulary:
         raise ValueError(f"Token {rank} is not the merge of two tokens of lower rank.")
 
 
+def _cut_into_words(texts: Texts) -> tuple[Texts, np.ndarray]:
+    """Cut where two bytes show that a piece starts, which leaves little to the split pattern.
+
+    That is before a space with no white space after it, and after the last of some letters.
+    Returns the parts, and the offsets that delimit the parts of each text.
+    """
+    kinds = np.frombuffer(texts.data.tobytes().translate(_BYTE_KINDS), np.uint8)
+    cut = np.zeros(len(kinds) + 1, bool)
+    cut[:-2] = (texts.data[:-1] == ord(" ")) & (kinds[1:] & _NO_WHITE_SPACE != 0)
+    cut[1:-1] |= (kinds[:-1] & _LETTER != 0) & (kinds[1:] & _NO_LETTER != 0)
+    cut[texts.offsets] = True
+    cuts = np.flatnonzero(cut)
+    return Texts(texts.data, cuts), np.searchsorted(cuts, texts.offsets)
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
     """Add ``token_ids``, the encoding of each whole text, without special tokens.
 
     A null or empty text has no tokens, and bytes that are not UTF-8 are read as U+FFFD. Rows are
-    independent, so nothing is shuffled and repeated rows get the same ids.
+    independent, so nothing is shuffled and repeated rows get the same ids. What counts as a letter
+    or a digit follows the Unicode version of the ``regex`` package.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     encoded = chunked_udf(lambda texts: shared.value.encode(texts), "array<int>")
@@ -171,3 +203,17 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids")
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
     decoded = chunked_udf(lambda ids: shared.value.decode(ids), "binary", limit=1 << 18)
     return rows.withColumn("decoded", decoded(ids_col))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one worker so that the ids travel only once."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = shared.value.encode(texts)
+        return struct_of(ids=ids, decoded=shared.value.decode(ids))
+
+    both = chunked_udf(there_and_back, "struct<ids: array<int>, decoded: binary>")(text_col)
+    return with_outputs(
+        docs, both, lambda found: {"token_ids": found["ids"], "decoded": found["decoded"]}
+    )

@@ -75,11 +75,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token ids, and the bytes that they decode to."""
     vocabulary = bpe.Vocabulary.read(VOCABULARY_FILE)
-    encoded = bpe.encode(load(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(load(spark, data_dir, "documents"), vocabulary).select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),
-        _list_digest(F.col("token_ids").cast("array<string>")).alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json("token_ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
