@@ -125,7 +125,7 @@ def _holders(sets: DataFrame, threshold: _Threshold, scratch: Scratch) -> DataFr
 
     ``holder`` bounds the overlap with any other set. ``ahead`` counts the prefix's shared tokens
     from this one to the commonest, ``beyond`` the tokens after the prefix, and ``reach`` those
-    from the first shared one on.
+    from the first shared one on. ``rarer`` is its next rarer shared token, or a value of its own.
     """
     sets = scratch.pin(sets.select("id", "size", "prefix").distinct())
     entries = sets.selectExpr(
@@ -133,11 +133,13 @@ def _holders(sets: DataFrame, threshold: _Threshold, scratch: Scratch) -> DataFr
     )
     counts = scratch.pin(entries.groupBy("token").count().where("count > 1"))
     own = Window.partitionBy("id", "size")
+    commonest_first = own.orderBy(F.desc("count"), F.desc("token"))
     holder = F.struct(
         "id",
         "size",
         "beyond",
-        F.row_number().over(own.orderBy(F.desc("count"), F.desc("token"))).alias("ahead"),
+        F.row_number().over(commonest_first).alias("ahead"),
+        F.coalesce(F.lead("token").over(commonest_first), F.xxhash64("id")).alias("rarer"),
         (F.col("size") - F.min("place").over(own)).alias("reach"),
     )
     spare = F.expr(f"holder.size * {threshold.percent * SPARE_PERCENT} DIV 10000")
@@ -151,16 +153,17 @@ def _holders(sets: DataFrame, threshold: _Threshold, scratch: Scratch) -> DataFr
 def _with_leader(holders: DataFrame, threshold: _Threshold) -> DataFrame:
     """Add each token's ``leader``, the holder with the fewest tokens of its own.
 
-    Holders that not even the smallest set with their token could resemble are left out.
+    Two sets need only meet at their rarest common token, so a token is left out if all its holders
+    have the same rarer one. So are holders that not even its smallest set could resemble.
     """
     own_tokens = F.expr("struct(holder.size - holder.reach, id)")
     tokens = holders.groupBy("token").agg(
         F.min_by("holder", own_tokens).alias("leader"),
         F.min("holder.size").alias("least_size"),
-        F.count("*").alias("count"),
+        (F.min("holder.rarer") != F.max("holder.rarer")).alias("needed"),
     )
     return (
-        join_lookup(holders, tokens.where("count > 1"), ["token"], "inner")
+        join_lookup(holders, tokens.where("needed"), ["token"], "inner")
         .where(threshold.reached(F.col("holder.reach"), F.col("holder.size"), F.col("least_size")))
         .select("token", "id", "holder", "leader")
     )
@@ -186,7 +189,7 @@ def _pairs_across_components(placed: DataFrame, threshold: _Threshold) -> DataFr
     )
     return (
         placed.join(strays, "token")
-        .where("component = largest OR component < own")
+        .where("(component = largest OR component < own) AND holder.rarer != stray.rarer")
         .where(threshold.possible(F.col("holder"), F.col("stray")))
         .selectExpr("id AS a", "stray.id AS b")
     )
