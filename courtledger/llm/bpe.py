@@ -1,10 +1,4 @@
-"""Byte-level BPE without a merge loop: longest matches first, backtracking where they are wrong.
-
-A sequence of tokens is what BPE produces exactly when every two neighbours are *compatible*, which
-means that BPE on their bytes alone gives those two tokens (Berglund and van der Merwe, 2023). So
-the encoder takes the longest token that is compatible with the one before, and steps back at a
-dead end. No position is entered twice, which makes it linear in the length of the text.
-"""
+"""Encode texts with a byte-level BPE vocabulary, and decode token ids again."""
 
 from __future__ import annotations
 
@@ -12,10 +6,9 @@ import base64
 import os
 from array import array
 from collections.abc import Callable, Mapping
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 from pathlib import Path
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -23,13 +16,14 @@ from pyspark.sql import DataFrame
 
 from courtledger.llm.arrays import struct_of, unnest
 from courtledger.llm.frames import with_outputs
+from courtledger.llm.merges import BacktrackingEncoder, Merges
 from courtledger.llm.texts import Texts, chunked_udf
 
 # The pieces that byte-level vocabularies are trained on. No token reaches across two of them.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Entries in each of a worker's two memo tables, about 100 MB in all.
-MEMO_ENTRIES = 1 << 18
-_NONE = -1
+# Words whose ids a worker remembers, in about 60 MB.
+MEMOISED_WORDS = 1 << 18
+_CHUNK_BYTES, _CHUNK_IDS = 1 << 20, 1 << 18
 _split = regex.compile(SPLIT_PATTERN).findall
 
 # What one byte tells for certain about its character.
@@ -43,24 +37,13 @@ _BYTE_KINDS = bytes(
 
 
 class Vocabulary:
-    """Ranked tokens, each with the merge that makes it. Bytes are held as Latin-1 characters."""
+    """Tokens by rank. Only their merges travel; each process builds its own encoder."""
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
-        if any(bytes([byte]) not in ranks for byte in range(256)):
-            raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes.")
-        self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
-        self._tokens = [""] * (max(ranks.values()) + 1)
-        for token, rank in self._ranks.items():
-            self._tokens[rank] = token
-        self._next_shorter = [self._longest_proper_prefix(token) for token in self._tokens]
-        self._merges: dict[int, tuple[int, int]] = {}
-        for rank, token in enumerate(self._tokens):
-            if len(token) > 1:
-                self._merges[rank] = self._last_merge(rank)
+        self._merges = Merges(ranks)
 
     def __getstate__(self) -> dict:
-        """Only the ranks and merges travel. Each process builds its own automaton and memos."""
-        return {name: value for name, value in vars(self).items() if not hasattr(type(self), name)}
+        return {"_merges": self._merges}
 
     @classmethod
     def read(cls, file_name: str, folder: str | None = None) -> Vocabulary:
@@ -73,7 +56,7 @@ class Vocabulary:
         """The token ids of each text. A word that the texts repeat is encoded once."""
         words, offsets = _cut_into_words(Texts.of(texts))
         words = words.to_arrow().dictionary_encode()
-        packed = map(self._memoised_word, words.dictionary.to_numpy(zero_copy_only=False))
+        packed = map(self._word_encoder, words.dictionary.to_numpy(zero_copy_only=False))
         ids = Texts.of(pa.array(packed, pa.binary()).take(words.indices))
         offsets = (ids.offsets[offsets] // 4).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, ids.data.view(np.int32))
@@ -81,94 +64,28 @@ class Vocabulary:
     def decode(self, id_lists: pa.ListArray) -> pa.BinaryArray:
         """The bytes that each list of ids stands for."""
         ids, offsets = unnest(id_lists)
-        ids = ids.fill_null(_NONE).to_numpy()
-        unknown = (ids < 0) | (ids >= len(self._tokens))
+        ids = ids.fill_null(-1).to_numpy()
+        unknown = (ids < 0) | (ids >= len(self._token_bytes))
         tokens = Texts.of(self._token_bytes.take(pa.array(ids, mask=unknown)))
         return Texts(tokens.data, tokens.offsets[offsets]).to_arrow()
 
     @cached_property
     def _token_bytes(self) -> pa.BinaryArray:
-        return pa.array([token.encode("latin-1") for token in self._tokens], pa.binary())
+        return pa.array([token.encode("latin-1") for token in self._merges.tokens], pa.binary())
 
     @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton()
-        for token, rank in self._ranks.items():
-            automaton.add_word(token, (rank, len(token) - 1))
-        automaton.make_automaton()
-        return automaton
+    def _word_encoder(self) -> Callable[[bytes], bytes]:
+        return lru_cache(MEMOISED_WORDS)(partial(_encode_word, BacktrackingEncoder(self._merges)))
 
-    @cached_property
-    def _memoised_word(self) -> Callable[[bytes], bytes]:
-        return lru_cache(MEMO_ENTRIES)(self._encode_word)
 
-    @cached_property
-    def _memoised_compatible(self) -> Callable[[int, int], bool]:
-        return lru_cache(MEMO_ENTRIES)(self._compatible)
-
-    def _encode_word(self, word: bytes) -> bytes:
-        """The ids of a word's pieces as packed 32-bit integers."""
-        if word.removeprefix(b" ").isalpha():
-            return self._encode_piece(word.decode("latin-1"))
-        pieces = _split(word.decode(errors="replace"), concurrent=False)
-        if len(pieces) == 1:
-            return self._encode_piece(pieces[0].encode().decode("latin-1"))
-        return b"".join(map(self._memoised_word, map(str.encode, pieces)))
-
-    def _encode_piece(self, letters: str) -> bytes:
-        size = len(letters)
-        longest = [_NONE] * (size + 1)
-        for last, (token, reach) in self._automaton.iter(letters):
-            longest[last - reach] = token
-
-        tokens, next_shorter = self._tokens, self._next_shorter
-        compatible = self._memoised_compatible
-        dead_end = bytearray(size + 1)
-        chosen: list[int] = []
-        at, token = 0, longest[0]
-        while at < size:
-            if token == _NONE:
-                dead_end[at] = True
-                token = chosen.pop()
-                at, token = at - len(tokens[token]), next_shorter[token]
-                continue
-            end = at + len(tokens[token])
-            if not dead_end[end] and (not chosen or compatible(chosen[-1], token)):
-                chosen.append(token)
-                at, token = end, longest[end]
-            else:
-                token = next_shorter[token]
-        return array("i", chosen).tobytes()
-
-    def _compatible(self, left: int, right: int, limit: float = float("inf")) -> bool:
-        """Whether no merge of a rank below ``limit`` crosses the border between two tokens.
-
-        The merges that built them are undone, latest first. At each stage the two tokens at the
-        border must not merge before the step just undone; of equal ranks the leftmost goes first.
-        """
-        ranks, tokens, merges = self._ranks, self._tokens, self._merges
-        while ranks.get(tokens[left] + tokens[right], limit) >= limit:
-            if left in merges and (left > right or right not in merges):
-                limit, left = left, merges[left][1]
-            elif right in merges:
-                limit, right = right + 1, merges[right][0]
-            else:
-                return True
-        return False
-
-    def _longest_proper_prefix(self, token: str) -> int:
-        prefixes = (token[:length] for length in range(len(token) - 1, 0, -1))
-        return next((self._ranks[prefix] for prefix in prefixes if prefix in self._ranks), _NONE)
-
-    def _last_merge(self, rank: int) -> tuple[int, int]:
-        token, left = self._tokens[rank], self._next_shorter[rank]
-        while left != _NONE:
-            right = self._ranks.get(token[len(self._tokens[left]) :], rank)
-            earlier = all(part < rank or len(self._tokens[part]) == 1 for part in (left, right))
-            if earlier and self._compatible(left, right, rank):
-                return left, right
-            left = self._next_shorter[left]
-        raise ValueError(f"Token {rank} is not the merge of two tokens of lower rank.")
+def _encode_word(encoder: BacktrackingEncoder, word: bytes) -> bytes:
+    """The ids of a word's pieces as packed 32-bit integers."""
+    if word.removeprefix(b" ").isalpha():
+        return array("i", encoder.encode(word)).tobytes()
+    ids = array("i")
+    for piece in _split(word.decode(errors="replace"), concurrent=False):
+        ids.fromlist(encoder.encode(piece.encode()))
+    return ids.tobytes()
 
 
 def _cut_into_words(texts: Texts) -> tuple[Texts, np.ndarray]:
@@ -194,14 +111,14 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> D
     or a digit follows the Unicode version of the ``regex`` package.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    encoded = chunked_udf(lambda texts: shared.value.encode(texts), "array<int>")
+    encoded = chunked_udf(lambda texts: shared.value.encode(texts), "array<int>", _CHUNK_BYTES)
     return docs.withColumn("token_ids", encoded(text_col))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids") -> DataFrame:
     """Add ``decoded``, the bytes of each list of ids. Null lists and unknown ids give no bytes."""
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
-    decoded = chunked_udf(lambda ids: shared.value.decode(ids), "binary", limit=1 << 18)
+    decoded = chunked_udf(lambda ids: shared.value.decode(ids), "binary", _CHUNK_IDS)
     return rows.withColumn("decoded", decoded(ids_col))
 
 
@@ -213,7 +130,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text")
         ids = shared.value.encode(texts)
         return struct_of(ids=ids, decoded=shared.value.decode(ids))
 
-    both = chunked_udf(there_and_back, "struct<ids: array<int>, decoded: binary>")(text_col)
+    both = chunked_udf(there_and_back, "struct<ids: array<int>, decoded: binary>", _CHUNK_BYTES)
     return with_outputs(
-        docs, both, lambda found: {"token_ids": found["ids"], "decoded": found["decoded"]}
+        docs, both(text_col), lambda found: {"token_ids": found["ids"], "decoded": found["decoded"]}
     )

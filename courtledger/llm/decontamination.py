@@ -16,10 +16,10 @@ from courtledger.llm import arrays
 from courtledger.llm.fm_index import ABSENT, PADDING, FMIndex
 from courtledger.llm.frames import fold_blocks, with_outputs
 from courtledger.llm.suffixes import FIRST_LETTER, separated
-from courtledger.llm.texts import AT_PUNCTUATION, CHUNK_BYTES, Words, chunked_udf, without_spans
+from courtledger.llm.texts import AT_PUNCTUATION, CHUNK_BYTES, Words, chunked_udf, cut_spans
 
 _SPANS = "array<struct<first_word: bigint, end_word: bigint, start: bigint, end: bigint>>"
-_FOUND = f"struct<n_words: bigint, spans: {_SPANS}, item_ids: array<string>>"
+_FOUND = f"struct<n_words: bigint, spans: {_SPANS}, item_ids: array<string>, rest: binary>"
 
 
 def find_contamination(
@@ -39,6 +39,7 @@ def find_contamination(
 
     - ``n_words`` and ``n_hit``, the words inside any occurrence of a window;
     - ``hit_spans``, the maximal runs of those words, as word numbers and as UTF-8 byte offsets;
+    - ``without_hits``, the text with those runs cut out, or null if there are none;
     - ``item_ids``, the distinct ids of the items that occur, sorted as strings;
     - ``contaminated``, whether some words, and at least ``min_hit_percent`` of them, are hit.
 
@@ -66,11 +67,8 @@ def find_contamination(
 
 def decontaminate(marked: DataFrame, text_col: str = "text") -> DataFrame:
     """Drop the documents that :func:`find_contamination` condemns; cut the hits from the others."""
-    hit = F.size("hit_spans") > 0
-    cut = without_spans(F.when(hit, F.col(text_col)), F.col("hit_spans")).cast("string")
-    return marked.where("NOT contaminated").withColumn(
-        text_col, F.when(hit, cut).otherwise(F.col(text_col))
-    )
+    cleaned = F.coalesce("without_hits", text_col)
+    return marked.where("NOT contaminated").withColumn(text_col, cleaned)
 
 
 class _Windows:
@@ -134,13 +132,20 @@ def _search_shard(texts: pa.Array, known: pa.ListArray, windows: _Windows) -> pa
         end=words.byte_spans(ends - docs - 1)[1],
     )
     found_in = np.searchsorted(doc_starts, places, side="right") - 1
+    spans = arrays.lists_of(spans, docs, len(texts))
     return arrays.struct_of(
         n_words=np.diff(words.offsets),
-        spans=arrays.lists_of(spans, docs, len(texts)),
+        spans=spans,
         item_ids=windows.item_ids(found, found_in, len(texts)),
+        rest=cut_spans(texts, spans),
     )
 
 
 def _accumulate(found: Column) -> dict[str, Column]:
     item_ids = F.array_sort(F.array_compact(F.array_union("item_ids", found["item_ids"])))
-    return {"n_words": found["n_words"], "hit_spans": found["spans"], "item_ids": item_ids}
+    return {
+        "n_words": found["n_words"],
+        "hit_spans": found["spans"],
+        "without_hits": found["rest"].cast("string"),
+        "item_ids": item_ids,
+    }

@@ -41,9 +41,14 @@ STATISTICS = (
 )
 
 
+def statistics_of(text_col: str = "text") -> Column:
+    """The :data:`STATISTICS` of each whole text: zeros if it is null or empty."""
+    return chunked_udf(_measure, "array<float>")(text_col)
+
+
 def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add ``statistics``, the :data:`STATISTICS` of each whole text: zeros if null or empty."""
-    return docs.withColumn("statistics", chunked_udf(_measure, "array<float>")(text_col))
+    """Add :func:`statistics_of` the text as ``statistics``."""
+    return docs.withColumn("statistics", statistics_of(text_col))
 
 
 def held_out(doc_id: Column, folds: int = 5) -> Column:
@@ -77,15 +82,18 @@ def train(
     return fit_forest(values, sample["label"].to_numpy().astype(float), boosting)
 
 
-def with_score(measured: DataFrame, forest: Forest, min_score: float = 0.3) -> DataFrame:
+def with_score(
+    rows: DataFrame, forest: Forest, statistics: Column | str = "statistics", min_score: float = 0.3
+) -> DataFrame:
     """Add ``score``, the chance of label 1, and ``accepted``, whether it reaches ``min_score``.
 
-    Only the column ``statistics`` is read, so equal texts score alike.
+    Only ``statistics`` is read, so equal texts score alike. Pass :func:`statistics_of` to measure
+    and score in one worker.
     """
     score = chunked_udf(
         lambda lists: pa.array(forest.probability(_matrix(lists))), "double", limit=1 << 16
     )
-    scored = measured.withColumn("score", score("statistics"))
+    scored = rows.withColumn("score", score(statistics))
     return scored.withColumn("accepted", F.col("score") >= min_score)
 
 

@@ -26,7 +26,7 @@ from courtledger.llm import arrays
 from courtledger.llm.anchors import cut_passages
 from courtledger.llm.frames import join_outputs, row_key, workspace
 from courtledger.llm.run_length_index import RunLengthIndex
-from courtledger.llm.texts import Texts, chunked_udf, map_chunks, without_spans
+from courtledger.llm.texts import Texts, chunked_udf, cut_spans, map_chunks
 from courtledger.operators.keyed import join_lookup
 from courtledger.session import task_slots
 from courtledger.storage.scratch import Scratch, pin
@@ -66,11 +66,10 @@ def remove_repeats(
         spans = pin(gathered.select("key", chunked_udf(_merged, _SPANS)("ranges").alias("spans")))
 
     def outputs(row: Column) -> dict[str, Column]:
-        touched = row.isNotNull()
-        cut = without_spans(F.when(touched, content), row["spans"])
+        cut = chunked_udf(cut_spans, "binary")(F.when(row.isNotNull(), content), row["spans"])
         return {
             "removed_spans": F.coalesce(row["spans"], F.array().cast(_SPANS)),
-            "kept": F.when(touched, cut).otherwise(content),
+            "kept": F.coalesce(cut, content),
         }
 
     return join_outputs(docs, key, spans, outputs)

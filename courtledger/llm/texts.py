@@ -177,14 +177,11 @@ def map_chunks(
     return rows.mapInArrow(apply, schema)
 
 
-def without_spans(text: Column, spans: Column) -> Column:
-    """The bytes of ``text`` outside ``spans``, sorted and disjoint ``(start, end)`` byte ranges."""
-
-    def cut(texts: pa.Array, spans: pa.ListArray) -> pa.Array:
-        whole = Texts.of(texts)
-        return whole.without(*whole.placed(spans)).to_arrow()
-
-    return chunked_udf(cut, "binary")(text, spans)
+def cut_spans(texts: pa.Array, spans: pa.ListArray) -> pa.BinaryArray:
+    """The bytes of each text outside its sorted, disjoint ``spans``; null if it has none."""
+    whole = Texts.of(texts)
+    rest = whole.without(*whole.placed(spans)).to_arrow()
+    return pc.if_else(pc.greater(spans.value_lengths(), 0), rest, None)
 
 
 def _prepare_workers(spark: SparkSession) -> None:
