@@ -31,6 +31,8 @@ from courtledger.storage.scratch import Scratch, pin
 # The first order's prefix is this much of a set longer than it must be. Similar sets then share
 # that many more of its tokens, so the commonest can be left out of the search.
 SPARE_PERCENT = 3
+# A set's *parities* say for so many hash buckets whether it has an odd number of tokens there.
+PARITY_BITS = 1024
 _TOKENS = pa.list_(pa.int64())
 
 
@@ -55,6 +57,12 @@ class _Threshold:
         overlap = F.least(inside + outside, one["reach"], other["reach"])
         return self.reached(overlap, one["size"], other["size"])
 
+    def possible_by_parities(self, one: Column, other: Column) -> Column:
+        """Each parity in which two holders differ proves a token that only one of them has."""
+        words = range(PARITY_BITS // 64)
+        apart = sum(F.bit_count(one["parities"][n].bitwiseXOR(other["parities"][n])) for n in words)
+        return self.reached((one["size"] + other["size"] - apart) / 2, one["size"], other["size"])
+
 
 def jaccard_groups(
     docs: DataFrame,
@@ -95,7 +103,7 @@ def jaccard_groups(
 
         links = _verified(_pairs_with_leaders(holders, threshold), profiles, threshold)
         so_far = connected_components(links.union(copies))
-        placed = scratch.pin(with_component(holders.drop("leader"), "id", so_far))
+        placed = scratch.pin(with_component(_with_parities(holders, profiles), "id", so_far))
         links = _verified(_pairs_across_components(placed, threshold), profiles, threshold)
         components = pin(smallest_reachable(links.union(so_far)))
 
@@ -174,6 +182,12 @@ def _pairs_with_leaders(holders: DataFrame, threshold: _Threshold) -> DataFrame:
     return holders.where(promising).selectExpr("id AS a", "leader.id AS b").where("a != b")
 
 
+def _with_parities(holders: DataFrame, profiles: DataFrame) -> DataFrame:
+    found = join_lookup(holders, profiles.select("id", "profile.parities"), ["id"], "inner")
+    holder = F.col("holder").withField("parities", F.col("parities"))
+    return found.select("token", "id", holder.alias("holder"))
+
+
 def _pairs_across_components(placed: DataFrame, threshold: _Threshold) -> DataFrame:
     """Pair the holders outside a token's largest component with those of any other component."""
     largest = (
@@ -191,25 +205,32 @@ def _pairs_across_components(placed: DataFrame, threshold: _Threshold) -> DataFr
         placed.join(strays, "token")
         .where("(component = largest OR component < own) AND holder.rarer != stray.rarer")
         .where(threshold.possible(F.col("holder"), F.col("stray")))
+        .where(threshold.possible_by_parities(F.col("holder"), F.col("stray")))
         .selectExpr("id AS a", "stray.id AS b")
     )
 
 
 def _profiles(texts: DataFrame, shared: Broadcast, threshold: _Threshold, orders: int) -> DataFrame:
-    """``(id, profile)``: a document's whole set, and its prefix in each of the other orders."""
+    """``(id, profile)``: a document's set, its parities, and its prefix in each other order."""
 
     def prefixes(tokens: np.ndarray) -> list[np.ndarray]:
         length = threshold.prefix_length(len(tokens))
         return [ShingleOrders.reordered(tokens, order)[:length] for order in range(1, orders)]
 
+    def parities(tokens: np.ndarray) -> np.ndarray:
+        counts = np.bincount(tokens % PARITY_BITS, minlength=PARITY_BITS)
+        return np.packbits(counts & 1).view(np.int64)
+
     def profile(chunk: pa.Array) -> pa.StructArray:
         sets = shared.value.token_sets(chunk)
         return struct_of(
             tokens=pa.array(sets, _TOKENS),
+            parities=pa.array(map(parities, sets), _TOKENS),
             prefixes=pa.array(map(prefixes, sets), pa.list_(_TOKENS)),
         )
 
-    found = chunked_udf(profile, "struct<tokens: array<bigint>, prefixes: array<array<bigint>>>")
+    fields = "tokens: array<bigint>, parities: array<bigint>, prefixes: array<array<bigint>>"
+    found = chunked_udf(profile, f"struct<{fields}>")
     return texts.select("id", "text").distinct().select("id", found("text").alias("profile"))
 
 
