@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,6 +88,12 @@ def build_filter(keys: DataFrame, error: float, seed: int = 0) -> BloomFilter:
     return BloomFilter(words, hashes, seed)
 
 
+def broadcast_sieve(rows: DataFrame, column: str) -> Broadcast[BloomFilter]:
+    """A filter of a column's values as strings, to keep most others out of an exact join."""
+    keys = rows.select(F.col(column).cast("string").alias("key")).distinct()
+    return rows.sparkSession.sparkContext.broadcast(build_filter(keys, error=1e-4))
+
+
 def build_cascade(members: DataFrame, universe: DataFrame, error: float = 1 / 64) -> Cascade:
     """A cascade that is right about every ``key`` of ``members`` and of ``universe``.
 

@@ -50,9 +50,13 @@ def join_outputs(rows: DataFrame, key: Column, found: DataFrame, outputs: Output
     aggregate by ``key`` and none of the outputs is used, Spark leaves the join out.
     """
     name = _unused_name(rows)
-    lookup = found.select(F.col("key").alias(f"{name}key"), F.struct("*").alias(name))
-    joined = rows.join(lookup, key == F.col(f"{name}key"), "left")
-    return joined.withColumns(dict(outputs(F.col(name)))).drop(*lookup.columns)
+    wanted, offered = f"{name}wanted", f"{name}offered"
+    # The lookup grows with the corpus, so it is never broadcast. A hash join sorts no text, and
+    # with the key as a column of its own, no text is shuffled unless the result needs it.
+    lookup = found.select(F.col("key").alias(offered), F.struct("*").alias(name))
+    same_key = F.col(wanted) == F.col(offered)
+    joined = rows.withColumn(wanted, key).join(lookup.hint("shuffle_hash"), same_key, "left")
+    return joined.withColumns(dict(outputs(F.col(name)))).drop(wanted, offered, name)
 
 
 def fold_blocks(

@@ -21,11 +21,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtledger.llm.arrays import struct_of
+from courtledger.llm.bloom import broadcast_sieve, fingerprints
 from courtledger.llm.frames import join_outputs, row_key, smallest_reachable, with_group, workspace
 from courtledger.llm.shingle_orders import ShingleOrders
 from courtledger.llm.texts import chunked_udf
 from courtledger.operators.graph import connected_components, with_component
-from courtledger.operators.keyed import having_keys, join_lookup
+from courtledger.operators.keyed import first_per_key, join_lookup
 from courtledger.storage.scratch import Scratch, pin
 
 # The first order's prefix is this much of a set longer than it must be. Similar sets then share
@@ -92,14 +93,13 @@ def jaccard_groups(
         with Scratch(docs.sparkSession) as briefly:
             sketches = briefly.pin(_sketches(texts, shared, threshold))
             sizes = pin(sketches.select("key", "size")).dropDuplicates(["key"])
-            sets = sketches.where("size > 0 AND id IS NOT NULL")
-            firsts = briefly.pin(sets.groupBy("digest").agg(F.min("id").alias("first")))
-            ranked = join_lookup(sets, firsts, ["digest"])
-            copies = scratch.pin(ranked.where("id != first").selectExpr("id AS a", "first AS b"))
-            holders = _holders(ranked.where("id = first"), threshold, briefly)
+            linkable = sketches.where("size > 0 AND id IS NOT NULL").drop("key")
+            sets = briefly.pin(first_per_key(linkable, ["digest"], ["id"]))
+            copies = join_lookup(linkable, sets.selectExpr("digest", "id AS first"), ["digest"])
+            copies = scratch.pin(copies.where("id != first").selectExpr("id AS a", "first AS b"))
+            holders = _holders(sets, threshold, briefly)
             holders = scratch.pin(_with_leader(holders, threshold))
-        suspects = having_keys(texts, holders, ["id"])
-        profiles = scratch.pin(_profiles(suspects, shared, threshold, orders))
+        profiles = scratch.pin(_profiles(_texts_of(holders, texts), shared, threshold, orders))
 
         links = _verified(_pairs_with_leaders(holders, threshold), profiles, threshold)
         so_far = connected_components(links.union(copies))
@@ -135,7 +135,6 @@ def _holders(sets: DataFrame, threshold: _Threshold, scratch: Scratch) -> DataFr
     from this one to the commonest, ``beyond`` the tokens after the prefix, and ``reach`` those
     from the first shared one on. ``rarer`` is its next rarer shared token, or a value of its own.
     """
-    sets = scratch.pin(sets.select("id", "size", "prefix").distinct())
     entries = sets.selectExpr(
         "id", "size", "size - size(prefix) AS beyond", "posexplode(prefix) AS (place, token)"
     )
@@ -210,6 +209,14 @@ def _pairs_across_components(placed: DataFrame, threshold: _Threshold) -> DataFr
     )
 
 
+def _texts_of(holders: DataFrame, texts: DataFrame) -> DataFrame:
+    """The holders' distinct ``(id, text)``. Few other texts get as far as the shuffle."""
+    sieve = broadcast_sieve(holders, "id")
+    admitted = chunked_udf(lambda ids: pa.array(sieve.value.admits(fingerprints(ids))), "boolean")
+    likely = texts.select("id", "text").dropna().where(admitted(F.col("id").cast("string")))
+    return likely.join(holders.select("id").distinct(), "id", "left_semi").distinct()
+
+
 def _profiles(texts: DataFrame, shared: Broadcast, threshold: _Threshold, orders: int) -> DataFrame:
     """``(id, profile)``: a document's set, its parities, and its prefix in each other order."""
 
@@ -231,7 +238,7 @@ def _profiles(texts: DataFrame, shared: Broadcast, threshold: _Threshold, orders
 
     fields = "tokens: array<bigint>, parities: array<bigint>, prefixes: array<array<bigint>>"
     found = chunked_udf(profile, f"struct<{fields}>")
-    return texts.select("id", "text").distinct().select("id", found("text").alias("profile"))
+    return texts.select("id", found("text").alias("profile"))
 
 
 def _verified(pairs: DataFrame, profiles: DataFrame, threshold: _Threshold) -> DataFrame:

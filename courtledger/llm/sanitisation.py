@@ -14,12 +14,11 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.llm import arrays
-from courtledger.llm.bloom import BloomFilter, build_filter, fingerprints
+from courtledger.llm.bloom import broadcast_sieve, fingerprints
 from courtledger.llm.frames import join_outputs, row_key, workspace
 from courtledger.llm.identifiers import IDENTIFIERS, Detector
 from courtledger.llm.texts import AT_PUNCTUATION, Words, chunked_udf, map_chunks
@@ -146,7 +145,7 @@ def _revealing_terms(
 
 def _document_counts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """In how many of all documents each ``wanted`` word or stem occurs; a few others slip in."""
-    sieve = _sieve(wanted)
+    sieve = broadcast_sieve(wanted, "term")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,7 +166,7 @@ def _document_counts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _occurrences(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """``(key, kind, start, end)`` wherever one of ``terms (term, kind)`` stands."""
-    sieve = _sieve(terms)
+    sieve = broadcast_sieve(terms, "term")
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,12 +182,6 @@ def _occurrences(texts: DataFrame, terms: DataFrame) -> DataFrame:
     return join_lookup(suspects, terms, ["term"], "inner").select("key", "kind", "start", "end")
 
 
-def _sieve(terms: DataFrame) -> Broadcast[BloomFilter]:
-    """A filter of bounded size that keeps most other words out of the exact join that follows."""
-    keys = terms.select(F.col("term").alias("key")).distinct()
-    return terms.sparkSession.sparkContext.broadcast(build_filter(keys, error=1e-4))
-
-
 def _stem(word: Column) -> Column:
     return F.concat(F.substring(word, 1, STEM_LETTERS), F.lit("*"))
 
