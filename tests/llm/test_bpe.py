@@ -18,6 +18,8 @@ from tests.llm import corpus
 from tests.llm.corpus import records
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
+# Two libraries can only agree on the characters that both their Unicode versions know.
+ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
 
 
 def library_encoder(ranks):
@@ -38,7 +40,7 @@ def expected_ids():
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.text() | st.text("ae nt'sl\n\t0.-=é\x1c\x85\xa0\u1680\u2003\u3000", max_size=120))
+@given(st.text(ASSIGNED) | st.text("ae nt'sl\n\t0.-=é\x1c\x85\xa0\u1680\u2003\u3000", max_size=120))
 def test_any_text_is_encoded_like_the_library(vocabulary, expected_ids, text):
     ids = vocabulary.encode(pa.array([text]))
     assert ids.to_pylist() == [expected_ids(text)]
