@@ -9,6 +9,7 @@ its first letters, or removed if even those disclose too much.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -28,6 +29,8 @@ from courtledger.storage.scratch import Scratch, pin
 GENERALISED, REMOVED = "generalised", "removed"
 # A word is generalised to this many letters and a star, which no word contains.
 STEM_LETTERS = 3
+# A task adds up the counts of this many terms before it passes them on.
+_TERMS_HELD = 1 << 19
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 
@@ -148,22 +151,33 @@ def _document_counts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     sieve = broadcast_sieve(wanted, "term")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: Counter[str] = Counter()
         for batch in batches:
-            words = Words(batch["text"], AT_PUNCTUATION)
-            spelled = words.vocabulary.cast(pa.string())
-            letters = pc.utf8_slice_codeunits(spelled, 0, STEM_LETTERS)
-            stems = pc.binary_join_element_wise(letters, "*", "").dictionary_encode()
-            stem_codes = stems.indices.to_numpy()[words.codes]
-            for terms, codes in ((spelled, words.codes), (stems.dictionary, stem_codes)):
-                held, _ = arrays.tally(words.owners << 32 | codes)
-                counts = np.bincount(held & 0xFFFFFFFF, minlength=len(terms))
-                counted = pa.record_batch({"term": terms, "documents": counts})
-                yield counted.filter(sieve.value.admits(fingerprints(terms)))
+            for terms, counts in _terms_with_counts(batch["text"]):
+                kept = sieve.value.admits(fingerprints(terms))
+                totals.update(dict(zip(terms.filter(kept).to_pylist(), counts[kept].tolist())))
+            if len(totals) >= _TERMS_HELD:
+                yield pa.record_batch({"term": list(totals), "documents": list(totals.values())})
+                totals.clear()
+        if totals:
+            yield pa.record_batch({"term": list(totals), "documents": list(totals.values())})
 
     counted = map_chunks(texts.select("text"), count, "term string, documents bigint")
     return counted.groupBy("term").agg(F.sum("documents").alias("with_term"))
 
 
+def _terms_with_counts(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The words of the texts and then their stems, with the number of texts that hold each."""
+    words = Words(texts, AT_PUNCTUATION)
+    spelled = words.vocabulary.cast(pa.string())
+    letters = pc.utf8_slice_codeunits(spelled, 0, STEM_LETTERS)
+    stems = pc.binary_join_element_wise(letters, "*", "").dictionary_encode()
+    stem_codes = stems.indices.to_numpy()[words.codes]
+    for terms, codes in ((spelled, words.codes), (stems.dictionary, stem_codes)):
+        held, _ = arrays.tally(words.owners << 32 | codes)
+        yield terms, np.bincount(held & 0xFFFFFFFF, minlength=len(terms))
+
+
 def _occurrences(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """``(key, kind, start, end)`` wherever one of ``terms (term, kind)`` stands."""
     sieve = broadcast_sieve(terms, "term")
