@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from array import array
 from collections.abc import Callable, Mapping
 from functools import cached_property, lru_cache, partial
@@ -11,20 +12,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 
 from courtledger.llm.arrays import struct_of, unnest
 from courtledger.llm.frames import with_outputs
 from courtledger.llm.merges import BacktrackingEncoder, Merges
+from courtledger.llm.pieces import piece_pattern
 from courtledger.llm.texts import Texts, chunked_udf
 
-# The pieces that byte-level vocabularies are trained on. No token reaches across two of them.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Words whose ids a worker remembers, in about 60 MB.
 MEMOISED_WORDS = 1 << 18
 _CHUNK_BYTES, _CHUNK_IDS = 1 << 20, 1 << 18
-_split = regex.compile(SPLIT_PATTERN).findall
 
 # What one byte tells for certain about its character.
 _LETTER, _NO_LETTER, _NO_WHITE_SPACE = 1, 2, 4
@@ -37,13 +35,13 @@ _BYTE_KINDS = bytes(
 
 
 class Vocabulary:
-    """Tokens by rank. Only their merges travel; each process builds its own encoder."""
+    """Tokens by rank. Their merges and pattern travel; each process builds its own encoder."""
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
-        self._merges = Merges(ranks)
+        self._merges, self._pieces = Merges(ranks), piece_pattern()
 
     def __getstate__(self) -> dict:
-        return {"_merges": self._merges}
+        return {"_merges": self._merges, "_pieces": self._pieces}
 
     @classmethod
     def read(cls, file_name: str, folder: str | None = None) -> Vocabulary:
@@ -75,15 +73,16 @@ class Vocabulary:
 
     @cached_property
     def _word_encoder(self) -> Callable[[bytes], bytes]:
-        return lru_cache(MEMOISED_WORDS)(partial(_encode_word, BacktrackingEncoder(self._merges)))
+        encoder = BacktrackingEncoder(self._merges)
+        return lru_cache(MEMOISED_WORDS)(partial(_encode_word, encoder, self._pieces))
 
 
-def _encode_word(encoder: BacktrackingEncoder, word: bytes) -> bytes:
+def _encode_word(encoder: BacktrackingEncoder, pieces: re.Pattern[str], word: bytes) -> bytes:
     """The ids of a word's pieces as packed 32-bit integers."""
     if word.removeprefix(b" ").isalpha():
         return array("i", encoder.encode(word)).tobytes()
     ids = array("i")
-    for piece in _split(word.decode(errors="replace"), concurrent=False):
+    for piece in pieces.findall(word.decode(errors="replace")):
         ids.fromlist(encoder.encode(piece.encode()))
     return ids.tobytes()
 
@@ -108,7 +107,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> D
 
     A null or empty text has no tokens, and bytes that are not UTF-8 are read as U+FFFD. Rows are
     independent, so nothing is shuffled and repeated rows get the same ids. What counts as a letter
-    or a digit follows the Unicode version of the ``regex`` package.
+    or a numeral follows the Unicode version of PyArrow where the vocabulary was read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     encoded = chunked_udf(lambda texts: shared.value.encode(texts), "array<int>", _CHUNK_BYTES)

@@ -4,6 +4,7 @@ import base64
 import hashlib
 import itertools
 import os
+import sys
 import time
 from pathlib import Path
 
@@ -14,17 +15,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from courtledger.llm import bpe, queries
+from courtledger.llm.pieces import piece_pattern
 from tests.llm import corpus
 from tests.llm.corpus import records
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
-# Two libraries can only agree on the characters that both their Unicode versions know.
-ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def library_encoder(ranks):
     return tiktoken.Encoding(
-        "test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        "test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
     ).encode_ordinary
 
 
@@ -40,13 +41,27 @@ def expected_ids():
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.text(ASSIGNED) | st.text("ae nt'sl\n\t0.-=é\x1c\x85\xa0\u1680\u2003\u3000", max_size=120))
+@given(st.text() | st.text("ae nt'sl\n\t0.-=é\x1c\x85\xa0\u1680\u2003\u3000", max_size=120))
 def test_any_text_is_encoded_like_the_library(vocabulary, expected_ids, text):
     ids = vocabulary.encode(pa.array([text]))
     assert ids.to_pylist() == [expected_ids(text)]
     assert vocabulary.decode(ids).to_pylist() == [text.encode()]
 
 
+@pytest.mark.parametrize(("kind", "member"), [(r"\p{L}", "a"), (r"\p{N}", "1"), (r"\s", "\n")])
+def test_every_character_is_classed_like_the_library(kind, member):
+    characters = [chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
+    library = tiktoken.Encoding("test", pat_str=kind, mergeable_ranks=BYTES, special_tokens={})
+    expected = bytes(library.encode_ordinary("".join(characters))).decode()
+    is_one_piece = piece_pattern().fullmatch
+    assert {other for other in characters if is_one_piece(member + other)} == set(expected)
+
+
+def test_recently_added_characters_end_a_piece_like_in_the_library(vocabulary, expected_ids):
+    texts = [f"a{character}'s" for character in "\u0558\u1c89\U00010d40\U00011de0\U000323b0"]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == list(map(expected_ids, texts))
+
+
 def test_equal_merges_go_from_left_to_right():
     merged = [b"aa", b"ab", b"aaa", b"ba", b"aaaa", b"aba", b"bb", b"abab"]
     ranks = BYTES | {token: 256 + number for number, token in enumerate(merged)}
