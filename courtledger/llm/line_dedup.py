@@ -2,7 +2,8 @@
 
 A rare line ties a document to the first one that holds the line, and the two are aligned by
 patience diff. A line thus makes one pair per document, never one for every two. A passage that
-was copied too often to be rare is tied in the same way, through its rarest line.
+was copied too often to be rare is tied in the same way, through its rarest line, and to every
+document that was the first to hold a long part of it.
 """
 
 from __future__ import annotations
@@ -97,6 +98,7 @@ def _partners(originals: DataFrame, rule: BlockRule) -> DataFrame:
     # A stretch is a run of lines that were all seen before. No common block is longer than its own.
     in_order = Window.partitionBy("key").orderBy("place")
     stretch = Window.partitionBy("key", "stretch")
+    from_holder = Window.partitionBy("key", "stretch", "holder")
     seen_before = (
         join_lookup(lines, shared, ["hash"], "inner")
         .where("holder < rank")
@@ -104,14 +106,15 @@ def _partners(originals: DataFrame, rule: BlockRule) -> DataFrame:
         .withColumns(
             {
                 "stretch_chars": F.sum("chars").over(stretch),
+                "holder_chars": F.sum("chars").over(from_holder),
                 "rarest": F.min(F.struct("texts", "place")).over(stretch)["place"],
             }
         )
     )
     rare = F.col("texts") <= rule.rare_texts
-    leads_long_stretch = F.expr(f"place = rarest AND stretch_chars >= {rule.min_common_chars}")
+    is_long = F.expr("IF(place = rarest, stretch_chars, holder_chars)") >= rule.min_common_chars
     return (
-        seen_before.where(rare & (F.col("stretch_chars") >= rule.min_chars) | leads_long_stretch)
+        seen_before.where(rare & (F.col("stretch_chars") >= rule.min_chars) | is_long)
         .groupBy("key")
         .agg(
             F.collect_set("holder").alias("partners"),

@@ -1,6 +1,6 @@
 """Copied blocks leave the later document, and nothing else does."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import groupby, pairwise
 
 from hypothesis import given
@@ -37,6 +37,10 @@ def one_by_one(texts, rule=BlockRule()):
                 rare |= {at for at in places if len(holders[lines[at]]) <= rule.rare_texts}
             if chars >= rule.min_common_chars:
                 partners.add(min((holders[lines[at]] for at in places), key=len)[0])
+                held = Counter()
+                for at in places:
+                    held[holders[lines[at]][0]] += len(lines[at])
+                partners |= {first for first in held if held[first] >= rule.min_common_chars}
         partners |= {holders[lines[at]][0] for at in rare}
         if texts.index(text) < number:
             partners, rare = {text}, set(range(len(lines)))
@@ -87,6 +91,12 @@ def test_a_passage_in_too_many_documents_to_be_rare_goes_too(spark):
     assert cleaned(spark, texts) == [texts[0], *(text_of(number) for number in range(1, 300))]
 
 
+def test_neighbouring_common_passages_from_different_documents_all_go(spark):
+    firsts = [text_of(*"abcde"), text_of(*"fghij")]
+    texts = [text_of(number, *"abcdefghij") for number in range(30)]
+    assert cleaned(spark, firsts + texts) == firsts + [text_of(number) for number in range(30)]
+
+
 def test_odd_rows(spark):
     many = text_of(*range(100, 20_100))
     docs = [
