@@ -20,8 +20,9 @@ from courtledger.llm.merges import BacktrackingEncoder, Merges
 from courtledger.llm.pieces import piece_pattern
 from courtledger.llm.texts import Texts, chunked_udf
 
-# Words whose ids a worker remembers, in about 60 MB.
-MEMOISED_WORDS = 1 << 18
+# Words whose ids a worker remembers, in about 60 MB. In a script without spaces a "word" may be a
+# whole text, so longer ones are encoded afresh.
+MEMOISED_WORDS, MEMOISED_WORD_BYTES = 1 << 18, 48
 _CHUNK_BYTES, _CHUNK_IDS = 1 << 20, 1 << 18
 
 # What one byte tells for certain about its character.
@@ -73,8 +74,9 @@ class Vocabulary:
 
     @cached_property
     def _word_encoder(self) -> Callable[[bytes], bytes]:
-        encoder = BacktrackingEncoder(self._merges)
-        return lru_cache(MEMOISED_WORDS)(partial(_encode_word, encoder, self._pieces))
+        afresh = partial(_encode_word, BacktrackingEncoder(self._merges), self._pieces)
+        remembered = lru_cache(MEMOISED_WORDS)(afresh)
+        return lambda word: remembered(word) if len(word) <= MEMOISED_WORD_BYTES else afresh(word)
 
 
 def _encode_word(encoder: BacktrackingEncoder, pieces: re.Pattern[str], word: bytes) -> bytes:

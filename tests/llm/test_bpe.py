@@ -6,6 +6,7 @@ import itertools
 import os
 import sys
 import time
+import tracemalloc
 from pathlib import Path
 
 import pyarrow as pa
@@ -77,6 +78,17 @@ def test_a_piece_of_a_million_bytes_takes_linear_time(vocabulary):
     assert vocabulary.decode(ids).to_pylist() == [b"a" * 1_000_001]
 
 
+def test_texts_without_spaces_are_not_held_in_memory(vocabulary, expected_ids):
+    texts = pa.array(["山川" * length for length in range(1000, 1050)])
+    vocabulary.encode(texts[:1])
+    tracemalloc.start()
+    ids = vocabulary.encode(texts)
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 100_000
+    assert ids.to_pylist() == list(map(expected_ids, texts.to_pylist()))
+
+
 @pytest.mark.parametrize("ranks", [{b"a": 0}, BYTES | {b"abc": 256}])
 def test_ranks_that_no_merges_explain_are_refused(ranks):
     with pytest.raises(ValueError):
