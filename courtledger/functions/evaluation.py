@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,3 +13,12 @@ def computed_once(value: Column) -> Column:
     for every mention. It pushes nothing below a generator, which this is, of exactly one row.
     """
     return F.explode(F.array(value))
+
+
+def shared(rows: DataFrame) -> DataFrame:
+    """``rows``, whose shuffles run once however many branches of one plan read them.
+
+    Spark reuses a shuffle only if it is the same in each branch. No filter and no choice of columns
+    gets past this generator to make them differ.
+    """
+    return rows.selectExpr("inline(array(struct(*)))")

@@ -13,6 +13,7 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtledger.functions.evaluation import shared
 from courtledger.operators.keyed import join_lookup
 from courtledger.schemas import COUNTS
 
@@ -83,6 +84,21 @@ def paired_sides(
     return pair_opponents(sides(lines, own), opponent_totals(lines, opposing), how)
 
 
+def paired_in_one_scan(lines: DataFrame, own: Sequence[str], opposing: Sequence[str]) -> DataFrame:
+    """:func:`paired_sides`, with the opponent's sums taken from those of its sides.
+
+    The lines are read once instead of twice, but every sum is computed whether it is used or not.
+    """
+    totals = shared(
+        lines.where(_has("phase", "game_date", "team"))
+        .groupBy(*SIDE)
+        .agg(F.count("*").alias("line_count"), *sums(dict.fromkeys((*own, *opposing))))
+    )
+    own_sums = (f"{stat} AS t_{stat}" for stat in own)
+    team_sides = totals.where(_has("opponent")).selectExpr(*SIDE, "line_count", *own_sums)
+    return pair_opponents(team_sides, opponent_totals(totals, opposing))
+
+
 def with_side(lines: DataFrame, team_sides: DataFrame, how: str = "inner") -> DataFrame:
     """Put the columns of its side on every line; ``left`` keeps lines that have none."""
     return join_lookup(lines, team_sides, _SIDE_JOIN, how)

@@ -7,6 +7,8 @@ without it Spark would compute in decimals.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from courtledger.stats.games import (
     SIDE,
     Formulas,
     games,
+    paired_in_one_scan,
     paired_sides,
     with_short_names,
     with_side,
@@ -28,13 +31,18 @@ OFFENSIVE = ("game_score", "usage_rate", "eff_fg_pct", "off_rating")
 _TEAM_STATS = "mp pts made att tpm ftm fta orb drb ast pf stl blk tov".split()
 _OPPONENT_STATS = "mp pts made att ftm fta orb drb tov".split()
 
+Pairing = Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
+
 
 def advanced_stats(box_scores: DataFrame, formulas: Formulas = Formulas.HOUSE) -> DataFrame:
     """The eight ratings of every line of a paired side."""
-    return rated_lines(box_scores, formulas).select(*LINE_LABELS, *DEFENSIVE, *OFFENSIVE)
+    rated = rated_lines(box_scores, formulas, paired_in_one_scan)
+    return rated.select(*LINE_LABELS, *DEFENSIVE, *OFFENSIVE)
 
 
-def rated_lines(box_scores: DataFrame, formulas: Formulas = Formulas.HOUSE) -> DataFrame:
+def rated_lines(
+    box_scores: DataFrame, formulas: Formulas = Formulas.HOUSE, pair: Pairing = paired_sides
+) -> DataFrame:
     """The lines of paired sides with every rating and every term behind it.
 
     Select what you need: Spark neither computes nor reads anything else.
@@ -42,7 +50,7 @@ def rated_lines(box_scores: DataFrame, formulas: Formulas = Formulas.HOUSE) -> D
     house = Formulas(formulas) is Formulas.HOUSE
     # Sides grow with lines, so neither is worth broadcasting. The shuffle also keeps the side's
     # formulas and the line's in separate generated methods, each small enough for the JIT.
-    team_sides = rated_sides(box_scores, formulas).hint("merge")
+    team_sides = rated_sides(box_scores, formulas, pair).hint("merge")
     return (
         with_side(with_short_names(box_scores, formulas), team_sides)
         .transform(_with_defence, house)
@@ -52,11 +60,13 @@ def rated_lines(box_scores: DataFrame, formulas: Formulas = Formulas.HOUSE) -> D
     )
 
 
-def rated_sides(box_scores: DataFrame, formulas: Formulas = Formulas.HOUSE) -> DataFrame:
+def rated_sides(
+    box_scores: DataFrame, formulas: Formulas = Formulas.HOUSE, pair: Pairing = paired_sides
+) -> DataFrame:
     """Paired sides with their possessions and the team terms of both ratings."""
     house = Formulas(formulas) is Formulas.HOUSE
     paired = _define(
-        paired_sides(with_short_names(box_scores, formulas), _TEAM_STATS, _OPPONENT_STATS),
+        pair(with_short_names(box_scores, formulas), _TEAM_STATS, _OPPONENT_STATS),
         orb_share="try_divide(t_orb, t_orb + o_drb)",
         opp_orb_share="try_divide(o_orb, o_orb + t_drb)",
         team_possessions=_possessions("t", "o"),

@@ -18,9 +18,11 @@ def sample(spark, data_root):
         yield str(data_root / "sf0.001")
 
 
-def test_ratings_take_two_joins_three_scans_and_no_python(spark, sample):
-    plan = plans.plan(advanced_stats(load(spark, sample, "box_scores")))
-    assert (plan.count("Join "), plan.count("FileScan")) == (2, 3)
+def test_ratings_take_two_joins_two_scans_and_no_python(spark, sample):
+    ratings = advanced_stats(load(spark, sample, "box_scores"))
+    ratings.collect()
+    plan = plans.plan(ratings)
+    assert (plan.count("Join "), plan.count("FileScan")) == (2, 2)
     assert not re.search("Python|Broadcast|Window", plan)
 
 
