@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from courtledger.functions.dates import utc_day
 from courtledger.schemas import Columns, conform, ddl
+from courtledger.session import defaults, task_slots
 from courtledger.storage.folders import Folder, FreshFolder
 
 PARTITION = "period"
@@ -27,6 +28,9 @@ DATA = "data"
 # A partition is named after the start of an ISO date.
 _NAME_LENGTHS = {"month": len("yyyy-mm"), "day": len("yyyy-mm-dd")}
 _CALENDAR = ("0001-01-01", "9999-12-31")
+# Few rows may belong to many days. Judged by their bytes, one task would write all those files.
+_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -234,7 +238,9 @@ class Table:
             rows = rows.union(self._placed(carried))
         if order := self.sorted_by or [name for name in (self.bucketed_by, self.dated_by) if name]:
             rows = rows.sortWithinPartitions(PARTITION, *order)
-        rows.write.save(target.path, self.file_format, "append", PARTITION, ignoreNullFields=False)
+        with defaults(rows.sparkSession, _SPREAD_SMALL_WRITES if self.dated_by else {}):
+            writer = rows.write.option("ignoreNullFields", False)
+            writer.save(target.path, self.file_format, "append", PARTITION)
         staged = {
             name.removeprefix(f"{PARTITION}="): f"{DATA}/{target.name}/{name}"
             for name in target.names()
@@ -250,7 +256,9 @@ class Table:
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             return conform(self.spark.range(1).drop("id").limit(0), self.columns)
-        return self.spark.read.load(folders, self.file_format, ddl(self.columns))
+        # Left alone, Spark starts a task for each folder to list it.
+        with defaults(self.spark, {_LISTING_TASKS: str(task_slots(self.spark))}):
+            return self.spark.read.load(folders, self.file_format, ddl(self.columns))
 
     def _publish(self, version: Version) -> None:
         self._versions().publish_text(_version_file(version.number), json.dumps(asdict(version)))
