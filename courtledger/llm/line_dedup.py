@@ -1,9 +1,7 @@
 """Delete from each document the blocks of lines that it has in common with an earlier one.
 
-A rare line ties a document to the first one that holds the line, and the two are aligned by
-patience diff. A line thus makes one pair per document, never one for every two. A passage that
-was copied too often to be rare is tied in the same way, through its rarest line, and to every
-document that was the first to hold a long part of it.
+A line ties a document to the first one that holds the line, and the two are aligned by patience
+diff. A line thus makes one pair per document, never one for every two.
 """
 
 from __future__ import annotations
@@ -25,15 +23,9 @@ _LAST_RANK = 2**63 - 1
 
 @dataclass(frozen=True)
 class BlockRule:
-    """Which aligned blocks are copies, and not chance or stock phrases.
+    """An aligned block is a copy from ``min_chars`` characters on, however many texts hold it."""
 
-    A line is rare if at most ``rare_texts`` different texts hold it. A block with a rare line
-    needs ``min_chars`` characters, and any other block ``min_common_chars``.
-    """
-
-    rare_texts: int = 16
     min_chars: int = 40
-    min_common_chars: int = 256
 
 
 def remove_common_blocks(
@@ -46,8 +38,8 @@ def remove_common_blocks(
     """Rewrite the text, and add ``n_lines`` and ``removed_lines``, both of the original from 0.
 
     Lines end at line feeds and are compared exactly. The earlier document is that with the lower
-    integer id, so the first occurrence of a line always stays. In a full copy every line counts
-    as rare. A document that loses all its lines remains, with an empty text.
+    integer id, so the first occurrence of a line always stays. A document that loses all its lines
+    remains, with an empty text.
 
     A null or empty text has no lines and stays as it is, and a long text is aligned whole. A null
     id is later than all others. Rows with equal ids, repeated rows among them, are not aligned
@@ -68,9 +60,7 @@ def remove_common_blocks(
         )
         firsts = outlines.groupBy("digest").agg(F.min("rank").alias("first"))
         ranked = scratch.pin(join_lookup(outlines, firsts, ["digest"]))
-        copies = ranked.where("rank > first").selectExpr(
-            "key", "array(first) AS partners", "sequence(0, size(hashes) - 1) AS rare"
-        )
+        copies = ranked.where("rank > first").selectExpr("key", "array(first) AS partners")
         partners = _partners(ranked.where("rank = first"), rule).unionByName(copies)
         removed = pin(_aligned_lines(outlines, partners, rule))
 
@@ -85,7 +75,7 @@ def remove_common_blocks(
 
 
 def _partners(originals: DataFrame, rule: BlockRule) -> DataFrame:
-    """Per text, the ranks of the earlier texts to align with, and the places of its rare lines."""
+    """Per text, the ranks of the earlier texts to align with."""
     shared = (
         originals.selectExpr("rank", "explode(array_distinct(hashes)) AS hash")
         .groupBy("hash")
@@ -98,39 +88,24 @@ def _partners(originals: DataFrame, rule: BlockRule) -> DataFrame:
     # A stretch is a run of lines that were all seen before. No common block is longer than its own.
     in_order = Window.partitionBy("key").orderBy("place")
     stretch = Window.partitionBy("key", "stretch")
-    from_holder = Window.partitionBy("key", "stretch", "holder")
-    seen_before = (
+    return (
         join_lookup(lines, shared, ["hash"], "inner")
         .where("holder < rank")
         .withColumn("stretch", F.col("place") - F.row_number().over(in_order))
-        .withColumns(
-            {
-                "stretch_chars": F.sum("chars").over(stretch),
-                "holder_chars": F.sum("chars").over(from_holder),
-                "rarest": F.min(F.struct("texts", "place")).over(stretch)["place"],
-            }
-        )
-    )
-    rare = F.col("texts") <= rule.rare_texts
-    is_long = F.expr("IF(place = rarest, stretch_chars, holder_chars)") >= rule.min_common_chars
-    return (
-        seen_before.where(rare & (F.col("stretch_chars") >= rule.min_chars) | is_long)
+        .withColumn("stretch_chars", F.sum("chars").over(stretch))
+        .where(F.col("stretch_chars") >= rule.min_chars)
         .groupBy("key")
-        .agg(
-            F.collect_set("holder").alias("partners"),
-            F.collect_list(F.when(rare, F.col("place"))).alias("rare"),
-        )
+        .agg(F.collect_set("holder").alias("partners"))
     )
 
 
 def _aligned_lines(outlines: DataFrame, partners: DataFrame, rule: BlockRule) -> DataFrame:
     """Per text that loses any, the sorted places of the lines to delete."""
 
-    def copied(old: list[int], new: list[int], lengths: list[int], rare: list[int]) -> list[int]:
-        places, rare_places = [], set(rare)
+    def copied(old: list[int], new: list[int], lengths: list[int]) -> list[int]:
+        places = []
         for block in common_blocks(old, new):
-            needed = rule.min_common_chars if rare_places.isdisjoint(block) else rule.min_chars
-            if sum(lengths[block.start : block.stop]) >= needed:
+            if sum(lengths[block.start : block.stop]) >= rule.min_chars:
                 places += block
         return places
 
@@ -139,10 +114,10 @@ def _aligned_lines(outlines: DataFrame, partners: DataFrame, rule: BlockRule) ->
         return pa.array([copied(*pair) for pair in pairs], pa.list_(pa.int32()))
 
     later = outlines.join(partners, "key").selectExpr(
-        "key", "hashes", "lengths", "rare", "explode(partners) AS rank"
+        "key", "hashes", "lengths", "explode(partners) AS rank"
     )
     pairs = join_lookup(later, outlines.selectExpr("rank", "hashes AS earlier"), ["rank"], "inner")
-    places = chunked_udf(align, "array<int>", limit=1 << 16)("earlier", "hashes", "lengths", "rare")
+    places = chunked_udf(align, "array<int>", limit=1 << 16)("earlier", "hashes", "lengths")
     return (
         pairs.select("key", places.alias("places"))
         .selectExpr("key", "explode(places) AS place")

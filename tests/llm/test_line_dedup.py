@@ -1,8 +1,8 @@
 """Copied blocks leave the later document, and nothing else does."""
 
-from collections import Counter, defaultdict
 from itertools import groupby, pairwise
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -24,32 +24,20 @@ def cleaned(spark, texts):
 
 def one_by_one(texts, rule=BlockRule()):
     """The same rule on the lines themselves, one document after another."""
-    holders = defaultdict(list)
-    for text in dict.fromkeys(texts):
-        for line in set(text.split("\n")):
-            holders[line].append(text)
+    first = {line: text for text in reversed(texts) for line in text.split("\n")}
     for number, text in enumerate(texts):
-        lines, partners, rare = text.split("\n"), set(), set()
-        for seen, places in groupby(range(len(lines)), lambda at: holders[lines[at]][0] != text):
-            places = list(places)
-            chars = seen * sum(len(lines[at]) for at in places)
-            if chars >= rule.min_chars:
-                rare |= {at for at in places if len(holders[lines[at]]) <= rule.rare_texts}
-            if chars >= rule.min_common_chars:
-                partners.add(min((holders[lines[at]] for at in places), key=len)[0])
-                held = Counter()
-                for at in places:
-                    held[holders[lines[at]][0]] += len(lines[at])
-                partners |= {first for first in held if held[first] >= rule.min_common_chars}
-        partners |= {holders[lines[at]][0] for at in rare}
+        lines, partners = text.split("\n"), set()
+        for seen, stretch in groupby(lines, lambda line: first[line] != text):
+            stretch = list(stretch)
+            if seen and sum(map(len, stretch)) >= rule.min_chars:
+                partners |= {first[line] for line in stretch}
         if texts.index(text) < number:
-            partners, rare = {text}, set(range(len(lines)))
+            partners = {text}
         gone = {
             at
             for partner in partners
             for block in common_blocks(partner.split("\n"), lines)
-            if sum(len(lines[at]) for at in block)
-            >= (rule.min_chars if rare & set(block) else rule.min_common_chars)
+            if sum(len(lines[at]) for at in block) >= rule.min_chars
             for at in block
         }
         yield "\n".join(line for at, line in enumerate(lines) if at not in gone)
@@ -80,10 +68,16 @@ def test_blocks_from_several_earlier_documents_go(spark):
     assert cleaned(spark, texts) == [*texts[:2], text_of(6, 7), ""]
 
 
-def test_stock_lines_and_chance_matches_stay_unless_they_are_inside_a_copy(spark):
-    texts = [text_of("footer", number) for number in range(20)]
-    texts += [f"{text_of(number)}\nOh well." for number in (30, 31)]
-    assert cleaned(spark, [*texts, text_of("footer", 7, 40)]) == [*texts, text_of(40)]
+def test_chance_matches_stay_unless_they_are_inside_a_copy(spark):
+    texts = [f"{text_of(number)}\nOh well." for number in (30, 31)]
+    assert cleaned(spark, [*texts, f"{texts[0]}\n{text_of(40)}"]) == [*texts, text_of(40)]
+
+
+@pytest.mark.parametrize("holders", [16, 17, 21])
+def test_a_short_block_goes_however_many_texts_hold_it(spark, holders):
+    texts = [text_of("footer", number) for number in range(holders - 1)]
+    expected = [texts[0], *(text_of(number) for number in range(1, holders - 1)), text_of(40)]
+    assert cleaned(spark, [*texts, text_of("footer", 7, 40)]) == expected
 
 
 def test_a_passage_in_too_many_documents_to_be_rare_goes_too(spark):
