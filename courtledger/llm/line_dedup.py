@@ -1,24 +1,32 @@
 """Delete from each document the blocks of lines that it has in common with an earlier one.
 
-A line ties a document to the first one that holds the line, and the two are aligned by patience
-diff. A line thus makes one pair per document, never one for every two.
+The result is that of a patience diff against every earlier document, but few pairs are aligned.
+A line can only go as part of a passage: a shortest run of lines that is long enough for a block.
+So a document is aligned with the first holder of each of its passages, and then, for the lines that
+survive, with more and more of the other holders until none is left. The pairs grow with the square
+of a passage's holders only if it keeps surviving in many of them, as when each holds it twice.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtledger.llm import arrays
 from courtledger.llm.frames import join_outputs, row_key, text_digest, workspace
 from courtledger.llm.patience import common_blocks
 from courtledger.llm.texts import chunked_udf
-from courtledger.operators.keyed import join_lookup
-from courtledger.storage.scratch import pin
+from courtledger.operators.keyed import having_keys, join_lookup
+from courtledger.storage.scratch import Scratch, pin
 
 _LAST_RANK = 2**63 - 1
+# Each pass tries this many times as many holders of a passage as the pass before.
+_WIDENING = 16
+_PASSAGES = "array<struct<place: int, passage: bigint>>"
 
 
 @dataclass(frozen=True)
@@ -60,9 +68,8 @@ def remove_common_blocks(
         )
         firsts = outlines.groupBy("digest").agg(F.min("rank").alias("first"))
         ranked = scratch.pin(join_lookup(outlines, firsts, ["digest"]))
-        copies = ranked.where("rank > first").selectExpr("key", "array(first) AS partners")
-        partners = _partners(ranked.where("rank = first"), rule).unionByName(copies)
-        removed = pin(_aligned_lines(outlines, partners, rule))
+        places = F.sort_array(F.collect_set("place")).alias("lines")
+        removed = pin(_copied_lines(ranked, rule, scratch).groupBy("key").agg(places))
 
     def outputs(found: Column) -> dict[str, Column]:
         return {
@@ -74,33 +81,88 @@ def remove_common_blocks(
     return join_outputs(docs, key, removed, outputs)
 
 
-def _partners(originals: DataFrame, rule: BlockRule) -> DataFrame:
-    """Per text, the ranks of the earlier texts to align with."""
-    shared = (
-        originals.selectExpr("rank", "explode(array_distinct(hashes)) AS hash")
-        .groupBy("hash")
-        .agg(F.count("*").alias("texts"), F.min("rank").alias("holder"))
-        .where("texts > 1")
+def _copied_lines(ranked: DataFrame, rule: BlockRule, scratch: Scratch) -> DataFrame:
+    """``(key, place)`` of the lines to delete, some of them more than once."""
+    # A full copy aligns as one block, and offers later texts nothing that its original does not.
+    chars = F.aggregate("lengths", F.lit(0), lambda total, length: total + length)
+    gone = ranked.where(F.expr("rank > first") & (chars >= rule.min_chars)).selectExpr(
+        "key", "explode(sequence(0, size(hashes) - 1)) AS place"
     )
-    lines = originals.selectExpr(
-        "key", "rank", "posexplode(arrays_zip(hashes, lengths)) AS (place, line)"
-    ).selectExpr("key", "rank", "place", "line.hashes AS hash", "line.lengths AS chars")
-    # A stretch is a run of lines that were all seen before. No common block is longer than its own.
-    in_order = Window.partitionBy("key").orderBy("place")
-    stretch = Window.partitionBy("key", "stretch")
-    return (
-        join_lookup(lines, shared, ["hash"], "inner")
-        .where("holder < rank")
-        .withColumn("stretch", F.col("place") - F.row_number().over(in_order))
-        .withColumn("stretch_chars", F.sum("chars").over(stretch))
-        .where(F.col("stretch_chars") >= rule.min_chars)
-        .groupBy("key")
-        .agg(F.collect_set("holder").alias("partners"))
+    originals = ranked.where("rank = first")
+    shared = scratch.pin(_shared_passages(originals, rule))
+    surviving, width = shared.where("rank > first"), 1
+    while not surviving.isEmpty():
+        found = scratch.pin(_aligned_lines(originals, _partners(surviving, shared, width), rule))
+        gone = gone.unionByName(found)
+        with_more_holders = surviving.where(F.col("holdings") > width)
+        surviving = scratch.pin(with_more_holders.join(found, ["key", "place"], "left_anti"))
+        width *= _WIDENING
+    return gone
+
+
+def _shared_passages(originals: DataFrame, rule: BlockRule) -> DataFrame:
+    """A row per line and passage of it that several texts hold.
+
+    ``first`` is the rank of the passage's first holder, and ``holdings`` the number of its rows.
+    """
+    passages = chunked_udf(lambda *lists: _passages(*lists, rule.min_chars), _PASSAGES, 1 << 16)
+    held = originals.select("key", "rank", passages("hashes", "lengths").alias("passages"))
+    lines = held.selectExpr("key", "rank", "inline(passages)")
+    spread = lines.groupBy("passage").agg(
+        F.count("*").alias("holdings"), F.min("rank").alias("first"), F.max("rank").alias("last")
     )
+    return join_lookup(lines, spread.where("first < last").drop("last"), ["passage"], "inner")
+
+
+def _passages(hashes: pa.ListArray, lengths: pa.ListArray, min_chars: int) -> pa.ListArray:
+    """Per text, the places of lines with the fingerprints of their passages.
+
+    Every run of ``min_chars`` characters that contains a line also contains one of its passages:
+    the shortest that ends at the line, or else one that ends where the run first is long enough.
+    """
+    flat, offsets = arrays.unnest(hashes)
+    lines, owners = np.arange(len(flat)), arrays.owners_of(offsets)
+    chars = arrays.offsets_of(lengths.flatten().to_numpy())
+    ahead = np.maximum(np.searchsorted(chars, chars[:-1] + min_chars), lines + 1)
+    behind = np.minimum(np.searchsorted(chars, chars[1:] - min_chars, side="right") - 1, lines)
+
+    # Of the runs that end together, each leaves all but its first line to the next shorter one.
+    # So a line has few passages even among thousands of blank ones.
+    served = np.where(ahead == np.append(ahead[1:], -1), 1, ahead - lines - 1)
+    places = np.concatenate([lines, arrays.ranges(lines, served)])
+    starts = np.concatenate([behind, np.repeat(lines, served)])
+    stops = np.concatenate([lines + 1, np.repeat(ahead, served)])
+    texts = owners[places]
+    inside = np.flatnonzero((starts >= offsets[texts]) & (stops <= offsets[texts + 1]))
+    inside = inside[np.argsort(texts[inside], kind="stable")]
+    places, starts, stops, texts = places[inside], starts[inside], stops[inside], texts[inside]
+
+    # The line hashes, weighted 1, 3, 5 and so on. A collision only makes a needless pair.
+    values = flat.to_numpy()
+    plain, weighted = arrays.offsets_of(values), arrays.offsets_of(values * (2 * lines + 1))
+    prints = weighted[stops] - weighted[starts] - 2 * starts * (plain[stops] - plain[starts])
+    columns = [(places - offsets[texts]).astype(np.int32), prints]
+    found = pa.StructArray.from_arrays(columns, ["place", "passage"])
+    return arrays.lists_of(found, texts, len(hashes))
+
+
+def _partners(surviving: DataFrame, shared: DataFrame, width: int) -> DataFrame:
+    """``(key, rank)``: the earlier holders of its ``surviving`` passages to align a text with.
+
+    If there may be more than ``width``, they are dealt into as many lots, and each gives its first.
+    """
+    lot = F.expr(f"IF(holdings > {width}, pmod(xxhash64(rank), {width}), rank)")
+    holders = (
+        having_keys(shared, surviving, ["passage"])
+        .groupBy("passage", lot.alias("lot"))
+        .agg(F.min("rank").alias("holder"))
+    )
+    pairs = join_lookup(surviving, holders.drop("lot"), ["passage"], "inner")
+    return pairs.where("holder < rank").selectExpr("key", "holder AS rank").distinct()
 
 
 def _aligned_lines(outlines: DataFrame, partners: DataFrame, rule: BlockRule) -> DataFrame:
-    """Per text that loses any, the sorted places of the lines to delete."""
+    """``(key, place)`` of the lines that lie in a block which a text shares with a partner."""
 
     def copied(old: list[int], new: list[int], lengths: list[int]) -> list[int]:
         places = []
@@ -113,16 +175,13 @@ def _aligned_lines(outlines: DataFrame, partners: DataFrame, rule: BlockRule) ->
         pairs = zip(*(column.to_pylist() for column in columns))
         return pa.array([copied(*pair) for pair in pairs], pa.list_(pa.int32()))
 
-    later = outlines.join(partners, "key").selectExpr(
-        "key", "hashes", "lengths", "explode(partners) AS rank"
-    )
+    later = partners.join(outlines.select("key", "hashes", "lengths"), "key")
     pairs = join_lookup(later, outlines.selectExpr("rank", "hashes AS earlier"), ["rank"], "inner")
     places = chunked_udf(align, "array<int>", limit=1 << 16)("earlier", "hashes", "lengths")
     return (
         pairs.select("key", places.alias("places"))
         .selectExpr("key", "explode(places) AS place")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set("place")).alias("lines"))
+        .distinct()
     )
 
 

@@ -1,6 +1,7 @@
 """Copied blocks leave the later document, and nothing else does."""
 
-from itertools import groupby, pairwise
+import random
+from itertools import pairwise
 
 import pytest
 from hypothesis import given
@@ -23,20 +24,13 @@ def cleaned(spark, texts):
 
 
 def one_by_one(texts, rule=BlockRule()):
-    """The same rule on the lines themselves, one document after another."""
-    first = {line: text for text in reversed(texts) for line in text.split("\n")}
-    for number, text in enumerate(texts):
-        lines, partners = text.split("\n"), set()
-        for seen, stretch in groupby(lines, lambda line: first[line] != text):
-            stretch = list(stretch)
-            if seen and sum(map(len, stretch)) >= rule.min_chars:
-                partners |= {first[line] for line in stretch}
-        if texts.index(text) < number:
-            partners = {text}
+    """The same rule on the lines themselves, aligning each document with all earlier ones."""
+    documents = [text.split("\n") for text in texts]
+    for number, lines in enumerate(documents):
         gone = {
             at
-            for partner in partners
-            for block in common_blocks(partner.split("\n"), lines)
+            for earlier in documents[:number]
+            for block in common_blocks(earlier, lines)
             if sum(len(lines[at]) for at in block) >= rule.min_chars
             for at in block
         }
@@ -91,6 +85,27 @@ def test_neighbouring_common_passages_from_different_documents_all_go(spark):
     assert cleaned(spark, firsts + texts) == firsts + [text_of(number) for number in range(30)]
 
 
+def test_a_passage_goes_although_its_first_holders_cannot_be_aligned(spark):
+    passage = prose("passage", 60)
+    twice = [f"\n{passage}\n".join(text_of(f"{part}{n}") for part in "abc") for n in range(20)]
+    texts = [f"{text_of(n)}\n{passage}\n{text_of(n + 100)}" for n in range(30)]
+    expected = [*twice, texts[0], *(text_of(n, n + 100) for n in range(1, 30))]
+    assert cleaned(spark, twice + texts) == expected == list(one_by_one(twice + texts))
+
+
+def test_a_passage_goes_although_its_lines_first_stood_apart(spark):
+    halves = ["the first half of a passage", "and the second half of it"]
+    texts = ["\n".join([text_of(number), *halves]) for number in range(5)]
+    assert cleaned(spark, halves + texts) == [*halves, texts[0], *map(text_of, range(1, 5))]
+
+
+def test_repeated_and_shuffled_lines_go_as_by_alignment_with_all_earlier_documents(spark):
+    chance = random.Random(0)
+    lines = [letter * size for letter in "abc" for size in (0, 1, 12, 20, 27, 39, 40, 70)]
+    texts = ["\n".join(chance.choices(lines, k=chance.randint(1, 12))) for _ in range(300)]
+    assert cleaned(spark, texts) == list(one_by_one(texts))
+
+
 def test_odd_rows(spark):
     many = text_of(*range(100, 20_100))
     docs = [
