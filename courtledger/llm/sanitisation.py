@@ -41,15 +41,16 @@ def sanitise(
     text_col: str = "text",
     detectors: Sequence[Detector] = IDENTIFIERS,
     context_words: int = 8,
-    min_support: int = 3,
+    prior_documents: float = 1 / 3,
     max_disclosure: float = 0.95,
 ) -> DataFrame:
     """Add ``spans`` of ``(kind, start, end)`` in code points, and the ``sanitised`` text.
 
-    A term is close to an entity within ``context_words`` words. It is hidden if that happens in at
-    least ``min_support`` documents and it discloses more than the share ``max_disclosure`` of the
-    entity's information. Spans are sorted by start and then in the order of ``detectors``, with
-    hidden terms last. Those of different kinds may overlap.
+    A term is close to an entity within ``context_words`` words. It is hidden if it discloses more
+    than the share ``max_disclosure`` of the entity's information. Every entity is judged, however
+    rare. To discount thin evidence, a term counts as also standing in ``prior_documents`` documents
+    that hold the entity only by chance. Spans are sorted by start and then in the order of
+    ``detectors``, with hidden terms last. Those of different kinds may overlap.
 
     A null or empty text has no spans and stays as it is, and a text of any length is searched
     whole. Ids may be null or repeated. Repeated rows each count as a document, with equal results.
@@ -59,7 +60,7 @@ def sanitise(
     texts = docs.select(key.alias("key"), text.alias("text"))
     with workspace(docs.sparkSession) as scratch:
         mentions = scratch.pin(_mentions(texts, detectors, context_words))
-        revealing = _revealing_terms(texts, mentions, min_support, max_disclosure, scratch)
+        revealing = _revealing_terms(texts, mentions, prior_documents, max_disclosure, scratch)
         found = mentions.select("key", "kind", "start", "end").union(_occurrences(texts, revealing))
         place = F.struct("start", F.array_position(F.lit(kinds), F.col("kind")))
         entry = F.struct(place.alias("place"), F.struct("kind", "start", "end").alias("span"))
@@ -118,21 +119,20 @@ def _words_around(
 
 
 def _revealing_terms(
-    texts: DataFrame, mentions: DataFrame, min_support: int, max_disclosure: float, scratch: Scratch
+    texts: DataFrame, mentions: DataFrame, prior: float, max_disclosure: float, scratch: Scratch
 ) -> DataFrame:
     """``(term, kind)`` for each word that must be generalised or removed."""
     entities = mentions.groupBy("entity").agg(F.count_distinct("row_no").alias("with_entity"))
-    recurring = entities.where(F.col("with_entity") >= min_support)
     words_and_stems = F.explode(F.array_union("context", F.transform("context", _stem)))
     pairs = scratch.pin(
-        join_lookup(mentions, recurring, ["entity"], "inner")
+        join_lookup(mentions, entities, ["entity"], "inner")
         .select("entity", "with_entity", "row_no", words_and_stems.alias("term"))
         .groupBy("entity", "with_entity", "term")
         .agg(F.count_distinct("row_no").alias("with_both"))
-        .where(F.col("with_both") >= min_support)
     )
     content = F.log(F.lit(float(texts.count())) / F.col("with_entity"))
-    disclosed = content + F.log(F.col("with_both") / F.col("with_term"))
+    given_term = (F.col("with_both") + prior * F.exp(-content)) / (F.col("with_term") + prior)
+    disclosed = content + F.log(given_term)
     revealing = scratch.pin(
         join_lookup(pairs, _document_counts(texts, pairs), ["term"], "inner")
         .where(disclosed > max_disclosure * content)

@@ -62,12 +62,12 @@ def revealing_words(texts):
         with_term.update({word for word, _, _ in words})
         with_entity.update(entities)
         with_both.update(pairs)
+    share = {entity: count / len(texts) for entity, count in with_entity.items()}
     return {
         term
         for (entity, term), both in with_both.items()
-        if both >= 3
-        and math.log(len(texts) * both / with_entity[entity] / with_term[term])
-        > 0.95 * math.log(len(texts) / with_entity[entity])
+        if math.log((both + share[entity] / 3) / (with_term[term] + 1 / 3) / share[entity])
+        > -0.95 * math.log(share[entity])
     }
 
 
@@ -123,6 +123,12 @@ def test_listed_phrases_are_protected_and_rare_company_is_no_evidence(spark):
     assert {row["sanitised"] for row in records(found)} == expected
 
 
+def test_a_unique_name_beside_an_address_seen_once_or_twice_is_hidden(spark):
+    texts = ["ask Zyxwa at z@example.org", *["ask Qilo at q@example.org"] * 2]
+    rows = records(sanitise(numbered(spark, texts + ["ask at the market"] * 1000)))
+    assert {row["sanitised"] for row in rows} == {"ask [REMOVED] at [EMAIL]", "ask at the market"}
+
+
 def test_odd_rows(spark):
     long_text = "é " * 1_000_000 + "4111 1111 1111 1111"
     overlapping = "😀 1.2.3.4@a.b +1 (555) 555-0100"
