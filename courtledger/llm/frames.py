@@ -15,6 +15,7 @@ from courtledger.storage.scratch import LoopState, Scratch
 
 Outputs = Callable[[Column], Mapping[str, Column]]
 
+MAX_HOT_KEYS = 1 << 14
 # A pinned result never goes back to the shuffles that made it, so their files can go at once.
 _DROP_SPENT_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -27,7 +28,7 @@ def workspace(spark: SparkSession) -> Iterator[Scratch]:
         yield scratch
 
 
-def text_digest(text: str) -> Column:
+def text_digest(text: Column | str) -> Column:
     """128 bits that stand for a text; null counts as empty."""
     return F.unhex(F.substring(F.sha2(F.coalesce(text, F.lit("")), 256), 1, 32))
 
@@ -59,6 +60,20 @@ def join_outputs(rows: DataFrame, key: Column, found: DataFrame, outputs: Output
     return joined.withColumns(dict(outputs(F.col(name)))).drop(wanted, offered, name)
 
 
+def join_counted(rows: DataFrame, lookup: DataFrame, key: str, uses: str) -> DataFrame:
+    """Inner-join ``rows`` to a table that has one row per ``key``, with the number of its ``uses``.
+
+    A key is hot if it has more than one in :data:`MAX_HOT_KEYS` of all uses, so there are fewer
+    than that many. They are broadcast and their rows stay in place; only the others are shuffled.
+    Both tables are read more than once.
+    """
+    total = lookup.agg(F.sum(uses)).first()[0] or 0
+    is_hot = F.col(uses) > total // MAX_HOT_KEYS + 1
+    hot = F.broadcast(lookup.where(is_hot))
+    others = rows.join(hot, key, "left_anti").join(lookup.where(~is_hot), key)
+    return rows.join(hot, key).union(others)
+
+
 def fold_blocks(
     rows: DataFrame,
     side: DataFrame,
