@@ -7,19 +7,24 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtledger.llm import bpe, decontamination, quality
+from courtledger.llm import bpe, decontamination, quality, token_alignment
+from courtledger.llm.credential_parts import PARTS
 from courtledger.llm.embedding_dedup import embedding_groups
 from courtledger.llm.identifiers import IDENTIFIERS
+from courtledger.llm.importance import resample
 from courtledger.llm.jaccard_join import jaccard_groups
 from courtledger.llm.line_dedup import remove_common_blocks
 from courtledger.llm.sanitisation import sanitise
+from courtledger.llm.secret_scan import find_secrets
 from courtledger.llm.sharding import assign_shards
 from courtledger.llm.substring_dedup import remove_repeats
+from courtledger.llm.subwords import ByteLevelTokenizer, PieceTokenizer
 from courtledger.llm.tables import load
 from courtledger.llm.url_filter import ALLOW, BLOCK, judge_urls
 from courtledger.storage.scratch import pin
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+BYTE_LEVEL_FILE, PIECES_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # Verdict, host and path of each URL rule.
 URL_RULES = [
     (ALLOW, "com", "/"),
@@ -119,6 +124,46 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spans of every document's identifiers, and of the terms that reveal them."""
     kinds = [detector.kind for detector in IDENTIFIERS]
+    return _span_report(sanitise(load(spark, data_dir, "documents")), kinds)
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and its rank among the 5% that are drawn."""
+    docs, benchmark = (load(spark, data_dir, name) for name in ("documents", "benchmark"))
+    drawn = resample(docs, benchmark, percent=5, min_words=20, seed=42)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens of every document line up, and how usual its links are."""
+    pair = ByteLevelTokenizer.read(BYTE_LEVEL_FILE), PieceTokenizer.read(PIECES_FILE)
+    aligned = token_alignment.align_tokens(load(spark, data_dir, "documents"), *pair)
+    aligned = pin(aligned.select("doc_id", *token_alignment.ALIGNMENT))
+    return token_alignment.with_link_support(aligned, token_alignment.count_links(aligned)).select(
+        "doc_id",
+        _count("ids_a").alias("n_a"),
+        _count("ids_b").alias("n_b"),
+        token_alignment.group_count().alias("n_groups"),
+        F.octet_length("path").cast("bigint").alias("n_links"),
+        "n_best",
+        "count_sum",
+        token_alignment.groups_digest().alias("groups_sha256"),
+    )
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of every document's secrets, and of the weaker parts that complete a credential."""
+    kinds = [part.kind for part in PARTS if part.strong]
+    return _span_report(find_secrets(load(spark, data_dir, "documents")), kinds)
+
+
+def statement(name: str) -> str:
+    """The DuckDB statement that gives the same result as the query of that name."""
+    return (resources.files(__package__) / f"{name}.sql").read_text(encoding="utf-8")
+
+
+def _span_report(docs: DataFrame, kinds: list[str]) -> DataFrame:
+    """The number and a digest of the spans of these ``kinds``, and all spans spelled out."""
 
     def spans_of(*wanted: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*wanted))
@@ -126,7 +171,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def spelled(spans: Column) -> Column:
         return F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"]))
 
-    return sanitise(load(spark, data_dir, "documents")).select(
+    return docs.select(
         "doc_id",
         *(_count(spans_of(kind)).alias(f"n_{kind}") for kind in kinds),
         _list_digest(spelled(spans_of(*kinds))).alias("base_sha256"),
@@ -134,11 +179,6 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def statement(name: str) -> str:
-    """The DuckDB statement that gives the same result as the query of that name."""
-    return (resources.files(__package__) / f"{name}.sql").read_text(encoding="utf-8")
-
-
 def _count(values: Column | str) -> Column:
     return F.size(values).cast("bigint")
 
