@@ -10,6 +10,7 @@ from courtledger.sources.dataset import load
 from courtledger.stats import careers, players, teams
 from courtledger.stats.win_shares import season_win_shares
 from courtledger.streaming.box_scores import follow_game_results, follow_player_totals
+from courtledger.streaming.summaries import figures
 
 
 def player_season_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,4 +121,4 @@ def stream_player_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(spark, data_dir)
     for inbox in sandbox.arrivals("box_scores", F.col("loaded_at")):
         follow_player_totals(inbox, sandbox.warehouse)
-    return sandbox.warehouse.player_totals.read().drop("season_start")
+    return figures(sandbox.warehouse.player_totals).drop("season_start")

@@ -11,6 +11,7 @@ from courtledger.plans.sandbox import Sandbox
 from courtledger.sources.dataset import load
 from courtledger.stats import traffic
 from courtledger.streaming import service
+from courtledger.streaming.summaries import figures
 
 
 def new_emails(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ def stream_key_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(spark, data_dir).adopt("api_keys")
     for inbox in sandbox.arrivals("api_calls", F.col("call_id")):
         service.validate_calls(inbox, sandbox.warehouse)
-    return sandbox.warehouse.hourly_validation.read()
+    return figures(sandbox.warehouse.hourly_validation)
 
 
 def stream_api_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,7 @@ def stream_api_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(spark, data_dir)
     for inbox in sandbox.arrivals("api_calls", F.col("call_id")):
         service.follow_sessions(inbox, sandbox.warehouse)
-    return sandbox.warehouse.api_sessions.read()
+    return figures(sandbox.warehouse.api_sessions)
 
 
 def _calls_and_keys(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -48,7 +48,7 @@ def hourly_validation(validated_calls: DataFrame) -> DataFrame:
     return validated_calls.groupBy(utc_hour("called_at").alias("hour_start"), "route").agg(
         F.count_if("is_valid").alias("valid_calls"),
         F.expr("count_if(NOT is_valid AND api_key IS NOT NULL) AS invalid_calls"),
-        F.expr("count_if(api_key IS NULL) AS missing_key_calls"),
+        F.expr("count_if(NOT is_valid AND api_key IS NULL) AS missing_key_calls"),
     )
 
 

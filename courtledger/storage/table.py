@@ -12,7 +12,7 @@ import json
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,20 +35,19 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 @dataclass(frozen=True)
 class Version:
-    """The folders of each partition, and the last stream batch that they include.
+    """The folders of each partition.
 
     The table's own folders are named relative to it, an adopted one by its full address.
     """
 
     number: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
-    batch: str | None = None
     period: str | None = None
     buckets: int = 1
 
-    def followed_by(self, folders: dict[str, list[str]], batch: str | None = None) -> Version:
+    def followed_by(self, folders: dict[str, list[str]]) -> Version:
         """The next version."""
-        return Version(self.number + 1, folders, batch or self.batch, self.period, self.buckets)
+        return replace(self, number=self.number + 1, folders=folders)
 
 
 @dataclass(frozen=True)
@@ -157,22 +156,20 @@ class Table:
         self,
         rows: DataFrame,
         partitions: Collection[str] | None = None,
-        batch: str | None = None,
         carried: DataFrame | None = None,
     ) -> DataFrame:
         """In one step, drop some partitions, or all, and add ``rows``; return what was written.
 
         ``rows`` may be computed from the table itself. Rows that are ``carried`` over from its own
-        files are added too, without a shuffle. A stream passes its ``batch`` so that it can tell
-        after a restart whether this write took effect.
+        files are added too, without a shuffle.
         """
         current = self.version()
         staged = self._stage(rows, carried)
         dropped = current.folders if partitions is None else partitions
         folders = {name: kept for name, kept in current.folders.items() if name not in dropped}
         folders |= {name: [*folders.get(name, []), new] for name, new in staged.items()}
-        if folders != current.folders or batch or current.number == 0:
-            self._publish(current.followed_by(folders, batch))
+        if folders != current.folders or current.number == 0:
+            self._publish(current.followed_by(folders))
         return self._scan([f"{self.path}/{folder}" for folder in staged.values()])
 
     def clear(self) -> None:
@@ -181,16 +178,11 @@ class Table:
         if current.folders:
             self._publish(current.followed_by({}))
 
-    def undo(self) -> None:
-        """Put the version before the current one back in force."""
-        current = self.version()
-        earlier = self._read_version(current.number - 1)
-        self._publish(Version(**asdict(earlier) | {"number": current.number + 1}))
-
     def _read_version(self, number: int) -> Version:
         if number == 0:
             return Version(period=self.period, buckets=self.buckets)
-        return Version(**json.loads(self._versions().read_text(_version_file(number))))
+        stored = json.loads(self._versions().read_text(_version_file(number)))
+        return Version(**{name: stored[name] for name in stored.keys() & asdict(Version())})
 
     def _day(self) -> Column:
         is_date = self.columns[self.dated_by] == "date"

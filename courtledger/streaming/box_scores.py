@@ -13,8 +13,9 @@ from courtledger.schemas import BOX_SCORE_UPDATES, BOX_SCORES, PLAYER_GAME
 from courtledger.stats.games import GAME, game_results, sums
 from courtledger.storage.scratch import Scratch
 from courtledger.storage.writes import upsert
-from courtledger.streaming.inbox import Inbox, count_once
-from courtledger.warehouse import Warehouse
+from courtledger.streaming.inbox import Inbox
+from courtledger.streaming.summaries import RunningSummary, figures
+from courtledger.warehouse import TOTALLED_LINES, Warehouse
 
 
 def follow_game_results(inbox: Inbox, warehouse: Warehouse) -> None:
@@ -36,7 +37,7 @@ def follow_player_totals(inbox: Inbox, warehouse: Warehouse) -> None:
 
     A batch reads and rewrites only the buckets of its own players and seasons.
     """
-    totals = warehouse.player_totals
+    log, totals = warehouse.totalled_player_games, warehouse.player_totals
 
     def merge(new_lines: DataFrame) -> tuple[DataFrame, set[str]]:
         player = ("season_start", "season", "phase", "player_name")
@@ -47,15 +48,14 @@ def follow_player_totals(inbox: Inbox, warehouse: Warehouse) -> None:
         )
         buckets = totals.partitions_of(added)
         summed = sums(("games", "minutes", "points", "rebounds", "assists"))
-        merged = totals.read(buckets).unionByName(added).groupBy(*player)
+        merged = figures(totals, buckets).unionByName(added).groupBy(*player)
         return merged.agg(*summed, F.max("last_game").alias("last_game")), buckets
 
     def handle(lines: DataFrame) -> None:
-        counted = ("phase", "minutes_played", "points_scored", "total_rebounds", "assists")
-        keyed = lines.select(*PLAYER_GAME, *counted, "loaded_at", "id").dropna(subset=PLAYER_GAME)
-        first = first_per_key(keyed, PLAYER_GAME, ["loaded_at", "id"])
-        count_once(first, warehouse.totalled_player_games, PLAYER_GAME, totals, merge)
+        keyed = lines.select(*TOTALLED_LINES, "loaded_at", "id").dropna(subset=PLAYER_GAME)
+        running.add(first_per_key(keyed, PLAYER_GAME, ["loaded_at", "id"]))
 
+    running = RunningSummary(log, PLAYER_GAME, totals, merge)
     inbox.drain(inbox.rows(warehouse.spark, BOX_SCORES), "player_totals", warehouse, handle)
 
 

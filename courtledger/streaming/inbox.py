@@ -1,4 +1,4 @@
-"""A folder that files arrive in, and how each batch of them is counted exactly once.
+"""A folder that files arrive in, and how a job works them off in batches.
 
 No stream here has a watermark: a game or a call may be delivered months late and must still
 count. What a job has to remember is kept in date-partitioned tables instead, of which a batch
@@ -7,8 +7,7 @@ reads only the partitions that it touches.
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +16,6 @@ from pyspark.sql.streaming import DataStreamReader
 from courtledger.schemas import Columns, ddl
 from courtledger.session import defaults, task_slots
 from courtledger.sources.text_files import describe_files
-from courtledger.storage.scratch import Scratch
-from courtledger.storage.table import Table
-from courtledger.storage.writes import not_yet_stored
 from courtledger.warehouse import Warehouse
 
 # Spark would otherwise pass over a file that is a week older than the newest one.
@@ -83,25 +79,3 @@ class Inbox:
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader
-
-
-def count_once(
-    rows: DataFrame,
-    seen: Table,
-    keys: Sequence[str],
-    summary: Table,
-    merge: Callable[[DataFrame], tuple[DataFrame, set[str]]],
-) -> None:
-    """Add the keys that ``seen`` lacks to it, and fold their rows into ``summary``.
-
-    ``merge`` takes the new rows and returns the new content of the summary's partitions that they
-    affect, and those partitions. Both writes carry one mark. Keys whose mark never reached the
-    summary were not counted and are forgotten again, so nothing depends on the stream's progress.
-    """
-    if seen.version().batch not in (None, summary.version().batch):
-        seen.undo()
-    batch = uuid.uuid4().hex
-    with Scratch(summary.spark) as scratch:
-        new = scratch.pin(not_yet_stored(seen, rows, keys))
-        seen.replace(new, partitions=(), batch=batch)
-        summary.replace(*merge(new), batch=batch)

@@ -10,7 +10,8 @@ from courtledger.schemas import API_CALLS, ISSUED_KEYS, SIGNUPS
 from courtledger.stats import traffic
 from courtledger.stats.games import sums
 from courtledger.storage.writes import insert_if_absent, not_yet_stored
-from courtledger.streaming.inbox import Inbox, count_once
+from courtledger.streaming.inbox import Inbox
+from courtledger.streaming.summaries import RunningSummary, figures
 from courtledger.warehouse import Warehouse
 
 # Copies agree in their time as well, which confines the search for them to one day.
@@ -50,22 +51,24 @@ def answer_calls(calls: Inbox, issued_keys: Inbox, warehouse: Warehouse) -> None
 def validate_calls(inbox: Inbox, warehouse: Warehouse) -> None:
     """Keep hourly counts of accepted and refused calls, and every refused call itself.
 
-    Each batch is checked against the registry as it is stored at that moment.
+    Each batch is checked against the registry as it is stored at that moment. A call is logged
+    with its verdict, and without its key if that is a valid one.
     """
-    hourly = warehouse.hourly_validation
+    log, hourly = warehouse.validated_calls, warehouse.hourly_validation
 
     def merge(new_calls: DataFrame) -> tuple[DataFrame, set[str]]:
         insert_if_absent(warehouse.refused_calls, new_calls.where("NOT is_valid"), _CALL)
         added = traffic.hourly_validation(new_calls)
         partitions = hourly.partitions_of(added)
         counts = sums(("valid_calls", "invalid_calls", "missing_key_calls"))
-        merged = hourly.read(partitions).unionByName(added).groupBy("hour_start", "route")
+        merged = figures(hourly, partitions).unionByName(added).groupBy("hour_start", "route")
         return merged.agg(*counts), partitions
 
     def handle(calls: DataFrame) -> None:
         checked = traffic.with_validity(traffic.distinct_calls(calls), warehouse.api_keys.read())
-        count_once(checked, warehouse.validated_calls, _CALL, hourly, merge)
+        running.add(checked.withColumn("api_key", F.expr("IF(is_valid, NULL, api_key)")))
 
+    running = RunningSummary(log, _CALL, hourly, merge)
     inbox.drain(inbox.rows(warehouse.spark, API_CALLS), "key_validation", warehouse, handle)
 
 
@@ -75,18 +78,18 @@ def follow_sessions(inbox: Inbox, warehouse: Warehouse) -> None:
     Sessions are stored by the day on which they end, so only those that end no more than the gap
     before a batch's earliest call are read again.
     """
-    sessions = warehouse.api_sessions
+    log, sessions = warehouse.sessioned_calls, warehouse.api_sessions
 
     def merge(new_calls: DataFrame) -> tuple[DataFrame, set[str]]:
         gap_before = F.timestamp_micros(F.unix_micros("called_at") - traffic.SESSION_GAP)
         reach = new_calls.select(F.explode(F.array(gap_before, "called_at")).alias("session_end"))
         days = sessions.partitions_of(reach)
         days |= {day for day in sessions.partitions() if days and day >= min(days)}
-        pieces = sessions.read(days).unionByName(traffic.session_pieces(new_calls))
+        pieces = figures(sessions, days).unionByName(traffic.session_pieces(new_calls))
         return traffic.merge_sessions(pieces), days
 
     def handle(calls: DataFrame) -> None:
-        keyed = traffic.distinct_calls(calls.dropna(subset="api_key"))
-        count_once(keyed, warehouse.sessioned_calls, _CALL, sessions, merge)
+        running.add(traffic.distinct_calls(calls.dropna(subset="api_key")))
 
+    running = RunningSummary(log, _CALL, sessions, merge)
     inbox.drain(inbox.rows(warehouse.spark, API_CALLS), "api_sessions", warehouse, handle)

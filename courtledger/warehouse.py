@@ -128,6 +128,10 @@ PLAYER_TOTALS: Columns = {
     **typed("bigint", "games", "minutes", "points", "rebounds", "assists"),
     "last_game": "date",
 }
+TOTALLED_LINES: Columns = {
+    **{name: schemas.LINE[name] for name in (*schemas.PLAYER_GAME, "phase")},
+    **typed("int", "minutes_played", "points_scored", "total_rebounds", "assists"),
+}
 
 HOURLY_VALIDATION: Columns = {
     "hour_start": "timestamp",
@@ -144,8 +148,14 @@ CALLER_SKETCHES: Columns = {
     "log_rows": "bigint",
     **typed("binary", "keys", "ips"),
 }
-SEEN_CALLS: Columns = {"call_id": "bigint", "called_at": "timestamp"}
-CALL_ANSWERS: Columns = {**SEEN_CALLS, "route": "string", "key_id": "bigint", "is_valid": "boolean"}
+CALL_ANSWERS: Columns = {
+    **{name: schemas.API_CALLS[name] for name in ("call_id", "called_at", "route")},
+    "key_id": "bigint",
+    "is_valid": "boolean",
+}
+
+# The batch that logged a row for a running summary, or that last wrote a row of that summary.
+_MARK: Columns = {"batch_no": "bigint"}
 
 
 class _Declared:
@@ -213,11 +223,9 @@ class Warehouse:
     player_directory = _Declared(PLAYER_DIRECTORY, file_format="json")
     game_results = _Declared(GAME_RESULTS, "game_date")
     player_totals = _Declared(
-        {**PLAYER_TOTALS, "season_start": "date"}, "season_start", bucketed_by="player_name"
-    )
-    totalled_player_games = _Declared(
-        {name: schemas.LINE[name] for name in schemas.PLAYER_GAME}, "game_date"
+        PLAYER_TOTALS | {"season_start": "date"} | _MARK, "season_start", bucketed_by="player_name"
     )
+    totalled_player_games = _Declared(TOTALLED_LINES | _MARK, "game_date")
     archetype_centres = _Declared(
         {"archetype": "int", "members": "bigint", "centre": "array<double>"}
     )
@@ -225,11 +233,13 @@ class Warehouse:
     api_keys = _Declared(schemas.ISSUED_KEYS)
     call_answers = _Declared(CALL_ANSWERS, "called_at", period="day")
     signups = _Declared(schemas.SIGNUPS, "requested_at", period="day")
-    validated_calls = _Declared(SEEN_CALLS, "called_at", period="day")
+    validated_calls = _Declared(
+        schemas.API_CALLS | {"is_valid": "boolean"} | _MARK, "called_at", period="day"
+    )
     refused_calls = _Declared(schemas.API_CALLS, "called_at", period="day")
-    hourly_validation = _Declared(HOURLY_VALIDATION, "hour_start", period="month")
-    sessioned_calls = _Declared(SEEN_CALLS, "called_at", period="day")
-    api_sessions = _Declared(API_SESSIONS, "session_end", period="day")
+    hourly_validation = _Declared(HOURLY_VALIDATION | _MARK, "hour_start", period="month")
+    sessioned_calls = _Declared(schemas.API_CALLS | _MARK, "called_at", period="day")
+    api_sessions = _Declared(API_SESSIONS | _MARK, "session_end", period="day")
     caller_sketches = _Declared(CALLER_SKETCHES)
 
     def missing_players(self, loaded: Table) -> Table:

@@ -80,8 +80,8 @@ class TestTable:
 
     def test_the_latest_of_any_number_of_versions_is_read(self, empty, rows):
         for number in range(1, 10):
-            empty.replace(rows(), batch=f"job/{number}")
-            assert (empty.version().number, empty.version().batch) == (number, f"job/{number}")
+            empty.replace(rows((number, date(2024, number, 1), None)))
+            assert (empty.version().number, empty.partitions()) == (number, {f"2024-0{number}"})
 
     def test_partitions_by_day(self, empty, rows):
         daily = replace(empty, period="day")
