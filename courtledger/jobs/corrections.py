@@ -21,7 +21,7 @@ from courtledger.session import in_parallel
 from courtledger.stats.derived import with_derived_stats
 from courtledger.stats.identity import link_by_name, link_lines, row_id
 from courtledger.storage.scratch import Scratch
-from courtledger.storage.writes import partitions_holding, upsert
+from courtledger.storage.writes import partitions_holding, upsert, where_keys_may_be
 from courtledger.warehouse import Warehouse
 
 ISSUE_ORDER = ("issued_at", "update_id")
@@ -32,7 +32,7 @@ def insert_missing_rows(updates: DataFrame, warehouse: Warehouse) -> None:
     table = warehouse.box_scores
     with Scratch(warehouse.spark) as scratch:
         first = scratch.pin(first_per_key(updates, ["id"], ISSUE_ORDER))
-        known = table.read().join(first, "id", "left_semi")
+        known = where_keys_may_be(table, first, ["id"]).join(first, "id", "left_semi")
         new = scratch.pin(link_lines(first.join(known, "id", "left_anti"), warehouse.roster.read()))
         in_parallel(
             table.spark,

@@ -11,10 +11,12 @@ from __future__ import annotations
 import json
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from courtledger.functions.dates import utc_day
@@ -31,6 +33,34 @@ _CALENDAR = ("0001-01-01", "9999-12-31")
 # Few rows may belong to many days. Judged by their bytes, one task would write all those files.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Where a row lies: its folder as the table names it, its file, and its place in that from 0.
+LOCATION: Columns = {
+    "folder": "string",
+    "file_name": "string",
+    "written_at": "timestamp",
+    "row_in_file": "bigint",
+}
+# A row group's Bloom filter is the smallest of twelve sizes that errs once in ten thousand probes.
+_BLOOM_FILTERS = {
+    "parquet.bloom.filter.enabled#{column}": "true",
+    "parquet.bloom.filter.fpp#{column}": "0.0001",
+    "parquet.bloom.filter.candidates.number#{column}": "12",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.max.bytes": str(4 * 1024**2),
+    "parquet.block.row.count.limit": "1000000",
+}
+
+
+class Part(NamedTuple):
+    """The rows that one folder holds of one partition. They never change."""
+
+    partition: str
+    folder: str
+
+    @property
+    def is_own(self) -> bool:
+        """Whether the table wrote the folder, instead of adopting it."""
+        return self.folder.startswith(f"{DATA}/")
 
 
 @dataclass(frozen=True)
@@ -44,6 +74,7 @@ class Version:
     folders: dict[str, list[str]] = field(default_factory=dict)
     period: str | None = None
     buckets: int = 1
+    split_by: str | None = None
 
     def followed_by(self, folders: dict[str, list[str]]) -> Version:
         """The next version."""
@@ -55,7 +86,9 @@ class Table:
     """A typed table, partitioned by the month or day of its ``dated_by`` column if it has one.
 
     With ``bucketed_by``, each of those is cut into ``buckets`` partitions by a hash of that column.
+    With ``split_by``, a column of few values, it is cut once more into a partition per value.
     With ``sorted_by``, every file is in that order and rows stay in the task that made them.
+    With ``searched_by``, every row group has a Bloom filter of that column.
     """
 
     spark: SparkSession
@@ -67,6 +100,8 @@ class Table:
     file_format: str = "parquet"
     bucketed_by: str | None = None
     buckets: int = 1
+    split_by: str | None = None
+    searched_by: str | None = None
 
     @property
     def name(self) -> str:
@@ -90,6 +125,8 @@ class Table:
             raise ValueError(f"{self.path} is kept by {current.period}, not by {self.period}.")
         if current.buckets != self.buckets:
             raise ValueError(f"{self.path} has {current.buckets} buckets, not {self.buckets}.")
+        if current.split_by != self.split_by:
+            raise ValueError(f"{self.path} is split by {current.split_by}, not {self.split_by}.")
         return current
 
     def exists(self) -> bool:
@@ -100,20 +137,40 @@ class Table:
         """The partitions that hold rows."""
         return set(self.version().folders)
 
+    def parts(self, partitions: Collection[str] | None = None) -> list[Part]:
+        """What the table, or some of its partitions, now consist of; in each, the oldest first."""
+        return [
+            Part(name, folder)
+            for name, folders in sorted(self.version().folders.items())
+            if partitions is None or name in partitions
+            for folder in folders
+        ]
+
     def partition(self) -> Column:
         """The name of the partition that a row belongs to; names sort by time."""
-        if self.buckets == 1:
-            return self._period_name()
-        bucket = F.pmod(F.xxhash64(self.bucketed_by), self.buckets)
-        return F.concat_ws("_", self._period_name(), bucket)
+        name = [self._period_name()]
+        if self.buckets > 1:
+            name.append(F.pmod(F.xxhash64(self.bucketed_by), self.buckets))
+        if self.split_by:
+            # Only a plain word is safe in the name of a folder.
+            value = F.col(self.split_by).cast("string")
+            other = F.concat_ws("-", F.lit("other-value"), F.sha2(value, 256))
+            name.append(F.when(value.rlike(r"^[a-z0-9]{1,32}\z"), value).otherwise(other))
+        return F.concat_ws("_", *name)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that ``rows`` belong to. The calendar and the buckets bound them."""
+        """The partitions that ``rows`` belong to. The calendar and the buckets bound them.
+
+        A key may be stored under any value of ``split_by``, so those partitions all count.
+        """
+        if self.split_by:
+            periods = replace(self, split_by=None).partitions_of(rows)
+            return {name for name in self.partitions() if name.rpartition("_")[0] in periods}
         return {row[0] for row in rows.select(self.partition()).distinct().collect()}
 
     def folders(self) -> list[str]:
         """The folders that the table has written its current rows to, for outside readers."""
-        return [f"{self.path}/{folder}" for folder in self._sources() if _is_own(folder)]
+        return [f"{self.path}/{part.folder}" for part in self.parts() if part.is_own]
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed writes, safe to remove while no job is running."""
@@ -128,12 +185,19 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows. Later writes do not change the DataFrame returned."""
-        sources = self._sources(partitions)
-        rows = self._scan([f"{self.path}/{folder}" for folder in sources if _is_own(folder)])
-        for folder, held in sources.items():
-            if not _is_own(folder):
-                rows = rows.union(self._scan([folder]).where(self._is_in(held)))
-        return rows
+        parts = self.parts(partitions)
+        own = self._read_own([part.folder for part in parts if part.is_own])
+        return reduce(DataFrame.union, (rows for _, rows in self._read_adopted(parts)), own)
+
+    def read_located(self, parts: Collection[Part]) -> DataFrame:
+        """The rows of some parts of a Parquet table, each with its :data:`LOCATION`."""
+        scans = [(F.lit(folder), rows) for folder, rows in self._read_adopted(parts)]
+        if own := [f"{self.path}/{part.folder}" for part in parts if part.is_own]:
+            folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -4), "/", 3)
+            scans.append((folder, self._scan(own)))
+        file = "_metadata.file_path", "_metadata.file_modification_time", "_metadata.row_index"
+        located = (rows.select("*", folder, *file) for folder, rows in scans)
+        return reduce(DataFrame.union, located, conform(self._scan([]), self.columns | LOCATION))
 
     def adopt(self, path: str) -> None:
         """Start the table from existing files instead of a copy of them.
@@ -163,14 +227,44 @@ class Table:
         ``rows`` may be computed from the table itself. Rows that are ``carried`` over from its own
         files are added too, without a shuffle.
         """
+        return self.swap(self.stage(rows, arranged=carried), partitions)
+
+    def stage(self, rows: DataFrame | None = None, arranged: DataFrame | None = None) -> list[Part]:
+        """Write rows where no reader looks yet, for a later :meth:`swap`.
+
+        ``rows`` are dealt into files of even size. Those ``arranged`` stay in their tasks, each of
+        which writes one file for every partition that it has rows of.
+        """
+        placed = [] if rows is None else [self._evened(self._placed(rows))]
+        placed += [] if arranged is None else [self._placed(arranged)]
+        rows = reduce(DataFrame.union, placed)
+        if order := self.sorted_by or [name for name in (self.bucketed_by, self.dated_by) if name]:
+            rows = rows.sortWithinPartitions(PARTITION, *order)
+        options = {"ignoreNullFields": "false", "maxRecordsPerFile": "0"}
+        if self.searched_by:
+            options |= {k.format(column=self.searched_by): v for k, v in _BLOOM_FILTERS.items()}
+        writer = rows.write.format(self.file_format).options(**options).partitionBy(PARTITION)
+        target = FreshFolder(self.spark, f"{self.path}/{DATA}")
+        with defaults(rows.sparkSession, _SPREAD_SMALL_WRITES if self.dated_by else {}):
+            self._save(writer, target)
+        staged = [
+            Part(name.removeprefix(f"{PARTITION}="), f"{DATA}/{target.name}/{name}")
+            for name in target.names()
+            if name.startswith(f"{PARTITION}=")
+        ]
+        if not staged:
+            target.remove()
+        return staged
+
+    def swap(self, staged: list[Part], partitions: Collection[str] | None = None) -> DataFrame:
+        """Drop some partitions, or all, and add what was staged; return the rows added."""
         current = self.version()
-        staged = self._stage(rows, carried)
         dropped = current.folders if partitions is None else partitions
         folders = {name: kept for name, kept in current.folders.items() if name not in dropped}
-        folders |= {name: [*folders.get(name, []), new] for name, new in staged.items()}
+        folders |= {name: [*folders.get(name, []), new] for name, new in staged}
         if folders != current.folders or current.number == 0:
             self._publish(current.followed_by(folders))
-        return self._scan([f"{self.path}/{folder}" for folder in staged.values()])
+        return self._scan([f"{self.path}/{part.folder}" for part in staged])
 
     def clear(self) -> None:
         """Leave the table without rows."""
@@ -180,7 +274,7 @@ class Table:
 
     def _read_version(self, number: int) -> Version:
         if number == 0:
-            return Version(period=self.period, buckets=self.buckets)
+            return Version(period=self.period, buckets=self.buckets, split_by=self.split_by)
         stored = json.loads(self._versions().read_text(_version_file(number)))
         return Version(**{name: stored[name] for name in stored.keys() & asdict(Version())})
 
@@ -209,38 +303,30 @@ class Table:
             possible |= self._day().between(_date(dated[0]), last)
         return possible & belongs
 
-    def _sources(self, partitions: Collection[str] | None = None) -> dict[str, list[str]]:
-        """Each current folder, and which of ``partitions`` it is to be read for."""
-        sources = defaultdict(list)
-        for name, folders in sorted(self.version().folders.items()):
-            if partitions is None or name in partitions:
-                for folder in folders:
-                    sources[folder].append(name)
-        return sources
-
-    def _stage(self, rows: DataFrame, carried: DataFrame | None) -> dict[str, str]:
-        """Write the rows where no reader looks yet; return the folder of each partition."""
-        target = FreshFolder(self.spark, f"{self.path}/{DATA}")
-        rows = self._placed(rows)
-        # Rebalancing merges small partitions and splits large ones, so files come out even.
-        if not self.sorted_by:
-            is_partitioned = self.dated_by or self.bucketed_by
-            rows = rows.hint("rebalance", PARTITION) if is_partitioned else rows.hint("rebalance")
-        if carried is not None:
-            rows = rows.union(self._placed(carried))
-        if order := self.sorted_by or [name for name in (self.bucketed_by, self.dated_by) if name]:
-            rows = rows.sortWithinPartitions(PARTITION, *order)
-        with defaults(rows.sparkSession, _SPREAD_SMALL_WRITES if self.dated_by else {}):
-            writer = rows.write.option("ignoreNullFields", False)
-            writer.save(target.path, self.file_format, "append", PARTITION)
-        staged = {
-            name.removeprefix(f"{PARTITION}="): f"{DATA}/{target.name}/{name}"
-            for name in target.names()
-            if name.startswith(f"{PARTITION}=")
-        }
-        if not staged:
-            target.remove()
-        return staged
+    def _read_own(self, folders: list[str]) -> DataFrame:
+        return self._scan([f"{self.path}/{folder}" for folder in folders])
+
+    def _read_adopted(self, parts: Iterable[Part]) -> Iterator[tuple[str, DataFrame]]:
+        """Each adopted folder, read once for all the partitions that are wanted of it."""
+        wanted = defaultdict(list)
+        for part in parts:
+            if not part.is_own:
+                wanted[part.folder].append(part.partition)
+        for folder, partitions in wanted.items():
+            yield folder, self._scan([folder]).where(self._is_in(partitions))
+
+    def _evened(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing merges small partitions and splits large ones, so files come out even."""
+        if self.sorted_by:
+            return rows
+        keys = {f"_spread_{number}": key for number, key in enumerate(self._spread_by())}
+        return rows.withColumns(keys).hint("rebalance", *keys).select(*rows.columns)
+
+    def _spread_by(self) -> list[Column]:
+        return [F.col(PARTITION)] if self.dated_by or self.bucketed_by or self.split_by else []
+
+    def _save(self, writer: DataFrameWriter, folder: Folder) -> None:
+        writer.save(folder.address(), mode="append")
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return conform(rows, self.columns).withColumn(PARTITION, self.partition())
@@ -263,9 +349,5 @@ def _date(text: str) -> Column:
     return F.lit(text).cast("date")
 
 
-def _is_own(folder: str) -> bool:
-    return folder.startswith(f"{DATA}/")
-
-
 def _version_file(number: int) -> str:
     return f"{number:010d}.json"

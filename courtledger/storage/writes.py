@@ -5,9 +5,10 @@ The batch is read more than once, so pin it first if it is costly to compute.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtledger.operators.keyed import first_per_key, join_lookup, lacking_keys
@@ -17,17 +18,28 @@ from courtledger.storage.table import Table
 
 # The most keys that are broadcast to find the rows that they replace: some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
+# So many ids of a batch are searched for singly. The rest are found by their range.
+PROBED_IDS = 512
 
 _ID_LANES = 65_536
 # Numbering cannot go on from an id at the very top of the range, and will never reach it.
 _ID_CEILING = 2**63 - 2**56
 
 
+def where_keys_may_be(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows to search: the batch's partitions, or else the row groups of its ids."""
+    if table.dated_by in keys:
+        return table.read(table.partitions_of(batch))
+    if table.columns[keys[0]] != "bigint":
+        return table.read()
+    return reduce(DataFrame.union, map(table.read().where, _id_tests(batch, keys[0])))
+
+
 def not_yet_stored(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``batch`` whose key the table does not hold; a null equals a null."""
     if not table.partitions():
         return batch
-    return lacking_keys(batch, _where_keys_may_be(table, batch, keys), keys)
+    return lacking_keys(batch, where_keys_may_be(table, batch, keys), keys)
 
 
 def partitions_holding(table: Table, batch: DataFrame, keys: Sequence[str]) -> set[str]:
@@ -37,7 +49,7 @@ def partitions_holding(table: Table, batch: DataFrame, keys: Sequence[str]) -> s
     """
     if not table.partitions():
         return set()
-    stored = _where_keys_may_be(table, batch, keys)
+    stored = where_keys_may_be(table, batch, keys)
     return table.partitions_of(join_lookup(stored, batch.select(*keys), keys, "left_semi"))
 
 
@@ -103,11 +115,15 @@ def update_by_key(table: Table, changes: DataFrame, keys: Sequence[str]) -> None
 
 def greatest_id(table: Table, id_column: str, at_least: int = 0) -> int:
     """The greatest id that the table holds. Files with none above ``at_least`` are skipped."""
-    if not table.partitions():
-        return at_least
-    usable = table.read().where(F.col(id_column).between(at_least, _ID_CEILING))
-    greatest = usable.agg(F.max(id_column)).first()[0]
-    return at_least if greatest is None else greatest
+    parts = table.parts()
+    searched = [table.read()] if parts else []
+    if table.dated_by is None and len(parts) > 1:
+        # The last append most likely has the greatest id, and so rules the other files out.
+        searched.insert(0, table.read_located(parts[-1:]))
+    for rows in searched:
+        usable = rows.where(F.col(id_column).between(at_least, _ID_CEILING))
+        at_least = usable.agg(F.greatest(F.max(id_column), F.lit(at_least))).first()[0]
+    return at_least
 
 
 def with_new_ids(rows: DataFrame, id_column: str, keys: Sequence[str], after: int) -> DataFrame:
@@ -120,15 +136,19 @@ def with_new_ids(rows: DataFrame, id_column: str, keys: Sequence[str], after: in
     return rows.withColumn(id_column, (place - 1) * _ID_LANES + lane + (after + 1))
 
 
-def _where_keys_may_be(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows to search: the batch's partitions, or else the range of its ids.
+def _id_tests(batch: DataFrame, id_column: str) -> Iterator[Column]:
+    """Tests of which each id of ``batch`` passes exactly one, and that skip whole row groups.
 
-    Ids grow with time, so their range lets Parquet skip most files on their statistics.
+    Ids grow with time and most changes are recent, so the lowest ids are the stragglers. Those are
+    looked up one by one in the Bloom filters. The others, if any, span a range that is held against
+    the files' statistics. Parquet does not combine the two means, so each test needs its own scan.
     """
-    if table.dated_by in keys:
-        return table.read(table.partitions_of(batch))
-    if table.columns[keys[0]] != "bigint":
-        return table.read()
-    key = F.col(keys[0])
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    return table.read().where(key.between(lowest, highest) | key.isNull())
+    key = F.col(id_column)
+    lowest = [row[0] for row in batch.select(key).distinct().orderBy(key).take(PROBED_IDS + 2)]
+    ids = [value for value in lowest if value is not None]
+    probed = ", ".join(f"{value}L" for value in ids[:PROBED_IDS])
+    yield F.expr(f"`{id_column}` IN ({probed})") if probed else F.lit(False)
+    if len(ids) > PROBED_IDS:
+        yield key.between(ids[PROBED_IDS], batch.agg(F.max(key)).first()[0])
+    if None in lowest:
+        yield key.isNull()

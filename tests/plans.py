@@ -1,13 +1,16 @@
-"""Look at physical plans."""
+"""Look at physical plans, and at what they read."""
 
 from __future__ import annotations
 
 import io
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
+from unittest import mock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtledger.storage.table import PARTITION, Table
+
 # What Spark does once no table is small.
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -29,3 +32,30 @@ def plan(rows: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain(mode=mode)
     return printed.getvalue().split("== Initial Plan ==")[0]
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows came out of files for ``rows.collect()``, in a plan without a shuffle."""
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+class FoldersRead(list):
+    """The folders that tables have scanned."""
+
+    def partitions(self, table: Table) -> set[str]:
+        own = (folder for folder in self if folder.startswith(f"{table.path}/"))
+        return {folder.rpartition(f"{PARTITION}=")[2] for folder in own}
+
+
+@contextmanager
+def folders_read() -> Iterator[FoldersRead]:
+    read, scan = FoldersRead(), Table._scan
+
+    def note_and_scan(table: Table, folders: list[str]) -> DataFrame:
+        read.extend(folders)
+        return scan(table, folders)
+
+    with mock.patch.object(Table, "_scan", note_and_scan):
+        yield read

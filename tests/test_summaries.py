@@ -1,7 +1,6 @@
 """Running summaries count each key once, wherever a run stops and whatever comes after it."""
 
 from datetime import date
-from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from courtledger.streaming.summaries import RunningSummary, figures
 from tests.builders import frame
 from tests.compare import assert_same_rows
 from tests.faults import stopped_before_writing
+from tests.plans import folders_read
 
 EVENTS = {"id": "bigint", "day": "date", "amount": "bigint"}
 SUMS = {"day": "date", "amount": "bigint", "batch_no": "bigint"}
@@ -70,9 +70,8 @@ def test_a_stopped_batch_may_come_again_cut_in_other_places(run, log, sums):
     assert_same_rows(log.read().select("id", "batch_no"), [(1, 1), (2, 1), (3, 2)])
 
 
-def test_a_batch_reads_only_its_own_partitions(spark, run):
+def test_a_batch_reads_only_its_own_partitions(spark, run, log, sums):
     running = run([(1, JANUARY, 1), (2, FEBRUARY, 10)])
-    with mock.patch.object(Table, "_scan", autospec=True, side_effect=Table._scan) as scan:
+    with folders_read() as read:
         running.add(frame(spark, EVENTS, [(3, FEBRUARY, 100)]))
-    folders = [folder for call in scan.call_args_list for folder in call.args[1]]
-    assert folders and all(folder.endswith("2024-02") for folder in folders)
+    assert read.partitions(log) == read.partitions(sums) == {"2024-02"}
