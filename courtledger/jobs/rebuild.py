@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.jobs.ingest import quarantine
 from courtledger.operators.keyed import first_per_key
-from courtledger.schemas import LINE, PLAYER_GAME, conform
+from courtledger.schemas import BOX_SCORES, LINE, PLAYER_GAME, conform
 from courtledger.session import in_parallel
 from courtledger.sources import reports
 from courtledger.sources.reports import ARCHIVE, NIGHTLY, Feed
@@ -18,7 +18,6 @@ from courtledger.stats.identity import link_lines
 from courtledger.stats.quality import SINGLE_LINE_RULES
 from courtledger.stats.ratings import advanced_stats
 from courtledger.storage.scratch import Scratch
-from courtledger.storage.writes import with_new_ids
 from courtledger.warehouse import LINE_SOURCE, Warehouse
 
 STORED = "stored"
@@ -34,6 +33,10 @@ def rebuild_history(nightly: DataFrame, archive: DataFrame, warehouse: Warehouse
     A player-game takes its first candidate that breaks no audit rule, or else its first. Sources
     are tried in the order of :data:`SOURCES`, and each in the order of its deliveries. Candidates
     without a date, team or name are set aside.
+
+    All three tables are written out before the first is swapped in, so a failed job leaves the old
+    ones. Lines and ratings are keyed by date, team and player: even a stop between two swaps can
+    only show a line with its own earlier rating, or none.
     """
     stored = warehouse.box_scores.read().selectExpr(
         f"'{STORED}' AS source", "id AS source_id", *LINE
@@ -47,15 +50,21 @@ def rebuild_history(nightly: DataFrame, archive: DataFrame, warehouse: Warehouse
         parts = (conform(part, _CANDIDATE) for part in (stored, *reported))
         candidates = reduce(DataFrame.union, parts).withColumn("reason", lacks)
         chosen = link_lines(_choose(candidates.where("reason IS NULL")), warehouse.roster.read())
-        rebuilt = scratch.pin(with_new_ids(chosen, "id", PLAYER_GAME, after=0))
-        # Whatever can fail in the computing does so before any table is replaced.
-        ratings = scratch.pin(advanced_stats(rebuilt))
-        in_parallel(
-            warehouse.spark,
-            lambda: warehouse.left_out_lines.replace(candidates.where("reason IS NOT NULL")),
-            lambda: warehouse.rebuilt_box_scores.replace(rebuilt),
-            lambda: warehouse.rebuilt_ratings.replace(ratings),
-        )
+        rebuilt = scratch.pin(chosen)
+        contents = [
+            (warehouse.left_out_lines, candidates.where("reason IS NOT NULL")),
+            (warehouse.rebuilt_box_scores, rebuilt),
+            (warehouse.rebuilt_ratings, advanced_stats(conform(rebuilt, BOX_SCORES))),
+        ]
+        staging = (partial(table.stage, rows) for table, rows in contents)
+        for (table, _), staged in zip(contents, in_parallel(warehouse.spark, *staging)):
+            table.swap(staged)
+
+
+def rebuilt_history(warehouse: Warehouse) -> DataFrame:
+    """The rebuilt lines, each with its ratings if its side is paired."""
+    ratings = warehouse.rebuilt_ratings.read().drop("opponent")
+    return warehouse.rebuilt_box_scores.read().join(ratings, list(PLAYER_GAME), "left")
 
 
 def _reported_candidates(

@@ -11,7 +11,7 @@ from courtledger.jobs import totals
 from courtledger.jobs.corrections import merge_corrections
 from courtledger.jobs.ingest import ingest_box_scores
 from courtledger.jobs.nightly import run_nightly
-from courtledger.jobs.rebuild import rebuild_history
+from courtledger.jobs.rebuild import rebuild_history, rebuilt_history
 from courtledger.plans.sandbox import Sandbox
 from courtledger.schemas import LINE
 from courtledger.session import in_parallel
@@ -170,8 +170,7 @@ def history_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: merge_corrections(sandbox.load("box_score_updates"), warehouse),
     )
     rebuild_history(nightly, archive, warehouse)
-    ratings = warehouse.rebuilt_ratings.read().select("id", "def_rating", "off_rating")
-    return warehouse.rebuilt_box_scores.read().join(ratings, "id", "left").select(
+    return rebuilt_history(warehouse).select(
         "phase", "game_date", "team", "opponent", "player_name", "source", "source_id", "is_sound",
         "candidate_count", "player_id", "minutes_played", "points_scored",
         "def_rating", "off_rating",

@@ -1,10 +1,25 @@
 """Jobs that derive whole tables from several sources, and replace them when run again."""
 
 from datetime import date
+from unittest import mock
+
+import pytest
 
 from courtledger.jobs.directory import publish_directory
-from courtledger.jobs.rebuild import rebuild_history
-from tests.builders import DAY, at, box_scores, frame, line, nightly_line, page, roster, text_files
+from courtledger.jobs.rebuild import rebuild_history, rebuilt_history
+from courtledger.storage.table import Table
+from tests.builders import (
+    DAY,
+    at,
+    box_scores,
+    frame,
+    game,
+    line,
+    nightly_line,
+    page,
+    roster,
+    text_files,
+)
 from tests.compare import assert_same_rows, tuples
 from tests.faults import stopped_before_writing
 
@@ -37,6 +52,38 @@ def test_a_rebuild_takes_the_first_sound_candidate_or_else_the_first(spark, ware
     assert tuples(warehouse.report_rejects.read()[["feed", "reason"]]) == [("archive", "bad_name")]
 
 
+def test_a_stopped_rebuild_never_shows_a_line_with_the_rating_of_another(spark, warehouse):
+    def rebuild():
+        rebuild_history(text_files(spark), text_files(spark), warehouse)
+
+    def shown():
+        rated = rebuilt_history(warehouse).dropna(subset="game_score")
+        return set(tuples(rated.select("source_id", "game_score", "def_rating")))
+
+    def stage_or_fail(table, *rows, **others):
+        if table.name == "rebuilt_ratings":
+            raise OSError("the disk is full")
+        return stage(table, *rows, **others)
+
+    warehouse.box_scores.append(box_scores(spark, game()))
+    rebuild()
+    first, stage = shown(), Table.stage
+    warehouse.box_scores.append(box_scores(spark, game(-1000, game_date=date(2022, 1, 1), stl=9)))
+    tables = warehouse.left_out_lines, warehouse.rebuilt_box_scores, warehouse.rebuilt_ratings
+    versions = [table.version() for table in tables]
+    with mock.patch.object(Table, "stage", stage_or_fail), pytest.raises(OSError, match="full"):
+        rebuild()
+    assert [table.version() for table in tables] == versions
+
+    warehouse.box_scores.append(box_scores(spark, [line(team=None)]))
+    for table in tables:
+        with stopped_before_writing(table):
+            rebuild()
+        assert shown() == first
+    rebuild()
+    assert len(shown() - first) == len(first) == len(game())
+
+
 def test_the_directory_joins_spellings_and_keeps_former_and_idle_players(spark, warehouse):
     warehouse.roster.append(roster(spark).where("id IN (106, 107)"))
     profiles = [
