@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions.keys import new_key
-from courtledger.operators.keyed import first_per_key, lacking_keys
+from courtledger.operators.keyed import first_per_key
 from courtledger.stats.traffic import daily_sketches
 from courtledger.storage.scratch import Scratch
 from courtledger.storage.writes import greatest_id, upsert, with_new_ids
@@ -18,15 +18,24 @@ ALREADY_REGISTERED = "email already exists"
 NO_EMAIL = "no email"
 
 
-def new_emails(signups: DataFrame, registry: DataFrame) -> DataFrame:
-    """The distinct addresses that are not registered. Case and white space matter."""
-    return lacking_keys(signups.select("email").dropna().distinct(), registry, ["email"])
+def new_emails(signups: DataFrame, registry: DataFrame, buckets: int | None = None) -> DataFrame:
+    """The distinct addresses that are not registered. Case and white space matter.
+
+    Given the number of ``buckets`` of a stored registry, the addresses are sent to those, and the
+    registry is joined where it lies.
+    """
+    addresses = signups.select("email").dropna().distinct()
+    if buckets:
+        addresses = addresses.repartition(buckets, "email")
+    # Spark would move an anti-join before the addresses are dealt out, and shuffle the registry.
+    known = registry.select("email").distinct().withColumn("is_known", F.lit(True))
+    return addresses.join(known, "email", "left").where("is_known IS NULL").select("email")
 
 
 def issue_keys(signups: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Register every new address with a secret key, and return the entries as stored."""
     table = warehouse.api_keys
-    addresses = new_emails(signups, table.read())
+    addresses = new_emails(signups, table.read_beside(signups), table.buckets)
     entries = with_new_ids(addresses, "key_id", ["email"], after=greatest_id(table, "key_id"))
     with Scratch(warehouse.spark) as scratch:
         # Keys are drawn once, before any shuffle: a stage that ran again would draw others.

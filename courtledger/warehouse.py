@@ -12,6 +12,7 @@ from courtledger.sources import layouts, mappings
 from courtledger.sources.csv_files import mapped_columns
 from courtledger.stats.derived import DERIVED
 from courtledger.stats.ratings import DEFENSIVE, LINE_LABELS, OFFENSIVE
+from courtledger.storage.clustered import ClusteredTable
 from courtledger.storage.table import Table
 
 STORED_BOX_SCORES: Columns = {
@@ -32,6 +33,8 @@ RATINGS: Columns = {
     **{name: schemas.BOX_SCORES[name] for name in LINE_LABELS},
     **typed("double", *DEFENSIVE, *OFFENSIVE),
 }
+PARTS: Columns = typed("string", "partition", "folder")
+NAME_INDEX: Columns = {**typed("string", "name_key", "player_name"), "player_id": "bigint", **PARTS}
 HISTORY: Columns = {
     "id": "bigint",
     "version_no": "int",
@@ -43,8 +46,9 @@ LINE_SOURCE: Columns = {
     "source_id": "bigint",
     **typed("int", "page_no", "line_no"),
 }
+# Rebuilt lines have no id. They and their ratings are known by date, team and player.
+REBUILT_RATINGS: Columns = {name: sql_type for name, sql_type in RATINGS.items() if name != "id"}
 REBUILT_BOX_SCORES: Columns = {
-    "id": "bigint",
     **schemas.LINE,
     **LINE_SOURCE,
     "is_sound": "boolean",
@@ -161,7 +165,10 @@ _MARK: Columns = {"batch_no": "bigint"}
 class _Declared:
     """A warehouse attribute that opens the table of its own name."""
 
-    def __init__(self, columns: Columns, dated_by: str | None = None, **layout: object) -> None:
+    def __init__(
+        self, columns: Columns, dated_by: str | None = None, kind: type = Table, **layout: object
+    ) -> None:
+        self._kind = kind
         self._layout = {"columns": columns, "dated_by": dated_by, **layout}
 
     def __set_name__(self, owner: type, name: str) -> None:
@@ -173,26 +180,32 @@ class _Declared:
         path = f"{warehouse.root}/{self._name}"
         buckets = warehouse.buckets if "bucketed_by" in self._layout else 1
         layout = {"period": warehouse.period, "buckets": buckets, **self._layout}
-        return Table(warehouse.spark, path, **layout)
+        if not warehouse.by_phase:
+            layout.pop("split_by", None)
+        return self._kind(warehouse.spark, path, **layout)
 
 
 @dataclass(frozen=True)
 class Warehouse:
     """The tables under ``root``. Each is created by its first write.
 
-    Tables of games are partitioned by ``period``, and those of totals into ``buckets`` by league
-    or player. Both are fixed for the life of a warehouse. A batch rewrites only the partitions it
-    touches, so choose ``"day"``, and as many buckets as still fill files of a good size.
+    Tables of games are partitioned by ``period``, and the box scores with ``by_phase`` also by
+    phase. Totals, the name index and the key registry are hashed into ``buckets``. All three are
+    fixed for the life of a warehouse. A batch rewrites only the partitions it touches, so choose
+    ``"day"``, and as many buckets as still fill files of a good size.
     """
 
     spark: SparkSession
     root: str
     period: str = "month"
     buckets: int = 16
+    by_phase: bool = False
 
-    box_scores = _Declared(STORED_BOX_SCORES, "game_date")
-    advanced_stats = _Declared(RATINGS, "game_date")
-    advanced_stats_standard = _Declared(RATINGS, "game_date")
+    box_scores = _Declared(STORED_BOX_SCORES, "game_date", split_by="phase", searched_by="id")
+    advanced_stats = _Declared(RATINGS, "game_date", searched_by="id")
+    advanced_stats_standard = _Declared(RATINGS, "game_date", searched_by="id")
+    name_index = _Declared(NAME_INDEX, bucketed_by="name_key")
+    name_indexed_parts = _Declared(PARTS)
     unrated_games = _Declared({"team": "string", "game_date": "date"})
     season_totals = _Declared(SEASON_TOTALS, bucketed_by="league_id")
     playoff_totals = _Declared(PLAYOFF_TOTALS, bucketed_by="league_id")
@@ -205,7 +218,7 @@ class Warehouse:
 
     box_score_history = _Declared(HISTORY, "game_date")
     rebuilt_box_scores = _Declared(REBUILT_BOX_SCORES, "game_date")
-    rebuilt_ratings = _Declared(RATINGS, "game_date")
+    rebuilt_ratings = _Declared(REBUILT_RATINGS, "game_date")
     left_out_lines = _Declared({**LINE_SOURCE, "reason": "string", **schemas.LINE})
     clean_box_scores = _Declared(schemas.BOX_SCORES, "game_date")
     failing_box_scores = _Declared({**schemas.BOX_SCORES, "rules": "array<string>"})
@@ -230,7 +243,7 @@ class Warehouse:
         {"archetype": "int", "members": "bigint", "centre": "array<double>"}
     )
 
-    api_keys = _Declared(schemas.ISSUED_KEYS)
+    api_keys = _Declared(schemas.ISSUED_KEYS, kind=ClusteredTable, bucketed_by="email")
     call_answers = _Declared(CALL_ANSWERS, "called_at", period="day")
     signups = _Declared(schemas.SIGNUPS, "requested_at", period="day")
     validated_calls = _Declared(
@@ -242,6 +255,11 @@ class Warehouse:
     api_sessions = _Declared(API_SESSIONS | _MARK, "session_end", period="day")
     caller_sketches = _Declared(CALLER_SKETCHES)
 
+    @classmethod
+    def table_names(cls) -> list[str]:
+        """The attributes that are tables."""
+        return [name for name, member in vars(cls).items() if isinstance(member, _Declared)]
+
     def missing_players(self, loaded: Table) -> Table:
         """The names that were not on the roster when they were loaded into that table."""
         path = f"{self.root}/missing_players/{loaded.name}"
