@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from courtledger.functions.evaluation import computed_once
 from courtledger.schemas import Columns
-from courtledger.sources.text_files import read_text_files
+from courtledger.sources.csv_runs import runs_of_pieces, runs_of_texts
+from courtledger.sources.text_files import PIECE, Splitting, read_text_files, whole_and_pieces
 
-_RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n)|")++'
 _FIELD_AND_COMMA = r'((?:"[^"]*+"|[^",]++|")*+),'
 
 # The texts that count as a value of each type.
@@ -53,9 +53,9 @@ def mapped_columns(mapping: CsvMapping) -> Columns:
     return {target: column.sql_type for target, column in mapping.items()}
 
 
-def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_files(spark: SparkSession, path: str, splitting: Splitting = Splitting()) -> DataFrame:
     """The files under ``path``, empty ones included so that they can be reported."""
-    return read_text_files(spark, path, with_empty=True)
+    return read_text_files(spark, path, with_empty=True, splitting=splitting)
 
 
 def csv_records(files: DataFrame, mapping: CsvMapping) -> DataFrame:
@@ -64,7 +64,7 @@ def csv_records(files: DataFrame, mapping: CsvMapping) -> DataFrame:
     ``reason`` is null for a record that can be loaded. A file that is empty or lacks a column
     gives a single row, numbered 0, that holds its header.
     """
-    file_columns = [name for name in files.columns if name != "raw_text"]
+    file_columns = [name for name in files.columns if name not in ("raw_text", PIECE)]
     texts = [
         f"nullif({_unquoted(f'get(fields, places[{index}] - 1)')}, '') AS `{target}`"
         for index, target in enumerate(mapping)
@@ -88,19 +88,22 @@ def accepted_records(records: DataFrame) -> DataFrame:
 
 def _raw_records(files: DataFrame, mapping: CsvMapping) -> DataFrame:
     """Each record's text, with its header's ``width`` and the ``places`` of the mapped columns."""
-    text = F.regexp_replace("raw_text", "\\A\ufeff", "")
-    header = f"transform({_fields('get(records, 0)')}, name -> {_unquoted('name')})"
+    whole, pieces = whole_and_pieces(files)
+    runs = runs_of_texts(whole)
+    if pieces is not None:
+        runs = runs.unionByName(runs_of_pieces(pieces))
+    header = f"transform({_fields('heading')}, name -> {_unquoted('name')})"
     places = [F.array_position("header", column.header).cast("int") for column in mapping.values()]
-    file_reason = F.when(F.size("records") == 0, "empty_file").when(
+    file_reason = F.when(F.isnull("heading") & (F.size("records") == 0), "empty_file").when(
         F.array_contains("places", 0), "missing_column"
     )
-    shown = F.expr("IF(file_reason IS NULL, records, array(get(records, 0)))")
+    shown = "CASE WHEN file_reason IS NULL THEN records WHEN first_no = 0 THEN array(heading) END"
     return (
-        files.withColumn("records", F.regexp_extract_all(text, F.lit(_RECORD), 0))
-        .withColumn("header", F.expr(header))
+        runs.withColumn("header", F.expr(header))
         .withColumns({"places": F.array(*places), "width": F.size("header")})
         .withColumn("file_reason", file_reason)
-        .select("*", F.posexplode(shown).alias("record_no", "record"))
+        .selectExpr("*", f"posexplode({shown}) AS (record_no, record)")
+        .withColumn("record_no", F.col("first_no") + F.col("record_no"))
         .where("record_no > 0 OR file_reason IS NOT NULL")
     )
 

@@ -1,4 +1,4 @@
-"""From whole reports to pages, lines and typed rows, without a shuffle.
+"""From reports to pages, lines and typed rows. Those that are read whole need no shuffle.
 
 Every step keeps the columns that identify the report.
 """
@@ -15,8 +15,8 @@ from courtledger.functions.evaluation import computed_once
 from courtledger.schemas import PLAYOFFS, REGULAR
 from courtledger.sources import layouts
 from courtledger.sources.layouts import Layout
-
-PAGE_BREAK = "\n\n\n\n"
+from courtledger.sources.report_pages import numbered, pages_of_pieces, pages_of_texts
+from courtledger.sources.text_files import whole_and_pieces
 
 
 @dataclass(frozen=True)
@@ -49,17 +49,14 @@ ARCHIVE = Feed("archive", layouts.NIGHTLY, layouts.NIGHTLY, arrival=("file_id",)
 
 
 def pages(reports: DataFrame, feed: Feed) -> DataFrame:
-    """Replace ``raw_text`` with ``(page_no, page, phase)``. Blank pages only use up a number."""
-    text = F.replace("raw_text", F.lit("\r\n"), F.lit("\n"))
-    if feed.has_title:
-        text = F.regexp_replace(text, r"\A[^\n]*+\n?", "")
-    in_playoffs = F.col("page").rlike(rf"\A\s*+{layouts.PLAYOFF_BANNER}")
-    return (
-        _numbered_pieces(reports, F.split(text, PAGE_BREAK), "page")
-        .drop("raw_text")
-        .where(F.col("page").rlike(r"\S"))
-        .withColumn("phase", F.when(in_playoffs, PLAYOFFS).otherwise(REGULAR))
-    )
+    """Replace ``raw_text`` with ``(page_no, page, phase, lines_before)``.
+
+    Blank pages only use up a number. A page of a report that was read in pieces may come as
+    several rows, each after ``lines_before`` of its lines.
+    """
+    whole, pieces = whole_and_pieces(reports)
+    cut = pages_of_texts(whole, feed.has_title).withColumn("lines_before", F.lit(0))
+    return cut if pieces is None else cut.unionByName(pages_of_pieces(pieces, feed.has_title))
 
 
 def data_lines(reports: DataFrame, feed: Feed) -> DataFrame:
@@ -121,15 +118,14 @@ def page_index(reports: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _lines(reports: DataFrame, feed: Feed) -> DataFrame:
-    lines = _numbered_pieces(pages(reports, feed), F.split("page", "\n"), "line").drop("page")
-    return lines.withColumn("figures", computed_once(feed.by_phase(Layout.figures)))
+    return (
+        numbered(pages(reports, feed), F.split("page", "\n"), "line")
+        .withColumn("line_no", F.col("line_no") + F.col("lines_before"))
+        .drop("page", "lines_before")
+        .withColumn("figures", computed_once(feed.by_phase(Layout.figures)))
+    )
 
 
 def _is_data_line() -> Column:
     """Whether a line has a free-standing number among its figures, and is no banner."""
     return ~F.col("line").contains(layouts.BANNER) & F.col("figures").rlike(r"(?<!\S)\d+(?!\S)")
-
-
-def _numbered_pieces(rows: DataFrame, pieces: Column, name: str) -> DataFrame:
-    exploded = rows.select("*", F.posexplode(pieces).alias(f"{name}_no", name))
-    return exploded.withColumn(f"{name}_no", F.col(f"{name}_no") + 1)

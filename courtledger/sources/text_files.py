@@ -1,4 +1,4 @@
-"""Delivered text files, one row each.
+"""Delivered text files: a row for each small one, and a row for each piece of a large one.
 
 A file says what it is through tags in its name, such as ``id=12_league=7_at=1705291200000000.txt``:
 its own number, its league and the time of the download in microseconds since the epoch. A file
@@ -7,32 +7,75 @@ without tags is of league 0 and its modification time, and gets a number from th
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from courtledger.session import task_slots
+from courtledger.storage.scratch import pin
+
+# The number of a piece within its file, from 1. It is null for a file that is whole.
+PIECE = "piece_no"
+
 _SCHEMA = "value string"
 _BYTES_PER_TASK = 16 * 1024**2
+_BYTE_ORDER_MARK = "\ufeff"
+
+
+@dataclass(frozen=True)
+class Splitting:
+    """A file of more than ``from_bytes`` is read in pieces of at most ``lines`` whole lines."""
+
+    from_bytes: int = _BYTES_PER_TASK
+    lines: int = 8192
 
 
-def read_text_files(spark: SparkSession, path: str, with_empty: bool = False) -> DataFrame:
+def read_text_files(
+    spark: SparkSession, path: str, with_empty: bool = False, splitting: Splitting = Splitting()
+) -> DataFrame:
     """Every UTF-8 file under ``path``, which may be a glob, whatever its depth and extension.
 
-    Returns ``(file_id, league_id, received_at, file_path, raw_text)``. The tree is listed once, by
-    Spark, and files are read in parallel, each by one task. Files of zero bytes are left out
-    unless ``with_empty`` is set.
+    Returns ``(file_id, league_id, received_at, file_path, raw_text)``. Small files are read whole,
+    many by one task. Large ones are read by many tasks, and if there is any, the result also has
+    the column :data:`PIECE`. Their pieces in order are their text, and the parsers of reports and
+    CSV files give the same rows either way. Files of zero bytes are left out unless ``with_empty``.
     """
     scan = spark.read.schema(_SCHEMA).text(path, wholetext=True, recursiveFileLookup=True)
     size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
     # Spark reckons four megabytes for every file, and so gives a task only 32 small reports.
     tasks = size // _BYTES_PER_TASK + spark.sparkContext.defaultParallelism
-    files = describe_files(scan).coalesce(tasks)
-    return files.unionByName(_empty_files(scan)) if with_empty else files
+    is_large = F.col("_metadata.file_size") > splitting.from_bytes
+    files = describe_files(scan.where(~is_large)).coalesce(tasks)
+    # Files are chosen by their size while the scan is planned, so this opens none.
+    if size > splitting.from_bytes and scan.where(is_large).rdd.getNumPartitions() > 0:
+        lines = spark.read.schema(_SCHEMA).text(path, lineSep="\n", recursiveFileLookup=True)
+        pieces = _pieces(lines.where(is_large), splitting.lines)
+        files = files.unionByName(pieces, allowMissingColumns=True)
+    if with_empty:
+        files = files.unionByName(_empty_files(scan, files), allowMissingColumns=True)
+    return files
+
+
+def whole_and_pieces(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Part the rows of whole files from the pieces, if there can be any."""
+    if PIECE not in files.columns:
+        return files, None
+    return files.where(F.isnull(PIECE)).drop(PIECE), files.where(F.isnotnull(PIECE))
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files under ``path`` that are not empty, unopened: ``modified_at`` instead of a text."""
+    listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS path", "_metadata.file_modification_time AS modified_at"
+    )
+    return listed.select(*_description(), "modified_at").coalesce(task_slots(spark))
 
 
 def describe_files(files: DataFrame) -> DataFrame:
     """Give a whole-text scan, batch or streaming, the columns of :func:`read_text_files`."""
-    return _described(files, "_metadata.file_path", F.col("_metadata.file_modification_time"))
+    described = _description("_metadata.file_path", "_metadata.file_modification_time")
+    return files.select(*described, F.col("value").alias("raw_text"))
 
 
 def tagged_name(**tags: Column) -> Column:
@@ -40,27 +83,59 @@ def tagged_name(**tags: Column) -> Column:
     return F.concat_ws("_", *(F.concat(F.lit(f"{tag}="), value) for tag, value in tags.items()))
 
 
-def _empty_files(scan: DataFrame) -> DataFrame:
-    """The files that a scan lists but gives no row for."""
-    spark = scan.sparkSession
-    # The paths cross from the JVM as one string, instead of by one call for each.
-    strings = getattr(spark.sparkContext._jvm, "org.apache.hadoop.util.StringUtils")
-    paths = strings.join("\n", scan._jdf.inputFiles())
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(paths.splitlines(), pa.string())}))
-    listed = listed.selectExpr("replace(uri, ':///', ':/') AS path", "'' AS value")
-    unread = listed.join(scan.selectExpr("_metadata.file_path AS path"), "path", "left_anti")
-    return _described(unread, "path", F.lit(None))
+def _pieces(lines: DataFrame, most_lines: int) -> DataFrame:
+    """Glue the lines of each split of a file into pieces, and number those across its splits."""
+    place = ["path", "split", "lot"]
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
+    glued = pin(
+        lines.selectExpr(
+            "_metadata.file_path AS path", "_metadata.file_modification_time AS modified_at",
+            "_metadata.file_size", "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS line_no", "value",
+        )
+        .withColumn("lot", F.expr(f"line_no DIV {most_lines}"))
+        .groupBy(*place, "modified_at", "file_size")
+        .agg(F.array_join(in_order, "\n").alias("text"))
+        .withColumn("bytes", F.octet_length("text") + 1)
+    )
+    # The line reader tells neither of a byte-order mark nor of a missing last line feed. Three
+    # bytes too few, one too many, or both, give them away.
+    file = Window.partitionBy("path")
+    number = F.row_number().over(file.orderBy("split", "lot"))
+    unread = F.col("file_size") - F.sum("bytes").over(file)
+    lacks_mark = (number == 1) & unread.isin(2, 3)
+    is_cut_short = (number == F.count("*").over(file)) & unread.isin(-1, 2)
+    numbered = glued.select(
+        *place,
+        number.alias(PIECE),
+        F.when(lacks_mark, _BYTE_ORDER_MARK).otherwise("").alias("before"),
+        F.when(is_cut_short, "").otherwise("\n").alias("after"),
+    )
+    raw_text = F.concat("before", "text", "after").alias("raw_text")
+    return glued.join(pin(numbered), place).select(*_description(), raw_text, PIECE)
+
+
+def _empty_files(scan: DataFrame, read: DataFrame) -> DataFrame:
+    """The files that a scan lists but no row was ``read`` of. The list never leaves the JVM."""
+    spark, jvm = scan.sparkSession, scan.sparkSession.sparkContext._jvm
+    as_sequence = getattr(jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray
+    paths = as_sequence(scan._jdf.inputFiles())
+    strings = getattr(jvm, "org.apache.spark.sql.Encoders").STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(paths, strings).toDF(), spark).selectExpr(
+        "replace(value, ':///', ':/') AS path", "timestamp(NULL) AS modified_at"
+    )
+    unread = listed.join(read.selectExpr("file_path AS path"), "path", "left_anti")
+    return unread.select(*_description(), F.lit("").alias("raw_text"))
 
 
-def _described(files: DataFrame, path: str, modified_at: Column) -> DataFrame:
+def _description(path: str = "path", modified_at: str = "modified_at") -> list[Column]:
     def tag(name: str) -> Column:
         file_name = F.substring_index(path, "/", -1)
         return F.regexp_extract(file_name, rf"(?:^|_){name}=(-?\d+)", 1).try_cast("bigint")
 
-    return files.select(
+    return [
         F.coalesce(tag("id"), F.xxhash64(path, modified_at)).alias("file_id"),
         F.coalesce(tag("league"), F.lit(0)).alias("league_id"),
         F.coalesce(F.timestamp_micros(tag("at")), modified_at).alias("received_at"),
         F.col(path).alias("file_path"),
-        F.col("value").alias("raw_text"),
-    )
+    ]
