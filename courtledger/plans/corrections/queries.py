@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtledger.functions.dates import utc_day
 from courtledger.jobs import corrections
 from courtledger.jobs.ratings import rebuild_ratings, refresh_ratings
 from courtledger.operators.counts import load_preview
 from courtledger.plans.sandbox import Sandbox
 from courtledger.schemas import BOX_SCORES, ROSTER
 from courtledger.sources.dataset import load
+from courtledger.sources.replay import store_load_by_load
 from courtledger.stats.derived import with_derived_stats
 from courtledger.stats.identity import active_players, link_lines
+from courtledger.storage.compaction import compact
 from courtledger.streaming.box_scores import follow_corrections
 
 _CHANGE_TYPE = "coalesce(change_type, 'unchanged') AS change_type"
@@ -31,6 +34,15 @@ def snapshot_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     return roster.read().select(*ROSTER)
 
 
+def box_score_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the small files that nightly loads leave; return each line with the file it is in."""
+    sandbox = Sandbox(spark, data_dir, by_phase=True)
+    table = sandbox.warehouse.box_scores
+    store_load_by_load(sandbox.load("box_scores"), table, utc_day("loaded_at"))
+    compact(table, rows_per_file=1_000_000)
+    return table.read_located(table.parts()).select(*BOX_SCORES, "file_name")
+
+
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the box scores before the waiting batch is loaded, and what it would add."""
     return load_preview(

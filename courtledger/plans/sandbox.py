@@ -26,11 +26,11 @@ _DELIVERED_AS_TEXT = {
 class Sandbox:
     """An empty warehouse in the shared scratch folder, which lasts as long as the application."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, period: str = "month") -> None:
+    def __init__(self, spark: SparkSession, data_dir: str, **layout: object) -> None:
         self._spark = spark
         self._data_dir = data_dir
         self._scratch = Scratch(spark)
-        self.warehouse = Warehouse(spark, self._scratch.path("warehouse"), period)
+        self.warehouse = Warehouse(spark, self._scratch.path("warehouse"), **layout)
 
     def load(self, table: str) -> DataFrame:
         """One of the dataset's tables."""

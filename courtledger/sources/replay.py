@@ -11,11 +11,13 @@ from itertools import pairwise
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtledger.sources.text_files import tagged_name
 from courtledger.storage.folders import Folder
+from courtledger.storage.scratch import Scratch
+from courtledger.storage.table import Table
 
 
 def deliver_reports(reports: DataFrame, folder: str) -> str:
@@ -50,6 +52,17 @@ def deliver_rows(rows: DataFrame, folder: str) -> str:
     return folder
 
 
+def store_load_by_load(rows: DataFrame, table: Table, load: Column) -> None:
+    """Append ``rows`` as one append per value of ``load`` would: no two of those share a file."""
+    rows = rows.withColumn("_file", F.struct(table.partition().alias("place"), load.alias("load")))
+    task = F.row_number().over(Window.partitionBy("_file.place").orderBy("_file.load")) - 1
+    with Scratch(table.spark) as scratch:
+        files = scratch.pin(rows.select("_file").distinct().withColumn("_task", task))
+        tasks = (files.agg(F.max("_task")).first()[0] or 0) + 1
+        arranged = rows.join(files, "_file").repartitionById(tasks, "_task")
+        table.swap(table.stage(arranged=arranged), partitions=())
+
+
 def wave_filters(rows: DataFrame, position: Column, count: int) -> list[Callable[[Column], Column]]:
     """Tests for ``count`` consecutive ranges of ``position`` that hold similar shares of ``rows``.
 

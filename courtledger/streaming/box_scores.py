@@ -29,7 +29,7 @@ def follow_game_results(inbox: Inbox, warehouse: Warehouse) -> None:
             upsert(warehouse.game_results, scratch.pin(changed_games), GAME)
 
     results = game_results(inbox.rows(warehouse.spark, BOX_SCORES))
-    inbox.drain(results, "game_results", warehouse, handle, output_mode="update")
+    inbox.drain(results, "game_results", warehouse, handle, [warehouse.game_results], "update")
 
 
 def follow_player_totals(inbox: Inbox, warehouse: Warehouse) -> None:
@@ -56,7 +56,7 @@ def follow_player_totals(inbox: Inbox, warehouse: Warehouse) -> None:
         running.add(first_per_key(keyed, PLAYER_GAME, ["loaded_at", "id"]))
 
     running = RunningSummary(log, PLAYER_GAME, totals, merge)
-    inbox.drain(inbox.rows(warehouse.spark, BOX_SCORES), "player_totals", warehouse, handle)
+    inbox.drain(inbox.rows(warehouse.spark, BOX_SCORES), "player_totals", warehouse, handle, [log])
 
 
 def follow_corrections(inbox: Inbox, warehouse: Warehouse) -> None:
@@ -69,4 +69,6 @@ def follow_corrections(inbox: Inbox, warehouse: Warehouse) -> None:
         merge_corrections(updates, warehouse)
         refresh_ratings(warehouse)
 
-    inbox.drain(inbox.rows(warehouse.spark, BOX_SCORE_UPDATES), "corrections", warehouse, handle)
+    updates = inbox.rows(warehouse.spark, BOX_SCORE_UPDATES)
+    written = [warehouse.box_scores, warehouse.advanced_stats, warehouse.advanced_stats_standard]
+    inbox.drain(updates, "corrections", warehouse, handle, written)

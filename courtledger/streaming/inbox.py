@@ -7,7 +7,7 @@ reads only the partitions that it touches.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,8 @@ from pyspark.sql.streaming import DataStreamReader
 from courtledger.schemas import Columns, ddl
 from courtledger.session import defaults, task_slots
 from courtledger.sources.text_files import describe_files
+from courtledger.storage.compaction import compact
+from courtledger.storage.table import Table
 from courtledger.warehouse import Warehouse
 
 # Spark would otherwise pass over a file that is a week older than the newest one.
@@ -28,12 +30,14 @@ class Inbox:
     """Where a job's files arrive.
 
     A job works off the files that are waiting and returns. With ``poll_every``, such as
-    ``"1 minute"``, it keeps running instead.
+    ``"1 minute"``, it keeps running instead. After every ``compact_every`` batches, counted across
+    runs, it merges the small files that they have left.
     """
 
     path: str
     files_per_batch: int | None = None
     poll_every: str | None = None
+    compact_every: int | None = 10
 
     def text_files(self, spark: SparkSession) -> DataFrame:
         """A stream with a row per text file."""
@@ -43,22 +47,34 @@ class Inbox:
         """A stream of the rows in Parquet files."""
         return self._reader(spark).schema(ddl(columns)).parquet(self.path)
 
+    def rows_so_far(self, spark: SparkSession, columns: Columns) -> DataFrame:
+        """The rows of all Parquet files that are in the folder now, read or not."""
+        return spark.read.schema(ddl(columns)).parquet(self.path, recursiveFileLookup=True)
+
     def drain(
         self,
         stream: DataFrame,
         job: str,
         warehouse: Warehouse,
         handle: Callable[[DataFrame], None],
+        written: Sequence[Table] = (),
         output_mode: str = "append",
     ) -> None:
-        """Pass each batch of ``stream`` to ``handle``.
+        """Pass each batch of ``stream`` to ``handle``, which appends to the tables ``written``.
 
         The job's progress is kept in the warehouse. After a stop, the batch that was under way is
         handled again, and if the progress is lost, every file is. ``handle`` must allow for both.
         """
+
+        def take(batch: DataFrame, number: int) -> None:
+            handle(batch)
+            if self.compact_every and (number + 1) % self.compact_every == 0:
+                for table in written:
+                    compact(table, thorough=False)
+
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
         writer = (
-            stream.writeStream.foreachBatch(lambda batch, _number: handle(batch))
+            stream.writeStream.foreachBatch(take)
             .outputMode(output_mode)
             .option("checkpointLocation", f"{warehouse.root}/checkpoints/{job}")
             .trigger(**trigger)
