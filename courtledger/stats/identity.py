@@ -35,6 +35,16 @@ def with_name_words(rows: DataFrame, name: str = "player_name") -> DataFrame:
     )
 
 
+def with_line_key(rows: DataFrame) -> DataFrame:
+    """Add ``name_key``, the folded words that :func:`link_by_name` searches for; null without."""
+    return _line_keys(rows).select(*rows.columns, _name_key())
+
+
+def player_keys(players: DataFrame) -> DataFrame:
+    """The ``name_key`` of the lines that each roster row, active or not, could be found by."""
+    return _roster_keys(players).select(_name_key())
+
+
 def link_by_name(rows: DataFrame, roster: DataFrame, name: str = "player_name") -> DataFrame:
     """Add the ``player_id`` whose last and first name are the name's two leading words, or -1.
 
@@ -211,6 +221,10 @@ def _with_lowest_id(
     return join_lookup(keyed, lowest, keys).drop(*keys)
 
 
+def _name_key() -> Column:
+    return F.concat("last_key", F.lit(","), "first_key").alias("name_key")
+
+
 def _roster_keys(roster: DataFrame) -> DataFrame:
     return roster.dropna(subset=("last_name", "first_name")).withColumns(
         {"last_key": names.fold("last_name"), "first_key": names.fold("first_name")}
