@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from courtledger.sources.csv_files import read_csv_files
 from courtledger.sources.reports import ARCHIVE
 from courtledger.sources.text_files import read_text_files
 from courtledger.stats.games import Formulas
+from courtledger.storage.compaction import ROWS_PER_FILE, compact, file_sizes
 from courtledger.storage.database import Database
 from courtledger.streaming import box_scores, reports, service
 from courtledger.streaming.inbox import Inbox
@@ -51,8 +53,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if options.command == "query":
         result = catalog.queries()[options.name](spark, options.dataset)
     else:
-        warehouse = Warehouse(spark, options.warehouse, options.period, options.buckets)
-        result = options.job(warehouse, options)
+        layout = options.period, options.buckets, options.by_phase
+        result = options.job(Warehouse(spark, options.warehouse, *layout), options)
     if result is not None and options.output:
         result.write.parquet(options.output)
     elif result is not None:
@@ -119,6 +121,14 @@ def _audit(warehouse: Warehouse, _options: argparse.Namespace) -> DataFrame:
     return broken.groupBy("rule").count()
 
 
+def _compact(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """Merge the small files of a table, while no other job writes to it."""
+    table = getattr(warehouse, options.table)
+    before = file_sizes(table)
+    compact(table, options.rows_per_file)
+    return row_counts(files_before=before, files_after=file_sizes(table))
+
+
 def _export(warehouse: Warehouse, _options: argparse.Namespace) -> None:
     """Write the ordered export and the JSON game documents."""
     publish.export_in_game_order(warehouse.box_scores.read(), warehouse)
@@ -152,16 +162,19 @@ def _follow(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _follow_with_rosters(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Load arriving nightly reports together with arriving roster files."""
-    reports.follow_reports_and_rosters(_inbox(options), Inbox(options.rosters), warehouse)
+    inboxes = _inbox(options), _inbox(options, options.rosters)
+    reports.follow_reports_and_rosters(*inboxes, warehouse, timedelta(minutes=options.lag_minutes))
 
 
 def _answer_calls(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Answer arriving calls while newly issued keys arrive."""
-    service.answer_calls(_inbox(options), Inbox(options.issued_keys), warehouse)
+    inboxes = _inbox(options), _inbox(options, options.issued_keys)
+    service.answer_calls(*inboxes, warehouse, timedelta(minutes=options.lag_minutes))
 
 
-def _inbox(options: argparse.Namespace) -> Inbox:
-    return Inbox(options.path, options.files_per_batch, options.poll_every)
+def _inbox(options: argparse.Namespace, path: str | None = None) -> Inbox:
+    pace = options.files_per_batch, options.poll_every, options.compact_every
+    return Inbox(path or options.path, *pace)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -181,8 +194,9 @@ def _parser() -> argparse.ArgumentParser:
             "--period", choices=("month", "day"), default="month", help="how it is partitioned"
         )
         added.add_argument(
-            "--buckets", type=int, default=Warehouse.buckets, help="the partitions of its totals"
+            "--buckets", type=int, default=Warehouse.buckets, help="how its lookups are hashed"
         )
+        added.add_argument("--by-phase", action="store_true", help="keep the phases' lines apart")
         for path in paths:
             added.add_argument(path)
         return added
@@ -191,6 +205,13 @@ def _parser() -> argparse.ArgumentParser:
         added = job(name, run, "path", *other_paths)
         added.add_argument("--files-per-batch", type=int)
         added.add_argument("--poll-every", help='keep running, and look again after, say, "1 hour"')
+        added.add_argument(
+            "--compact-every", type=int, default=Inbox.compact_every, help="batches, or 0 for never"
+        )
+        if other_paths:
+            added.add_argument(
+                "--lag-minutes", type=float, default=0, help="how late the second feed may come"
+            )
         return added
 
     commands.add_parser("list", help="Name and describe the ready-made queries.")
@@ -213,6 +234,9 @@ def _parser() -> argparse.ArgumentParser:
         "--formulas", choices=[mode.value for mode in Formulas], default=Formulas.HOUSE.value
     )
     job("audit", _audit)
+    compaction = job("compact", _compact)
+    compaction.add_argument("--table", choices=Warehouse.table_names(), default="box_scores")
+    compaction.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
     job("export", _export)
     job("directory", _directory)
     to_database = job("publish", _publish, "url")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from courtledger.schemas import API_CALLS, ISSUED_KEYS, SIGNUPS
 from courtledger.stats import traffic
 from courtledger.stats.games import sums
 from courtledger.storage.writes import insert_if_absent, not_yet_stored
+from courtledger.streaming.clock import Clock, TimedRows
 from courtledger.streaming.inbox import Inbox
 from courtledger.streaming.summaries import RunningSummary, figures
 from courtledger.warehouse import Warehouse
@@ -26,26 +29,31 @@ def follow_signups(inbox: Inbox, warehouse: Warehouse) -> None:
         insert_if_absent(warehouse.signups, signups.distinct(), _SIGNUP)
         issue_keys(signups, warehouse)
 
-    inbox.drain(inbox.rows(warehouse.spark, SIGNUPS), "signups", warehouse, handle)
+    written = [warehouse.signups, warehouse.api_keys]
+    inbox.drain(inbox.rows(warehouse.spark, SIGNUPS), "signups", warehouse, handle, written)
 
 
-def answer_calls(calls: Inbox, issued_keys: Inbox, warehouse: Warehouse) -> None:
+def answer_calls(
+    calls: Inbox, issued_keys: Inbox, warehouse: Warehouse, lag: timedelta = timedelta(0)
+) -> None:
     """Register arriving keys, and answer each call by the keys issued up to its own time.
 
-    A batch's keys are stored before its calls are answered, and a stored answer never changes.
+    A stored answer never changes, so a call is held while a file with an earlier or simultaneous
+    issue waits in the inbox. If such files can arrive after the call's, allow for that ``lag``.
     """
+    registry, answers = warehouse.api_keys, warehouse.call_answers
+
+    def register(keys: DataFrame) -> None:
+        insert_if_absent(registry, keys, ["key_id"], first_by=["issued_at"])
 
-    def handle(events: DataFrame) -> None:
-        keys = events.where("key_id IS NOT NULL").select(*ISSUED_KEYS)
-        insert_if_absent(warehouse.api_keys, keys, ["key_id"], first_by=["issued_at"])
-        made = traffic.distinct_calls(events.where("call_id IS NOT NULL"))
-        new = not_yet_stored(warehouse.call_answers, made, _CALL)
-        warehouse.call_answers.append(traffic.with_answer(new, warehouse.api_keys.read()))
+    def answer(due: DataFrame) -> None:
+        new = not_yet_stored(answers, traffic.distinct_calls(due), _CALL)
+        answers.append(traffic.with_answer(new, registry.read()))
 
-    events = calls.rows(warehouse.spark, API_CALLS).unionByName(
-        issued_keys.rows(warehouse.spark, ISSUED_KEYS), allowMissingColumns=True
-    )
-    calls.drain(events, "call_answers", warehouse, handle)
+    events = TimedRows(calls, API_CALLS, "called_at")
+    lookups = TimedRows(issued_keys, ISSUED_KEYS, "issued_at")
+    clock = Clock("call_answers", warehouse, events, lookups, lag=lag)
+    clock.follow(register, answer, [registry, answers])
 
 
 def validate_calls(inbox: Inbox, warehouse: Warehouse) -> None:
@@ -69,7 +77,8 @@ def validate_calls(inbox: Inbox, warehouse: Warehouse) -> None:
         running.add(checked.withColumn("api_key", F.expr("IF(is_valid, NULL, api_key)")))
 
     running = RunningSummary(log, _CALL, hourly, merge)
-    inbox.drain(inbox.rows(warehouse.spark, API_CALLS), "key_validation", warehouse, handle)
+    calls = inbox.rows(warehouse.spark, API_CALLS)
+    inbox.drain(calls, "key_validation", warehouse, handle, [log, warehouse.refused_calls])
 
 
 def follow_sessions(inbox: Inbox, warehouse: Warehouse) -> None:
@@ -92,4 +101,4 @@ def follow_sessions(inbox: Inbox, warehouse: Warehouse) -> None:
         running.add(traffic.distinct_calls(calls.dropna(subset="api_key")))
 
     running = RunningSummary(log, _CALL, sessions, merge)
-    inbox.drain(inbox.rows(warehouse.spark, API_CALLS), "api_sessions", warehouse, handle)
+    inbox.drain(inbox.rows(warehouse.spark, API_CALLS), "api_sessions", warehouse, handle, [log])
