@@ -22,8 +22,6 @@ from courtledger.stats.ratings import game_score
 from courtledger.storage.scratch import pin
 
 POSITION_STATS = "fgm fga tpm tpa ftm fta orb drb ast pf stl tov blk".split()
-# The position is free text, so only the commonest spellings become classes.
-MAX_POSITIONS = 32
 
 
 def forecast_points(box_scores: DataFrame, cutoff: date) -> DataFrame:
@@ -108,10 +106,14 @@ def win_probabilities(box_scores: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def suggest_positions(box_scores: DataFrame, cutoff: date) -> DataFrame:
+def suggest_positions(
+    box_scores: DataFrame, cutoff: date, max_training_rows: int = 20_000
+) -> DataFrame:
     """Predict the position of everyone who plays from ``cutoff`` on, from their counts alone.
 
-    A multinomial logistic regression learns from the per-minute rates of the earlier players.
+    A multinomial logistic regression learns from the per-minute rates of the earlier players. An
+    example is one player at one listed position. At most ``max_training_rows`` are used, drawn by
+    a hash of the two, and every position among them can be predicted.
     """
     lines = with_short_names(box_scores.dropna(subset="game_date"))
     totals = pin(
@@ -137,13 +139,13 @@ def suggest_positions(box_scores: DataFrame, cutoff: date) -> DataFrame:
         .select("player_name", "games", "listed_position", features)
     )
 
-    training = totals.where("past AND player_position IS NOT NULL")
-    usage = training.groupBy("player_position").count()
-    commonest = usage.orderBy(F.desc("count"), "player_position").take(MAX_POSITIONS)
-    positions = sorted(row["player_position"] for row in commonest)
+    labelled = totals.where("past AND player_position IS NOT NULL")
+    draw = F.xxhash64("player_name", "player_position")
+    training = pin(labelled.orderBy(draw).limit(max_training_rows))
+    positions = sorted(row[0] for row in training.select("player_position").distinct().collect())
     labels = F.lit(positions).cast("array<string>")
     if len(positions) > 1:
-        examples = training.where(F.col("player_position").isin(positions)).select(
+        examples = training.select(
             features,
             (F.array_position(labels, F.col("player_position")) - 1).alias("label"),
             F.log1p("games").alias("weight"),

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -243,6 +244,22 @@ class TestForecasts:
         suggested = forecasts.suggest_positions(box_scores(spark, rows), CUTOFF)
         assert tuples(suggested) == [("Stone, Ari", 1, "G", *expected)]
 
+    def test_any_number_of_positions_is_learned_within_the_bound_on_examples(self, spark):
+        styles = list(combinations(forecasts.POSITION_STATS, 2))[:40]
+        rows = [
+            line(game_date=when, player_name=f"Of, {a} {b}", player_position=a + b, **{a: 9, b: 9})
+            for a, b in styles
+            for when in (DAY, CUTOFF)
+        ]
+
+        def suggestions(**bound):
+            suggested = forecasts.suggest_positions(box_scores(spark, rows), CUTOFF, **bound)
+            return tuples(suggested.select("listed_position", "predicted_position"))
+
+        assert [listed == predicted for listed, predicted in suggestions()] == [True] * 40
+        bounded = suggestions(max_training_rows=5)
+        assert len(bounded) == 40 and len({predicted for _, predicted in bounded}) == 5
+
     def test_newcomers_without_any_history_get_a_forecast(self, spark):
         played = box_scores(spark, result(365, "A", "B", 7, 7))
         assert tuples(forecasts.win_probabilities(played, CUTOFF))[0][-2:] == (None, 0.5)
