@@ -45,6 +45,34 @@ def test_order_by_game(query):
     assert [row["id"] for row in ordered.collect()] == [3, 5, 4, 6, 2, 1]
 
 
+def test_win_shares(query):
+    # Two teams of two, who each hit 2 of 5 shots and both free throws, with one rebound at each
+    # end. A side has 10 + 1.6 - 1.07 * 6 / 2 = 8.39 possessions for its 12 points.
+    counts = {"fgm": 2, "fga": 5, "ftm": 2, "fta": 2, "orb": 1, "drb": 1, "pf": 1, "pts": 6}
+    names = {("A", "B"): (ARI, ARI), ("B", "A"): ("Moss, Gale", None), ("C", "D"): ("No, Rival",)}
+    lines = [
+        line(team=team, opponent=opponent, player_name=name, mp=20, **counts)
+        for (team, opponent), players in names.items()
+        for name in players
+    ]
+    # A side scores on 5.6 of 11.6 plays, which at a rebound share of a half is the rebound weight.
+    usual, rebound = 12 / 8.39, (5.6 / 11.6) ** 2
+    produced, used = 6 * (1 - rebound / 2.8) + rebound * 12 / 5.6, 2.8 + 3 * (1 - 1.07 / 2)
+    offence = (produced - 0.92 * usual * used) / (0.32 * 12)
+    stop_share = 2 * (1 * 0.6 + 3 * 0.4 * (1 - 1.07 / 2)) / 8.39
+    allowed = 0.8 * usual + 0.2 * 12 / 5.6 * (1 - stop_share)
+    defence = (1.08 * usual - allowed) / (0.32 * usual) / 2
+    assert offence == pytest.approx(1 / 8)
+    shares = offence, defence, offence + defence
+    assert_same_rows(
+        query("win_shares", lines),
+        [
+            (2022, "regular", "A", ARI, 2, 40, *(2 * share for share in shares)),
+            (2022, "regular", "B", "Moss, Gale", 1, 20, *shares),
+        ],
+    )
+
+
 def test_rolling_form(query):
     played = [(0, 10, 1, 2), (0, None, 0, 0), (1, 20, 1, 2)]
     played += [(2, 30, 0, 4), (29, 0, 2, 2), (30, 2, 1, 2)]
