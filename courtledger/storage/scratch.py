@@ -51,20 +51,22 @@ class Scratch:
         """A place for the caller's own files."""
         return f"{self._folder.path}/{name}"
 
-    def pin(self, rows: DataFrame) -> DataFrame:
+    def pin(self, rows: DataFrame, row_group_bytes: int | None = None) -> DataFrame:
         """Compute ``rows`` once and read them back.
 
         This cuts the lineage, and unlike a checkpoint it leaves Spark the true size of the
-        result and the choice of columns to read.
+        result and the choice of columns to read. Spark reads thousands of rows at a time, but
+        never more than a row group, so ``row_group_bytes`` bounds the memory that wide rows take.
         """
         path = self.path(f"pinned-{next(self._serial)}")
-        rows.write.parquet(path)
+        options = {"parquet.block.size": row_group_bytes} if row_group_bytes else {}
+        rows.write.options(**options).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
 
-def pin(rows: DataFrame) -> DataFrame:
+def pin(rows: DataFrame, row_group_bytes: int | None = None) -> DataFrame:
     """:meth:`Scratch.pin` for rows that a returned DataFrame will go on reading."""
-    return Scratch(rows.sparkSession).pin(rows)
+    return Scratch(rows.sparkSession).pin(rows, row_group_bytes)
 
 
 class LoopState:
