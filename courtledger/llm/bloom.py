@@ -8,6 +8,7 @@ through, and so on until a filter makes no mistake.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,12 +24,19 @@ from courtledger.llm.frames import workspace
 
 # No filter is larger. One that would need more makes more mistakes instead.
 MAX_FILTER_BYTES = 1 << 25
+# A sieve of this many keys still fits into that at its rate of mistakes.
+SIEVE_KEYS, _SIEVE_ERROR = 12_000_000, 1e-4
 _MAX_HASHES = 16
+_SLICE_WORDS = 1 << 8
+_ADDRESSED = ["slice", "low", "high"]
 
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """A set that may claim keys which it does not hold, but never denies one that it does."""
+    """A set that may claim keys which it does not hold, but never denies one that it does.
+
+    ``words`` has a row for each slice, and all the bits of a key lie in one slice.
+    """
 
     words: np.ndarray
     hashes: int
@@ -36,9 +44,10 @@ class BloomFilter:
 
     def admits(self, prints: np.ndarray) -> np.ndarray:
         """Which of the keys with these :func:`fingerprints` may be in the set."""
-        admitted = np.ones(len(prints), bool)
-        for word, bit in _probes(prints, len(self.words), self.hashes, self.seed):
-            admitted &= self.words[word] & bit != 0
+        admitted, (slices, width) = np.ones(len(prints), bool), self.words.shape
+        first_word = _slice_of(prints, slices) * width
+        for word, bit in _probes(prints, width, self.hashes, self.seed):
+            admitted &= self.words.take(first_word + word) & bit != 0
         return admitted
 
 
@@ -67,31 +76,28 @@ def fingerprints(keys: pa.Array) -> np.ndarray:
 def build_filter(keys: DataFrame, error: float, seed: int = 0) -> BloomFilter:
     """A filter of the strings ``key`` that admits about the share ``error`` of all others.
 
-    Tasks set the bits of their own keys, and only the filter itself is collected.
+    Each slice is filled by one task, and only the filter itself is collected.
     """
     count = max(keys.count(), 1)
     bits = min(-count * math.log(error) / math.log(2) ** 2, 8 * MAX_FILTER_BYTES)
-    size, hashes = math.ceil(bits / 64), min(math.ceil(bits / count * math.log(2)), _MAX_HASHES)
-
-    def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = np.zeros(size, np.int64)
-        for batch in batches:
-            for word, bit in _probes(fingerprints(batch["key"]), size, hashes, seed):
-                np.bitwise_or.at(words, word, bit)
-        used = np.flatnonzero(words)
-        yield pa.record_batch({"word": used, "bits": words[used]})
-
-    parts = keys.mapInArrow(set_bits, "word bigint, bits bigint")
-    merged = parts.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
-    words = np.zeros(size, np.int64)
-    words[merged["word"].to_numpy()] = merged["bits"].to_numpy()
+    hashes = min(math.ceil(bits / count * math.log(2)), _MAX_HASHES)
+    slices = math.ceil(bits / 64 / _SLICE_WORDS)
+    words = np.zeros((slices, math.ceil(bits / 64 / slices)), np.int64)
+    for number, content in _filled_slices(keys, *words.shape, hashes, seed).collect():
+        words[number] = np.frombuffer(content, np.int64)
     return BloomFilter(words, hashes, seed)
 
 
 def broadcast_sieve(rows: DataFrame, column: str) -> Broadcast[BloomFilter]:
     """A filter of a column's values as strings, to keep most others out of an exact join."""
     keys = rows.select(F.col(column).cast("string").alias("key")).distinct()
-    return rows.sparkSession.sparkContext.broadcast(build_filter(keys, error=1e-4))
+    return rows.sparkSession.sparkContext.broadcast(build_filter(keys, _SIEVE_ERROR))
+
+
+def sieve_blocks(rows: DataFrame, column: str) -> list[DataFrame]:
+    """Deal ``rows`` by a column's value into blocks that one sieve each can hold."""
+    blocks = rows.select(column).distinct().count() // SIEVE_KEYS + 1
+    return [rows.where(F.pmod(F.xxhash64(column), blocks) == number) for number in range(blocks)]
 
 
 def build_cascade(members: DataFrame, universe: DataFrame, error: float = 1 / 64) -> Cascade:
@@ -112,6 +118,29 @@ def build_cascade(members: DataFrame, universe: DataFrame, error: float = 1 / 64
     return Cascade(tuple(levels))
 
 
+def _filled_slices(keys: DataFrame, slices: int, width: int, hashes: int, seed: int) -> DataFrame:
+    """``(slice, words)`` for the slices that hold a key. Fingerprints are shuffled to them."""
+
+    def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prints = fingerprints(batch["key"])
+            yield pa.record_batch([_slice_of(prints, slices), *prints.view(np.int64).T], _ADDRESSED)
+
+    def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filled: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(width, np.int64))
+        for batch in batches:
+            numbers, *halves = (column.to_numpy() for column in batch.columns)
+            prints = np.column_stack(halves).view(np.uint64)
+            for number in np.unique(numbers).tolist():
+                for word, bit in _probes(prints[numbers == number], width, hashes, seed):
+                    np.bitwise_or.at(filled[number], word, bit)
+        for number, words in filled.items():
+            yield pa.record_batch({"slice": [number], "words": [words.tobytes()]})
+
+    addressed = keys.mapInArrow(address, ", ".join(f"{name} bigint" for name in _ADDRESSED))
+    return addressed.repartition("slice").mapInArrow(set_bits, "slice bigint, words binary")
+
+
 def _admitted(keys: DataFrame, level: BloomFilter) -> DataFrame:
     shared = keys.sparkSession.sparkContext.broadcast(level)
 
@@ -124,6 +153,10 @@ def _admitted(keys: DataFrame, level: BloomFilter) -> DataFrame:
     return keys.mapInArrow(sift, "key string")
 
 
+def _slice_of(prints: np.ndarray, slices: int) -> np.ndarray:
+    return (prints[:, 1] % np.uint64(slices)).astype(np.int64)
+
+
 def _probes(
     prints: np.ndarray, size: int, hashes: int, seed: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.llm import arrays
-from courtledger.llm.bloom import broadcast_sieve, fingerprints
+from courtledger.llm.bloom import broadcast_sieve, fingerprints, sieve_blocks
 from courtledger.llm.frames import join_outputs, row_key, workspace
 from courtledger.llm.identifiers import IDENTIFIERS, Detector
 from courtledger.llm.texts import AT_PUNCTUATION, Words, chunked_udf, map_chunks
@@ -54,6 +55,7 @@ def sanitise(
 
     A null or empty text has no spans and stays as it is, and a text of any length is searched
     whole. Ids may be null or repeated. Repeated rows each count as a document, with equal results.
+    An empty table gives no rows. A column named like an added one is replaced; others are kept.
     """
     kinds = [*(detector.kind for detector in detectors), GENERALISED, REMOVED]
     key, text = row_key(id_col, text_col), F.make_valid_utf8(text_col)
@@ -61,7 +63,8 @@ def sanitise(
     with workspace(docs.sparkSession) as scratch:
         mentions = scratch.pin(_mentions(texts, detectors, context_words))
         revealing = _revealing_terms(texts, mentions, prior_documents, max_disclosure, scratch)
-        found = mentions.select("key", "kind", "start", "end").union(_occurrences(texts, revealing))
+        hidden = (_occurrences(texts, block) for block in sieve_blocks(revealing, "term"))
+        found = reduce(DataFrame.union, hidden, mentions.select("key", "kind", "start", "end"))
         place = F.struct("start", F.array_position(F.lit(kinds), F.col("kind")))
         entry = F.struct(place.alias("place"), F.struct("kind", "start", "end").alias("span"))
         ordered = F.sort_array(F.collect_set(entry))["span"]
@@ -133,8 +136,12 @@ def _revealing_terms(
     content = F.log(F.lit(float(texts.count())) / F.col("with_entity"))
     given_term = (F.col("with_both") + prior * F.exp(-content)) / (F.col("with_term") + prior)
     disclosed = content + F.log(given_term)
+    counted = (
+        join_lookup(block, _document_counts(texts, block), ["term"], "inner")
+        for block in sieve_blocks(pairs, "term")
+    )
     revealing = scratch.pin(
-        join_lookup(pairs, _document_counts(texts, pairs), ["term"], "inner")
+        reduce(DataFrame.union, counted)
         .where(disclosed > max_disclosure * content)
         .select("term")
         .distinct()

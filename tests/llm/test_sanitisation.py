@@ -9,10 +9,11 @@ import re
 import time
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from courtledger.llm import queries
+from courtledger.llm import bloom, queries
 from courtledger.llm.identifiers import IDENTIFIERS, phrase_detector
 from courtledger.llm.sanitisation import sanitise
 from tests.llm import corpus
@@ -104,7 +105,9 @@ def test_the_query_matches_plain_counting(spark, sample, tmp_path):
         assert [(int(start), int(end)) for _, start, end in added] == hidden
 
 
-def test_revealing_terms_are_generalised_or_removed_wherever_they_stand(spark):
+@pytest.mark.parametrize("sieve_keys", [bloom.SIEVE_KEYS, 40])
+def test_revealing_terms_are_hidden_wherever_they_stand(spark, monkeypatch, sieve_keys):
+    monkeypatch.setattr(bloom, "SIEVE_KEYS", sieve_keys)
     signature = "ask Zyxwa Marlowe at zm@example.org"
     letters = [f"{prose(n, 9)} {signature} {prose(-n - 1, 9)}" for n in range(30)]
     others = [f"ask at the market {prose(n + 100, 9)}" for n in range(170)]

@@ -5,9 +5,10 @@ import re
 
 import pyarrow as pa
 
-from courtledger.llm import queries
+from courtledger.llm import bloom, queries
 from courtledger.llm.bloom import build_cascade
 from courtledger.llm.url_filter import judge_urls
+from courtledger.session import ship_library
 from tests import plans
 from tests.llm import corpus
 from tests.llm.corpus import records
@@ -39,6 +40,16 @@ def verdicts(judged):
     return [(row["host"], row["path"], row["rule"], row["verdict"]) for row in rows]
 
 
+def test_a_filter_has_one_row_per_slice_however_many_partitions_its_keys_have(spark):
+    ship_library(spark)
+    keys = [spark.range(0, 30_000, 1, parts).selectExpr("string(id) AS key") for parts in (1, 32)]
+    one, many = (sorted(bloom._filled_slices(rows, 5, 256, 4, 0).collect()) for rows in keys)
+    assert one == many and len(one) == 5
+    prints = bloom.fingerprints(pa.array(map(str, range(130_000))))
+    admitted = bloom.build_filter(keys[1], error=0.01).admits(prints)
+    assert admitted[:30_000].all() and admitted[30_000:].mean() < 0.013
+
+
 def test_a_cascade_of_many_levels_is_exact_on_its_universe(spark):
     universe = spark.range(6000).selectExpr("string(id) AS key")
     cascade = build_cascade(universe.where("int(key) % 3 = 0"), universe, error=0.1)
