@@ -109,7 +109,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> D
 
     A null or empty text has no tokens, and bytes that are not UTF-8 are read as U+FFFD. Rows are
     independent, so nothing is shuffled and repeated rows get the same ids. What counts as a letter
-    or a numeral follows the Unicode version of PyArrow where the vocabulary was read.
+    or a numeral follows the Unicode version of PyArrow where the vocabulary was read. A text of any
+    length is encoded whole, an empty table gives no rows, and a column ``token_ids`` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     encoded = chunked_udf(lambda texts: shared.value.encode(texts), "array<int>", _CHUNK_BYTES)

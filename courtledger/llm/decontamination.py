@@ -45,7 +45,8 @@ def find_contamination(
 
     A null or empty text has no words, and a text longer than ``shard_bytes`` enlarges its shard.
     Repeated documents get the same result and repeated items count once. An item without an id
-    hits words but is not listed. An empty benchmark hits nothing.
+    hits words but is not listed. An empty benchmark hits nothing, and empty ``docs`` give no rows.
+    A column named like an added one is replaced, and all others are kept.
     """
 
     def search(rows: DataFrame, block: DataFrame) -> DataFrame:

@@ -38,7 +38,8 @@ def assign_shards(
 
     A null text counts as empty. A null id sorts first, and repeated rows take consecutive slots.
     A group larger than an equal share sets the capacity, and shards may stay empty if there are
-    few groups. Other columns are ignored.
+    few groups. A text of any length stays whole, and an empty table gives no rows. Other columns
+    are ignored.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")

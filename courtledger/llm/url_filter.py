@@ -39,7 +39,9 @@ def judge_urls(
 
     A URL that is null or lacks ``://`` has an empty host and path, and no rule fits it. Repeated
     pages get the same verdict. A rule with a null path covers its whole host. One without a host
-    or a known verdict is ignored, as is one whose path does not start with a slash.
+    or a known verdict is ignored, as is one whose path does not start with a slash. A URL of any
+    length is judged whole, and an empty table gives no rows. A column named like an added one is
+    replaced, and all others are kept.
     """
 
     def consult(rows: DataFrame, block: DataFrame) -> DataFrame:

@@ -11,7 +11,20 @@ from tests.compare import assert_same_rows
 from tests.faults import lose_executor
 
 
-@pytest.mark.parametrize("query", [queries.line_dedup, queries.minimax_shards])
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.line_dedup,
+        queries.minimax_shards,
+        queries.substring_dedup,
+        queries.jaccard_components,
+        queries.personal_data,
+        queries.embedding_near_duplicates,
+        queries.importance_resampling,
+        queries.tokenizer_alignment,
+        queries.secret_scan,
+    ],
+)
 def test_a_result_outlives_its_shuffles(spark, data_root, query):
     result = query(spark, str(data_root / "sf0.001"))
     before = result.toArrow()
