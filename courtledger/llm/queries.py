@@ -138,7 +138,7 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How two tokenizers' tokens of every document line up, and how usual its links are."""
     pair = ByteLevelTokenizer.read(BYTE_LEVEL_FILE), PieceTokenizer.read(PIECES_FILE)
     aligned = token_alignment.align_tokens(load(spark, data_dir, "documents"), *pair)
-    aligned = pin(aligned.select("doc_id", *token_alignment.ALIGNMENT))
+    aligned = token_alignment.pin_aligned(aligned, "doc_id")
     return token_alignment.with_link_support(aligned, token_alignment.count_links(aligned)).select(
         "doc_id",
         _count("ids_a").alias("n_a"),

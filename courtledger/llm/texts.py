@@ -147,11 +147,12 @@ def chunks(values: pa.Array, limit: int) -> Iterator[slice]:
 
 
 def chunked_udf(
-    function: Callable[..., pa.Array], returns: str, limit: int = CHUNK_BYTES
+    function: Callable[..., pa.Array], returns: str, limit: int = CHUNK_BYTES, alone: bool = True
 ) -> Callable[..., Column]:
     """An Arrow UDF that hands ``function`` chunks whose first column has about ``limit`` bytes.
 
-    It is declared non-deterministic only so that the optimiser never evaluates it twice.
+    If ``alone``, it is declared non-deterministic so that the optimiser never evaluates it twice.
+    Otherwise it can share one worker, and one copy of their input, with the UDFs beside it.
     """
     _prepare_workers(SparkSession.active())
 
@@ -159,6 +160,22 @@ def chunked_udf(
         parts = chunks(columns[0], limit)
         return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
 
+    udf = F.arrow_udf(apply, returns)
+    return udf.asNondeterministic() if alone else udf
+
+
+def streamed_udf(
+    function: Callable[[pa.Array], pa.Array], returns: str, limit: int = CHUNK_BYTES
+) -> Callable[[Column], Column]:
+    """Like :func:`chunked_udf`, for results much larger than their one column of input.
+
+    Each chunk's result is sent back at once, instead of with those of its whole batch.
+    """
+    _prepare_workers(SparkSession.active())
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (function(batch[part]) for batch in batches for part in chunks(batch, limit))
+
     return F.arrow_udf(apply, returns).asNondeterministic()
 
 

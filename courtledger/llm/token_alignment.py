@@ -25,7 +25,7 @@ from courtledger.llm.frames import fold_blocks, with_outputs
 from courtledger.llm.shared_cuts import leaf_ends
 from courtledger.llm.subwords import Tokenizer, cut_words
 from courtledger.llm.tallies import Tally, count_codes
-from courtledger.llm.texts import Texts, chunked_udf, chunks
+from courtledger.llm.texts import Texts, chunked_udf, chunks, streamed_udf
 from courtledger.storage.scratch import pin
 
 ALIGNMENT = ("path", "ids_a", "ids_b")
@@ -33,7 +33,7 @@ _A_ENDS, _B_ENDS, _BOTH_END = b"ab="
 _SEPARATORS = (",", "|", ";")
 # A pair of ids, and the number of a text within its chunk, fit into one integer.
 _ID_BITS = 21
-_CHUNK_BYTES, _CHUNK_LINKS = 1 << 20, 1 << 18
+_CHUNK_BYTES, _CHUNK_LINKS, _ROW_GROUP_BYTES = 1 << 19, 1 << 18, 1 << 21
 
 
 def align_tokens(docs: DataFrame, a: Tokenizer, b: Tokenizer, text_col: str = "text") -> DataFrame:
@@ -48,11 +48,16 @@ def align_tokens(docs: DataFrame, a: Tokenizer, b: Tokenizer, text_col: str = "t
         raise ValueError(f"A vocabulary may have up to 2**{_ID_BITS} ids.")
     shared = docs.sparkSession.sparkContext.broadcast((a, b))
     fields = "struct<path: string, ids_a: array<int>, ids_b: array<int>>"
-    aligned = chunked_udf(lambda texts: _align(texts, *shared.value), fields, _CHUNK_BYTES)
+    aligned = streamed_udf(lambda texts: _align(texts, *shared.value), fields, _CHUNK_BYTES)
     found = aligned(F.make_valid_utf8(text_col))
     return with_outputs(docs, found, lambda row: {name: row[name] for name in ALIGNMENT})
 
 
+def pin_aligned(aligned: DataFrame, *columns: str) -> DataFrame:
+    """Store the alignment and some other ``columns``, so that no text is encoded twice."""
+    return pin(aligned.select(*columns, *ALIGNMENT), _ROW_GROUP_BYTES)
+
+
 def count_links(aligned: DataFrame) -> DataFrame:
     """``(id_a, id_b, documents, is_best)`` for every pair of ids that is linked in ``aligned``.
 
@@ -100,7 +105,8 @@ def with_link_support(
             is_best, documents = support & 1, support >> 1
             return arrays.struct_of(n_best=links.sums(is_best), count_sum=links.sums(documents))
 
-        found = chunked_udf(look_up, "struct<n_best: bigint, count_sum: bigint>", _CHUNK_LINKS)
+        fields = "struct<n_best: bigint, count_sum: bigint>"
+        found = chunked_udf(look_up, fields, _CHUNK_LINKS, alone=False)
         return with_outputs(
             rows, found(*ALIGNMENT), lambda row: {name: row[name] + F.col(name) for name in zeros}
         )
@@ -127,7 +133,7 @@ def groups_digest() -> Column:
         digests = [hashlib.sha256(text[:-1]).hexdigest() if text else "" for text in texts]
         return pa.array(digests, pa.string())
 
-    return chunked_udf(digest, "string", _CHUNK_LINKS)(*ALIGNMENT)
+    return chunked_udf(digest, "string", _CHUNK_LINKS, alone=False)(*ALIGNMENT)
 
 
 def _align(texts: pa.Array, a: Tokenizer, b: Tokenizer) -> pa.StructArray:

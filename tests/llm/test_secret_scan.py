@@ -143,9 +143,9 @@ def test_a_caller_may_bring_other_parts(spark):
 def test_no_step_runs_python_or_compares_all_pairs(spark, monkeypatch):
     plans, pin = [], Scratch.pin
 
-    def note_and_pin(scratch, rows):
+    def note_and_pin(scratch, rows, *options):
         plans.append(plan(rows))
-        return pin(scratch, rows)
+        return pin(scratch, rows, *options)
 
     monkeypatch.setattr(Scratch, "pin", note_and_pin)
     docs = spark.sql(f"SELECT id AS doc_id, '{HEX}' AS text FROM range(2)")

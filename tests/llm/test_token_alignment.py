@@ -31,6 +31,7 @@ from tests.llm.corpus import (
     table,
     with_clashes,
 )
+from tests.plans import plan
 
 FIGURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 ODD_TEXTS = [
@@ -103,6 +104,7 @@ def query_figures(spark, folder):
     result = queries.tokenizer_alignment(spark, str(folder))
     longs = [(name, "bigint") for name in ("doc_id", *FIGURES[:-1])]
     assert result.dtypes == [*longs, ("groups_sha256", "string")]
+    assert plan(result).count("ArrowEvalPython") == 1 and "Exchange" not in plan(result)
     return [tuple(row[name] for name in FIGURES) for row in records(result, "doc_id")]
 
 
