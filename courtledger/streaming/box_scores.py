@@ -13,6 +13,7 @@ from courtledger.schemas import BOX_SCORE_UPDATES, BOX_SCORES, PLAYER_GAME
 from courtledger.stats.games import GAME, game_results, sums
 from courtledger.storage.scratch import Scratch
 from courtledger.storage.writes import upsert
+from courtledger.streaming.clock import Clock, TimedRows
 from courtledger.streaming.inbox import Inbox
 from courtledger.streaming.summaries import RunningSummary, figures
 from courtledger.warehouse import TOTALLED_LINES, Warehouse
@@ -35,7 +36,8 @@ def follow_game_results(inbox: Inbox, warehouse: Warehouse) -> None:
 def follow_player_totals(inbox: Inbox, warehouse: Warehouse) -> None:
     """Add arriving lines to each player's season totals; a player-game counts the first time.
 
-    A batch reads and rewrites only the buckets of its own players and seasons.
+    Of lines that wait together, that is the first by ``loaded_at``, however they are batched. A
+    batch reads and rewrites only the buckets of its own players and seasons.
     """
     log, totals = warehouse.totalled_player_games, warehouse.player_totals
 
@@ -56,7 +58,8 @@ def follow_player_totals(inbox: Inbox, warehouse: Warehouse) -> None:
         running.add(first_per_key(keyed, PLAYER_GAME, ["loaded_at", "id"]))
 
     running = RunningSummary(log, PLAYER_GAME, totals, merge)
-    inbox.drain(inbox.rows(warehouse.spark, BOX_SCORES), "player_totals", warehouse, handle, [log])
+    lines = TimedRows(inbox, BOX_SCORES, "loaded_at")
+    Clock("player_totals", warehouse, lines, in_order=True).follow(handle, written=[log])
 
 
 def follow_corrections(inbox: Inbox, warehouse: Warehouse) -> None:

@@ -53,7 +53,7 @@ def answer_calls(
     events = TimedRows(calls, API_CALLS, "called_at")
     lookups = TimedRows(issued_keys, ISSUED_KEYS, "issued_at")
     clock = Clock("call_answers", warehouse, events, lookups, lag=lag)
-    clock.follow(register, answer, [registry, answers])
+    clock.follow(answer, register, [registry, answers])
 
 
 def validate_calls(inbox: Inbox, warehouse: Warehouse) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -55,6 +56,11 @@ def write_dataset(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
     return str(folder)
 
 
+def written_in_turn(path: Path, number: int) -> None:
+    """Give a file the age at which a stream takes it as the one of that ``number``."""
+    os.utime(path, (NOON.timestamp() + number,) * 2)
+
+
 def line(**values: object) -> dict:
     """A box-score line of zeros; counts may be given by their short names."""
     return {

@@ -1,4 +1,4 @@
-"""Two inboxes give the same results however their files are batched. The keys are made up."""
+"""Inboxes give the same results however their files are batched. The keys are made up."""
 
 import os
 from datetime import timedelta
@@ -7,11 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from courtledger import schemas
-from courtledger.streaming.clock import Clock, TimedRows
+from courtledger.streaming.box_scores import follow_player_totals
+from courtledger.streaming.clock import Clock, TimedFiles, TimedRows
 from courtledger.streaming.inbox import Inbox
 from courtledger.streaming.reports import follow_reports_and_rosters
 from courtledger.streaming.service import answer_calls
-from tests.builders import DAY, arrow_table, at, nightly_line, page
+from tests.builders import DAY, arrow_table, at, line, nightly_line, page, written_in_turn
 from tests.compare import assert_same_rows
 from tests.faults import stopped_before_writing
 
@@ -52,10 +53,6 @@ class Service:
         written_in_turn(folder / f"{number}.parquet", number)
 
 
-def written_in_turn(path, number):
-    os.utime(path, (1.7e9 + number,) * 2)
-
-
 @pytest.fixture
 def service(tmp_path, warehouse):
     return Service(tmp_path, warehouse)
@@ -118,3 +115,29 @@ def test_loaded_lines_do_not_depend_on_the_files_per_batch(warehouse, tmp_path,
         warehouse.box_scores.read().select("file_id", "loaded_player_id", "row_id"),
         [(1, -1, "202304153"), (2, 7, "202304163"), (9, 7, "202304173")],
     )
+
+
+def test_the_earlier_of_two_waiting_copies_of_a_line_counts(warehouse, tmp_path):
+    (tmp_path / "lines").mkdir()
+    for number, copy in enumerate([line(id=1, pts=9, loaded_at=at(1)), line(id=2, pts=4)]):
+        pq.write_table(arrow_table(schemas.BOX_SCORES, [copy]), tmp_path / "lines" / str(number))
+        written_in_turn(tmp_path / "lines" / str(number), number)
+    follow_player_totals(Inbox(str(tmp_path / "lines"), files_per_batch=1), warehouse)
+    assert_same_rows(warehouse.player_totals.read().select("games", "points"), [(1, 4)])
+
+
+def test_a_file_that_spark_will_not_read_does_not_stop_the_clock_for_good(warehouse, tmp_path):
+    def run():
+        clock = Clock("job", warehouse, TimedFiles(Inbox(str(inbox))), in_order=True)
+        clock.follow(lambda due: handled.extend(row["file_id"] for row in due.collect()))
+        return handled
+
+    inbox, handled = tmp_path / "late 50% Kovač", []
+    inbox.mkdir()
+    # It is seen while still empty, and filled only afterwards.
+    (inbox / "id=1_at=1.txt").touch()
+    run()
+    for name in ("id=1_at=1.txt", "id=2_at=2.txt"):
+        (inbox / name).write_text("text")
+    assert run() == []
+    assert run() == [2]

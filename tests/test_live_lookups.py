@@ -27,6 +27,7 @@ def test_a_key_counts_from_its_issue_and_an_answer_never_changes(spark, warehous
     calls = [(1, 4, "k"), (2, 5, "k"), (3, 6, "k"), (4, 7, "k"), (5, 7, None), (6, 7, "late")]
     with stopped_before_writing(warehouse.call_answers):
         run(calls, [(20, 5, "k"), (30, 6, "k"), (10, 7, "k")])
+    run([], [])
     run([*calls, (7, 8, "late")], [(40, 0, "late")])
     assert_same_rows(
         warehouse.call_answers.read().select("call_id", "key_id"),
