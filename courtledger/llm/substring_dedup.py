@@ -4,9 +4,9 @@ One index of a whole corpus fits no task, and indexes of arbitrary shards miss t
 them. So the texts are cut into anchored passages, and passages with one anchor go to one shard:
 
 1. A passage whose anchor occurs nowhere else cannot match. Its text is never moved to a shard.
-2. Identical passages are counted before the shuffle. They match whole, and one stands for all.
+2. Identical passages are counted before the shuffle. One stands for all, and is indexed twice.
 3. Each shard builds a run-length index of its passages and streams their matching statistics.
-4. The passages of an anchor that would overfill a shard are cut again, with longer anchors.
+4. The passages of an anchor that would crowd a shard are cut again, with longer anchors.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ from courtledger.session import task_slots
 from courtledger.storage.scratch import Scratch, pin
 
 _SPANS = "array<struct<start: bigint, end: bigint>>"
+# Anchors are dealt to tasks whole, so they must be small against a shard for tasks to be even.
+_LEAST_ANCHORS_PER_SHARD = 8
 
 
 @dataclass(frozen=True)
@@ -57,6 +59,7 @@ def remove_repeats(
     of fewer than twice ``min_bytes``, however long a text or common a string is.
 
     A null text is empty. Ids may be null or repeated, and repeated rows are copies of each other.
+    An empty table gives no rows. A column named like an added one is replaced; others are kept.
     """
     key, content = row_key(id_col, text_col), F.coalesce(text_col, F.lit("")).cast("binary")
     plan = _Plan(min_bytes, 3 * min_bytes // 4, shard_passages)
@@ -84,21 +87,17 @@ def _repeated_ranges(texts: DataFrame, plan: _Plan, scratch: Scratch) -> DataFra
     distinct = scratch.pin(
         suspects.groupBy("anchor", "digest")
         .agg(F.count("*").alias("copies"), F.min(F.struct("key", "start", "end")).alias("example"))
-        .select("anchor", "digest", "copies", "example.*")
+        .selectExpr("anchor", "digest", "int(least(copies, 2)) AS entries", "example.*")
     )
-    undecided = (
-        distinct.groupBy("anchor")
-        .agg(F.count("*").alias("variants"), F.min("copies").alias("fewest_copies"))
-        .where("fewest_copies = 1")
-    )
-    loaded = scratch.pin(_with_text(join_lookup(distinct, undecided, ["anchor"], "inner"), texts))
+    loads = distinct.groupBy("anchor").agg(F.sum("entries").alias("load"))
+    loaded = scratch.pin(_with_text(join_lookup(distinct, loads, ["anchor"], "inner"), texts))
     # Without slack an anchor is a whole window, and has a variant only for each length of a run.
-    crowded = (F.col("variants") > plan.shard_passages) & F.lit(plan.slack > 0)
+    is_large = F.col("load") > max(plan.shard_passages // _LEAST_ANCHORS_PER_SHARD, 2)
+    crowded = is_large & F.lit(plan.slack > 0)
 
-    matches = distinct.where("copies > 1").selectExpr("digest", "0L AS low", "end - start AS high")
-    matches = matches.union(_long_matches(loaded.where(~crowded), plan))
+    matches = _long_matches(loaded.where(~crowded), plan)
     if not loaded.where(crowded).isEmpty():
-        pieces = loaded.where(crowded).selectExpr("digest AS key", "text")
+        pieces = _entered(loaded.where(crowded)).selectExpr("digest AS key", "text")
         finer = replace(plan, slack=plan.slack // 6)
         matches = matches.union(_repeated_ranges(pieces, finer, scratch))
     by_passage = matches.groupBy("digest").agg(F.expr("collect_set(struct(low, high)) AS ranges"))
@@ -134,7 +133,7 @@ def _passages(texts: DataFrame, plan: _Plan) -> DataFrame:
 
 
 def _with_text(passages: DataFrame, texts: DataFrame) -> DataFrame:
-    """``(anchor, digest, variants, text)``. A text is joined once, however many passages it has."""
+    """Replace each passage's place with its ``text``. Each document is joined only once."""
 
     def excerpt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -143,10 +142,10 @@ def _with_text(passages: DataFrame, texts: DataFrame) -> DataFrame:
             labels = pa.RecordBatch.from_struct_array(wanted.flatten())
             yield labels.drop_columns(["start", "end"]).append_column("text", text)
 
-    listed = F.collect_list(F.struct("anchor", "digest", "variants", "start", "end"))
+    listed = F.collect_list(F.struct("anchor", "digest", "entries", "load", "start", "end"))
     wanted = passages.groupBy("key").agg(listed.alias("wanted"))
     sources = join_lookup(texts, wanted, ["key"], "inner").select("text", "wanted")
-    schema = "anchor bigint, digest binary, variants bigint, text binary"
+    schema = "anchor bigint, digest binary, entries int, load bigint, text binary"
     return map_chunks(sources, excerpt, schema).distinct()
 
 
@@ -167,13 +166,18 @@ def _long_matches(passages: DataFrame, plan: _Plan) -> DataFrame:
             )
 
     return (
-        passages.select("anchor", "digest", "text")
-        .repartition(task_slots(passages.sparkSession), "anchor")
+        passages.repartition(task_slots(passages.sparkSession), "anchor")
         .sortWithinPartitions("anchor")
+        .transform(_entered)
         .mapInArrow(mark, "digest binary, low bigint, high bigint")
     )
 
 
+def _entered(passages: DataFrame) -> DataFrame:
+    """``(anchor, digest, text)``, twice for a passage that stands for several identical ones."""
+    return passages.select("anchor", "digest", F.expr("explode(array_repeat(text, entries)) text"))
+
+
 def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[tuple]]:
     """Gather rows, sorted by anchor, into shards of whole anchors and about ``size`` rows."""
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))

@@ -9,7 +9,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from courtledger.llm import queries
+from courtledger.llm import queries, substring_dedup
 from courtledger.llm.anchors import cut_passages
 from courtledger.llm.run_length_index import RunLengthIndex
 from courtledger.llm.substring_dedup import remove_repeats
@@ -100,6 +100,13 @@ def test_an_anchor_too_common_for_one_shard_loses_no_match(spark):
     assert outcome(records(found, "doc_id")) == list(count_every_window(texts, 24))
 
 
+def test_not_even_a_copy_is_removed_but_by_the_index(spark, monkeypatch):
+    indexed = substring_dedup._long_matches
+    monkeypatch.setattr(substring_dedup, "_long_matches", lambda *given: indexed(*given).limit(0))
+    rows = records(remove_repeats(numbered(spark, [prose(0, 300)] * 3)))
+    assert [row["removed_spans"] for row in rows] == [[]] * 3
+
+
 def test_odd_rows(spark):
     shared = prose(1, 100).replace("é", "e")
     long_text = f"{prose(2, 150_000)}<{shared[:400]}>"
