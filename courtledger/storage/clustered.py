@@ -27,7 +27,10 @@ class ClusteredTable(Table):
         return F.lit(UNDATED)
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the buckets that the keys of ``rows`` fall into, and adopted ones."""
+        """The current rows of the buckets that the keys of ``rows`` fall into.
+
+        Adopted files have no buckets, so all rows are read until compaction has copied them in.
+        """
         parts = self.parts()
         if not parts or not all(part.is_own for part in parts):
             return self.read()

@@ -235,12 +235,12 @@ class Table:
         ``rows`` are dealt into files of even size. Those ``arranged`` stay in their tasks, each of
         which writes one file for every partition that it has rows of.
         """
+        options = {"ignoreNullFields": "false"} | ({"maxRecordsPerFile": 0} if rows is None else {})
         placed = [] if rows is None else [self._evened(self._placed(rows))]
         placed += [] if arranged is None else [self._placed(arranged)]
         rows = reduce(DataFrame.union, placed)
         if order := self.sorted_by or [name for name in (self.bucketed_by, self.dated_by) if name]:
             rows = rows.sortWithinPartitions(PARTITION, *order)
-        options = {"ignoreNullFields": "false", "maxRecordsPerFile": "0"}
         if self.searched_by:
             options |= {k.format(column=self.searched_by): v for k, v in _BLOOM_FILTERS.items()}
         writer = rows.write.format(self.file_format).options(**options).partitionBy(PARTITION)
