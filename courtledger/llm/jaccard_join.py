@@ -7,6 +7,9 @@ prefixes of one order and must also meet in those of several others before their
 A large group of near copies never becomes all its pairs. Equal sets are reduced to one. Each
 holder of a token is then compared with a single leader, and after that only with the holders that
 are not yet in its component. A link that is skipped therefore changes no component.
+
+The holders of a crowded token, such as one of a template, are sorted into lots by their bounds on
+the overlap. Whole lots are ruled out against each other, and the rest is spread over tasks by lot.
 """
 
 from __future__ import annotations
@@ -22,11 +25,19 @@ from pyspark.sql import functions as F
 
 from courtledger.llm.arrays import struct_of
 from courtledger.llm.bloom import broadcast_sieve, fingerprints
-from courtledger.llm.frames import join_outputs, row_key, smallest_reachable, with_group, workspace
+from courtledger.llm.frames import (
+    join_counted,
+    join_outputs,
+    row_key,
+    smallest_reachable,
+    with_group,
+    workspace,
+)
 from courtledger.llm.shingle_orders import ShingleOrders
 from courtledger.llm.texts import chunked_udf
 from courtledger.operators.graph import connected_components, with_component
 from courtledger.operators.keyed import first_per_key, join_lookup
+from courtledger.session import task_slots
 from courtledger.storage.scratch import Scratch, pin
 
 # The first order's prefix is this much of a set longer than it must be. Similar sets then share
@@ -34,6 +45,8 @@ from courtledger.storage.scratch import Scratch, pin
 SPARE_PERCENT = 3
 # A set's *parities* say for so many hash buckets whether it has an odd number of tokens there.
 PARITY_BITS = 1024
+# A token with more holders is crowded. Its lots have this many, or the root of their number.
+LOT_HOLDERS = 256
 _TOKENS = pa.list_(pa.int64())
 
 
@@ -58,6 +71,18 @@ class _Threshold:
         overlap = F.least(inside + outside, one["reach"], other["reach"])
         return self.reached(overlap, one["size"], other["size"])
 
+    def bounds(self, holder: Column) -> Column:
+        """A holder's ``size``, and the largest sets that its two bounds on the overlap allow."""
+
+        def largest_partner(overlap: Column) -> Column:
+            return F.floor((100 + self.percent) * overlap / self.percent) - holder["size"]
+
+        return F.struct(
+            holder["size"].alias("size"),
+            largest_partner(holder["reach"]).alias("by_reach"),
+            largest_partner(holder["ahead"] + holder["beyond"]).alias("by_place"),
+        )
+
     def possible_by_parities(self, one: Column, other: Column) -> Column:
         """Each parity in which two holders differ proves a token that only one of them has."""
         words = range(PARITY_BITS // 64)
@@ -82,7 +107,8 @@ def jaccard_groups(
 
     A text without words, null included, has an empty set and links with nothing. A text of any
     length is shingled whole. A row without an id links with nothing and has a null component.
-    Rows that share an id, repeated rows among them, share their links and their component.
+    Rows that share an id, repeated rows among them, share their links and their component. An empty
+    table gives no rows. A column named like an added one is replaced, and all others are kept.
     """
     if not 0 < min_percent <= 100 or orders < 2:
         raise ValueError("The join needs a percentage from 1 to 100 and at least two orders.")
@@ -104,7 +130,8 @@ def jaccard_groups(
         links = _verified(_pairs_with_leaders(holders, threshold), profiles, threshold)
         so_far = connected_components(links.union(copies))
         placed = scratch.pin(with_component(_with_parities(holders, profiles), "id", so_far))
-        links = _verified(_pairs_across_components(placed, threshold), profiles, threshold)
+        pairs = _pairs_across_components(_meetings(placed, threshold, scratch), threshold)
+        links = _verified(pairs, profiles, threshold)
         components = pin(smallest_reachable(links.union(so_far)))
 
     measured = join_outputs(docs, key, sizes, lambda found: {"n_shingles": found["size"]})
@@ -187,22 +214,71 @@ def _with_parities(holders: DataFrame, profiles: DataFrame) -> DataFrame:
     return found.select("token", "id", holder.alias("holder"))
 
 
-def _pairs_across_components(placed: DataFrame, threshold: _Threshold) -> DataFrame:
-    """Pair the holders outside a token's largest component with those of any other component."""
-    largest = (
+def _meetings(placed: DataFrame, threshold: _Threshold, scratch: Scratch) -> DataFrame:
+    """Put each ``stray``, a holder outside its token's largest component, beside other holders."""
+    tokens = (
         placed.groupBy("token", "component")
         .count()
         .groupBy("token")
-        .agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+        .agg(F.max(F.struct("count", "component")).alias("most"), F.sum("count").alias("holders"))
+        .where("most.count < holders")
+        .selectExpr("token", "most.component AS largest", "holders")
+    )
+    members = scratch.pin(join_counted(placed, scratch.pin(tokens), "token", "holders"))
+    is_crowded = F.col("holders") > LOT_HOLDERS
+    few, many = members.where(~is_crowded), members.where(is_crowded)
+    meetings = few.join(_strays(few, "token"), "token")
+    if many.isEmpty():
+        return meetings
+
+    lotted = scratch.pin(_in_lots(many, threshold, scratch))
+    loosest = F.struct(
+        F.min("bounds.size").alias("size"),
+        *(F.max(f"bounds.{name}").alias(name) for name in ("by_reach", "by_place")),
     )
-    strays = (
-        join_lookup(placed, largest, ["token"], "inner")
-        .where("component != largest")
-        .selectExpr("token", "holder AS stray", "component AS own", "largest")
+    lots = scratch.pin(lotted.groupBy("token", "lot").agg(loosest.alias("theirs")))
+    homes = lots.toDF("token", "home", "ours")
+    tiles = lots.join(homes, "token").where(_may_meet("ours", "theirs"))
+    visits = (
+        _strays(lotted, "token", "lot AS home", "bounds")
+        .join(tiles, ["token", "home"])
+        .where(_may_meet("bounds", "theirs"))
     )
+    # A lot is little to read but much to compare, so tasks must not be merged by their size.
+    tasks = task_slots(placed.sparkSession)
+    hosts, guests = (side.repartition(tasks, "token", "lot") for side in (lotted, visits))
+    return meetings.union(hosts.join(guests, ["token", "lot"]).select(*meetings.columns))
+
+
+def _strays(members: DataFrame, *kept: str) -> DataFrame:
+    outside = members.where("component != largest")
+    return outside.selectExpr(*kept, "holder AS stray", "component AS own")
+
+
+def _in_lots(members: DataFrame, threshold: _Threshold, scratch: Scratch) -> DataFrame:
+    """Add ``bounds`` and a ``lot``. Only bands of equal bounds are sorted, not their holders."""
+    members = members.withColumn("bounds", threshold.bounds(F.col("holder")))
+    slack = F.least("bounds.by_reach", "bounds.by_place") - F.col("bounds.size")
+    banded = members.withColumn("band", F.struct("token", slack.alias("slack"), "bounds"))
+    in_order = Window.partitionBy("band.token").orderBy("band")
+    bands = banded.groupBy("band").count().withColumn("up_to", F.sum("count").over(in_order))
+    place = F.col("up_to") - 1 - F.pmod(F.xxhash64("id"), F.col("count"))
+    lot = F.floor(place / F.greatest(F.sqrt("holders"), F.lit(LOT_HOLDERS))).alias("lot")
+    return join_counted(banded, scratch.pin(bands), "band", "count").select(*members.columns, lot)
+
+
+def _may_meet(one: str, other: str) -> Column:
+    """Whether any two sets within these bounds could pass :meth:`_Threshold.possible`."""
+    return F.expr(
+        f"{one}.size <= {other}.by_reach AND {other}.size <= {one}.by_reach"
+        f" AND ({one}.size <= {other}.by_place OR {other}.size <= {one}.by_place)"
+    )
+
+
+def _pairs_across_components(meetings: DataFrame, threshold: _Threshold) -> DataFrame:
+    """The ``meetings`` of holders from different components that no bound rules out."""
     return (
-        placed.join(strays, "token")
-        .where("(component = largest OR component < own) AND holder.rarer != stray.rarer")
+        meetings.where("(component = largest OR component < own) AND holder.rarer != stray.rarer")
         .where(threshold.possible(F.col("holder"), F.col("stray")))
         .where(threshold.possible_by_parities(F.col("holder"), F.col("stray")))
         .selectExpr("id AS a", "stray.id AS b")
@@ -243,10 +319,16 @@ def _profiles(texts: DataFrame, shared: Broadcast, threshold: _Threshold, orders
 
 def _verified(pairs: DataFrame, profiles: DataFrame, threshold: _Threshold) -> DataFrame:
     """The ``pairs (a, b)`` that meet in the prefixes of every order, and are then found similar."""
-    pairs = pairs.distinct()
-    for end in "ab":
-        pairs = join_lookup(pairs, profiles.toDF(end, f"of_{end}"), [end], "inner")
-    meetings = F.zip_with("of_a.prefixes", "of_b.prefixes", F.arrays_overlap)
-    one, other = F.col("of_a.tokens"), F.col("of_b.tokens")
+
+    def with_both(pairs: DataFrame, field: str) -> DataFrame:
+        for end in "ab":
+            of_end = profiles.selectExpr(f"id AS {end}", f"profile.{field} AS of_{end}")
+            pairs = join_lookup(pairs, of_end, [end], "inner")
+        return pairs
+
+    # Whole sets are fetched only for the pairs that pass the filters of all orders.
+    in_every_order = F.array_min(F.zip_with("of_a", "of_b", F.arrays_overlap))
+    candidates = with_both(pairs.distinct(), "prefixes").where(in_every_order).select("a", "b")
+    one, other = F.col("of_a"), F.col("of_b")
     sizes = (F.size(part).cast("bigint") for part in (F.array_intersect(one, other), one, other))
-    return pairs.where(F.when(F.array_min(meetings), threshold.reached(*sizes))).select("a", "b")
+    return with_both(candidates, "tokens").where(threshold.reached(*sizes)).select("a", "b")
