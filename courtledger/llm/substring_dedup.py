@@ -65,8 +65,7 @@ def remove_repeats(
     plan = _Plan(min_bytes, 3 * min_bytes // 4, shard_passages)
     with workspace(docs.sparkSession) as scratch:
         found = _repeated_ranges(docs.select(key, content).toDF("key", "text"), plan, scratch)
-        gathered = found.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
-        spans = pin(gathered.select("key", chunked_udf(_merged, _SPANS)("ranges").alias("spans")))
+        spans = pin(_spans(found))
 
     def outputs(row: Column) -> dict[str, Column]:
         cut = chunked_udf(cut_spans, "binary")(F.when(row.isNotNull(), content), row["spans"])
@@ -100,14 +99,21 @@ def _repeated_ranges(texts: DataFrame, plan: _Plan, scratch: Scratch) -> DataFra
         pieces = _entered(loaded.where(crowded)).selectExpr("digest AS key", "text")
         finer = replace(plan, slack=plan.slack // 6)
         matches = matches.union(_repeated_ranges(pieces, finer, scratch))
-    by_passage = matches.groupBy("digest").agg(F.expr("collect_set(struct(low, high)) AS ranges"))
+    # A passage's ranges are merged before each of its copies gets them.
+    by_passage = _spans(matches.toDF("key", "start", "end")).toDF("digest", "spans")
     return (
         join_lookup(suspects, scratch.pin(by_passage), ["digest"], "inner")
-        .selectExpr("key", "start", "inline(ranges)")
+        .selectExpr("key", "start", "inline(spans) AS (low, high)")
         .selectExpr("key", "start + low AS start", "start + high AS end")
     )
 
 
+def _spans(ranges: DataFrame) -> DataFrame:
+    """``(key, spans)``: the maximal runs that the ``ranges (key, start, end)`` of a key cover."""
+    gathered = ranges.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
+    return gathered.select("key", chunked_udf(_merged, _SPANS)("ranges").alias("spans"))
+
+
 def _passages(texts: DataFrame, plan: _Plan) -> DataFrame:
     """The place, anchor and 128-bit digest of every passage, without its bytes."""
 
