@@ -45,6 +45,7 @@ class RunLengthIndex:
         """
         targets, restart_above, restart_below = self._run_moves()
         runs = np.column_stack([self._firsts, self._lasts, targets, restart_above, restart_below])
+        run_of = np.repeat(np.arange(self.runs, dtype=np.int32), self._lasts - self._firsts + 1)
         sizes = np.diff(self._offsets)
         longest_first = np.argsort(-sizes)
         rows, ends = self._end_rows[longest_first], self._offsets[1:][longest_first]
@@ -53,7 +54,7 @@ class RunLengthIndex:
         lengths = np.zeros(self._offsets[-1], np.int32)
         for streamed, count in enumerate(unfinished.tolist(), start=1):
             rows = rows[:count]
-            found = runs.take(np.searchsorted(self._lasts, rows), axis=0)
+            found = runs.take(run_of.take(rows), axis=0)
             first, last, target, fresh_above, fresh_below = found.T
             above = np.where(rows == first, fresh_above, above[:count] + 1)
             below = np.where(rows == last, fresh_below, below[:count] + 1)
