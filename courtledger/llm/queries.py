@@ -17,7 +17,7 @@ from courtledger.llm.line_dedup import remove_common_blocks
 from courtledger.llm.sanitisation import sanitise
 from courtledger.llm.secret_scan import find_secrets
 from courtledger.llm.sharding import assign_shards
-from courtledger.llm.substring_dedup import remove_repeats
+from courtledger.llm.substring_dedup import find_repeated_passages, remove_repeats
 from courtledger.llm.subwords import ByteLevelTokenizer, PieceTokenizer
 from courtledger.llm.tables import load
 from courtledger.llm.url_filter import ALLOW, BLOCK, judge_urls
@@ -96,14 +96,22 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document without the 400-byte strings that occur more than once."""
-    size = F.zeroifnull(F.octet_length("text")).cast("bigint")
-    return remove_repeats(load(spark, data_dir, "documents"), min_bytes=400).select(
+    """What is left of every document without the 400-byte strings that occur more than once.
+
+    Fifty short words take fewer bytes than that. ``n_passages`` counts the runs of over 50 words
+    that still recur in what is left, and ``n_repeats`` those and the removed spans together.
+    """
+    size = F.zeroifnull(F.octet_length("text")).cast("bigint").alias("n_bytes")
+    cut = remove_repeats(load(spark, data_dir, "documents"), min_bytes=400)
+    left = pin(cut.select("doc_id", size, _count("removed_spans").alias("n_spans"), "kept"))
+    return find_repeated_passages(left, text_col="kept", min_words=51).select(
         "doc_id",
-        size.alias("n_bytes"),
-        (size - F.length("kept")).alias("n_removed"),
-        _count("removed_spans").alias("n_spans"),
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
+        _count("repeated_words").alias("n_passages"),
+        (F.col("n_spans") + _count("repeated_words")).alias("n_repeats"),
     )
 
 

@@ -26,7 +26,7 @@ from courtledger.llm import arrays
 from courtledger.llm.anchors import cut_passages
 from courtledger.llm.frames import join_outputs, row_key, workspace
 from courtledger.llm.run_length_index import RunLengthIndex
-from courtledger.llm.texts import Texts, chunked_udf, cut_spans, map_chunks
+from courtledger.llm.texts import AT_WHITE_SPACE, Texts, Words, chunked_udf, cut_spans, map_chunks
 from courtledger.operators.keyed import join_lookup
 from courtledger.session import task_slots
 from courtledger.storage.scratch import Scratch, pin
@@ -34,6 +34,7 @@ from courtledger.storage.scratch import Scratch, pin
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 # Anchors are dealt to tasks whole, so they must be small against a shard for tasks to be even.
 _LEAST_ANCHORS_PER_SHARD = 8
+_WORD_CODE_BYTES = 3
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,11 @@ class _Plan:
     slack: int
     shard_passages: int
 
+    @classmethod
+    def of(cls, window: int, shard_passages: int) -> _Plan:
+        """Start with anchors of a quarter of a window."""
+        return cls(window, 3 * window // 4, shard_passages)
+
 
 def remove_repeats(
     docs: DataFrame,
@@ -62,7 +68,7 @@ def remove_repeats(
     An empty table gives no rows. A column named like an added one is replaced; others are kept.
     """
     key, content = row_key(id_col, text_col), F.coalesce(text_col, F.lit("")).cast("binary")
-    plan = _Plan(min_bytes, 3 * min_bytes // 4, shard_passages)
+    plan = _Plan.of(min_bytes, shard_passages)
     with workspace(docs.sparkSession) as scratch:
         found = _repeated_ranges(docs.select(key, content).toDF("key", "text"), plan, scratch)
         spans = pin(_spans(found))
@@ -77,6 +83,42 @@ def remove_repeats(
     return join_outputs(docs, key, spans, outputs)
 
 
+def find_repeated_passages(
+    docs: DataFrame,
+    *,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    min_words: int = 51,
+    shard_passages: int = 1024,
+) -> DataFrame:
+    """Add ``repeated_words``: the maximal ``(start, end)`` ranges of words, from 0, that recur.
+
+    A word counts if it lies in a run of ``min_words`` that also starts anywhere else. Words are cut
+    at ASCII white space, with A-Z lower-cased. Each becomes a 24-bit hash, and the hashes are
+    indexed like bytes. So a passage is found however short its words, and whatever parts them.
+
+    The text may be binary. Odd rows and columns are treated as by :func:`remove_repeats`.
+    """
+    key, width = row_key(id_col, text_col), _WORD_CODE_BYTES
+    codes = chunked_udf(_word_codes, "binary")(text_col)
+    with workspace(docs.sparkSession) as scratch:
+        coded = scratch.pin(docs.select(key, codes).toDF("key", "text"))
+        found = _repeated_ranges(coded, _Plan.of(width * min_words, shard_passages), scratch)
+        in_words = f"(start + {width - 1}) DIV {width} AS start", f"end DIV {width} AS end"
+        spans = pin(_spans(found.selectExpr("key", *in_words)))
+
+    def outputs(row: Column) -> dict[str, Column]:
+        return {"repeated_words": F.coalesce(row["spans"], F.array().cast(_SPANS))}
+
+    return join_outputs(docs, key, spans, outputs)
+
+
+def _word_codes(texts: pa.Array) -> pa.BinaryArray:
+    words = Words(texts, AT_WHITE_SPACE)
+    codes = words.shingles(1)[1].view(np.uint8).reshape(-1, 8)[:, :_WORD_CODE_BYTES]
+    return Texts(codes.ravel(), _WORD_CODE_BYTES * words.offsets).to_arrow()
+
+
 def _repeated_ranges(texts: DataFrame, plan: _Plan, scratch: Scratch) -> DataFrame:
     """``(key, start, end)`` that cover just the repeated windows of ``texts (key, text)``."""
     with Scratch(texts.sparkSession) as briefly:

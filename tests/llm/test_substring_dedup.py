@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from courtledger.llm import queries, substring_dedup
 from courtledger.llm.anchors import cut_passages
 from courtledger.llm.run_length_index import RunLengthIndex
-from courtledger.llm.substring_dedup import remove_repeats
+from courtledger.llm.substring_dedup import find_repeated_passages, remove_repeats
 from courtledger.llm.texts import Texts
 from tests.llm import corpus
 from tests.llm.corpus import numbered, prose, records
@@ -37,6 +37,22 @@ def count_every_window(texts, width):
         yield [run.span() for run in re.finditer(b"x+", covered)], kept
 
 
+def count_every_run_of_words(contents, width):
+    """Per text in bytes, the ranges of words that lie in a repeated run."""
+    texts = [content.lower().split() for content in contents]
+
+    def runs(words):
+        return [hash(tuple(words[at : at + width])) for at in range(len(words) - width + 1)]
+
+    counts = Counter(run for words in texts for run in runs(words))
+    for words in texts:
+        covered = bytearray(len(words))
+        for at, run in enumerate(runs(words)):
+            if counts[run] > 1:
+                covered[at : at + width] = b"x" * width
+        yield [found.span() for found in re.finditer(b"x+", covered)]
+
+
 def outcome(rows):
     return [([tuple(span.values()) for span in row["removed_spans"]], row["kept"]) for row in rows]
 
@@ -82,7 +98,11 @@ def test_anchors_carry_on_through_a_long_text():
 def test_the_query_matches_counting_every_window(spark, sample):
     texts = [doc["text"] for doc in corpus.sample_rows(sample, "documents")]
     rows = records(queries.substring_dedup(spark, str(sample)), "doc_id")
-    for row, text, (spans, kept) in zip(rows, texts, count_every_window(texts, 400), strict=True):
+    expected = list(count_every_window(texts, 400))
+    passages = [len(found) for found in count_every_run_of_words(list(zip(*expected))[1], 51)]
+    assert [row["n_passages"] for row in rows] == passages and any(passages)
+    for row, text, (spans, kept) in zip(rows, texts, expected, strict=True):
+        assert row["n_repeats"] == row["n_spans"] + row["n_passages"]
         size = len(text.encode())
         assert (row["n_bytes"], row["n_removed"]) == (size, size - len(kept))
         assert row["n_spans"] == len(spans)
@@ -120,5 +140,18 @@ def test_odd_rows(spark):
     assert corpus.clashes_survive(rows)
 
 
+def test_passages_of_short_words_are_found_by_their_words(spark):
+    words = [f"w{number}" for number in range(51)]
+    docs = [(1, " ".join(words)), (2, f"{prose(2, 9)} " + "\n ".join(words).upper() + " end")]
+    docs += [(3, " ".join(["other", *words[1:]])), (4, None), (5, ""), (6, "la " * 52)]
+    docs += [(7, prose(7, 60)), (7, prose(7, 60)), (None, f"{prose(8, 100_000)} {docs[0][1]}")]
+    given_docs = corpus.with_clashes(corpus.table(spark, docs), "repeated_words")
+    rows = records(find_repeated_passages(given_docs), "doc_id")
+    found = [[tuple(span.values()) for span in row["repeated_words"]] for row in rows]
+    assert found == list(count_every_run_of_words([(text or "").encode() for _, text in docs], 51))
+    assert found[:3] == [[(0, 51)], [(9, 60)], []] and corpus.clashes_survive(rows)
+
+
 def test_an_empty_table(spark):
+    assert records(find_repeated_passages(numbered(spark, []))) == []
     assert records(remove_repeats(numbered(spark, []))) == []
