@@ -3,8 +3,10 @@
 The result is that of a patience diff against every earlier document, but few pairs are aligned.
 A line can only go as part of a passage: a shortest run of lines that is long enough for a block.
 So a document is aligned with the first holder of each of its passages, and then, for the lines that
-survive, with more and more of the other holders until none is left. The pairs grow with the square
-of a passage's holders only if it keeps surviving in many of them, as when each holds it twice.
+survive, with more and more of the other holders until none is left. No pair is aligned twice.
+
+A holder's *shape* is its shared lines, with a gap for each run of lines of its own. Holders of one
+shape align alike, so only the first of each is tried, however many pages a template has made.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.llm import arrays
-from courtledger.llm.frames import join_outputs, row_key, text_digest, workspace
+from courtledger.llm.frames import join_counted, join_outputs, row_key, text_digest, workspace
 from courtledger.llm.patience import common_blocks
 from courtledger.llm.texts import chunked_udf
 from courtledger.operators.keyed import having_keys, join_lookup
@@ -51,7 +53,8 @@ def remove_common_blocks(
 
     A null or empty text has no lines and stays as it is, and a long text is aligned whole. A null
     id is later than all others. Rows with equal ids, repeated rows among them, are not aligned
-    with each other.
+    with each other. An empty table gives no rows. A column named like an added one is replaced,
+    and all others are kept.
     """
     key, lines = row_key(id_col, text_col), F.split(F.nullif(F.col(text_col), F.lit("")), "\n")
     with workspace(docs.sparkSession) as scratch:
@@ -90,30 +93,59 @@ def _copied_lines(ranked: DataFrame, rule: BlockRule, scratch: Scratch) -> DataF
     )
     originals = ranked.where("rank = first")
     shared = scratch.pin(_shared_passages(originals, rule))
-    surviving, width = shared.where("rank > first"), 1
+    later = shared.where("rank > first")
+    tried = later.selectExpr("key", "first AS rank").distinct()
+    found = scratch.pin(_aligned_lines(originals, tried, rule))
+    gone = gone.unionByName(found)
+    surviving = scratch.pin(later.join(found, ["key", "place"], "left_anti"))
+    if surviving.isEmpty():
+        return gone
+    holders = _unlike_holders(having_keys(shared, surviving, ["passage"]), originals, scratch)
+    width = _WIDENING
     while not surviving.isEmpty():
-        found = scratch.pin(_aligned_lines(originals, _partners(surviving, shared, width), rule))
-        gone = gone.unionByName(found)
-        with_more_holders = surviving.where(F.col("holdings") > width)
-        surviving = scratch.pin(with_more_holders.join(found, ["key", "place"], "left_anti"))
+        partners = scratch.pin(_partners(surviving, holders, width).subtract(tried))
+        found = scratch.pin(_aligned_lines(originals, partners, rule))
+        gone, tried = gone.unionByName(found), tried.union(partners)
+        unsettled = having_keys(surviving, holders.where(F.col("holdings") > width), ["passage"])
+        surviving = scratch.pin(unsettled.join(found, ["key", "place"], "left_anti"))
         width *= _WIDENING
     return gone
 
 
 def _shared_passages(originals: DataFrame, rule: BlockRule) -> DataFrame:
-    """A row per line and passage of it that several texts hold.
-
-    ``first`` is the rank of the passage's first holder, and ``holdings`` the number of its rows.
-    """
+    """A row per line and passage of it that several texts hold, with the rank of the ``first``."""
     passages = chunked_udf(lambda *lists: _passages(*lists, rule.min_chars), _PASSAGES, 1 << 16)
     held = originals.select("key", "rank", passages("hashes", "lengths").alias("passages"))
     lines = held.selectExpr("key", "rank", "inline(passages)")
-    spread = lines.groupBy("passage").agg(
-        F.count("*").alias("holdings"), F.min("rank").alias("first"), F.max("rank").alias("last")
-    )
+    spread = lines.groupBy("passage").agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
     return join_lookup(lines, spread.where("first < last").drop("last"), ["passage"], "inner")
 
 
+def _unlike_holders(held: DataFrame, originals: DataFrame, scratch: Scratch) -> DataFrame:
+    """``(passage, rank, holdings)``: the first holder of each shape, and how many there are."""
+    held = scratch.pin(held.select("passage", "key", "rank").distinct())
+    lines = scratch.pin(
+        originals.join(held, "key", "left_semi").selectExpr(
+            "key", "rank", "size(hashes) AS size", "posexplode(hashes) AS (place, line)"
+        )
+    )
+    is_shared = (F.min("rank") < F.max("rank")).alias("shared")
+    spread = lines.groupBy("line").agg(F.count("*").alias("uses"), is_shared)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "line"))).alias("lines")
+    gaps = "transform(lines, (one, no) -> one.place > nvl(get(lines, no - 1).place, -1) + 1)"
+    shape = F.expr(f"to_json(struct(lines.line, {gaps}, element_at(lines, -1).place < size - 1))")
+    firsts = (
+        join_counted(lines, scratch.pin(spread.where("shared")), "line", "uses")
+        .groupBy("key", "rank", "size")
+        .agg(in_order)
+        .groupBy(text_digest(shape))
+        .agg(F.min("rank").alias("rank"))
+    )
+    unlike = held.join(firsts, "rank", "left_semi").select("passage", "rank")
+    holdings = unlike.groupBy("passage").agg(F.count("*").alias("holdings"))
+    return scratch.pin(join_lookup(unlike, holdings, ["passage"]))
+
+
 def _passages(hashes: pa.ListArray, lengths: pa.ListArray, min_chars: int) -> pa.ListArray:
     """Per text, the places of lines with the fingerprints of their passages.
 
@@ -146,18 +178,18 @@ def _passages(hashes: pa.ListArray, lengths: pa.ListArray, min_chars: int) -> pa
     return arrays.lists_of(found, texts, len(hashes))
 
 
-def _partners(surviving: DataFrame, shared: DataFrame, width: int) -> DataFrame:
+def _partners(surviving: DataFrame, holders: DataFrame, width: int) -> DataFrame:
     """``(key, rank)``: the earlier holders of its ``surviving`` passages to align a text with.
 
     If there may be more than ``width``, they are dealt into as many lots, and each gives its first.
     """
     lot = F.expr(f"IF(holdings > {width}, pmod(xxhash64(rank), {width}), rank)")
-    holders = (
-        having_keys(shared, surviving, ["passage"])
+    chosen = (
+        having_keys(holders, surviving, ["passage"])
         .groupBy("passage", lot.alias("lot"))
         .agg(F.min("rank").alias("holder"))
     )
-    pairs = join_lookup(surviving, holders.drop("lot"), ["passage"], "inner")
+    pairs = join_lookup(surviving, chosen.drop("lot"), ["passage"], "inner")
     return pairs.where("holder < rank").selectExpr("key", "holder AS rank").distinct()
 
 

@@ -1,13 +1,13 @@
 """Copied blocks leave the later document, and nothing else does."""
 
 import random
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from courtledger.llm import queries
+from courtledger.llm import line_dedup, queries
 from courtledger.llm.line_dedup import BlockRule, remove_common_blocks
 from courtledger.llm.patience import align, common_blocks
 from tests.llm import corpus
@@ -23,6 +23,33 @@ def cleaned(spark, texts):
     return [row["text"] for row in records(remove_common_blocks(numbered(spark, texts)), "doc_id")]
 
 
+def plain_alignment(old, new, a=0, b=0):
+    """Patience diff by its recursive definition, with a quadratic search for the longest chain."""
+    if not (old and new):
+        return []
+    if old[0] == new[0]:
+        return [(a, b), *plain_alignment(old[1:], new[1:], a + 1, b + 1)]
+    if old[-1] == new[-1]:
+        return [*plain_alignment(old[:-1], new[:-1], a, b), (a + len(old) - 1, b + len(new) - 1)]
+    chains = []
+    for i, item in enumerate(old):
+        if old.count(item) == new.count(item) == 1:
+            before = (chain for chain in chains if chain[-1][1] < new.index(item))
+            # Of equally long chains, the one that ends later is taken.
+            chains.insert(0, [*max(before, key=len, default=[]), (i, new.index(item))])
+    matches, i, j = [], 0, 0
+    for k, m in [*max(chains, key=len), (len(old), len(new))] if chains else []:
+        matches += [*plain_alignment(old[i:k], new[j:m], a + i, b + j), (a + k, b + m)]
+        i, j = k + 1, m + 1
+    return matches[:-1]
+
+
+def plain_blocks(old, new):
+    matches = enumerate(plain_alignment(old, new) if set(old) & set(new) else [])
+    runs = groupby(matches, key=lambda entry: (entry[1][0] - entry[0], entry[1][1] - entry[0]))
+    return [[at for _, (_, at) in run] for _, run in runs]
+
+
 def one_by_one(texts, rule=BlockRule()):
     """The same rule on the lines themselves, aligning each document with all earlier ones."""
     documents = [text.split("\n") for text in texts]
@@ -30,7 +57,7 @@ def one_by_one(texts, rule=BlockRule()):
         gone = {
             at
             for earlier in documents[:number]
-            for block in common_blocks(earlier, lines)
+            for block in plain_blocks(earlier, lines)
             if sum(len(lines[at]) for at in block) >= rule.min_chars
             for at in block
         }
@@ -43,6 +70,7 @@ def test_an_alignment_pairs_equal_elements_in_order(old, new):
     assert all(old[a] == new[b] for a, b in matches)
     assert all(a < c and b < d for (a, b), (c, d) in pairwise(matches))
     assert len(align(old, old)) == len(old)
+    assert matches == plain_alignment(old, new)
 
 
 def test_unique_lines_anchor_the_alignment_even_against_a_longer_one():
@@ -106,6 +134,21 @@ def test_repeated_and_shuffled_lines_go_as_by_alignment_with_all_earlier_documen
     assert cleaned(spark, texts) == list(one_by_one(texts))
 
 
+@pytest.mark.parametrize("count", [200, 800])
+def test_a_line_that_every_page_holds_twice_takes_one_alignment_a_page(spark, monkeypatch, count):
+    pairs, aligned_lines = [], line_dedup._aligned_lines
+
+    def count_and_align(outlines, partners, rule):
+        pairs.append(partners.count())
+        return aligned_lines(outlines, partners, rule)
+
+    monkeypatch.setattr(line_dedup, "_aligned_lines", count_and_align)
+    own = [[f"{number}{part}" for part in "abcde"[: 3 + number % 3]] for number in range(count)]
+    texts = [text_of(first, "frame", *middle, "frame", last) for first, *middle, last in own]
+    assert cleaned(spark, texts) == texts and list(one_by_one(texts[:50])) == texts[:50]
+    assert sum(pairs) == count - 1
+
+
 def test_odd_rows(spark):
     many = text_of(*range(100, 20_100))
     docs = [
