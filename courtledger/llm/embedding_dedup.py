@@ -1,8 +1,9 @@
 """Group embeddings that point almost the same way, with a small-world graph per shard.
 
 Equal vectors are reduced to one, and the rest are dealt to shards by hash, which also spreads a
-crowd of near copies. Every shard's vectors then query every shard's graph. A task counts its
-links and sends on only a spanning forest of them, so no group ever leaves it as all its pairs.
+crowd of near copies. Every shard's vectors then query every shard's graph. The shards meet in
+rounds, as in a tournament, so only one copy of them is being shuffled at any time. A task counts
+its links and sends on only a spanning forest of them, so no group ever leaves it as all its pairs.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from courtledger.llm.hnsw import LINKS, SmallWorld
 from courtledger.llm.shard_links import Audit, Shard, link_shards
 from courtledger.operators.keyed import join_lookup
 from courtledger.session import task_slots
-from courtledger.storage.scratch import pin
+from courtledger.storage.scratch import Scratch, pin
 
 MIN_SHARDS = 4
 
@@ -41,23 +42,27 @@ def embedding_groups(
     A vector that is null, empty, zero, or has a null or non-finite component links with nothing,
     and vectors of different lengths never link. A row without an id links with nothing and has a
     null component. Repeated rows link with each other, and rows that share an id share a component.
+    An empty table gives no rows. A column named like an added one is replaced; others are kept.
     """
     vector = F.col(vector_col).cast("array<double>")
     usable = _has_direction(vector) & F.col(id_col).isNotNull()
     key = F.when(usable, F.struct(*(F.xxhash64(F.lit(half), vector).alias(half) for half in "xy")))
-    members = rows.select(key.alias("key"), F.col(id_col).alias("id"), vector.alias("vector"))
+    # Single precision widens exactly, so it is kept until a task computes with it.
+    stored = F.col(vector_col) if dict(rows.dtypes)[vector_col] == "array<float>" else vector
+    members = rows.select(key.alias("key"), F.col(id_col).alias("id"), stored.alias("vector"))
     members = members.where("key IS NOT NULL")
     with workspace(rows.sparkSession) as scratch:
         equal = members.groupBy("key", "vector")
-        distinct = scratch.pin(equal.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-        graphs = scratch.pin(_index(_dealt(distinct, shard_values), min_cosine))
-        found = scratch.pin(_search(graphs, min_cosine, audit))
+        with Scratch(rows.sparkSession) as briefly:
+            distinct = briefly.pin(equal.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+            graphs = scratch.pin(_index(_dealt(distinct, shard_values), min_cosine))
+        found = _search_in_rounds(graphs, min_cosine, audit, scratch.path("found"))
         recall = found.agg(F.min("recall")).first()[0]
 
         counts = found.where("links > 0").select("key", "links")
-        counts = counts.union(distinct.selectExpr("key", "copies - 1").where("copies > 1"))
+        counts = counts.union(graphs.selectExpr("key", "copies - 1").where("copies > 1"))
         counts = pin(counts.groupBy("key").agg(F.sum("links").alias("links")))
-        firsts = distinct.where("copies > 1").selectExpr("key", "id AS root")
+        firsts = graphs.where("copies > 1").selectExpr("key", "id AS root")
         copies = join_lookup(members, firsts, ["key"], "inner").select("id", "root")
         forest = found.select("id", "root").union(copies).where("id != root").toDF("a", "b")
         components = pin(smallest_reachable(forest))
@@ -101,8 +106,19 @@ def _index(dealt: DataFrame, min_cosine: float) -> DataFrame:
     )
 
 
-def _search(graphs: DataFrame, min_cosine: float, audit: Audit) -> DataFrame:
-    """For every two shards: each linked vector's number of ``links``, and its ``root`` there."""
+def _search_in_rounds(graphs: DataFrame, min_cosine: float, audit: Audit, folder: str) -> DataFrame:
+    """Run :func:`_search` for every round, and gather the results in ``folder``."""
+    for number in range(graphs.agg(F.max("shards")).first()[0] or 1):
+        found = _search(graphs.where(F.col("shards") > number), number, min_cosine, audit)
+        found.write.mode("append").parquet(folder)
+    return graphs.sparkSession.read.schema(found.schema).parquet(folder)
+
+
+def _search(graphs: DataFrame, round_no: int, min_cosine: float, audit: Audit) -> DataFrame:
+    """Each linked vector's number of ``links`` in a pair of shards, and its ``root`` there.
+
+    Two shards, or a shard and itself, meet in the one round that their numbers add up to.
+    """
 
     def search(both: pa.Table) -> pa.Table:
         both = both.sort_by([("shard", "ascending"), ("place", "ascending")])
@@ -130,7 +146,7 @@ def _search(graphs: DataFrame, min_cosine: float, audit: Audit) -> DataFrame:
     key_type, id_type = (kind for _, kind in graphs.select("key", "id").dtypes)
     schema = f"key {key_type}, id {id_type}, root {id_type}, links bigint, recall double"
     return (
-        graphs.withColumn("other", F.expr("explode(sequence(0, shards - 1))"))
+        graphs.withColumn("other", F.expr(f"pmod({round_no} - shard, shards)"))
         .withColumns({"low": F.least("shard", "other"), "high": F.greatest("shard", "other")})
         .repartition(task_slots(graphs.sparkSession), "width", "low", "high")
         .groupBy("width", "low", "high")
@@ -140,6 +156,7 @@ def _search(graphs: DataFrame, min_cosine: float, audit: Audit) -> DataFrame:
 
 def _unit_vectors(shard: pa.Table) -> np.ndarray:
     vectors = shard["vector"].combine_chunks().flatten().to_numpy().reshape(len(shard), -1)
+    vectors = vectors.astype(np.float64)
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

@@ -3,11 +3,13 @@
 import numpy as np
 import pyarrow as pa
 
+from courtledger.llm import embedding_dedup, queries
 from courtledger.llm.embedding_dedup import embedding_groups
 from courtledger.llm.hnsw import SmallWorld
 from courtledger.llm.shard_links import FIRST_BEAM, Audit, Shard
 from tests.llm import corpus
 from tests.llm.corpus import records
+from tests.plans import plan
 
 
 def unit(vectors):
@@ -70,6 +72,41 @@ def test_links_and_components_against_brute_force(spark):
     assert rows[0]["audited_recall"] >= 0.95
 
 
+def planted_pairs(count):
+    """Vectors in single precision, half of them close to another, and what brute force finds."""
+    draw = np.random.default_rng(2)
+    vectors = np.tile(draw.standard_normal((count // 2, 32)), (2, 1))
+    vectors = (vectors + 0.3 * draw.standard_normal(vectors.shape)).astype(np.float32).astype(float)
+    linked = unit(vectors) @ unit(vectors).T >= 0.9
+    components = corpus.smallest_reachable(range(count), np.argwhere(linked).tolist())
+    return vectors, list(zip((linked.sum(axis=1) - 1).tolist(), components))
+
+
+def test_the_query_against_brute_force(spark, tmp_path):
+    vectors, expected = planted_pairs(400)
+    stored = table(spark, enumerate(vectors))
+    stored = stored.withColumn("embedding", stored["embedding"].cast("array<float>"))
+    stored.write.parquet(str(tmp_path / "embeddings.parquet"))
+    rows = records(queries.embedding_near_duplicates(spark, str(tmp_path)), "vec_id")
+    assert links_and_components(rows) == expected
+    assert 50 < sum(not row["kept"] for row in rows) < 150
+
+
+def test_a_round_moves_each_vector_once_and_all_rounds_pair_all_shards(spark, monkeypatch):
+    moved, search = [], embedding_dedup._search
+
+    def count_and_search(graphs, *arguments):
+        found = search(graphs, *arguments)
+        moved.append(("Generate" in plan(found), graphs.count()))
+        return found
+
+    monkeypatch.setattr(embedding_dedup, "_search", count_and_search)
+    vectors, expected = planted_pairs(350)
+    found = embedding_groups(table(spark, enumerate(vectors)), shard_values=50 * 32)
+    assert links_and_components(records(found, "vec_id")) == expected
+    assert moved == [(False, 350)] * 7
+
+
 def test_odd_rows_and_the_threshold(spark):
     def at_cosine(cosine):
         return [cosine, (1 - cosine**2) ** 0.5]
