@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, de-duplicate, decontaminate and encode.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the
-corpus's tables. All but the last return the columns of ``documents``.
+corpus's tables. All but the last return the columns of ``documents``. Every stage takes texts of
+any length whole, ignores other columns whatever their names, and gives no rows for an empty table.
 
 Run it with ``spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER``.
 """
@@ -15,12 +16,13 @@ from pyspark.sql import functions as F
 
 from courtledger.llm import bpe, quality
 from courtledger.llm.decontamination import decontaminate, find_contamination
+from courtledger.llm.frames import text_digest, workspace
 from courtledger.llm.jaccard_join import jaccard_groups
 from courtledger.llm.line_dedup import remove_common_blocks
 from courtledger.llm.queries import VOCABULARY_FILE
 from courtledger.llm.tables import load
 from courtledger.session import build_session
-from courtledger.storage.scratch import LoopState
+from courtledger.storage.scratch import LoopState, pin
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -28,10 +30,12 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a classifier trained on ``labels`` accepts.
 
-    Null and empty texts are scored like any other. Without labels, everything is kept.
+    Null and empty texts are scored like any other, by statistics that are all zero. Repeated rows
+    all stay or all go. Without labels, everything is kept.
     """
-    measured = quality.with_statistics(docs)
-    forest = quality.train(quality.training_examples(measured, load(spark, sf_dir, "labels")))
+    labels = load(spark, sf_dir, "labels")
+    measured = quality.with_statistics(quality.labelled_sample(docs, labels))
+    forest = quality.train(quality.training_examples(measured, labels))
     scored = quality.with_score(docs, forest, quality.statistics_of("text"))
     return scored.where("accepted").select(*DOCUMENT_COLUMNS)
 
@@ -51,22 +55,37 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     That is the one with the smallest id, once even if its row is repeated. Texts without words
     and rows without an id link with nothing, and stay.
+
+    Line dedup leaves of a near copy just its edited lines, which no longer resemble the original.
+    So the documents are also grouped as they were before that, and must come first in both groups.
     """
-    grouped = jaccard_groups(docs, shingle_words=5, min_percent=80)
-    return grouped.where("kept").select(*DOCUMENT_COLUMNS).distinct()
+
+    def followers(texts: DataFrame) -> DataFrame:
+        grouped = jaccard_groups(texts, shingle_words=5, min_percent=80)
+        return pin(grouped.where("NOT kept").select("doc_id"))
+
+    docs = docs.select(*DOCUMENT_COLUMNS)
+    with workspace(spark) as scratch:
+        copied = followers(scratch.pin(_uncut(docs, load(spark, sf_dir, "documents"))))
+    kept = docs.join(copied.union(followers(docs)), "doc_id", "left_anti")
+    keyed = kept.withColumn("content", text_digest("text"))
+    return keyed.dropDuplicates([name for name in keyed.columns if name != "text"]).drop("content")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that ``benchmark`` contaminates, and cut smaller hits out of the rest.
 
-    Null and empty texts have no hits, and stay.
+    Null and empty texts have no hits, and stay. Repeated rows all stay or all go.
     """
     cleaned = decontaminate(find_contamination(docs, load(spark, sf_dir, "benchmark")))
     return _recounted(cleaned, F.col("n_hit") > 0)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, and whether they decode to its text. Null counts as empty."""
+    """Each document's token ids, and whether they decode to its text.
+
+    A null or empty text has no tokens. Repeated rows are each encoded, alike.
+    """
     return bpe.round_trip(docs, bpe.Vocabulary.read(VOCABULARY_FILE)).selectExpr(
         "doc_id",
         "lang",
@@ -104,6 +123,14 @@ def main() -> None:
     run(build_session(), options.corpus).write.parquet(options.output)
 
 
+def _uncut(docs: DataFrame, corpus: DataFrame) -> DataFrame:
+    """``(doc_id, text)`` as in ``corpus``, for the ``docs`` whose lines all come from that text."""
+    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    left = docs.where(F.col("text").rlike(r"\S")).select("doc_id", lines).toDF("id", "left")
+    is_source = (F.col("doc_id") == F.col("id")) & (F.size(F.array_except("left", lines)) == 0)
+    return corpus.select("doc_id", "text").join(left.hint("shuffle_hash"), is_source, "left_semi")
+
+
 def _recounted(docs: DataFrame, changed: Column) -> DataFrame:
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("n_chars"))
     return docs.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from courtledger.llm.arrays import tally
 from courtledger.llm.boosting import Boosting, Forest, fit_forest
 from courtledger.llm.texts import AT_WHITE_SPACE, Texts, Words, chunked_udf
+from courtledger.storage.scratch import pin
 
+MAX_TRAINING_ROWS = 100_000
 # The kinds of bytes whose shares of a text are measured.
 _BYTE_CLASSES = {
     "lower_case": string.ascii_lowercase.encode(),
@@ -62,8 +64,24 @@ def training_examples(measured: DataFrame, labels: DataFrame) -> DataFrame:
     return measured.select("doc_id", "statistics").join(usable.distinct(), "doc_id")
 
 
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
+    """The documents of at most ``max_training_rows`` labelled ids outside the held-out fold.
+
+    The ids are drawn by hash and broadcast, so no other text need be moved or measured to train.
+    """
+    usable = labels.where(~held_out(F.col("doc_id")) & F.col("quality").isin(0, 1))
+    ids = usable.join(docs, "doc_id", "left_semi").select("doc_id").distinct()
+    drawn = ids.orderBy(F.xxhash64("doc_id")).limit(max_training_rows)
+    return docs.join(F.broadcast(pin(drawn)), "doc_id", "left_semi")
+
+
 def train(
-    examples: DataFrame, *, max_training_rows: int = 100_000, boosting: Boosting = Boosting()
+    examples: DataFrame,
+    *,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+    boosting: Boosting = Boosting(),
 ) -> Forest:
     """Fit a forest to ``examples (statistics, label)``.
 
@@ -88,7 +106,8 @@ def with_score(
     """Add ``score``, the chance of label 1, and ``accepted``, whether it reaches ``min_score``.
 
     Only ``statistics`` is read, so equal texts score alike. Pass :func:`statistics_of` to measure
-    and score in one worker.
+    and score in one worker. Null and empty texts share one score, a text of any length is measured
+    whole, and an empty table gives no rows. A column named like an added one is replaced.
     """
     score = chunked_udf(
         lambda lists: pa.array(forest.probability(_matrix(lists))), "double", limit=1 << 16

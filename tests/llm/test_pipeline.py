@@ -29,6 +29,8 @@ def texts():
         42: f"new {prose(2, 150)}\n{prose(-3, 150)} words",
         43: f"{prose(43, 150)} {ITEM}\n{prose(-44, 150)}",
         44: f"{prose(44, 400)} {ITEM}\n{prose(-45, 400)}",
+        # A near copy of which line dedup leaves only the edited half.
+        45: f"{prose(4, 150)}\nedited {prose(-5, 150)}",
     }
     return clean | spam | planted
 
@@ -36,8 +38,10 @@ def texts():
 @pytest.fixture(scope="module")
 def dataset(spark, texts, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
-    labels = [(n, int(n < 20), 0) for n in range(40)]
-    documents(spark, texts.items()).write.parquet(f"{folder}/documents.parquet")
+    # These empty texts are labelled poor and go. Those of the odd rows are labelled good and stay.
+    blank = {50 + n: "" for n in range(10)}
+    labels = [(n, int(n < 20), 0) for n in (*range(40), *blank)]
+    documents(spark, (texts | blank).items()).write.parquet(f"{folder}/documents.parquet")
     spark.createDataFrame(labels, SCHEMAS["labels"]).write.parquet(f"{folder}/labels.parquet")
     corpus.numbered(spark, [ITEM], "item_id").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
@@ -61,14 +65,18 @@ def test_odd_rows(spark, texts, dataset, name, stage):
     widened = corpus.with_clashes(docs, "kept", "score", "n_hit")
     rows = records(stage(spark, widened, dataset), "doc_id")
     expected = records(docs.distinct() if name == "jaccard_join" else docs, "doc_id")
-    if name == "quality_classifier":
-        assert rows in (expected, expected[2:])
-    elif name == "bpe":
+    if name == "bpe":
         assert [bool(row["n_tokens"]) for row in rows] == [bool(text) for _, text in odd]
     else:
         assert rows == expected
 
 
+def test_an_id_alone_does_not_make_a_text_the_cut_form_of_a_near_copy(spark, texts, dataset):
+    docs = documents(spark, [(4, texts[4]), (45, prose("unrelated", 150))])
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, dataset)
+    assert records(kept, "doc_id") == records(docs, "doc_id")
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_an_empty_table(spark, dataset, name, stage):
     nothing = documents(spark, [])
