@@ -7,20 +7,29 @@ without tags is of league 0 and its modification time, and gets a number from th
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from courtledger.operators.keyed import join_lookup
 from courtledger.session import task_slots
-from courtledger.storage.scratch import pin
+from courtledger.storage.scratch import Scratch, pin
 
 # The number of a piece within its file, from 1. It is null for a file that is whole.
 PIECE = "piece_no"
+BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 _SCHEMA = "value string"
 _BYTES_PER_TASK = 16 * 1024**2
 _BYTE_ORDER_MARK = "\ufeff"
+# The endings by which Spark's text reader knows a compressed file.
+_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+# Files are picked out of a folder by so many hashes of their address.
+_ADDRESS_HASHES = 1 << 16
+
+_Pin = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -42,21 +51,50 @@ def read_text_files(
     CSV files give the same rows either way. Files of zero bytes are left out unless ``with_empty``.
     """
     scan = spark.read.schema(_SCHEMA).text(path, wholetext=True, recursiveFileLookup=True)
-    size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    # Spark reckons four megabytes for every file, and so gives a task only 32 small reports.
-    tasks = size // _BYTES_PER_TASK + spark.sparkContext.defaultParallelism
-    is_large = F.col("_metadata.file_size") > splitting.from_bytes
-    files = describe_files(scan.where(~is_large)).coalesce(tasks)
-    # Files are chosen by their size while the scan is planned, so this opens none.
-    if size > splitting.from_bytes and scan.where(is_large).rdd.getNumPartitions() > 0:
-        lines = spark.read.schema(_SCHEMA).text(path, lineSep="\n", recursiveFileLookup=True)
-        pieces = _pieces(lines.where(is_large), splitting.lines)
-        files = files.unionByName(pieces, allowMissingColumns=True)
+    files = _texts(scan, path, F.lit(True), splitting, pin)
     if with_empty:
         files = files.unionByName(_empty_files(scan, files), allowMissingColumns=True)
     return files
 
 
+def defer_large_files(scan: DataFrame, splitting: Splitting) -> DataFrame:
+    """Give a scan of :data:`BINARY_FILES`, streaming or not, the columns of a text file.
+
+    A large or a compressed file is not opened. Its ``raw_text`` is null until
+    :func:`open_deferred` reads it.
+    """
+    scan = scan.select("content", "_metadata")
+    is_deferred = _is_large(splitting) | F.col("_metadata.file_name").rlike(_COMPRESSED)
+    small = _described(scan.where(~is_deferred), F.col("content"))
+    return small.union(_described(scan.where(is_deferred), F.lit(None)))
+
+
+def open_deferred(files: DataFrame, path: str, splitting: Splitting, scratch: Scratch) -> DataFrame:
+    """Read those of ``files`` that lack their text, as :func:`read_text_files` would from ``path``.
+
+    The folder's other files are passed over unopened, but for the few that share a hash with a
+    wanted one. A wanted file that is gone is an error, unless the session ignores missing files.
+    """
+    spark, is_deferred = files.sparkSession, F.isnull("raw_text")
+    deferred = files.where(is_deferred).drop("raw_text").withColumn("file", file_address())
+    hashes = [row[0] for row in deferred.select(_address_hash("file_path")).distinct().collect()]
+    if not hashes:
+        return files
+    deferred = scratch.pin(deferred.distinct())
+    if spark.conf.get("spark.sql.files.ignoreMissingFiles").lower() != "true":
+        present = list_files(spark, path).select(file_address().alias("file"))
+        if gone := deferred.join(present, "file", "left_anti").first():
+            raise FileNotFoundError(f"{gone['file_path']} was removed before it was read.")
+
+    scan = spark.read.schema(_SCHEMA).text(path, wholetext=True, recursiveFileLookup=True)
+    may_be_wanted = _address_hash("_metadata.file_path").isin(hashes)
+    texts = _texts(scan, path, may_be_wanted, splitting, scratch.pin)
+    content = [name for name in texts.columns if name not in deferred.columns]
+    texts = texts.select(file_address().alias("file"), *content)
+    opened = join_lookup(texts, deferred, ["file"], "inner").drop("file")
+    return files.where(~is_deferred).unionByName(opened, allowMissingColumns=True)
+
+
 def whole_and_pieces(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """Part the rows of whole files from the pieces, if there can be any."""
     if PIECE not in files.columns:
@@ -72,10 +110,9 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return listed.select(*_description(), "modified_at").coalesce(task_slots(spark))
 
 
-def describe_files(files: DataFrame) -> DataFrame:
-    """Give a whole-text scan, batch or streaming, the columns of :func:`read_text_files`."""
-    described = _description("_metadata.file_path", "_metadata.file_modification_time")
-    return files.select(*described, F.col("value").alias("raw_text"))
+def file_address(path: str = "file_path") -> Column:
+    """A file's address, spelled the same by streams and listings."""
+    return F.replace(path, F.lit(":///"), F.lit(":/"))
 
 
 def tagged_name(**tags: Column) -> Column:
@@ -83,11 +120,41 @@ def tagged_name(**tags: Column) -> Column:
     return F.concat_ws("_", *(F.concat(F.lit(f"{tag}="), value) for tag, value in tags.items()))
 
 
-def _pieces(lines: DataFrame, most_lines: int) -> DataFrame:
+def _texts(
+    scan: DataFrame, path: str, is_chosen: Column, splitting: Splitting, keep: _Pin
+) -> DataFrame:
+    """The chosen files of a whole-text ``scan`` of ``path``, the large ones in pieces."""
+    spark, is_large = scan.sparkSession, _is_large(splitting)
+    size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    # Spark reckons four megabytes for every file, and so gives a task only 32 small reports.
+    tasks = size // _BYTES_PER_TASK + spark.sparkContext.defaultParallelism
+    files = _described(scan.where(is_chosen & ~is_large), F.col("value")).coalesce(tasks)
+    # Files are chosen while the scan is planned, so this opens none.
+    if size <= splitting.from_bytes or not scan.where(is_chosen & is_large).rdd.getNumPartitions():
+        return files
+    lines = spark.read.schema(_SCHEMA).text(path, lineSep="\n", recursiveFileLookup=True)
+    pieces = _pieces(lines.where(is_chosen & is_large), splitting.lines, keep)
+    return files.unionByName(pieces, allowMissingColumns=True)
+
+
+def _is_large(splitting: Splitting) -> Column:
+    return F.col("_metadata.file_size") > splitting.from_bytes
+
+
+def _address_hash(path: str) -> Column:
+    return F.pmod(F.xxhash64(file_address(path)), _ADDRESS_HASHES)
+
+
+def _described(scan: DataFrame, text: Column) -> DataFrame:
+    described = _description("_metadata.file_path", "_metadata.file_modification_time")
+    return scan.select(*described, text.cast("string").alias("raw_text"))
+
+
+def _pieces(lines: DataFrame, most_lines: int, keep: _Pin) -> DataFrame:
     """Glue the lines of each split of a file into pieces, and number those across its splits."""
     place = ["path", "split", "lot"]
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
-    glued = pin(
+    glued = keep(
         lines.selectExpr(
             "_metadata.file_path AS path", "_metadata.file_modification_time AS modified_at",
             "_metadata.file_size", "_metadata.file_block_start AS split",
@@ -112,7 +179,7 @@ def _pieces(lines: DataFrame, most_lines: int) -> DataFrame:
         F.when(is_cut_short, "").otherwise("\n").alias("after"),
     )
     raw_text = F.concat("before", "text", "after").alias("raw_text")
-    return glued.join(pin(numbered), place).select(*_description(), raw_text, PIECE)
+    return glued.join(keep(numbered), place).select(*_description(), raw_text, PIECE)
 
 
 def _empty_files(scan: DataFrame, read: DataFrame) -> DataFrame:

@@ -15,11 +15,14 @@ from pyspark.sql.streaming import DataStreamReader
 
 from courtledger.schemas import Columns, ddl
 from courtledger.session import defaults, task_slots
-from courtledger.sources.text_files import describe_files
+from courtledger.sources.text_files import BINARY_FILES, Splitting, defer_large_files, open_deferred
 from courtledger.storage.compaction import compact
+from courtledger.storage.scratch import Scratch
 from courtledger.storage.table import Table
 from courtledger.warehouse import Warehouse
 
+Handler = Callable[[DataFrame], None]
+
 # Spark would otherwise pass over a file that is a week older than the newest one.
 _ANY_AGE = "36500d"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,17 +34,29 @@ class Inbox:
 
     A job works off the files that are waiting and returns. With ``poll_every``, such as
     ``"1 minute"``, it keeps running instead. After every ``compact_every`` batches, counted across
-    runs, it merges the small files that they have left.
+    runs, it merges the small files that they have left. ``splitting`` says which text files are
+    too large for one task.
     """
 
     path: str
     files_per_batch: int | None = None
     poll_every: str | None = None
     compact_every: int | None = 10
+    splitting: Splitting = Splitting()
 
     def text_files(self, spark: SparkSession) -> DataFrame:
-        """A stream with a row per text file."""
-        return describe_files(self._reader(spark).text(self.path, wholetext=True))
+        """A stream with a row per text file. Large ones get their text from :meth:`with_texts`."""
+        scan = self._reader(spark).load(self.path, "binaryFile", BINARY_FILES)
+        return defer_large_files(scan, self.splitting)
+
+    def with_texts(self, handle: Handler) -> Handler:
+        """Let ``handle`` take rows of :meth:`text_files`, with the large files read in pieces."""
+
+        def open_and_handle(files: DataFrame) -> None:
+            with Scratch(files.sparkSession) as scratch:
+                handle(open_deferred(files, self.path, self.splitting, scratch))
+
+        return open_and_handle
 
     def rows(self, spark: SparkSession, columns: Columns) -> DataFrame:
         """A stream of the rows in Parquet files."""
@@ -56,7 +71,7 @@ class Inbox:
         stream: DataFrame,
         job: str,
         warehouse: Warehouse,
-        handle: Callable[[DataFrame], None],
+        handle: Handler,
         written: Sequence[Table] = (),
         output_mode: str = "append",
     ) -> None:
