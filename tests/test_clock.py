@@ -2,11 +2,13 @@
 
 import os
 from datetime import timedelta
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from courtledger import schemas
+from courtledger.storage.table import Table
 from courtledger.streaming.box_scores import follow_player_totals
 from courtledger.streaming.clock import Clock, TimedFiles, TimedRows
 from courtledger.streaming.inbox import Inbox
@@ -92,6 +94,17 @@ def test_a_lag_waits_for_keys_that_have_not_arrived(service):
     assert_same_rows(service.run(), [(1, None), (2, 20), (3, 10)])
 
 
+def test_held_days_that_the_clock_has_not_reached_are_not_read(service):
+    service.deliver([[(1, 0, "k"), (2, 60 * 48, "k"), (3, 60 * 96, "k")]])
+    assert_same_rows(service.run(lag=60 * 96), [(1, None)])
+    with mock.patch.object(Table, "read", autospec=True, side_effect=Table.read) as read:
+        answers = service.run(lag=60 * 48)
+    wanted = [call.args[1] for call in read.call_args_list if call.args[0] == service.clock.held]
+    assert set().union(*wanted) == {at(60 * 48).date().isoformat()}
+    assert_same_rows(answers, [(1, None), (2, None)])
+    assert_same_rows(service.clock.held.read().select("call_id"), [(3,)])
+
+
 @pytest.mark.parametrize("files_per_batch", [None, 1])
 def test_loaded_lines_do_not_depend_on_the_files_per_batch(warehouse, tmp_path, files_per_batch):
     def report(*days):
