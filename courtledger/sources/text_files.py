@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -103,10 +104,18 @@ def whole_and_pieces(files: DataFrame) -> tuple[DataFrame, DataFrame | None]:
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files under ``path`` that are not empty, unopened: ``modified_at`` instead of a text."""
-    listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS path", "_metadata.file_modification_time AS modified_at"
-    )
+    """The files under ``path`` that are not empty, unopened: ``modified_at`` instead of a text.
+
+    As for a stream, a glob may match nothing yet.
+    """
+    try:
+        listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS path", "_metadata.file_modification_time AS modified_at"
+        )
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        listed = spark.sql("SELECT string(NULL) AS path, timestamp(NULL) AS modified_at LIMIT 0")
     return listed.select(*_description(), "modified_at").coalesce(task_slots(spark))
 
 

@@ -6,6 +6,7 @@ from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.streaming import StreamingQuery
 
 from courtledger import schemas
 from courtledger.storage.table import Table
@@ -43,14 +44,21 @@ class Service:
             rows = [(no, None, key, minute and at(minute)) for no, minute, key in keys]
             self._write(self.keys, arrow_table(schemas.ISSUED_KEYS, rows))
 
-    def run(self, call_batch=None, key_batch=None, lag=0):
-        inboxes = Inbox(str(self.calls), call_batch), Inbox(str(self.keys), key_batch)
+    def see_empty(self, call_files, key_files):
+        """Run the job while so many files, which the next delivery fills, have no bytes yet."""
+        for folder, files in ((self.calls, call_files), (self.keys, key_files)):
+            for number in range(files):
+                (folder / f"{number}.parquet").touch()
+        assert self.run().isEmpty()
+
+    def run(self, call_batch=None, key_batch=None, lag=0, poll_every=None):
+        inboxes = Inbox(str(self.calls), call_batch, poll_every), Inbox(str(self.keys), key_batch)
         answer_calls(*inboxes, self.warehouse, timedelta(minutes=lag))
         return self.warehouse.call_answers.read().select("call_id", "key_id")
 
     @staticmethod
     def _write(folder, rows):
-        number = len(list(folder.iterdir()))
+        number = sum(file.stat().st_size > 0 for file in folder.iterdir())
         pq.write_table(rows, folder / f"{number}.parquet")
         written_in_turn(folder / f"{number}.parquet", number)
 
@@ -139,18 +147,54 @@ def test_the_earlier_of_two_waiting_copies_of_a_line_counts(warehouse, tmp_path)
     assert_same_rows(warehouse.player_totals.read().select("games", "points"), [(1, 4)])
 
 
-def test_a_file_that_spark_will_not_read_does_not_stop_the_clock_for_good(warehouse, tmp_path):
+def test_a_text_file_that_was_first_seen_empty_is_read_in_its_turn(warehouse, tmp_path):
     def run():
-        clock = Clock("job", warehouse, TimedFiles(Inbox(str(inbox))), in_order=True)
-        clock.follow(lambda due: handled.extend(row["file_id"] for row in due.collect()))
+        handled = []
+        clock = Clock("job", warehouse, TimedFiles(Inbox(str(inbox), 1)), in_order=True)
+        clock.follow(lambda due: handled.extend(sorted(due["file_id", "raw_text"].collect())))
         return handled
 
-    inbox, handled = tmp_path / "late 50% Kovač", []
+    inbox = tmp_path / "late 50% Kovač"
     inbox.mkdir()
-    # It is seen while still empty, and filled only afterwards.
-    (inbox / "id=1_at=1.txt").touch()
-    run()
-    for name in ("id=1_at=1.txt", "id=2_at=2.txt"):
-        (inbox / name).write_text("text")
+    for number in (1, 3):
+        (inbox / f"id={number}_at={number}.txt").touch()
+    assert run() == []
+    for number in (3, 2, 1):
+        (inbox / f"id={number}_at={number}.txt").write_text(f"text {number}")
+    assert run() == [(1, "text 1"), (2, "text 2"), (3, "text 3")]
     assert run() == []
-    assert run() == [2]
+
+
+def test_calls_and_keys_that_were_first_seen_empty_count_and_are_read_once(service):
+    service.see_empty(call_files=1, key_files=3)
+    service.deliver(CALL_FILES, KEY_FILES)
+    with stopped_before_writing(service.warehouse.call_answers):
+        service.run(key_batch=2)
+    assert_same_rows(service.run(key_batch=2), ANSWERS)
+    assert service.clock.held.partitions() == set()
+    with mock.patch.object(Inbox, "rows_so_far") as opened:
+        assert_same_rows(service.run(), ANSWERS)
+    opened.assert_not_called()
+
+
+@pytest.mark.parametrize("key_batch", [None, 2])
+def test_a_polling_job_does_not_stall_on_keys_that_were_first_seen_empty(service, key_batch):
+    def look_and_stop(query):
+        try:
+            query.processAllAvailable()
+            while_running.append(service.warehouse.call_answers.read())
+        finally:
+            query.stop()
+
+    while_running = []
+    service.see_empty(call_files=0, key_files=1)
+    service.deliver([[(1, 4, "k"), (2, 6, "k")]], [[(20, 5, "k")]])
+    with mock.patch.object(StreamingQuery, "awaitTermination", look_and_stop):
+        service.run(key_batch=key_batch, poll_every="100 milliseconds")
+    assert_same_rows(while_running[0].select("call_id", "key_id"), [(1, None), (2, 20)])
+
+
+def test_an_inbox_may_be_a_glob_that_matches_nothing_yet(service, warehouse):
+    service.deliver([[(1, 4, "k")]])
+    answer_calls(Inbox(str(service.calls)), Inbox(f"{service.keys}/*.parquet"), warehouse)
+    assert_same_rows(warehouse.call_answers.read().select("call_id", "key_id"), [(1, None)])
