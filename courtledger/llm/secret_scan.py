@@ -7,6 +7,7 @@ are searched where they lie, and only the positions of matches are shuffled, nev
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
@@ -16,13 +17,16 @@ from pyspark.sql import functions as F
 
 from courtledger.functions.evaluation import computed_once
 from courtledger.llm.credential_parts import COMPLEMENTS, PARTS, SCOPE_BREAK, Part
-from courtledger.llm.frames import join_outputs, row_key
+from courtledger.llm.frames import join_outputs, row_key, with_outputs
 from courtledger.storage.scratch import Scratch, pin
 
 Complements = Sequence[tuple[str, str]]
 
 _BREAK = "scope break"
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, linked_to: array<string>>>"
+# In this encoding a code point is found without a scan. Its decoder drops a leading byte-order
+# mark, so every piece is given one to lose.
+_WIDE, _WIDTH, _MARK = "UTF-32", 4, codecs.BOM_UTF32_BE
 
 
 def find_secrets(
@@ -67,6 +71,45 @@ def find_secrets(
     )
 
 
+def redact_secrets(
+    scanned: DataFrame, *, text_col: str = "text", marker: str = "[SECRET]"
+) -> DataFrame:
+    """Add ``redacted``: the text with ``marker`` in place of the ``spans`` of :func:`find_secrets`.
+
+    Spans that overlap or touch give one marker. A text without spans stays as it is, null too, and
+    the time taken is linear in a text's length and its spans. Rows are independent: nothing is
+    shuffled, repeated rows get equal results, and an empty table gives no rows. A column named
+    ``redacted`` is replaced, and all others are kept.
+    """
+
+    def outputs(found: Column) -> dict[str, Column]:
+        rewritten = F.array_join(_between_spans(found), marker)
+        return {"redacted": F.coalesce(rewritten, text_col)}
+
+    text = F.make_valid_utf8(text_col)
+    found = F.struct(
+        F.encode(text, _WIDE).alias("text"),
+        F.array_prepend(F.sort_array("spans.end"), 0).alias("ends"),
+        F.array_append(F.sort_array("spans.start"), F.length(text)).alias("starts"),
+    )
+    return with_outputs(scanned, computed_once(F.when(F.size("spans") > 0, found)), outputs)
+
+
+def _between_spans(found: Column) -> Column:
+    """The pieces of a text from each end to the next start; null where spans overlap or touch.
+
+    Starts and ends are sorted apart, so such a piece lies in no span, however those are nested.
+    """
+
+    def piece(end: Column, number: Column) -> Column:
+        size = found["starts"][number] - end
+        wide = F.substring(found["text"], _WIDTH * end + 1, _WIDTH * size)
+        is_outer = (number == 0) | (number == F.size(found["ends"]) - 1)
+        return F.when(is_outer | (size > 0), F.decode(F.concat(F.lit(_MARK), wide), _WIDE))
+
+    return F.transform(found["ends"], piece)
+
+
 def _matches(
     texts: DataFrame, parts: Sequence[Part], pairs: Complements, scope_break: str
 ) -> DataFrame:

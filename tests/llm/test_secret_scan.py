@@ -3,14 +3,15 @@
 import hashlib
 import random
 import re
+from itertools import groupby
 
 import pytest
 import regex
 
 from courtledger.llm import queries
 from courtledger.llm.credential_parts import COMPLEMENTS, PARTS, SCOPE_BREAK, Part
-from courtledger.llm.secret_scan import find_secrets
-from courtledger.storage.scratch import Scratch
+from courtledger.llm.secret_scan import find_secrets, redact_secrets
+from courtledger.storage.scratch import Scratch, pin
 from tests.llm.corpus import clashes_survive, numbered, records, sample_rows, table, with_clashes
 from tests.plans import plan
 
@@ -71,6 +72,13 @@ def spelled(spans):
     return ",".join(f"{kind}:{start}:{end}" for kind, start, end, *_ in spans)
 
 
+def redacted(text, spans):
+    hidden = {at for span in spans for at in range(span["start"], span["end"])}
+    runs = groupby(range(len(text or "")), hidden.__contains__)
+    pieces = ("[SECRET]" if secret else "".join(text[at] for at in run) for secret, run in runs)
+    return text and "".join(pieces)
+
+
 def test_weak_parts_are_reported_only_beside_their_complement(spark):
     cases = {
         f"{ACCESS}\n{BLOB}": [ACCESS, BLOB],
@@ -132,6 +140,23 @@ def test_very_long_texts_and_crowded_scopes_are_searched_whole(spark):
     assert (one_run, nothing) == ([("hex", 0, 1_000_000, [])], [])
 
 
+def test_redaction_hides_exactly_the_characters_in_spans(spark):
+    draw = random.Random(1)
+    texts = [
+        *(f"\ufeff🙂 {ACCESS}\ufeff{BLOB}", "db://ann:made-up@example.test/x", ACCESS + HEX[10:] * 2),
+        *(None, "", "plain", "plain", "uid=ann pwd=n0!p é " * 10_000),
+        *("".join(draw.choices(FRAGMENTS, k=draw.randint(1, 40))) for _ in range(300)),
+    ]
+    scanned = find_secrets(with_clashes(numbered(spark, texts), "redacted"))
+    rows = records(redact_secrets(scanned), "doc_id")
+    found = [row["redacted"] for row in rows]
+    assert found[:3] == ["\ufeff🙂 [SECRET]\ufeff[SECRET]", "[SECRET]/x", "[SECRET]"]
+    assert found == [redacted(row["text"], row["spans"]) for row in rows]
+    assert [row["text"] for row in rows] == texts and clashes_survive(rows)
+    assert redact_secrets(scanned.limit(0)).count() == 0
+    assert not re.search("Python|Exchange", plan(redact_secrets(pin(scanned))))
+
+
 def test_a_caller_may_bring_other_parts(spark):
     options = {"parts": [Part("door", r"door \d+"), Part("pin", r"#\d+")], "scope_break": ";"}
     docs = numbered(spark, ["door 7 #1234; #5678"])
@@ -141,11 +166,11 @@ def test_a_caller_may_bring_other_parts(spark):
 
 
 def test_no_step_runs_python_or_compares_all_pairs(spark, monkeypatch):
-    plans, pin = [], Scratch.pin
+    plans, store = [], Scratch.pin
 
     def note_and_pin(scratch, rows, *options):
         plans.append(plan(rows))
-        return pin(scratch, rows, *options)
+        return store(scratch, rows, *options)
 
     monkeypatch.setattr(Scratch, "pin", note_and_pin)
     docs = spark.sql(f"SELECT id AS doc_id, '{HEX}' AS text FROM range(2)")
