@@ -58,6 +58,17 @@ def pin_aligned(aligned: DataFrame, *columns: str) -> DataFrame:
     return pin(aligned.select(*columns, *ALIGNMENT), _ROW_GROUP_BYTES)
 
 
+def with_groups(aligned: DataFrame) -> DataFrame:
+    """Add ``groups``: in order, the ``(ids_a, ids_b)`` that spell the same bytes of the text.
+
+    These are the units over which two models' probabilities can be compared. They take more room
+    than the path does, so store that and add them last. A row without tokens has no groups.
+    """
+    fields = "array<struct<ids_a: array<int>, ids_b: array<int>>>"
+    groups = chunked_udf(lambda *row: _Links.of(*row).groups(), fields, _CHUNK_LINKS, alone=False)
+    return aligned.withColumn("groups", groups(*ALIGNMENT))
+
+
 def count_links(aligned: DataFrame) -> DataFrame:
     """``(id_a, id_b, documents, is_best)`` for every pair of ids that is linked in ``aligned``.
 
@@ -186,6 +197,19 @@ class _Links:
         """Per text, the sum of a value for each link."""
         return np.diff(arrays.offsets_of(values)[self.offsets])
 
+    def groups(self) -> pa.ListArray:
+        """Per text, the ids of either side in each of its groups."""
+        closes = self.steps == _BOTH_END
+        borders = np.append(0, np.flatnonzero(closes) + 1)
+
+        def lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+            return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+        sides = arrays.struct_of(
+            ids_a=lists(self.at_a[borders], self.ids_a), ids_b=lists(self.at_b[borders], self.ids_b)
+        )
+        return lists(arrays.offsets_of(closes)[self.offsets], sides)
+
     def spelled_groups(self) -> Texts:
         """Per text, its groups as ``a1,a2|b1;a3|b2,b3;``."""
         borders = np.append(0, np.flatnonzero(self.steps == _BOTH_END) + 1)

@@ -20,7 +20,12 @@ from hypothesis import strategies as st
 from courtledger.llm import queries, token_alignment
 from courtledger.llm.shared_cuts import leaf_ends
 from courtledger.llm.subwords import ByteLevelTokenizer, PieceTokenizer
-from courtledger.llm.token_alignment import align_tokens, count_links, with_link_support
+from courtledger.llm.token_alignment import (
+    align_tokens,
+    count_links,
+    with_groups,
+    with_link_support,
+)
 from courtledger.storage.scratch import pin
 from tests.llm.corpus import (
     clashes_survive,
@@ -146,6 +151,15 @@ def test_odd_and_very_long_texts_equal_brute_force(spark, tmp_path):
     assert {found[no] for no in (0, 1, 8)} == {(0, 0, 0, 0, 0, 0, "")}
 
 
+def test_listed_groups_equal_brute_force(spark):
+    texts = [*ODD_TEXTS, prose("long", 90_000), *ODD_TEXTS[:6]]
+    docs = with_clashes(numbered(spark, texts), "groups")
+    rows = records(with_groups(align_tokens(docs, *pair())), "doc_id")
+    found = [[tuple(group.values()) for group in row["groups"]] for row in rows]
+    assert found == [groups_and_links(text)[0] for text in texts] and clashes_survive(rows)
+    assert records(with_groups(align_tokens(numbered(spark, []), *pair()))) == []
+
+
 def test_blocks_of_counts_add_up_and_other_columns_stay(spark):
     rows = [(1, prose(1, 40)), (1, prose(1, 40)), (2, prose(2, 40)), (None, prose(3, 40))]
     docs = with_clashes(table(spark, rows), "path", "n_best")
