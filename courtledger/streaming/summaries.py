@@ -27,30 +27,43 @@ Merge = Callable[[DataFrame], tuple[DataFrame, set[str]]]
 class RunningSummary:
     """Keeps ``summary`` equal to the ``merge`` of all rows of ``log``, whose ``keys`` are distinct.
 
-    Making one first counts whatever an earlier run logged and did not count any more. After that,
-    a batch reads only the partitions that it touches.
+    Making one first counts whatever an earlier run logged and did not count any more, and so does
+    the batch after a failed one. Otherwise a batch reads only the partitions that it touches.
+    ``merge`` may leave new rows out, but must not empty a partition of the summary.
     """
 
     def __init__(self, log: Table, keys: Sequence[str], summary: Table, merge: Merge) -> None:
         self._log, self._keys, self._summary, self._merge = log, keys, summary, merge
-        self._counted_up_to = greatest_id(summary, BATCH_NO)
-        if log.partitions():
-            self._count(log.read().where(F.col(BATCH_NO) > self._counted_up_to))
+        # It is unknown from the start of a batch until that has succeeded.
+        self._counted_up_to: int | None = self._catch_up()
 
     def add(self, rows: DataFrame) -> None:
         """Count those of ``rows``, one per key, whose key has not been counted before."""
-        self._count(insert_if_absent(self._log, self._marked(rows), self._keys))
-
-    def _count(self, logged: DataFrame) -> None:
+        number = self._catch_up() if self._counted_up_to is None else self._counted_up_to
+        self._counted_up_to = None
+        logged = insert_if_absent(self._log, _marked(rows, number + 1), self._keys)
         if not logged.isEmpty():
-            merged, partitions = self._merge(logged)
-            self._summary.replace(self._marked(merged), partitions)
-            self._counted_up_to += 1
+            number += 1
+            self._count(logged, number)
+        self._counted_up_to = number
+
+    def _catch_up(self) -> int:
+        """Count all batches that are only logged, under the last one's number, and return that."""
+        counted = greatest_id(self._summary, BATCH_NO)
+        last = greatest_id(self._log, BATCH_NO, at_least=counted)
+        if last > counted:
+            self._count(self._log.read().where(F.col(BATCH_NO) > counted), last)
+        return last
 
-    def _marked(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(BATCH_NO, F.lit(self._counted_up_to + 1))
+    def _count(self, logged: DataFrame, number: int) -> None:
+        merged, partitions = self._merge(logged)
+        self._summary.replace(_marked(merged, number), partitions)
 
 
 def figures(summary: Table, partitions: set[str] | None = None) -> DataFrame:
     """The rows of a running summary without their batch numbers."""
     return summary.read(partitions).drop(BATCH_NO)
+
+
+def _marked(rows: DataFrame, number: int) -> DataFrame:
+    return rows.withColumn(BATCH_NO, F.lit(number))

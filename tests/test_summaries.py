@@ -29,9 +29,10 @@ def sums(spark, tmp_path):
 
 @pytest.fixture
 def run(spark, log, sums):
-    """Start a job that sums amounts per day, and give it these batches."""
+    """Start a job that sums the known amounts per day, and give it these batches."""
 
     def merge(new):
+        new = new.dropna(subset="amount")
         months = sums.partitions_of(new)
         both = figures(sums, months).union(new.select("day", "amount"))
         return both.groupBy("day").agg(F.sum("amount").alias("amount")), months
@@ -70,6 +71,24 @@ def test_a_stopped_batch_may_come_again_cut_in_other_places(run, log, sums):
     assert_same_rows(log.read().select("id", "batch_no"), [(1, 1), (2, 1), (3, 2)])
 
 
+def test_a_batch_that_adds_nothing_does_not_let_a_stopped_one_count_twice(spark, run, sums):
+    running = run([(1, JANUARY, 1)], [(2, JANUARY, None)])
+    with stopped_before_writing(sums):
+        running.add(frame(spark, EVENTS, [(3, JANUARY, 10)]))
+    run()
+    run()
+    assert_same_rows(figures(sums), [(JANUARY, 11)])
+
+
+def test_a_failed_batch_counts_when_the_same_job_goes_on(spark, run, sums):
+    running = run([(1, JANUARY, 1)])
+    with stopped_before_writing(sums):
+        running.add(frame(spark, EVENTS, [(2, JANUARY, 10)]))
+    running.add(frame(spark, EVENTS, [(2, JANUARY, 10), (3, JANUARY, 100)]))
+    run()
+    assert_same_rows(figures(sums), [(JANUARY, 111)])
+
+
 def test_a_batch_reads_only_its_own_partitions(spark, run, log, sums):
     running = run([(1, JANUARY, 1), (2, FEBRUARY, 10)])
     with folders_read() as read:
