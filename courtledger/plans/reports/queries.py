@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ from courtledger.sources.replay import wave_filters
 from courtledger.sources.reports import ARCHIVE, NIGHTLY, TOTALS, Feed
 from courtledger.stats import feeds
 from courtledger.stats.ratings import DEFENSIVE, OFFENSIVE
+from courtledger.storage.writes import greatest_id
 from courtledger.streaming.inbox import Inbox
 from courtledger.streaming.reports import (
     follow_reports_and_rosters,
@@ -36,6 +38,10 @@ _INGESTED = (
     "free_throw_percentage", "assist_to_turnover", "dbl_trpl_double",
 )
 _PLACE = ("file_id AS report_id", "page_no", "line_no")
+_THEN_AND_NOW = (
+    "game_date", "team", "player_name", "file_id AS report_id",
+    "loaded_player_id", "player_id", "row_id",
+)
 
 
 def report_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,10 +209,27 @@ def stream_live_roster(spark: SparkSession, data_dir: str) -> DataFrame:
             Inbox(sandbox.deliver("roster_files", rosters.where(in_wave(F.col("received_at"))))),
             sandbox.warehouse,
         )
-    return sandbox.warehouse.box_scores.read().selectExpr(
-        "game_date", "team", "player_name", "file_id AS report_id",
-        "loaded_player_id", "player_id", "row_id",
-    )
+    return sandbox.warehouse.box_scores.read().selectExpr(*_THEN_AND_NOW)
+
+
+def stream_roster_outage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream all nightly files while the roster feed is down for the second half of its time.
+
+    Reports from the last roster file on are held until the feed has caught up in a second run. So
+    every line gets the players of :func:`stream_live_roster`, and ``was_held`` says if it waited.
+    """
+    sandbox = Sandbox(spark, data_dir).adopt("roster")
+    warehouse, rosters = sandbox.warehouse, sandbox.load("roster_files")
+    nightly, moment = Inbox(sandbox.deliver("nightly_reports")), F.unix_micros("received_at")
+    first, last = rosters.agg(F.min(moment), F.max(moment)).fillna(0).first()
+    is_delayed = moment > (first + last) // 2
+
+    on_time = Inbox(sandbox.deliver("roster_files", rosters.where(~is_delayed)))
+    follow_reports_and_rosters(nightly, on_time, warehouse, lag=timedelta.max)
+    was_held = f"id > {greatest_id(warehouse.box_scores, 'id')} AS was_held"
+    delayed = Inbox(sandbox.deliver("roster_files", rosters.where(is_delayed)))
+    follow_reports_and_rosters(nightly, delayed, warehouse)
+    return warehouse.box_scores.read().selectExpr(*_THEN_AND_NOW, was_held)
 
 
 def stream_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

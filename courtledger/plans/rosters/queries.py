@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from courtledger.functions import names
 from courtledger.jobs import rosters
 from courtledger.jobs.directory import publish_directory
+from courtledger.jobs.name_index import names_in_use
 from courtledger.plans.sandbox import Sandbox
 from courtledger.session import in_parallel
 from courtledger.sources import mappings
 from courtledger.sources.csv_files import accepted_records, csv_records
 from courtledger.sources.dataset import load, load_texts
 from courtledger.stats import identity
+from courtledger.storage.scratch import pin
 
 
 def csv_mapped_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +74,17 @@ def relink_players(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def relink_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look the roster files' players up in the name index: which months hold lines of theirs.
+
+    It gives each spelling with its present player, and so shows what an import may have to rewrite.
+    """
+    sandbox = Sandbox(spark, data_dir)
+    sandbox.warehouse.box_scores.append(identity.link_lines(*_lines_and_roster(spark, data_dir)))
+    found = names_in_use(sandbox.warehouse, pin(csv_mapped_import(spark, data_dir)))
+    return found.distinct().withColumnRenamed("partition", "game_month")
+
+
 def active_roster(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roster rows that names may be linked to."""
     return identity.active_players(load(spark, data_dir, "roster"))
