@@ -129,6 +129,12 @@ def _compact(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return row_counts(files_before=before, files_after=file_sizes(table))
 
 
+def _repartition(warehouse: Warehouse, _options: argparse.Namespace) -> None:
+    """Rewrite the tables to the --period, --buckets and --by-phase given, and name them."""
+    for name in upkeep.repartition(warehouse):
+        print(name)
+
+
 def _export(warehouse: Warehouse, _options: argparse.Namespace) -> None:
     """Write the ordered export and the JSON game documents."""
     publish.export_in_game_order(warehouse.box_scores.read(), warehouse)
@@ -237,6 +243,7 @@ def _parser() -> argparse.ArgumentParser:
     compaction = job("compact", _compact)
     compaction.add_argument("--table", choices=Warehouse.table_names(), default="box_scores")
     compaction.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+    job("repartition", _repartition)
     job("export", _export)
     job("directory", _directory)
     to_database = job("publish", _publish, "url")

@@ -1,4 +1,4 @@
-"""Whole-table passes over the box scores: fill in, de-duplicate and audit."""
+"""Whole-table passes: fill in, de-duplicate and audit the box scores, and repartition tables."""
 
 from __future__ import annotations
 
@@ -24,3 +24,13 @@ def audit(box_scores: DataFrame, warehouse: Warehouse) -> None:
     warehouse.failing_box_scores.replace(failing_lines(box_scores))
     failing = warehouse.failing_box_scores.read()
     warehouse.clean_box_scores.replace(box_scores.join(failing, "id", "left_anti"))
+
+
+def repartition(warehouse: Warehouse) -> list[str]:
+    """Bring every table to the period, buckets and split that ``warehouse`` is opened with.
+
+    That is how a registry that has outgrown its buckets gets more. No other job may run meanwhile.
+    After a stop, each table is whole in its old layout or the new, and another run does the rest.
+    Returns the names of the tables that changed.
+    """
+    return [name for name in warehouse.table_names() if getattr(warehouse, name).repartition()]

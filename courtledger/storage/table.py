@@ -110,17 +110,7 @@ class Table:
 
     def version(self) -> Version:
         """The current version; number 0 stands for a table that was never written."""
-        versions = self._versions()
-
-        def is_absent(number: int) -> bool:
-            return not versions.has(_version_file(number))
-
-        # Numbers have no gaps, so a search finds the last one without listing years of versions.
-        limit = 1
-        while not is_absent(limit):
-            limit *= 2
-        last = bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_absent) - 1
-        current = self._read_version(last)
+        current = self._last_version()
         if current.period != self.period:
             raise ValueError(f"{self.path} is kept by {current.period}, not by {self.period}.")
         if current.buckets != self.buckets:
@@ -272,6 +262,35 @@ class Table:
         if current.folders:
             self._publish(current.followed_by({}))
 
+    def repartition(self) -> bool:
+        """Move a table stored with another period, buckets or split to these; say if it was one.
+
+        Its rows are staged and swapped in like any write, so until then it keeps its old layout.
+        """
+        old = self._last_version()
+        stored = replace(self, period=old.period, buckets=old.buckets, split_by=old.split_by)
+        if stored == self:
+            return False
+        folders = old.folders
+        if self.dated_by or replace(stored, period=self.period) != self:
+            # Read as a plain table, the old files need not be in Spark's buckets.
+            folders = {name: [new] for name, new in self.stage(Table(**vars(stored)).read())}
+        self._publish(Version(old.number + 1, folders, self.period, self.buckets, self.split_by))
+        return True
+
+    def _last_version(self) -> Version:
+        versions = self._versions()
+
+        def is_absent(number: int) -> bool:
+            return not versions.has(_version_file(number))
+
+        # Numbers have no gaps, so a search finds the last one without listing years of versions.
+        limit = 1
+        while not is_absent(limit):
+            limit *= 2
+        last = bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_absent) - 1
+        return self._read_version(last)
+
     def _read_version(self, number: int) -> Version:
         if number == 0:
             return Version(period=self.period, buckets=self.buckets, split_by=self.split_by)

@@ -190,9 +190,9 @@ class Warehouse:
     """The tables under ``root``. Each is created by its first write.
 
     Tables of games are partitioned by ``period``, and the box scores with ``by_phase`` also by
-    phase. Totals, the name index and the key registry are hashed into ``buckets``. All three are
-    fixed for the life of a warehouse. A batch rewrites only the partitions it touches, so choose
-    ``"day"``, and as many buckets as still fill files of a good size.
+    phase. Totals, the name index and the key registry are hashed into ``buckets``. Only
+    ``jobs.upkeep.repartition`` changes these three. A batch rewrites only the partitions it
+    touches, so choose ``"day"``, and as many buckets as still fill files of a good size.
     """
 
     spark: SparkSession
