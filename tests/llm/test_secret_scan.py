@@ -143,8 +143,8 @@ def test_very_long_texts_and_crowded_scopes_are_searched_whole(spark):
 def test_redaction_hides_exactly_the_characters_in_spans(spark):
     draw = random.Random(1)
     texts = [
-        *(f"\ufeff🙂 {ACCESS}\ufeff{BLOB}", "db://ann:made-up@example.test/x", ACCESS + HEX[10:] * 2),
-        *(None, "", "plain", "plain", "uid=ann pwd=n0!p é " * 10_000),
+        *(f"\ufeff🙂 {ACCESS}\ufeff{BLOB}", "db://ann:made-up@example.test/x"),
+        *(ACCESS + HEX[10:] * 2, None, "", "plain", "plain", "uid=ann pwd=n0!p é " * 10_000),
         *("".join(draw.choices(FRAGMENTS, k=draw.randint(1, 40))) for _ in range(300)),
     ]
     scanned = find_secrets(with_clashes(numbered(spark, texts), "redacted"))
