@@ -1,23 +1,39 @@
 """Sparse ridge regression with as many unknowns as the data has players or teams.
 
-MLlib keeps the coefficient vector on one machine. Here it is a DataFrame, and the normal
-equations are solved by conjugate gradients with a diagonal preconditioner.
+MLlib keeps the coefficient vector on one machine. Here the cases are cut into *tiles* of bounded
+size, which stay where they are. A term that only one tile uses is solved inside that tile. The
+*shared* terms are a DataFrame, and their reduced normal equations (the Schur complement) are solved
+by conjugate gradients. A step therefore moves a number for each use of a shared term, and no case.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtledger.operators.keyed import join_lookup
-from courtledger.storage.scratch import LoopState, Scratch
+from courtledger.session import ship_library
+from courtledger.storage.scratch import LoopState, Scratch, pin
 
 MAX_STEPS = 10_000
+TILE_ENTRIES = 250_000
 
 _TERM = ["term", "block"]
+# A tile's entries, with its cases and terms numbered from 0, and the target of each case.
+_MATRIX = {"cases": np.int32, "columns": np.int32, "x": np.float64, "targets": np.float64}
+# Smaller tiles than this are not worth a task, however many cores are idle.
+_SMALL_TILE = 20_000
+_ROW_GROUP_BYTES = 16 * 1024**2
+# The share of its residual that a tile leaves unsolved: little more than rounding does.
+_PRECISION = 1e-13
 
 
-def fit_ridge(entries: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+def fit_ridge(
+    entries: DataFrame, penalty: float, tolerance: float, tile_entries: int = TILE_ENTRIES
+) -> DataFrame:
     """Minimise the squared errors of all cases plus ``penalty`` times the squared weights.
 
     ``entries`` has one row ``(block, case_id, term, x, target)`` for each term of each case, with
@@ -25,31 +41,103 @@ def fit_ridge(entries: DataFrame, penalty: float, tolerance: float) -> DataFrame
     Returns ``(block, term, weight)``, each weight within ``tolerance`` of the exact minimum: the
     solver stops when the residual of the normal equations is below ``penalty * tolerance``, which
     guarantees it.
+
+    Tiles are ranges of ``case_id``. Any numbering gives that result, but the fewest terms are
+    shared if cases with the same terms have ids close together.
     """
-    with Scratch(entries.sparkSession) as scratch:
-        entries = scratch.pin(
-            entries.selectExpr("block", "case_id", "term", "double(x) x", "double(target) target")
-        )
-        terms = scratch.pin(_starting_terms(entries, penalty))
-        # Every step reads the matrix twice, so it is stored as bare numbers, each case together.
-        matrix = join_lookup(entries, terms, _TERM).select("case_id", "term_no", "x")
-        matrix = scratch.pin(matrix.hint("rebalance", "case_id").sortWithinPartitions("case_id"))
-        solved = _solve(terms, matrix, penalty, limit=(penalty * tolerance) ** 2)
-    return solved.select("block", "term", "weight")
+    spark = entries.sparkSession
+    ship_library(spark)
+    with Scratch(spark) as scratch:
+        numbers = (f"zeroifnull(double({name})) AS {name}" for name in ("x", "target"))
+        entries = scratch.pin(entries.selectExpr("block", "case_id", "term", *numbers))
+        size = entries.count()
+        cores = min(spark.sparkContext.defaultParallelism, size // _SMALL_TILE)
+        count = max(size // tile_entries + 1, cores)
+        tiles = scratch.pin(_tiles(entries, count), _ROW_GROUP_BYTES)
+        uses = tiles.selectExpr(
+            "tile", "posexplode(arrays_zip(block, term, square)) AS (column, used)"
+        ).select("tile", "column", "used.*")
+        shared = scratch.pin(_shared_terms(uses, penalty))
+        # Unlike files, a cache remembers how it is partitioned, so joins leave it in place.
+        matrix = tiles.select("tile", *_MATRIX).repartition(count, "tile").persist()
+        try:
+            matrix.count()
+            solved = _solve(shared, matrix, count, penalty, limit=(penalty * tolerance) ** 2)
+            given = matrix.join(_sent(solved, "weight", count), "tile", "left")
+            own = _per_tile(given, _own_weights, "tile int, column int, weight double", penalty)
+            weights = own.union(solved.selectExpr("uses[0].tile", "uses[0].column", "weight"))
+            return pin(uses.join(weights, ["tile", "column"]).select("block", "term", "weight"))
+        finally:
+            matrix.unpersist()
+
+
+def _tiles(entries: DataFrame, count: int) -> DataFrame:
+    """A row per tile: its :data:`_MATRIX`, and the name and sum of squares of each column."""
+    types = dict(entries.dtypes)
+    fields = [
+        "tile int",
+        *(f"{name} array<{types[name]}>" for name in _TERM),
+        "square array<double>",
+        *(f"{name} binary" for name in _MATRIX),
+    ]
+    ranged = entries.repartitionByRange(count, "case_id").withColumn("tile", F.spark_partition_id())
+    return ranged.mapInArrow(_pack, ", ".join(fields))
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if not (filled := [batch for batch in batches if batch.num_rows]):
+        return
+    entries = pa.Table.from_batches(filled)
+
+    def codes(name: str) -> np.ndarray:
+        encoded = entries[name].combine_chunks().dictionary_encode(null_encoding="encode")
+        return encoded.indices.to_numpy().astype(np.int64)
 
+    keys = codes("block") * entries.num_rows + codes("term")
+    _, firsts, columns = np.unique(keys, return_index=True, return_inverse=True)
+    cases, x = codes("case_id"), entries["x"].to_numpy()
+    targets = np.zeros(cases.max() + 1)
+    targets[cases] = entries["target"].to_numpy()
+    tile = {"tile": entries["tile"].chunk(0)[:1]}
+    for name in _TERM:
+        names = entries[name].take(firsts).combine_chunks()
+        tile[name] = pa.ListArray.from_arrays([0, len(names)], names)
+    tile["square"] = pa.array([np.bincount(columns, x * x)])
+    for (name, kind), values in zip(_MATRIX.items(), (cases, columns, x, targets)):
+        tile[name] = pa.array([values.astype(kind).tobytes()])
+    yield pa.record_batch(tile)
 
-def _starting_terms(entries: DataFrame, penalty: float) -> DataFrame:
+
+def _shared_terms(uses: DataFrame, penalty: float) -> DataFrame:
     return (
-        entries.groupBy(*_TERM)
-        .agg((F.expr("sum(x * x)") + penalty).alias("scale"), F.expr("sum(x * target) AS residual"))
-        .selectExpr("*", "0D AS weight", "residual / scale AS direction")
-        .withColumn("term_no", F.monotonically_increasing_id())
+        uses.groupBy(*_TERM)
+        .agg(
+            (F.sum("square") + penalty).alias("scale"),
+            F.collect_list(F.struct("tile", "column")).alias("uses"),
+        )
+        .where("size(uses) > 1")
+        .select("scale", "uses", F.monotonically_increasing_id().alias("term_no"))
     )
 
 
-def _solve(terms: DataFrame, matrix: DataFrame, penalty: float, limit: float) -> DataFrame:
+def _solve(
+    shared: DataFrame, matrix: DataFrame, count: int, penalty: float, limit: float
+) -> DataFrame:
     """Conjugate gradients with every vector spread over the cluster; only five sums leave it."""
-    state = LoopState(_with_response(terms, matrix, penalty))
+
+    def with_pull(terms: DataFrame, value: str, aimed: bool) -> DataFrame:
+        given = matrix.join(_sent(terms, value, count), "tile")
+        pulls = _per_tile(given, _pulls, "term_no bigint, pull double", penalty, aimed)
+        return pulls.groupBy("term_no").agg(F.sum("pull").alias("pull")).join(terms, "term_no")
+
+    def with_response(terms: DataFrame) -> DataFrame:
+        response = penalty * F.col("direction") - F.col("pull")
+        return with_pull(terms, "direction", False).withColumn("response", response).drop("pull")
+
+    start = with_pull(shared.withColumn("weight", F.lit(0.0)), "weight", True)
+    start = start.withColumnRenamed("pull", "residual")
+    state = LoopState(start.selectExpr("*", "residual / scale AS direction"))
+    state.advance(with_response(state.rows))
     for _ in range(MAX_STEPS):
         error, progress, curvature, overlap, spread = state.rows.selectExpr(
             "sum(residual * residual)",
@@ -70,22 +158,73 @@ def _solve(terms: DataFrame, matrix: DataFrame, penalty: float, limit: float) ->
                 "direction": residual / F.col("scale") + inertia * F.col("direction"),
             }
         )
-        state.advance(_with_response(moved.drop("response"), matrix, penalty))
+        state.advance(with_response(moved.drop("response")))
     raise ArithmeticError("The ridge fit did not converge.")
 
 
-def _with_response(terms: DataFrame, matrix: DataFrame, penalty: float) -> DataFrame:
-    """Multiply the search direction by the matrix of the normal equations."""
-    fitted = (
-        matrix.join(terms.select("term_no", "direction"), "term_no", "left")
-        .groupBy("case_id")
-        .agg(F.expr("sum(x * direction) AS fitted"))
-    )
-    pulled = (
-        join_lookup(matrix, fitted, ["case_id"])
-        .groupBy("term_no")
-        .agg(F.expr("sum(x * fitted) AS response"))
-    )
-    return pulled.join(terms, "term_no").withColumn(
-        "response", F.col("response") + penalty * F.col("direction")
+def _sent(shared: DataFrame, value: str, count: int) -> DataFrame:
+    """For each of ``count`` tiles, the ``value`` that is ``given`` to each of its shared terms."""
+    return (
+        shared.select(F.inline("uses"), "term_no", F.col(value).alias("value"))
+        .repartition(count, "tile")
+        .groupBy("tile")
+        .agg(F.collect_list(F.struct("column", "term_no", "value")).alias("given"))
+        .hint("shuffle_hash")
     )
+
+
+def _per_tile(tiles: DataFrame, work: Callable, schema: str, *arguments: object) -> DataFrame:
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                tile = {name: batch[name][row] for name in batch.schema.names}
+                yield pa.record_batch(work(tile, *arguments))
+
+    return tiles.mapInArrow(each, schema)
+
+
+def _pulls(tile: dict, penalty: float, aimed: bool) -> dict:
+    given, (_, pulls) = tile["given"].values, _settle(tile, penalty, aimed)
+    return {"term_no": given.field("term_no"), "pull": pulls[given.field("column").to_numpy()]}
+
+
+def _own_weights(tile: dict, penalty: float) -> dict:
+    weights, _ = _settle(tile, penalty, aimed=True)
+    own = np.arange(len(weights), dtype=np.int32)
+    if (given := tile["given"].values) is not None:
+        own = np.delete(own, given.field("column").to_numpy())
+    return {"tile": np.full_like(own, tile["tile"].as_py()), "column": own, "weight": weights[own]}
+
+
+def _settle(tile: dict, penalty: float, aimed: bool) -> tuple[np.ndarray, np.ndarray]:
+    """A tile's best weights beside those given, and how hard the errors left pull at each.
+
+    Unless ``aimed``, all targets are taken for zero.
+    """
+    cases, columns, x, targets = (np.frombuffer(tile[n].as_py(), t) for n, t in _MATRIX.items())
+    cases, columns = cases.astype(np.intp), columns.astype(np.intp)
+    targets = targets if aimed else 0.0
+
+    def pulls(weights: np.ndarray, aims: np.ndarray | float) -> np.ndarray:
+        errors = aims - np.bincount(cases, x * weights[columns])
+        return np.bincount(columns, x * errors[cases])
+
+    # The preconditioner is zero for a shared term, so no step moves it.
+    ease = 1 / (np.bincount(columns, x * x) + penalty)
+    weights = np.zeros_like(ease)
+    if (given := tile["given"].values) is not None:
+        fixed = given.field("column").to_numpy()
+        weights[fixed], ease[fixed] = given.field("value").to_numpy(), 0
+    residual = pulls(weights, targets)
+    direction = residual * ease
+    progress = first = (residual * direction).sum()
+    for _ in range(MAX_STEPS):
+        if progress <= first * _PRECISION**2:
+            return weights, pulls(weights, targets)
+        response = penalty * direction - pulls(direction, 0.0)
+        stride = progress / (direction * response).sum()
+        weights += stride * direction
+        residual -= stride * response
+        before, progress = progress, (residual * residual * ease).sum()
+        direction = residual * ease + progress / before * direction
+    raise ArithmeticError("The ridge fit did not converge.")

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import io
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
+from typing import NamedTuple
 from unittest import mock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +43,40 @@ def rows_scanned(rows: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+class Stage(NamedTuple):
+    tasks: int
+    rows_read: int
+    rows_shuffled: int
+    rows_written: int
+
+
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list[Stage]]:
+    """A list that, once the block has ended, holds the stages that ran in it."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage() -> int:
+        group, tracker = uuid.uuid4().hex, spark.sparkContext.statusTracker()
+        context.setLocalProperty("spark.jobGroup.id", group)
+        spark.range(1, numPartitions=1).collect()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context.listenerBus().waitUntilEmpty()
+        return tracker.getJobInfo(tracker.getJobIdsForGroup(group)[0]).stageIds[0]
+
+    stages, first = [], next_stage() + 1
+    yield stages
+    for number in range(first, next_stage()):
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            ran = context.statusStore().lastStageAttempt(number)
+            rows = ran.inputRecords(), ran.shuffleWriteRecords(), ran.outputRecords()
+            stages.append(Stage(ran.numCompleteTasks(), *rows))
+
+
+def shuffles_of(stages: list[Stage], rows: int) -> int:
+    """How many of the stages shuffled at least so many rows."""
+    return sum(stage.rows_shuffled >= rows for stage in stages)
+
+
 class FoldersRead(list):
     """The folders that tables have scanned."""
 
