@@ -8,6 +8,8 @@ import pytest
 from courtledger.operators.ridge import fit_ridge
 from courtledger.plans import catalog
 from courtledger.schemas import typed
+from courtledger.streaming.clock import Clock, TimedFiles
+from courtledger.streaming.inbox import Inbox
 from tests import brute_force, builders, plans
 from tests.compare import assert_same_rows, run_statement
 
@@ -60,3 +62,22 @@ def test_a_ridge_fit_over_many_tiles_is_exact_and_shuffles_its_entries_once(spar
     expected = [(1, *weight) for weight in brute_force.ridge(cases, 2.0).items()]
     assert_same_rows(weights, expected, tolerance=1e-6)
     assert plans.shuffles_of(stages, len(rows)) == 1
+
+
+def small_files(folder, count):
+    folder.mkdir()
+    for number in range(count):
+        (folder / f"id={number}_at={number}.txt").write_text("a made-up report")
+    return Inbox(str(folder))
+
+
+def test_a_clock_opens_the_files_of_a_batch_only_once(warehouse, tmp_path):
+    inbox, texts = small_files(tmp_path / "inbox", 3), []
+
+    def handle(files):
+        for file in (tmp_path / "inbox").iterdir():
+            file.write_text("opened once more")
+        texts.extend(row.raw_text for row in files.collect())
+
+    Clock("reports", warehouse, TimedFiles(inbox), in_order=True).follow(handle)
+    assert texts == ["a made-up report"] * 3
