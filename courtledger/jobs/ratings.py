@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from courtledger.operators.keyed import having_keys, join_lookup
 from courtledger.stats.games import Formulas
 from courtledger.stats.ratings import DEFENSIVE, LINE_LABELS, OFFENSIVE, advanced_stats
+from courtledger.storage.cells import Cells
 from courtledger.storage.scratch import Scratch
-from courtledger.storage.table import Table
+from courtledger.storage.table import Part, Table
 from courtledger.storage.writes import (
     insert_if_absent,
     partitions_holding,
@@ -41,6 +42,14 @@ def rebuild_ratings(
     return table.read()
 
 
+def stage_ratings(
+    box_scores: DataFrame, table: Table, formulas: Formulas = Formulas.HOUSE
+) -> list[Part]:
+    """Stage the ratings of all ``box_scores``. A line is rated by the task that writes it."""
+    cells = Cells.of(table, box_scores, "team")
+    return cells.stage(advanced_stats(box_scores, formulas, cells))
+
+
 def insert_defensive_ratings(
     box_scores: DataFrame, warehouse: Warehouse, formulas: Formulas = Formulas.HOUSE
 ) -> None:

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.jobs.ingest import quarantine
+from courtledger.jobs.ratings import stage_ratings
 from courtledger.operators.keyed import first_per_key
-from courtledger.schemas import BOX_SCORES, LINE, PLAYER_GAME, conform
+from courtledger.schemas import BOX_SCORES, COUNTS, LINE, PLAYER_GAME, conform
 from courtledger.session import in_parallel
 from courtledger.sources import reports
 from courtledger.sources.reports import ARCHIVE, NIGHTLY, Feed
 from courtledger.stats.games import with_short_names
-from courtledger.stats.identity import link_lines
+from courtledger.stats.identity import link_lines, linker_in_cells
 from courtledger.stats.quality import SINGLE_LINE_RULES
-from courtledger.stats.ratings import advanced_stats
+from courtledger.storage.cells import CELL, Cells
 from courtledger.storage.scratch import Scratch
+from courtledger.storage.table import Part
 from courtledger.warehouse import LINE_SOURCE, Warehouse
 
 STORED = "stored"
@@ -49,16 +51,16 @@ def rebuild_history(nightly: DataFrame, archive: DataFrame, warehouse: Warehouse
         ]
         parts = (conform(part, _CANDIDATE) for part in (stored, *reported))
         candidates = reduce(DataFrame.union, parts).withColumn("reason", lacks)
-        chosen = link_lines(_choose(candidates.where("reason IS NULL")), warehouse.roster.read())
-        rebuilt = scratch.pin(chosen)
-        contents = [
-            (warehouse.left_out_lines, candidates.where("reason IS NOT NULL")),
-            (warehouse.rebuilt_box_scores, rebuilt),
-            (warehouse.rebuilt_ratings, advanced_stats(conform(rebuilt, BOX_SCORES))),
-        ]
-        staging = (partial(table.stage, rows) for table, rows in contents)
-        for (table, _), staged in zip(contents, in_parallel(warehouse.spark, *staging)):
-            table.swap(staged)
+        left_out, lines = in_parallel(
+            warehouse.spark,
+            lambda: warehouse.left_out_lines.stage(candidates.where("reason IS NOT NULL")),
+            lambda: _stage_chosen(candidates.where("reason IS NULL"), warehouse),
+        )
+        rebuilt = conform(warehouse.rebuilt_box_scores.read_staged(lines), BOX_SCORES)
+        ratings = stage_ratings(rebuilt, warehouse.rebuilt_ratings)
+        warehouse.left_out_lines.swap(left_out)
+        warehouse.rebuilt_box_scores.swap(lines)
+        warehouse.rebuilt_ratings.swap(ratings)
 
 
 def rebuilt_history(warehouse: Warehouse) -> DataFrame:
@@ -77,12 +79,20 @@ def _reported_candidates(
     )
 
 
+def _stage_chosen(candidates: DataFrame, warehouse: Warehouse) -> list[Part]:
+    """Choose, link and write each player-game in one task, so that it is shuffled only once."""
+    cells = Cells.of(warehouse.rebuilt_box_scores, candidates, "team")
+    chosen = _choose(cells.deal(candidates, COUNTS))
+    by_name = linker_in_cells(cells, candidates)
+    return cells.stage(link_lines(chosen, warehouse.roster.read(), by_name))
+
+
 def _choose(candidates: DataFrame) -> DataFrame:
     is_sound = F.expr(f"({' OR '.join(SINGLE_LINE_RULES.values())}) IS NOT TRUE AS is_sound")
     trust = F.array_position(F.lit(SOURCES), F.col("source"))
     return first_per_key(
-        with_short_names(candidates).select(*_CANDIDATE, is_sound),
-        PLAYER_GAME,
+        with_short_names(candidates).select(*_CANDIDATE, CELL, is_sound),
+        [*PLAYER_GAME, CELL],
         [~F.col("is_sound"), trust, "received_at", "source_id", "page_no", "line_no"],
         F.count("*").alias("candidate_count"),
     )

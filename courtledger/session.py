@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -25,6 +26,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _SHIPPING = Lock()
+_OVERRIDING = Lock()
+# By session and setting: how many blocks override it now, and its value before the first.
+_OVERRIDES: Counter[tuple[SparkSession, str]] = Counter()
+_ORIGINALS: dict[tuple[SparkSession, str], str | None] = {}
 
 
 def build_session(
@@ -60,6 +65,29 @@ def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]
             spark.conf.unset(name)
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` until the last of the blocks that ask for them side by side has ended."""
+    with _OVERRIDING:
+        for name, value in settings.items():
+            _ORIGINALS.setdefault((spark, name), spark.conf.get(name, None))
+            _OVERRIDES[spark, name] += 1
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _OVERRIDING:
+            for name in settings:
+                _OVERRIDES[spark, name] -= 1
+                if _OVERRIDES[spark, name]:
+                    continue
+                del _OVERRIDES[spark, name]
+                if (original := _ORIGINALS.pop((spark, name))) is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, original)
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the session is set up to spread a shuffle over."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -21,7 +21,7 @@ SIDE = ("phase", "game_date", "team", "opponent")
 GAME = ("phase", "game_date", "team_a", "team_b")
 
 # A sort-merge join sorts fastest on its first key, so the most varied one leads.
-_SIDE_JOIN = ("team", "game_date", "opponent", "phase")
+SIDE_JOIN = ("team", "game_date", "opponent", "phase")
 _OPPONENT_JOIN = ("opponent", "game_date", "phase")
 
 
@@ -101,7 +101,7 @@ def paired_in_one_scan(lines: DataFrame, own: Sequence[str], opposing: Sequence[
 
 def with_side(lines: DataFrame, team_sides: DataFrame, how: str = "inner") -> DataFrame:
     """Put the columns of its side on every line; ``left`` keeps lines that have none."""
-    return join_lookup(lines, team_sides, _SIDE_JOIN, how)
+    return join_lookup(lines, team_sides, SIDE_JOIN, how)
 
 
 def games(lines: DataFrame, stats: Sequence[str] = (), *also: Column) -> DataFrame:

@@ -7,7 +7,7 @@ the number of leagues, so it is broadcast only if Spark measures it small.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +16,13 @@ from courtledger.functions import names
 from courtledger.operators.fuzzy import near_matches
 from courtledger.operators.graph import connected_components, with_component
 from courtledger.operators.keyed import first_per_key, join_lookup, with_lowest_as_of
+from courtledger.storage.cells import CELL, Cells
 from courtledger.storage.scratch import pin
 
 UNMATCHED = -1
 
+Linker = Callable[[DataFrame, DataFrame], DataFrame]
+
 _NAME_KEYS = ("last_key", "first_key")
 
 
@@ -87,9 +90,21 @@ def row_id() -> Column:
     return F.expr("concat(replace(string(game_date), '-', ''), string(player_id))")
 
 
-def link_lines(lines: DataFrame, roster: DataFrame) -> DataFrame:
+def link_lines(lines: DataFrame, roster: DataFrame, by_name: Linker = link_by_name) -> DataFrame:
     """:func:`link_by_name` and ``row_id`` for box-score lines."""
-    return link_by_name(lines, roster).withColumn("row_id", row_id())
+    return by_name(lines, roster).withColumn("row_id", row_id())
+
+
+def linker_in_cells(cells: Cells, lines: DataFrame) -> Linker:
+    """:func:`link_by_name` for rows dealt from ``lines``. Only their names go to the roster."""
+
+    def link(dealt: DataFrame, roster: DataFrame) -> DataFrame:
+        spellings = cells.mark(lines).groupBy("player_name").agg(F.collect_set(CELL).alias(CELL))
+        players = link_by_name(spellings, roster)
+        placed = players.select("player_name", "player_id", F.explode(CELL).alias(CELL))
+        return cells.join(dealt, placed, ["player_name"], "left")
+
+    return link
 
 
 def link_lines_then_and_now(lines: DataFrame, roster: DataFrame) -> DataFrame:

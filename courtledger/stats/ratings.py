@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.functions.rounding import two_places_of_float
+from courtledger.schemas import COUNTS
 from courtledger.stats.games import (
     GAME,
     SIDE,
+    SIDE_JOIN,
     Formulas,
     games,
     paired_in_one_scan,
@@ -23,6 +25,7 @@ from courtledger.stats.games import (
     with_short_names,
     with_side,
 )
+from courtledger.storage.cells import Cells
 
 LINE_LABELS = ("id", "game_date", "team", "opponent", "player_name")
 DEFENSIVE = ("stops", "stops_pct", "team_def_rating", "def_rating")
@@ -34,14 +37,19 @@ _OPPONENT_STATS = "mp pts made att ftm fta orb drb tov".split()
 Pairing = Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame]
 
 
-def advanced_stats(box_scores: DataFrame, formulas: Formulas = Formulas.HOUSE) -> DataFrame:
-    """The eight ratings of every line of a paired side."""
-    rated = rated_lines(box_scores, formulas, paired_in_one_scan)
+def advanced_stats(
+    box_scores: DataFrame, formulas: Formulas = Formulas.HOUSE, cells: Cells | None = None
+) -> DataFrame:
+    """The eight ratings of every line of a paired side, dealt into ``cells`` if given."""
+    rated = rated_lines(box_scores, formulas, paired_in_one_scan, cells)
     return rated.select(*LINE_LABELS, *DEFENSIVE, *OFFENSIVE)
 
 
 def rated_lines(
-    box_scores: DataFrame, formulas: Formulas = Formulas.HOUSE, pair: Pairing = paired_sides
+    box_scores: DataFrame,
+    formulas: Formulas = Formulas.HOUSE,
+    pair: Pairing = paired_sides,
+    cells: Cells | None = None,
 ) -> DataFrame:
     """The lines of paired sides with every rating and every term behind it.
 
@@ -51,9 +59,13 @@ def rated_lines(
     # Sides grow with lines, so neither is worth broadcasting. The shuffle also keeps the side's
     # formulas and the line's in separate generated methods, each small enough for the JIT.
     team_sides = rated_sides(box_scores, formulas, pair).hint("merge")
+    if cells:
+        dealt = with_short_names(cells.deal(box_scores, COUNTS), formulas)
+        lines = cells.join(dealt, team_sides, SIDE_JOIN, "inner")
+    else:
+        lines = with_side(with_short_names(box_scores, formulas), team_sides)
     return (
-        with_side(with_short_names(box_scores, formulas), team_sides)
-        .transform(_with_defence, house)
+        lines.transform(_with_defence, house)
         .transform(_with_possessions_used, house)
         .transform(_with_points_produced)
         .transform(_with_offence)

@@ -254,6 +254,10 @@ class Table:
         folders |= {name: [*folders.get(name, []), new] for name, new in staged}
         if folders != current.folders or current.number == 0:
             self._publish(current.followed_by(folders))
+        return self.read_staged(staged)
+
+    def read_staged(self, staged: list[Part]) -> DataFrame:
+        """The rows that :meth:`stage` wrote, swapped in or not."""
         return self._scan([f"{self.path}/{part.folder}" for part in staged])
 
     def clear(self) -> None:

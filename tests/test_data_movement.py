@@ -5,9 +5,10 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from courtledger.functions.packing import packed, unpacked
 from courtledger.operators.ridge import fit_ridge
 from courtledger.plans import catalog
-from courtledger.schemas import typed
+from courtledger.schemas import COUNTS, typed
 from courtledger.streaming.clock import Clock, TimedFiles
 from courtledger.streaming.inbox import Inbox
 from tests import brute_force, builders, plans
@@ -81,3 +82,14 @@ def test_a_clock_opens_the_files_of_a_batch_only_once(warehouse, tmp_path):
 
     Clock("reports", warehouse, TimedFiles(inbox), in_order=True).follow(handle)
     assert texts == ["a made-up report"] * 3
+
+
+def test_packed_counts_keep_every_value(spark):
+    odd = [None, -1, 128, 2**31 - 1, -(2**31), 127, 0]
+    rows = [(*range(at), value, *range(at, 17)) for value in odd for at in (0, 8, 17)]
+    counts = builders.frame(spark, typed("int", *COUNTS), rows)
+    assert_same_rows(unpacked(packed(counts, list(COUNTS)), list(COUNTS)).select(*COUNTS), rows)
+
+
+def test_a_rebuild_shuffles_once_for_each_table_and_side_of_the_result(spark, league):
+    assert shuffles_of_all_lines(spark, league, "history_rebuild") == 4
