@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courtledger.jobs.ratings import mark_unrated
 from courtledger.operators.keyed import first_per_key
-from courtledger.schemas import PLAYER_GAME
+from courtledger.schemas import COUNTS, PLAYER_GAME
 from courtledger.session import in_parallel
 from courtledger.sources import reports
 from courtledger.sources.reports import Feed
 from courtledger.stats.derived import with_derived_stats
-from courtledger.stats.identity import UNMATCHED, link_lines
+from courtledger.stats.identity import UNMATCHED, Linker, link_lines, linker_in_cells
+from courtledger.storage.cells import Cells
 from courtledger.storage.scratch import Scratch
 from courtledger.storage.table import Table
 from courtledger.storage.writes import greatest_id, insert_if_absent, not_yet_stored, with_new_ids
@@ -23,8 +22,6 @@ from courtledger.warehouse import Warehouse
 # Corrections may bring rows with ids of their own. Lines from reports are numbered far above them.
 LOADED_IDS_START = 2**48
 
-Linker = Callable[[DataFrame, DataFrame], DataFrame]
-
 
 def ingest_box_scores(
     files: DataFrame,
@@ -71,6 +68,15 @@ def store_box_score_lines(
         return table.append(with_derived_stats(numbered).withColumns(origin))
 
 
+def store_linked(
+    lines: DataFrame, roster: DataFrame, table: Table, with_ratios: bool = False
+) -> None:
+    """Append typed ``lines`` with their player, ``row_id`` and, if asked, derived columns."""
+    cells = Cells.of(table, lines, "team")
+    linked = link_lines(cells.deal(lines, COUNTS), roster, linker_in_cells(cells, lines))
+    table.swap(cells.stage(with_derived_stats(linked) if with_ratios else linked), partitions=())
+
+
 def quarantine(rejects: DataFrame, warehouse: Warehouse) -> None:
     """Keep rejected report lines, each once."""
     insert_if_absent(warehouse.report_rejects, rejects, ["source_id", "page_no", "line_no", "feed"])

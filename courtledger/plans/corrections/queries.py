@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from courtledger.functions.dates import utc_day
 from courtledger.jobs import corrections
+from courtledger.jobs.ingest import store_linked
 from courtledger.jobs.ratings import rebuild_ratings, refresh_ratings
 from courtledger.operators.counts import load_preview
 from courtledger.plans.sandbox import Sandbox
 from courtledger.schemas import BOX_SCORES, ROSTER
 from courtledger.sources.dataset import load
 from courtledger.sources.replay import store_load_by_load
-from courtledger.stats.derived import with_derived_stats
-from courtledger.stats.identity import active_players, link_lines
+from courtledger.stats.identity import active_players
 from courtledger.storage.compaction import compact
 from courtledger.streaming.box_scores import follow_corrections
 
@@ -75,11 +75,13 @@ def linked_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge corrections into linked box scores; every line keeps a player id and its ratios."""
     sandbox = Sandbox(spark, data_dir).adopt("roster")
     table = sandbox.warehouse.box_scores
-    linked = link_lines(sandbox.load("box_scores"), sandbox.load("roster"))
-    table.append(with_derived_stats(linked))
+    store_linked(sandbox.load("box_scores"), sandbox.load("roster"), table, with_ratios=True)
     earlier = table.read().selectExpr("id", "player_id AS old_player_id")
     corrections.merge_corrections(sandbox.load("box_score_updates"), sandbox.warehouse)
-    return table.read().join(earlier, "id", "left").selectExpr(
+    # Only a line that took a correction can have had another player.
+    corrected = table.read().where("update_id IS NOT NULL").join(earlier, "id", "left")
+    others = table.read().where("update_id IS NULL").selectExpr("*", "player_id AS old_player_id")
+    return corrected.unionByName(others).selectExpr(
         "id", "game_date", "team", "player_name", _CHANGE_TYPE,
         "old_player_id", "player_id", "row_id", "field_goal_percentage", "three_point_percentage",
         "free_throw_percentage", "assist_to_turnover", "dbl_trpl_double",

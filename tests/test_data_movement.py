@@ -1,14 +1,18 @@
 """How often jobs read and shuffle their rows once no table is small. The league is made up."""
 
 from datetime import timedelta
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from courtledger.functions.packing import packed, unpacked
+from courtledger.jobs.ingest import store_linked
 from courtledger.operators.ridge import fit_ridge
 from courtledger.plans import catalog
-from courtledger.schemas import COUNTS, typed
+from courtledger.schemas import BOX_SCORES, COUNTS, typed
+from courtledger.sources.dataset import load
+from courtledger.stats.identity import link_lines
 from courtledger.streaming.clock import Clock, TimedFiles
 from courtledger.streaming.inbox import Inbox
 from tests import brute_force, builders, plans
@@ -93,3 +97,19 @@ def test_packed_counts_keep_every_value(spark):
 
 def test_a_rebuild_shuffles_once_for_each_table_and_side_of_the_result(spark, league):
     assert shuffles_of_all_lines(spark, league, "history_rebuild") == 4
+
+
+@pytest.mark.parametrize("cell_rows", [250_000, 200, 5], ids=["whole", "lanes", "hot team"])
+def test_stored_links_do_not_depend_on_the_cells(spark, league, warehouse, cell_rows):
+    lines, roster = load(spark, league, "box_scores"), load(spark, league, "roster")
+    blanks = [builders.line(**{name: None}) for name in ("team", "game_date", "player_name")]
+    lines = lines.union(builders.box_scores(spark, blanks))
+    with mock.patch("courtledger.storage.cells.CELL_ROWS", cell_rows):
+        store_linked(lines, roster, warehouse.box_scores)
+    shown = [*BOX_SCORES, "player_id", "row_id"]
+    expected = link_lines(lines, roster).select(shown)
+    assert_same_rows(warehouse.box_scores.read().select(shown), expected)
+
+
+def test_linked_corrections_shuffle_the_lines_once_and_their_earlier_ids_once(spark, league):
+    assert shuffles_of_all_lines(spark, league, "linked_corrections") == 2
