@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtledger.functions.dates import season
@@ -122,5 +122,17 @@ def four_factor_weights(box_scores: DataFrame) -> DataFrame:
 
 
 def _numbered_games(played: DataFrame) -> DataFrame:
-    """Games with their season and a ``game_no``, which pinning makes stable."""
-    return pin(played.withColumns({"season": season(), "game_no": F.monotonically_increasing_id()}))
+    """Games with their season and a ``game_no``, which pinning makes stable.
+
+    They are ordered by the lowest team code within a few meetings. That keeps the games of a
+    circle of opponents together, so that few teams and players span two tiles of a fit.
+    """
+    played = pin(played.withColumn("season", season()))
+    both_ways = "inline(array(struct(team_a, team_b), struct(team_b AS team_a, team_a AS team_b)))"
+    meetings = played.selectExpr(both_ways).distinct()
+    circles = meetings.withColumn("circle", F.least("team_a", "team_b"))
+    for team in ("team_a", "team_b") * 2:
+        circles = circles.withColumn("circle", F.min("circle").over(Window.partitionBy(team)))
+    placed = played.join(circles, ["team_a", "team_b"])
+    ordered = placed.orderBy("circle", "season", "team_a", "team_b").drop("circle")
+    return pin(ordered.withColumn("game_no", F.monotonically_increasing_id()))

@@ -8,10 +8,12 @@ import pytest
 
 from courtledger.functions.packing import packed, unpacked
 from courtledger.jobs.ingest import store_linked
+from courtledger.models import strength
 from courtledger.operators.ridge import fit_ridge
 from courtledger.plans import catalog
 from courtledger.schemas import BOX_SCORES, COUNTS, typed
 from courtledger.sources.dataset import load
+from courtledger.stats.games import games, with_short_names
 from courtledger.stats.identity import link_lines
 from courtledger.streaming.clock import Clock, TimedFiles
 from courtledger.streaming.inbox import Inbox
@@ -69,6 +71,14 @@ def test_a_ridge_fit_over_many_tiles_is_exact_and_shuffles_its_entries_once(spar
     assert plans.shuffles_of(stages, len(rows)) == 1
 
 
+def test_the_games_of_a_circle_of_opponents_are_numbered_together(spark):
+    meetings = [(a, b) for a in range(12) for b in range(12) if a != b and a % 3 == b % 3]
+    lines = [builders.line(team=f"{a:02}", opponent=f"{b:02}") for a, b in meetings]
+    played = games(with_short_names(builders.box_scores(spark, lines)))
+    numbered = strength._numbered_games(played).orderBy("game_no").collect()
+    assert [int(game.team_a) % 3 for game in numbered] == [0] * 6 + [1] * 6 + [2] * 6
+
+
 def small_files(folder, count):
     folder.mkdir()
     for number in range(count):
