@@ -98,6 +98,19 @@ def test_a_clock_opens_the_files_of_a_batch_only_once(warehouse, tmp_path):
     assert texts == ["a made-up report"] * 3
 
 
+def test_a_task_of_a_stream_takes_hundreds_of_small_files_in_any_session(spark, tmp_path):
+    plain, tasks = spark.newSession(), []
+    plain.conf.unset("spark.sql.files.openCostInBytes")
+    plain.conf.set("spark.sql.files.minPartitionNum", "1")
+    inbox, warehouse = small_files(tmp_path / "inbox", 300), mock.Mock(spark=plain, root=tmp_path)
+
+    def handle(files):
+        tasks.append(files.rdd.getNumPartitions())
+
+    inbox.drain(inbox.text_files(plain), "reports", warehouse, handle)
+    assert tasks == [1]
+
+
 def test_packed_counts_keep_every_value(spark):
     odd = [None, -1, 128, 2**31 - 1, -(2**31), 127, 0]
     rows = [(*range(at), value, *range(at, 17)) for value in odd for at in (0, 8, 17)]
