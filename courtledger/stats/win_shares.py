@@ -39,7 +39,8 @@ def season_win_shares(box_scores: DataFrame) -> DataFrame:
     # As a filter on the lines, this would be pushed down with a copy of every rating formula.
     counted = "FILTER (WHERE offence IS NOT NULL AND defence IS NOT NULL)"
     return (
-        join_lookup(lines.withColumn("season", season()), usual, ["season", "phase"])
+        # A season's phase has one figure. A shuffle by it would bring all its lines to one task.
+        join_lookup(lines.withColumn("season", season()), F.broadcast(usual), ["season", "phase"])
         .where("def_poss > 0")
         .withColumns(shares)
         .groupBy("season", "phase", "team", "player_name")

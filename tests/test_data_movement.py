@@ -136,3 +136,7 @@ def test_stored_links_do_not_depend_on_the_cells(spark, league, warehouse, cell_
 
 def test_linked_corrections_shuffle_the_lines_once_and_their_earlier_ids_once(spark, league):
     assert shuffles_of_all_lines(spark, league, "linked_corrections") == 2
+
+
+def test_win_shares_do_not_gather_the_lines_of_a_season(spark, league):
+    assert shuffles_of_all_lines(spark, league, "win_shares") == 1
