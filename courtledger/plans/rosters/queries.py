@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from courtledger.functions import names
 from courtledger.jobs import rosters
 from courtledger.jobs.directory import publish_directory
+from courtledger.jobs.ingest import store_linked
 from courtledger.jobs.name_index import names_in_use
 from courtledger.plans.sandbox import Sandbox
 from courtledger.session import in_parallel
@@ -63,10 +64,9 @@ def relink_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the roster files, then repair and return the stored lines that resolve differently."""
     sandbox = Sandbox(spark, data_dir)
     warehouse = sandbox.warehouse
-    linked = identity.link_lines(*_lines_and_roster(spark, data_dir))
     in_parallel(
         spark,
-        lambda: warehouse.box_scores.append(linked),
+        lambda: store_linked(*_lines_and_roster(spark, data_dir), warehouse.box_scores),
         lambda: rosters.import_roster(sandbox.store("roster").csv_files("roster_files"), warehouse),
     )
     return rosters.relink_box_scores(warehouse.roster.read(), warehouse).selectExpr(

@@ -140,3 +140,7 @@ def test_linked_corrections_shuffle_the_lines_once_and_their_earlier_ids_once(sp
 
 def test_win_shares_do_not_gather_the_lines_of_a_season(spark, league):
     assert shuffles_of_all_lines(spark, league, "win_shares") == 1
+
+
+def test_relinking_shuffles_the_lines_once(spark, league):
+    assert shuffles_of_all_lines(spark, league, "relink_players") == 1
