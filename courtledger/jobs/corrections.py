@@ -21,7 +21,7 @@ from courtledger.session import in_parallel
 from courtledger.stats.derived import with_derived_stats
 from courtledger.stats.identity import link_by_name, link_lines, row_id
 from courtledger.storage.scratch import Scratch
-from courtledger.storage.writes import partitions_holding, upsert, where_keys_may_be
+from courtledger.storage.writes import partitions_holding, rows_with_keys, upsert, where_keys_may_be
 from courtledger.warehouse import Warehouse
 
 ISSUE_ORDER = ("issued_at", "update_id")
@@ -86,7 +86,7 @@ def _apply_newest(
     with Scratch(warehouse.spark) as scratch:
         newest = scratch.pin(last_per_key(updates, ["id"], ISSUE_ORDER))
         stored = table.read(partitions_holding(table, newest, ["id"]))
-        old = stored.join(newest, "id", "left_semi").selectExpr("id", "struct(*) AS old")
+        old = rows_with_keys(stored, newest.select("id")).selectExpr("id", "struct(*) AS old")
         paired = newest.join(old, "id", "left" if whole_rows else "inner")
         # A line keeps its player unless it is new or renamed, or has none.
         player = "nvl(IF(player_name <=> old.player_name, old.player_id, NULL), player_id)"

@@ -231,6 +231,8 @@ class Table:
         rows = reduce(DataFrame.union, placed)
         if order := self.sorted_by or [name for name in (self.bucketed_by, self.dated_by) if name]:
             rows = rows.sortWithinPartitions(PARTITION, *order)
+        if self.file_format == "parquet":
+            options["compression"] = "zstd"
         if self.searched_by:
             options |= {k.format(column=self.searched_by): v for k, v in _BLOOM_FILTERS.items()}
         writer = rows.write.format(self.file_format).options(**options).partitionBy(PARTITION)

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from courtledger.functions.packing import packed, unpacked
+from courtledger.jobs.corrections import merge_corrections
 from courtledger.jobs.ingest import store_linked
 from courtledger.models import strength
 from courtledger.operators.ridge import fit_ridge
@@ -144,3 +145,12 @@ def test_win_shares_do_not_gather_the_lines_of_a_season(spark, league):
 
 def test_relinking_shuffles_the_lines_once(spark, league):
     assert shuffles_of_all_lines(spark, league, "relink_players") == 1
+
+
+def test_a_correction_does_not_shuffle_the_lines_that_it_leaves(spark, league, warehouse):
+    lines = warehouse.box_scores.append(load(spark, league, "box_scores"))
+    with plans.stages_run(spark) as stages:
+        merge_corrections(load(spark, league, "box_score_updates"), warehouse)
+    corrected = warehouse.box_scores.read().where("change_type = 'updated'")
+    assert_same_rows(corrected.select("id", "player_name"), [(101, "Marsh, Eli")])
+    assert plans.shuffles_of(stages, lines.where("month(game_date) = 4").count()) == 0
