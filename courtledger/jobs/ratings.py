@@ -20,6 +20,7 @@ from courtledger.storage.writes import (
     insert_if_absent,
     partitions_holding,
     replace_keys,
+    rows_with_keys,
     update_by_key,
 )
 from courtledger.warehouse import Warehouse
@@ -88,7 +89,7 @@ def refresh_ratings(warehouse: Warehouse) -> None:
     with Scratch(warehouse.spark) as scratch:
         reach = scratch.pin(_reach(changed, stored))
         stale = reach.where("is_stale").select(_TEAM_DAY)
-        lines = join_lookup(stored, reach, _TEAM_DAY, "left_semi")
+        lines = rows_with_keys(stored, reach.select(_TEAM_DAY))
         for formulas in modes:
             table = ratings_table(warehouse, formulas)
             fresh = join_lookup(advanced_stats(lines, formulas), stale, _TEAM_DAY, "left_semi")

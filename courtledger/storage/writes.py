@@ -93,15 +93,17 @@ def replace_keys(
 ) -> None:
     """Remove from ``partitions`` the rows with one of the distinct keys ``outdated``; add ``rows``.
 
-    If the keys are few enough to broadcast, the other rows go from file to file without a shuffle.
+    The other rows go from file to file without a shuffle. If the keys are too many to broadcast,
+    a bitmap of their hashes is, and only the rows that it cannot rule out are shuffled.
     """
     stored, keys = table.read(partitions), outdated.columns
     if outdated.count() <= MAX_BROADCAST_KEYS:
         kept = join_lookup(stored, F.broadcast(outdated), keys, "left_anti")
         table.replace(rows, partitions, carried=kept)
     else:
-        kept = join_lookup(stored, outdated, keys, "left_anti")
-        table.replace(kept.union(conform(rows, table.columns)), partitions)
+        doubtful, kept = sift(stored, outdated, MAX_BROADCAST_KEYS)
+        cleared = join_lookup(doubtful, outdated, keys, "left_anti")
+        table.replace(cleared.union(conform(rows, table.columns)), partitions, carried=kept)
 
 
 def update_by_key(table: Table, changes: DataFrame, keys: Sequence[str]) -> None:

@@ -9,6 +9,7 @@ import pytest
 from courtledger.functions.packing import packed, unpacked
 from courtledger.jobs.corrections import merge_corrections
 from courtledger.jobs.ingest import store_linked
+from courtledger.jobs.ratings import refresh_ratings
 from courtledger.models import strength
 from courtledger.operators.ridge import fit_ridge
 from courtledger.plans import catalog
@@ -16,6 +17,7 @@ from courtledger.schemas import BOX_SCORES, COUNTS, typed
 from courtledger.sources.dataset import load
 from courtledger.stats.games import games, with_short_names
 from courtledger.stats.identity import link_lines
+from courtledger.stats.ratings import advanced_stats
 from courtledger.streaming.clock import Clock, TimedFiles
 from courtledger.streaming.inbox import Inbox
 from tests import brute_force, builders, plans
@@ -154,3 +156,17 @@ def test_a_correction_does_not_shuffle_the_lines_that_it_leaves(spark, league, w
     corrected = warehouse.box_scores.read().where("change_type = 'updated'")
     assert_same_rows(corrected.select("id", "player_name"), [(101, "Marsh, Eli")])
     assert plans.shuffles_of(stages, lines.where("month(game_date) = 4").count()) == 0
+
+
+@pytest.mark.parametrize("most_keys", [1000, 1], ids=["broadcast", "bitmap"])
+def test_a_refresh_does_not_shuffle_the_lines_that_it_leaves(spark, league, warehouse, most_keys):
+    lines = load(spark, league, "box_scores").where("month(game_date) = 5")
+    warehouse.box_scores.append(lines)
+    refresh_ratings(warehouse)
+    warehouse.unrated_games.append(lines.select("team", "game_date").limit(1))
+    with mock.patch("courtledger.storage.writes.MAX_BROADCAST_KEYS", most_keys):
+        with plans.stages_run(spark) as stages:
+            refresh_ratings(warehouse)
+    assert_same_rows(warehouse.advanced_stats.read(), advanced_stats(lines))
+    # Only the search for the stale partitions sees every line, and of that just its key.
+    assert plans.shuffles_of(stages, lines.count()) == 1
