@@ -55,16 +55,22 @@ def insert_defensive_ratings(
     box_scores: DataFrame, warehouse: Warehouse, formulas: Formulas = Formulas.HOUSE
 ) -> None:
     """Add the defensive ratings of lines that have none; stored ratings stay as they are."""
-    defence = advanced_stats(box_scores, formulas).select(*LINE_LABELS, *DEFENSIVE)
-    insert_if_absent(ratings_table(warehouse, formulas), defence, ["id"])
+    table = ratings_table(warehouse, formulas)
+    cells = Cells.of(table, box_scores, "team")
+    defence = advanced_stats(box_scores, formulas, cells).select(*LINE_LABELS, *DEFENSIVE)
+    with cells.in_place():
+        insert_if_absent(table, defence, ["id"], cells=cells)
 
 
 def update_offensive_ratings(
     box_scores: DataFrame, warehouse: Warehouse, formulas: Formulas = Formulas.HOUSE
 ) -> None:
     """Overwrite the offensive ratings of the lines that the ratings table holds."""
-    offence = advanced_stats(box_scores, formulas).select("id", *OFFENSIVE)
-    update_by_key(ratings_table(warehouse, formulas), offence, ["id"])
+    table = ratings_table(warehouse, formulas)
+    cells = Cells.of(table, box_scores, "team")
+    offence = advanced_stats(box_scores, formulas, cells).select("id", *OFFENSIVE)
+    with cells.in_place():
+        update_by_key(table, offence, ["id"])
 
 
 def mark_unrated(lines: DataFrame, warehouse: Warehouse) -> None:

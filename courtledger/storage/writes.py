@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from courtledger.operators.keyed import first_per_key, join_lookup, lacking_keys, sift
 from courtledger.schemas import conform
+from courtledger.storage.cells import CELL, Cells
 from courtledger.storage.scratch import Scratch
 from courtledger.storage.table import Table
 
@@ -62,15 +63,23 @@ def partitions_holding(table: Table, batch: DataFrame, keys: Sequence[str]) -> s
 
 
 def insert_if_absent(
-    table: Table, batch: DataFrame, keys: Sequence[str], first_by: Sequence[str] = ()
+    table: Table,
+    batch: DataFrame,
+    keys: Sequence[str],
+    first_by: Sequence[str] = (),
+    cells: Cells | None = None,
 ) -> DataFrame:
     """Append the rows with new keys and return them. Stored rows never change.
 
     A batch that may repeat a key names in ``first_by`` the order that decides which row counts.
+    One that is dealt into ``cells`` is written from them, unless comparing its keys has moved it.
     """
     if first_by:
         batch = first_per_key(batch, keys, first_by)
-    return table.append(not_yet_stored(table, batch, keys))
+    new = not_yet_stored(table, batch, keys)
+    if cells and not first_by and not table.partitions():
+        return table.swap(cells.stage(new), partitions=())
+    return table.append(new)
 
 
 def upsert(
@@ -119,8 +128,13 @@ def update_by_key(table: Table, changes: DataFrame, keys: Sequence[str]) -> None
         values = {
             name: F.expr(f"IF(_new IS NULL, `{name}`, _new.`{name}`)") for name in overwritten
         }
-        updated = join_lookup(table.read(partitions), lookup, keys).withColumns(values)
-        table.replace(updated, partitions)
+        # The changes go to the rows' cells, so the wider stored rows are shuffled only once.
+        stored = table.read(partitions)
+        cells = Cells.of(table, stored, keys[0])
+        places = cells.mark(stored).select(*keys, CELL).distinct()
+        placed = join_lookup(places, lookup, keys, "inner")
+        updated = cells.join(cells.deal(stored), placed, keys, "left").withColumns(values)
+        table.swap(cells.stage(updated), partitions)
 
 
 def greatest_id(table: Table, id_column: str, at_least: int = 0) -> int:

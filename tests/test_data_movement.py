@@ -170,3 +170,9 @@ def test_a_refresh_does_not_shuffle_the_lines_that_it_leaves(spark, league, ware
     assert_same_rows(warehouse.advanced_stats.read(), advanced_stats(lines))
     # Only the search for the stale partitions sees every line, and of that just its key.
     assert plans.shuffles_of(stages, lines.count()) == 1
+
+
+def test_offence_and_defence_are_written_by_the_tasks_that_join_them(spark, league):
+    with mock.patch("courtledger.storage.table.Table._evened", side_effect=AssertionError):
+        result = QUERIES["offensive_ratings"](spark, league)
+    assert_same_rows(result, run_statement(league, "offensive_ratings"))
