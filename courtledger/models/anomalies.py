@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from courtledger.functions.evaluation import shared
 from courtledger.operators.keyed import join_lookup, last_per_key
 from courtledger.stats.games import sums, with_short_names
 from courtledger.stats.quality import ARITHMETIC_RULES
@@ -47,8 +48,11 @@ def implausible_lines(box_scores: DataFrame, threshold: float = 4.0) -> DataFram
         f"'{stat}', {stat}, career_{stat} - {stat} + {PRIOR_MINUTES * rate}D"
         for stat, rate in zip(CHECKED_STATS, usual_rates)
     )
+    possible = lines.where(F.col("mp") <= MOST_MINUTES).select(*_LABELS, *CHECKED_STATS)
     counts = (
-        join_lookup(lines.where(F.col("mp") <= MOST_MINUTES), careers, ["player_name"])
+        # The spread of the counts and the search for extreme ones read the same shuffle.
+        shared(join_lookup(possible, careers, ["player_name"]))
+        .withColumn("mp", F.col("minutes_played").cast("bigint"))
         .selectExpr(
             *_LABELS,
             # Minutes are recorded as whole numbers, so a line of none may stand for half a minute.

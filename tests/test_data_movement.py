@@ -176,3 +176,7 @@ def test_offence_and_defence_are_written_by_the_tasks_that_join_them(spark, leag
     with mock.patch("courtledger.storage.table.Table._evened", side_effect=AssertionError):
         result = QUERIES["offensive_ratings"](spark, league)
     assert_same_rows(result, run_statement(league, "offensive_ratings"))
+
+
+def test_the_search_for_implausible_lines_shuffles_them_once(spark, league):
+    assert shuffles_of_all_lines(spark, league, "stat_line_anomalies") == 1
