@@ -39,7 +39,7 @@ def rebuild_ratings(
 ) -> DataFrame:
     """Replace the ratings table with the ratings of ``box_scores``, and return it."""
     table = ratings_table(warehouse, formulas)
-    table.replace(advanced_stats(box_scores, formulas))
+    table.swap(stage_ratings(box_scores, table, formulas))
     return table.read()
 
 

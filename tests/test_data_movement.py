@@ -172,6 +172,14 @@ def test_a_refresh_does_not_shuffle_the_lines_that_it_leaves(spark, league, ware
     assert plans.shuffles_of(stages, lines.count()) == 1
 
 
+def test_rating_a_whole_history_shuffles_the_lines_once(spark, league, warehouse):
+    lines = warehouse.box_scores.append(load(spark, league, "box_scores"))
+    with plans.stages_run(spark) as stages:
+        refresh_ratings(warehouse)
+    assert_same_rows(warehouse.advanced_stats.read(), advanced_stats(lines))
+    assert plans.shuffles_of(stages, LINES) == 1
+
+
 def test_offence_and_defence_are_written_by_the_tasks_that_join_them(spark, league):
     with mock.patch("courtledger.storage.table.Table._evened", side_effect=AssertionError):
         result = QUERIES["offensive_ratings"](spark, league)
