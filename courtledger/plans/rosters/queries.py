@@ -80,7 +80,7 @@ def relink_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     It gives each spelling with its present player, and so shows what an import may have to rewrite.
     """
     sandbox = Sandbox(spark, data_dir)
-    sandbox.warehouse.box_scores.append(identity.link_lines(*_lines_and_roster(spark, data_dir)))
+    store_linked(*_lines_and_roster(spark, data_dir), sandbox.warehouse.box_scores)
     found = names_in_use(sandbox.warehouse, pin(csv_mapped_import(spark, data_dir)))
     return found.distinct().withColumnRenamed("partition", "game_month")
 

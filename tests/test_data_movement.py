@@ -158,6 +158,10 @@ def test_a_correction_does_not_shuffle_the_lines_that_it_leaves(spark, league, w
     assert plans.shuffles_of(stages, lines.where("month(game_date) = 4").count()) == 0
 
 
+def test_indexing_names_shuffles_the_lines_once(spark, league):
+    assert shuffles_of_all_lines(spark, league, "relink_partitions") == 1
+
+
 @pytest.mark.parametrize("most_keys", [1000, 1], ids=["broadcast", "bitmap"])
 def test_a_refresh_does_not_shuffle_the_lines_that_it_leaves(spark, league, warehouse, most_keys):
     lines = load(spark, league, "box_scores").where("month(game_date) = 5")
