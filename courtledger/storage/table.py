@@ -21,12 +21,15 @@ from pyspark.sql import functions as F
 
 from courtledger.functions.dates import utc_day
 from courtledger.schemas import Columns, conform, ddl
-from courtledger.session import defaults, task_slots
+from courtledger.session import defaults, overridden, task_slots
 from courtledger.storage.folders import Folder, FreshFolder
 
 PARTITION = "period"
 UNDATED = "undated"
 DATA = "data"
+# A task sorts the rows that it carries over, which then take some 30 times their bytes in a file.
+CARRIED_BYTES_PER_TASK = 16 * 1024**2
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 # A partition is named after the start of an ISO date.
 _NAME_LENGTHS = {"month": len("yyyy-mm"), "day": len("yyyy-mm-dd")}
 _CALENDAR = ("0001-01-01", "9999-12-31")
@@ -215,9 +218,15 @@ class Table:
         """In one step, drop some partitions, or all, and add ``rows``; return what was written.
 
         ``rows`` may be computed from the table itself. Rows that are ``carried`` over from its own
-        files are added too, without a shuffle.
+        files are added too, without a shuffle, and by tasks that each take a bounded share of them.
         """
-        return self.swap(self.stage(rows, arranged=carried), partitions)
+        settings = {}
+        if carried is not None:
+            usual = self.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+            settings[_SPLIT_BYTES] = str(min(usual, CARRIED_BYTES_PER_TASK))
+        with overridden(self.spark, settings):
+            staged = self.stage(rows, arranged=carried)
+        return self.swap(staged, partitions)
 
     def stage(self, rows: DataFrame | None = None, arranged: DataFrame | None = None) -> list[Part]:
         """Write rows where no reader looks yet, for a later :meth:`swap`.

@@ -14,6 +14,7 @@ from courtledger.models import strength
 from courtledger.operators.ridge import fit_ridge
 from courtledger.plans import catalog
 from courtledger.schemas import BOX_SCORES, COUNTS, typed
+from courtledger.session import defaults
 from courtledger.sources.dataset import load
 from courtledger.stats.games import games, with_short_names
 from courtledger.stats.identity import link_lines
@@ -192,3 +193,15 @@ def test_offence_and_defence_are_written_by_the_tasks_that_join_them(spark, leag
 
 def test_the_search_for_implausible_lines_shuffles_them_once(spark, league):
     assert shuffles_of_all_lines(spark, league, "stat_line_anomalies") == 1
+
+
+def test_a_task_carries_over_a_bounded_share_of_a_table(spark, league, warehouse):
+    table = warehouse.box_scores
+    before = table.append(load(spark, league, "box_scores"))
+    one_task = {"spark.sql.files.maxPartitionBytes": "1g", "spark.sql.files.openCostInBytes": "8m"}
+    with plans.settings(spark, one_task), plans.stages_run(spark) as stages:
+        with defaults(spark, {"spark.sql.files.minPartitionNum": "1"}):
+            table.replace(table.read(()), carried=before)
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+    assert_same_rows(table.read(), before)
+    assert max(stage.tasks for stage in stages if stage.rows_written) >= len(table.parts()) / 2
