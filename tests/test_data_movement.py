@@ -17,7 +17,7 @@ from courtledger.schemas import BOX_SCORES, COUNTS, typed
 from courtledger.session import defaults
 from courtledger.sources.dataset import load
 from courtledger.stats.games import games, with_short_names
-from courtledger.stats.identity import link_lines
+from courtledger.stats.identity import link_lines, link_lines_then_and_now
 from courtledger.stats.ratings import advanced_stats
 from courtledger.streaming.clock import Clock, TimedFiles
 from courtledger.streaming.inbox import Inbox
@@ -115,6 +115,29 @@ def test_a_task_of_a_stream_takes_hundreds_of_small_files_in_any_session(spark,
     assert tasks == [1]
 
 
+def test_lines_get_their_players_of_then_and_now_in_one_shuffle(spark):
+    names = ["Stone, Ari", "STÓNE, Ari Jr.", "Moss, Gale", "Marsh, Eli", None]
+    rows = [(name, builders.DAY, builders.at(minute)) for name in names for minute in range(9)]
+    columns = {"player_name": "string", "game_date": "date", "received_at": "timestamp"}
+    lines = builders.frame(spark, columns, rows)
+    players = [
+        (7, "Ari", "Stone", True, builders.at(2)),
+        (3, "Ari", "Stone", True, builders.at(5)),
+        (5, "Ari", "Stone", True, builders.at(7)),
+        (1, "Ari", "Stone", False, None),
+        (9, "Gale", "Moss", True, None),
+    ]
+    columns = {"id": "bigint", **typed("string", "first_name", "last_name"), "is_active": "boolean"}
+    roster = builders.frame(spark, columns | {"received_at": "timestamp"}, players)
+    linked = link_lines_then_and_now(lines, roster)
+    with plans.stages_run(spark) as stages:
+        found = linked.select(*lines.columns, "loaded_player_id", "player_id", "row_id").toArrow()
+    then = [-1, -1, 7, 7, 7, 3, 3, 3, 3] * 2 + [9] * 9 + [-1] * 18
+    now = [3] * 18 + [9] * 9 + [-1] * 18
+    assert_same_rows(found, [(*row, a, b, f"20230415{b}") for row, a, b in zip(rows, then, now)])
+    assert plans.shuffles_of(stages, len(rows)) == 1
+
+
 def test_packed_counts_keep_every_value(spark):
     odd = [None, -1, 128, 2**31 - 1, -(2**31), 127, 0]
     rows = [(*range(at), value, *range(at, 17)) for value in odd for at in (0, 8, 17)]
