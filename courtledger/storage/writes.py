@@ -58,8 +58,11 @@ def partitions_holding(table: Table, batch: DataFrame, keys: Sequence[str]) -> s
     """
     if not table.partitions():
         return set()
-    stored = where_keys_may_be(table, batch, keys)
-    return table.partitions_of(join_lookup(stored, batch.select(*keys), keys, "left_semi"))
+    stored, wanted = where_keys_may_be(table, batch, keys), batch.select(*keys)
+    if table.dated_by in keys:
+        return table.partitions_of(join_lookup(stored, wanted, keys, "left_semi"))
+    # Without a date the search may span the whole table, and a join would sort all its keys.
+    return table.partitions_of(rows_with_keys(stored, wanted))
 
 
 def insert_if_absent(

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from courtledger.functions.packing import packed, unpacked
-from courtledger.jobs.corrections import merge_corrections
+from courtledger.jobs.corrections import correct_counts, merge_corrections
 from courtledger.jobs.ingest import store_linked
 from courtledger.jobs.ratings import refresh_ratings
 from courtledger.models import strength
@@ -228,3 +228,18 @@ def test_a_task_carries_over_a_bounded_share_of_a_table(spark, league, warehouse
         assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
     assert_same_rows(table.read(), before)
     assert max(stage.tasks for stage in stages if stage.rows_written) >= len(table.parts()) / 2
+
+
+@pytest.mark.parametrize("most_keys", [1000, 20], ids=["broadcast", "bitmap"])
+def test_scattered_corrections_do_not_shuffle_the_stored_ids(spark, league, warehouse, most_keys):
+    lines = warehouse.box_scores.append(load(spark, league, "box_scores"))
+    updates = lines.where("id % 1000 = 101").selectExpr(
+        *BOX_SCORES, "id AS update_id", "loaded_at AS issued_at"
+    )
+    limits = {"MAX_BROADCAST_KEYS": most_keys, "PROBED_IDS": 2}
+    with mock.patch.multiple("courtledger.storage.writes", **limits):
+        with plans.stages_run(spark) as stages:
+            correct_counts(updates.withColumn("steals", updates.id.cast("int")), warehouse)
+    expected = lines.selectExpr("id", "IF(id % 1000 = 101, int(id), steals) AS steals")
+    assert_same_rows(warehouse.box_scores.read().select("id", "steals"), expected)
+    assert plans.shuffles_of(stages, LINES // 2) == 0
